@@ -7,7 +7,7 @@ here does, so no result depends on where a job runs.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -21,7 +21,7 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1)
 # Date, "T" or a space, time with up to six decimals; then the offset, if any.
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-]\d\d:\d\d|)\z"
+_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):\d\d|)\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -70,22 +70,26 @@ def date_of(wall: Column | str) -> Column:
     return _column(wall).cast("date")
 
 
-def change_zone(wall: Column | str, source: str, target: Column | str) -> Column:
-    """What the clock of zone `target` shows when that of `source` shows `wall`."""
-    return F.convert_timezone(F.lit(source), F.lit(target), wall)
+def to_instant(wall: Column | str, zone: str) -> Column:
+    """The instant at which the clock of `zone` shows `wall`; the earlier one if it does so twice."""
+    return F.to_utc_timestamp(F.timestamp_micros(to_micros(wall)), zone)
 
 
-def to_wall_clock(instant: Column | str, zone: str) -> Column:
-    return change_zone(from_micros(F.unix_micros(instant)), "UTC", zone)
+def to_wall_clock(instant: Column | str, zone: Column | str) -> Column:
+    """What the clock of `zone` shows at an instant."""
+    return from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
-def to_utc_clock(wall: Column | str, zone: str) -> Column:
-    return change_zone(wall, zone, "UTC")
+def change_zone(wall: Column | str, source: str, target: Column | str) -> Column:
+    """What the clock of zone `target` shows when that of `source` shows `wall`.
 
+    `convert_timezone` gives the same, but looks both zones up for every row and takes ten times as long.
+    """
+    return to_wall_clock(to_instant(wall, source), target)
 
-def to_instant(wall: Column | str, zone: str) -> Column:
-    """The instant at which the clock of `zone` shows `wall`; the earlier one if it does so twice."""
-    return F.timestamp_micros(to_micros(to_utc_clock(wall, zone)))
+
+def to_utc_clock(wall: Column | str, zone: str) -> Column:
+    return change_zone(wall, zone, "UTC")
 
 
 def parse_wall_clock(text: Column, zone: str | None = None) -> Column:

@@ -16,11 +16,14 @@ from tapeyard.functions.clock import SECOND, micros_between
 from tapeyard.functions.prices import has_two_queues, is_positive, is_quoted, mid_price, relative_spread
 from tapeyard.operators.keyed import lookup
 from tapeyard.records import INSTRUMENT
+from tapeyard.sources.files import materialize
 
 # An instrument is judged by its own history once that has this many values, and by its exchange's until then.
 _MIN_HISTORY = 30
 # Of a normal distribution, the 5th and 95th percentile lie this many standard deviations from the median.
 _TAIL_DEVIATIONS = 1.645
+_ACCURACY = 200
+_LABELS = ["trait", "baseline"]
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,10 @@ class _Trait:
 
 def _traits() -> dict[str, _Trait]:
     is_traded = is_positive("last_price")
+    day_move = F.log("last_price") - F.log("pre_close")
     spreads_from_mid = (F.col("last_price") - mid_price()) / (F.col("ask_price_1") - F.col("bid_price_1"))
     return {
-        "day_move": _Trait(F.when(is_positive("last_price", "pre_close"), F.log("last_price") - F.log("pre_close")), 0.02),
+        "day_move": _Trait(F.when(is_traded & is_positive("pre_close"), day_move), 0.02),
         "trade_from_quote": _Trait(F.when(is_traded & is_quoted(), spreads_from_mid), 1.0),
         "spread": _Trait(F.when(is_quoted(), F.log(relative_spread())), 0.35),
         "queue_size": _Trait(F.when(has_two_queues(), F.log(F.col("bid_volume_1") + F.col("ask_volume_1"))), 0.5),
@@ -45,14 +49,38 @@ def _traits() -> dict[str, _Trait]:
 
 
 def learn_baselines(ticks: DataFrame) -> DataFrame:
-    """Count and quantiles of each trait per instrument, and per exchange in the rows with a null `symbol`."""
+    """The 5th, 50th and 95th percentile of each trait, per instrument; null where its history is too short.
+
+    Rows with a null `symbol` stand for a whole exchange: the median instrument's middle, and tails as wide as
+    those of most of its instruments.
+    """
     traits = _traits()
     measured = ticks.select(*INSTRUMENT, *(trait.value.alias(name) for name, trait in traits.items()))
-    figures = [
-        F.struct(F.count(name).alias("count"), F.percentile_approx(name, [0.05, 0.5, 0.95], 500).alias("quantiles")).alias(name)
-        for name in traits
-    ]
-    return measured.groupingSets([INSTRUMENT, ["exchange"]], *INSTRUMENT).agg(*figures)
+    histories = materialize(
+        measured.groupBy(INSTRUMENT).agg(
+            *(F.percentile_approx(name, [0.05, 0.5, 0.95], _ACCURACY).alias(name) for name in traits),
+            *(F.count(name).alias(f"{name}_count") for name in traits),
+        )
+    )
+
+    def pooled(name: str) -> Column:
+        across = (F.percentile_approx(F.col(name)[i], share, _ACCURACY) for i, share in enumerate([0.25, 0.5, 0.75]))
+        return F.array(*across).alias(name)
+
+    trusted = (f"IF({name}_count >= {_MIN_HISTORY}, {name}, NULL) AS {name}" for name in traits)
+    own = histories.selectExpr(*INSTRUMENT, *trusted)
+    return own.unionByName(histories.groupBy("exchange").agg(*map(pooled, traits)), allowMissingColumns=True)
+
+
+def _yardstick(name: str, trait: _Trait, baseline: str) -> Column:
+    """A trait's median and, as sizes and delays are lopsided, one deviation for each side of it."""
+    low, median, high = (F.col(name)[index] for index in range(3))
+    deviations = (
+        F.greatest(tail / _TAIL_DEVIATIONS, F.lit(trait.least_deviation)).alias(side)
+        for side, tail in {"below": median - low, "above": high - median}.items()
+    )
+    labels = (F.lit(text).alias(label) for text, label in zip([name, baseline], _LABELS))
+    return F.when(median.isNotNull(), F.struct(*labels, median.alias("median"), *deviations))
 
 
 def score_ticks(ticks: DataFrame, baselines: DataFrame, keep: list[str], threshold: float = 6.0) -> DataFrame:
@@ -62,21 +90,19 @@ def score_ticks(ticks: DataFrame, baselines: DataFrame, keep: list[str], thresho
     for a tick that has nothing measurable or whose exchange has no history.
     """
     traits = _traits()
-    measured = ticks.select(*keep, *(trait.value.alias(name) for name, trait in traits.items()))
-    figures = F.struct(*traits)
-    own = baselines.select(*INSTRUMENT, figures.alias("own"))
-    shared = baselines.where("symbol IS NULL").select("exchange", figures.alias("shared"))
-    compared = lookup(lookup(measured, own, INSTRUMENT, "left"), shared, ["exchange"], "left")
 
-    def finding(name: str) -> Column:
-        is_known = F.col(f"own.{name}.count") >= _MIN_HISTORY
-        quantiles = F.when(is_known, F.col(f"own.{name}.quantiles")).otherwise(F.col(f"shared.{name}.quantiles"))
-        gap = F.col(name) - quantiles[1]
-        # Sizes and delays are lopsided, so each side of the median has its own deviation.
-        tail = F.when(gap > 0, quantiles[2] - quantiles[1]).otherwise(quantiles[1] - quantiles[0])
-        score = F.abs(gap) / F.greatest(tail / _TAIL_DEVIATIONS, F.lit(traits[name].least_deviation))
-        baseline = F.when(is_known, "instrument").otherwise("exchange")
-        return F.when(gap.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("trait"), baseline.alias("baseline")))
-
-    worst = compared.select(*keep, F.greatest(*map(finding, traits)).alias("worst")).select(*keep, "worst.*")
+    def yardsticks(baseline: str) -> Column:
+        return F.array(*(_yardstick(name, trait, baseline) for name, trait in traits.items())).alias(f"by_{baseline}")
+
+    def finding(value: Column, index: Column) -> Column:
+        usual = F.coalesce(F.get("by_instrument", index), F.get("by_exchange", index))
+        gap = value - usual["median"]
+        score = F.greatest(gap / usual["above"], -gap / usual["below"])
+        return F.when(gap.isNotNull(), F.struct(score.alias("score"), *(usual[name].alias(name) for name in _LABELS)))
+
+    measured = ticks.select(*keep, F.array(*(trait.value for trait in traits.values())).alias("traits"))
+    own = baselines.select(*INSTRUMENT, yardsticks("instrument"))
+    shared = baselines.where("symbol IS NULL").select("exchange", yardsticks("exchange"))
+    compared = lookup(lookup(measured, own, INSTRUMENT, "left"), shared, ["exchange"], "left")
+    worst = compared.withColumn("worst", F.array_max(F.transform("traits", finding))).select(*keep, "worst.*")
     return worst.withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))

@@ -49,13 +49,14 @@ def mid_move_examples(ticks: DataFrame) -> DataFrame:
     def imbalance(bids: Column, asks: Column) -> Column:
         return (bids - asks) / (bids + asks)
 
+    trade_side = F.when(is_positive("last_price"), F.signum(F.col("last_price") - mid_price())).otherwise(0.0)
     books = ticks.where(has_two_queues()).select(
         *TICKS.key,
         date_of("datetime").alias("tick_date"),
         mid_price().alias("mid"),
         imbalance(F.col("bid_volume_1"), F.col("ask_volume_1")).alias("queue_imbalance"),
         imbalance(book_depth("bid"), book_depth("ask")).alias("depth_imbalance"),
-        F.when(is_positive("last_price"), F.signum(F.col("last_price") - mid_price())).otherwise(0.0).alias("trade_side"),
+        trade_side.alias("trade_side"),
     )
 
     def moves(window: WindowSpec) -> dict[str, Column]:

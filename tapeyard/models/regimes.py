@@ -70,7 +70,8 @@ class RegimeModel(SavedModel):
         @F.arrow_udf("struct<turbulent_probability: array<double>, running_probability: array<double>>")
         def chances(returns: pa.Array) -> pa.Array:
             states = regime_posteriors(returns, *parameters)
-            columns = [as_arrays(states[name][..., _TURBULENT].clip(0, 1), states["observed"]) for name in ("smoothed", "filtered")]
+            turbulent = (states[name][..., _TURBULENT].clip(0, 1) for name in ("smoothed", "filtered"))
+            columns = [as_arrays(matrix, states["observed"]) for matrix in turbulent]
             return pa.StructArray.from_arrays(columns, ["turbulent_probability", "running_probability"])
 
         arrays = histories.withColumn("chances", chances("days.scaled"))
@@ -91,7 +92,8 @@ class RegimeModel(SavedModel):
                 days = states["smoothed"][states["observed"]].sum(axis=0)
                 yield pa.record_batch(list(np.vstack([days, states["squares"], states["moves"]]).reshape(8, 1)), names)
 
-        partial = histories.select("days.scaled").mapInArrow(expected_sums, ", ".join(f"{name} double" for name in names))
+        schema = ", ".join(f"{name} double" for name in names)
+        partial = histories.select("days.scaled").mapInArrow(expected_sums, schema)
         sums = partial.agg(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in names)).first()
         # One made-up day in each state, true to the present model, keeps an unvisited state defined.
         prior = np.vstack([np.ones(2), parameters[0] ** 2, parameters[1]])

@@ -86,7 +86,8 @@ class MarketFactor:
             strengths, mixtures = np.linalg.eigh(basis.T @ image)
             strength, factor = strengths[-1], basis @ mixtures[:, -1]
             if np.linalg.norm(image @ mixtures[:, -1] - strength * factor) <= _TOLERANCE * strength:
-                return cls(vectors.days, factor if vector_sum @ factor >= 0 else -factor, float(strength / vectors.count))
+                sign = 1 if vector_sum @ factor >= 0 else -1
+                return cls(vectors.days, sign * factor, float(strength / vectors.count))
         raise RuntimeError(f"the factor has not settled after {_MAX_PASSES} passes; try a greater width")
 
     def loading(self) -> Column:

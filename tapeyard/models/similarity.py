@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,8 +56,9 @@ class CellIndex:
 
     def _learn_centres(self) -> np.ndarray:
         share = min(1.0, _TRAINING_VECTORS_PER_CELL * self.cell_count / self.vectors.count)
-        clustering = KMeans(featuresCol="vector", k=self.cell_count, initMode="random", maxIter=8, seed=0)
-        centres = np.array(clustering.fit(materialize(self.vectors.rows.sample(share, 0).select("vector"))).clusterCenters())
+        sample = self.vectors.rows.sample(share, seed=0).select(array_to_vector(F.col("vector")).alias("features"))
+        model = KMeans(k=self.cell_count, initMode="random", maxIter=8, seed=0).fit(sample)
+        centres = np.array(model.clusterCenters())
         return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
 
     def cells_within_reach(self, threshold: float) -> Column:
@@ -96,7 +98,9 @@ class CellIndex:
 
         return cells("vector")
 
-    def compare(self, visits: DataFrame, digest: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def compare(
+        self, visits: DataFrame, digest: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         """Call `digest(visitors, members, similarity)` on every tile. `visits` has `id` and the `cell` to visit."""
         visits = visits.select("id", "cell") if self.cell_count == 1 else materialize(visits.select("id", "cell"))
         homes = self.members.selectExpr("id", "home AS cell")

@@ -17,7 +17,9 @@ def as_of(rows: DataFrame, at: Column, facts: DataFrame, fact_time: str, series:
     """
     added = [fact_time, *(name for name in facts.columns if name not in [*series, fact_time])]
     questions = rows.withColumns({"_time": at, "_is_fact": F.lit(False)})
-    answers = facts.select(*series, F.col(fact_time).alias("_time"), F.lit(True).alias("_is_fact"), F.struct(added).alias("_fact"))
+    answers = facts.select(
+        *series, F.col(fact_time).alias("_time"), F.lit(True).alias("_is_fact"), F.struct(added).alias("_fact")
+    )
     timeline = Timeline.of(questions.unionByName(answers, allowMissingColumns=True), series, ["_time", "_is_fact"])
     answered = timeline.running(_latest=max_before(F.col("_fact"))).where("NOT _is_fact")
     fresh = F.when(F.col("_latest")[fact_time] >= shifted("_time", -max_age), F.col("_latest"))

@@ -82,15 +82,19 @@ def missing_minutes(bars: DataFrame, sessions: DataFrame) -> DataFrame:
         within = F.least(_minutes_up_to(wall) - F.col("first_minute"), "minutes")
         return F.coalesce(F.col("minutes_before") + within, F.lit(0))
 
-    present = in_sessions(bars.where(on_grid("datetime", MINUTE)), calendar).withColumn("mark", minutes_before("datetime"))
+    traded = in_sessions(bars.where(on_grid("datetime", MINUTE)), calendar)
+    present = traded.withColumn("mark", minutes_before("datetime"))
     # The outermost bars may lie off the grid or outside sessions, so the minutes just beyond them are marked too.
     beyond = F.when(F.col("is_first"), minutes_before("datetime") - 1).otherwise(minutes_before(shifted("datetime", 1)))
     edges = _series_ends(bars, calendar).withColumn("mark", beyond)
     marks = union_all(side.select(*INSTRUMENT, "mark") for side in (present, edges))
 
-    jumps = Timeline.of(marks, INSTRUMENT, ["mark"], sized_like=bars).previous("mark").where("mark > previous_mark + 1")
+    jumps = Timeline.of(bars, INSTRUMENT, ["mark"]).then(marks).previous("mark").where("mark > previous_mark + 1")
     gaps = jumps.selectExpr(
-        *INSTRUMENT, "previous_mark + 1 AS gap_start", "mark - 1 AS gap_end", "mark - previous_mark - 1 AS missing_minutes"
+        *INSTRUMENT,
+        "previous_mark + 1 AS gap_start",
+        "mark - 1 AS gap_end",
+        "mark - previous_mark - 1 AS missing_minutes",
     )
     return _as_times(_as_times(gaps, "gap_start", calendar), "gap_end", calendar)
 

@@ -44,7 +44,8 @@ def close_panel(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     held = closes.withColumn("held_until", F.coalesce(F.date_sub(next_date, 1), "bar_date"))
     days = held.withColumn("trading_day", F.explode(F.sequence("bar_date", "held_until")))
     traded = lookup(days, sessions, ["exchange", "trading_day"], "left_semi")
-    return traded.selectExpr(*INSTRUMENT, "trading_day", "close_price", "source_dt", "bar_date < trading_day AS is_filled")
+    is_filled = F.expr("bar_date < trading_day AS is_filled")
+    return traded.select(*INSTRUMENT, "trading_day", "close_price", "source_dt", is_filled)
 
 
 def stitch_futures(bars: DataFrame) -> DataFrame:
@@ -103,9 +104,10 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the limit on `place` before the shuffle too, so no task sees a whole day of an exchange.
     """
-    moves = daily_moves(bars).withColumn("close_ratio", F.expr("close_price / previous_close")).where("close_ratio != 1")
-    sided = moves.withColumn("side", F.expr("IF(close_ratio > 1, 'up', 'down')"))
+    moves = daily_moves(bars).withColumn("close_ratio", F.expr("close_price / previous_close"))
+    sided = moves.where("close_ratio != 1").withColumn("side", F.expr("IF(close_ratio > 1, 'up', 'down')"))
     board = ["exchange", "trading_day", "side"]
-    most_extreme_first = Window.partitionBy(board).orderBy(F.expr("IF(side = 'up', -close_ratio, close_ratio)"), "symbol")
+    mildness = F.expr("IF(side = 'up', -close_ratio, close_ratio)")
+    most_extreme_first = Window.partitionBy(board).orderBy(mildness, "symbol")
     ranked = sided.withColumn("place", F.row_number().over(most_extreme_first)).where(F.col("place") <= places)
     return ranked.select(*board, "place", "symbol", "close_price", "close_ratio")

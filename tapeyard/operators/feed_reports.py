@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import micros_between
 from tapeyard.functions.prices import labels_where
-from tapeyard.operators.keyed import latest_per_key, lookup, union_all
+from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.operators.timeline import Timeline, max_before, min_after, sum_before
 from tapeyard.records import RecordKind
 from tapeyard.sources.files import materialize
@@ -30,7 +30,8 @@ def batch_summaries(feed: DataFrame, kind: RecordKind) -> DataFrame:
     """
     group = ["batch_id", *kind.series]
     summaries = (
-        Timeline.of(sent_keys(feed, kind), group, ["seq"])
+        Timeline.of(feed, group, ["seq"])
+        .then(sent_keys(feed, kind))
         .previous("datetime")
         .groupBy(group)
         .agg(
@@ -46,12 +47,13 @@ def batch_summaries(feed: DataFrame, kind: RecordKind) -> DataFrame:
     members = feed.dropna(subset=kind.key).select(group).distinct()
     mixed = members.groupBy("batch_id").agg(F.count("*").alias("series_count")).where("series_count > 1")
     judged = lookup(summaries, mixed, ["batch_id"], "left")
-    return judged.withColumn("well_formed", F.expr("is_rising AND series_count IS NULL")).drop("is_rising", "series_count")
+    well_formed = F.expr("is_rising AND series_count IS NULL")
+    return judged.withColumn("well_formed", well_formed).drop("is_rising", "series_count")
 
 
 def lateness(feed: DataFrame, kind: RecordKind) -> DataFrame:
     """Per series, how many rows were delivered again, repeat a key, or are older than one sent before them."""
-    timeline = Timeline.of(sent_keys(feed, kind), kind.series, ["seq"])
+    timeline = Timeline.of(feed, kind.series, ["seq"]).then(sent_keys(feed, kind))
     behind = F.greatest(micros_between("datetime", "newest_dt"), F.lit(0))
     return (
         timeline.running(newest_dt=max_before(F.col("datetime")))
@@ -94,9 +96,10 @@ def revisions(stored: DataFrame, feed: DataFrame, kind: RecordKind) -> DataFrame
     A version holds from `from_seq` until `to_seq`. Sending the same values again makes no new version.
     """
     values = F.struct(kind.values).alias("content")
-    originals = stored.join(feed, kind.key, "left_semi").select(*kind.key, F.lit(None).cast("long").alias("seq"), values)
+    no_seq = F.lit(None).cast("long").alias("seq")
+    originals = stored.join(feed, kind.key, "left_semi").select(*kind.key, no_seq, values)
     # The stored row has no seq, and null sorts first.
-    sent = Timeline.of(union_all([originals, feed.select(*kind.key, "seq", values).distinct()]), kind.key, ["seq"])
+    sent = Timeline.of(feed, kind.key, ["seq"]).then(originals.union(feed.select(*kind.key, "seq", values).distinct()))
     changes = sent.previous("content").where("NOT (content <=> previous_content)")
     versions = sent.then(changes).running(earlier=sum_before(F.lit(1)), to_seq=min_after(F.col("seq")))
     differing = labels_where({name: F.expr(f"content.`{name}` != previous_content.`{name}`") for name in kind.values})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeyard.functions.prices import is_positive
-from tapeyard.operators.timeline import Timeline, max_before
+from tapeyard.operators.timeline import Timeline, max_before, sum_before
 from tapeyard.records import BARS
 
 _PRICES = ["high_price", "low_price", "close_price"]
@@ -24,28 +24,35 @@ def _priced(bars: DataFrame) -> Timeline:
 def rolling(bars: DataFrame, length: int = 20, band_width: float = 2.0) -> DataFrame:
     """Return since the previous bar, and moving average, volatility bands and price channel over `length` bars."""
 
-    def indicators(window: WindowSpec) -> dict[str, Column]:
+    def statistics(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(1 - length, 0)
-        mean, band = F.avg("close_price").over(recent), band_width * F.stddev_pop("close_price").over(recent)
-        figures = {
-            f"sma_{length}": mean,
-            "band_upper": mean + band,
-            "band_lower": mean - band,
-            "channel_high": F.max("high_price").over(recent),
-            "channel_low": F.min("low_price").over(recent),
+        return {
+            "close_ratio": F.col("close_price") / F.lag("close_price").over(window),
+            "is_full": F.row_number().over(window) >= length,
+            "mean": F.avg("close_price").over(recent),
+            "band": band_width * F.stddev_pop("close_price").over(recent),
+            "high": F.max("high_price").over(recent),
+            "low": F.min("low_price").over(recent),
         }
-        is_full = F.row_number().over(window) >= length
-        ratio = F.col("close_price") / F.lag("close_price").over(window)
-        return {"close_ratio": ratio} | {name: F.when(is_full, figure) for name, figure in figures.items()}
 
-    return _priced(bars).sliding(indicators, before=max(length - 1, 1)).drop(*_PRICES)
+    figures = {
+        f"sma_{length}": "mean",
+        "band_upper": "mean + band",
+        "band_lower": "mean - band",
+        "channel_high": "high",
+        "channel_low": "low",
+    }
+    when_full = (f"IF(is_full, {figure}, NULL) AS {name}" for name, figure in figures.items())
+    measured = _priced(bars).sliding(statistics, before=max(length - 1, 1))
+    return measured.select(*BARS.key, "close_ratio", *map(F.expr, when_full))
 
 
 def smoothed(bars: DataFrame, average_length: int = 20, range_length: int = 14) -> DataFrame:
     """Exponential moving average, average true range and relative strength over each series' whole history."""
     timeline = _priced(bars)
-    timeline = timeline.then(timeline.previous("close_price"))
-    timeline = timeline.then(timeline.numbered())
+    steps = timeline.running(earlier=sum_before(F.lit(1)), before=max_before(F.struct("datetime", "close_price")))
+    context = ["earlier + 1 AS position", "before.close_price AS previous_close_price"]
+    timeline = timeline.then(steps.selectExpr("* EXCEPT (earlier, before)", *context))
 
     average, true_range, wilder = f"ema_{average_length}", f"atr_{range_length}", 1 / range_length
     extremes = ["high_price", "low_price", "previous_close_price"]

@@ -36,12 +36,12 @@ def appended(overview: DataFrame, saved: DataFrame, series: list[str]) -> DataFr
     return _updated(_side_by_side(series, listed=overview, saved=saved), series, "appended", figures)
 
 
-def refreshed(overview: DataFrame, saved: DataFrame, stored: DataFrame, series: list[str]) -> DataFrame:
+def refreshed(overview: DataFrame, saved: DataFrame, counts: DataFrame, series: list[str]) -> DataFrame:
     """The overview after a bulk save described by `saved`, with the `action` taken for each series.
 
-    Listed series are recounted in `stored`, the data after the save. Their bounds only ever widen.
+    Listed series get their true `count` after the save from `counts`. Their bounds only ever widen.
     """
-    recounts = stored.groupBy(series).agg(F.count("*").alias("recount"))
+    recounts = counts.withColumnRenamed("count", "recount")
     figures = [
         F.col("recount"),
         F.least("listed.start_dt", "saved.start_dt"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import DAY, HOUR, MINUTE, floor_to, on_grid
-from tapeyard.functions.prices import any_of, is_positive, is_quantity
+from tapeyard.functions.prices import any_of, is_positive, is_quantity, labels_where
 from tapeyard.operators.keyed import lookup
 from tapeyard.operators.overview import describe_series
 from tapeyard.operators.timeline import Timeline
@@ -19,8 +19,9 @@ _GRIDS = {"1m": MINUTE, "1h": HOUR, "d": DAY, "w": DAY}
 
 
 def _broken_rules(rows: DataFrame, key: list[str], rules: dict[str, Column]) -> DataFrame:
-    findings = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    return rows.select(*key, F.explode(findings).alias("rule")).where("rule IS NOT NULL")
+    # Given a plain explode, Spark would evaluate all rules a second time to filter out the empty arrays.
+    findings = rows.withColumn("rules", labels_where(rules)).select(*key, F.explode_outer("rules").alias("rule"))
+    return findings.where("rule IS NOT NULL")
 
 
 def bar_faults(bars: DataFrame) -> DataFrame:
@@ -76,14 +77,15 @@ def price_spikes(ticks: DataFrame, reach: int = 5, min_neighbours: int = 4, fact
         Timeline.of(priced, INSTRUMENT)
         .sliding(neighbours, before=reach, after=reach)
         .where(F.col("neighbour_count") >= min_neighbours)
-        .selectExpr(*priced.columns, "get(highest_first, int(neighbour_count DIV 2)) AS median_price", "neighbour_count")
+        .withColumn("median_price", F.expr("get(highest_first, int(neighbour_count DIV 2))"))
+        .select(*priced.columns, "median_price", "neighbour_count")
         .where((price > factor * median) | (median > factor * price))
     )
 
 
-def tick_extremes() -> list[Column]:
-    """Aggregates for the number of ticks and their lowest and highest trade price."""
-    return [F.count("*").alias("tick_count"), F.min("last_price").alias("tick_low"), F.max("last_price").alias("tick_high")]
+def tick_extremes() -> dict[str, Column]:
+    """Aggregates for the number of priced ticks and their lowest and highest trade price."""
+    return {"tick_count": F.count("last_price"), "tick_low": F.min("last_price"), "tick_high": F.max("last_price")}
 
 
 def reconcile(ticks: DataFrame, bars: DataFrame) -> DataFrame:
@@ -92,15 +94,18 @@ def reconcile(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     minutes = (
         ticks.where(is_positive("last_price"))
         .groupBy(*INSTRUMENT, floor_to("datetime", MINUTE).alias("minute_start"))
-        .agg(*tick_extremes())
+        .agg(*(figure.alias(name) for name, figure in tick_extremes().items()))
     )
     histories = describe_series(minute_bars, INSTRUMENT)
     expected = lookup(minutes, histories, INSTRUMENT).where("minute_start BETWEEN start_dt AND end_dt")
-    ranges = minute_bars.selectExpr(*INSTRUMENT, "datetime AS minute_start", "low_price AS bar_low", "high_price AS bar_high")
+    ranges = minute_bars.selectExpr(
+        *INSTRUMENT, "datetime AS minute_start", "low_price AS bar_low", "high_price AS bar_high"
+    )
     status = (
         F.when(F.isnull("bar_low"), "no_bar")
         .when(~is_positive("bar_low", "bar_high"), "bad_bar")
         .when(F.expr("tick_low < bar_low OR tick_high > bar_high"), "outside")
         .otherwise("ok")
     )
-    return expected.select(minutes.columns).join(ranges, [*INSTRUMENT, "minute_start"], "left").withColumn("status", status)
+    compared = expected.select(minutes.columns).join(ranges, [*INSTRUMENT, "minute_start"], "left")
+    return compared.withColumn("status", status)

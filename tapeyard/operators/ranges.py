@@ -68,16 +68,28 @@ def fetch_ranges(rows: DataFrame, ranges: DataFrame, series: list[str], warmup:
     """
     ranges = ranges.where(is_valid_range(series))
     identity = [name for name in ranges.columns if name not in [*series, "start_dt", "end_dt"]]
-    is_light = _most_pairs(rows, ranges, series) <= TASK_ROWS.read(rows.sparkSession)
-    fetched = (_fetch_by_join if is_light else _fetch_by_page)(rows, ranges, series, warmup)
-    return fetched.select(*identity, F.expr("IF(_offset > 0, _offset, _offset - 1) AS position"), *rows.columns)
-
-
-def _most_pairs(rows: DataFrame, ranges: DataFrame, series: list[str]) -> float:
-    """The most comparisons of a range with a row that a join on the series would make for one series."""
-    sides = [side.select(*series, F.lit(side is rows).alias("is_row")) for side in (rows, ranges)]
-    pairs = F.expr("double(count_if(is_row)) * count_if(NOT is_row) AS pairs")
-    return union_all(sides).groupBy(series).agg(pairs).agg(F.max("pairs")).first()[0] or 0
+    heavy = _heavy_series(rows, ranges, series)
+    if heavy.isEmpty():
+        parts = [_fetch_by_join(rows, ranges, series, warmup)]
+    else:
+        heavy = materialize(heavy)
+        light_rows, light_ranges = (lookup(side, heavy, series, "left_anti") for side in (rows, ranges))
+        is_wanted = "datetime <= _until" if warmup else "datetime BETWEEN _from AND _until"
+        heavy_rows = lookup(rows, heavy, series).where(is_wanted).select(rows.columns)
+        parts = [
+            _fetch_by_join(light_rows, light_ranges, series, warmup),
+            _fetch_by_page(heavy_rows, lookup(ranges, heavy, series, "left_semi"), series, warmup),
+        ]
+    position = F.expr("IF(_offset > 0, _offset, _offset - 1) AS position")
+    return union_all(part.select(*identity, position, *rows.columns) for part in parts)
+
+
+def _heavy_series(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
+    """The series with too many pairs of row and range for one task, and the time `_from` and `_until` asked for."""
+    both = rows.select(series).unionByName(ranges.select(*series, "start_dt", "end_dt"), allowMissingColumns=True)
+    pairs = F.expr("double(count_if(start_dt IS NULL)) * count(start_dt) AS _pairs")
+    loads = both.groupBy(series).agg(pairs, F.min("start_dt").alias("_from"), F.max("end_dt").alias("_until"))
+    return loads.where(F.col("_pairs") > TASK_ROWS.read(rows.sparkSession)).drop("_pairs")
 
 
 def _fetch_by_join(rows: DataFrame, ranges: DataFrame, series: list[str], warmup: int) -> DataFrame:
@@ -98,10 +110,6 @@ def _fetch_by_page(rows: DataFrame, ranges: DataFrame, series: list[str], warmup
     out over the copies, so neither a long series nor a popular one is served by a single task.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    hulls = ranges.groupBy(series).agg(F.min("start_dt").alias("_from"), F.max("end_dt").alias("_until"))
-    wanted = "datetime <= _until" if warmup else "datetime BETWEEN _from AND _until"
-    rows = lookup(rows, materialize(hulls), series).where(wanted).drop("_from", "_until")
-
     first, last = f"greatest(rows_before - {warmup}, 0) + 1", "rows_before + row_count"
     first_page, last_page = _page_of(first), _page_of(last)
     located = locate_ranges(rows, ranges, series).select(*ranges.columns, "rows_before", "row_count")

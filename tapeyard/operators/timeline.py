@@ -28,6 +28,7 @@ _MIN_BLOCK_ROWS = 100_000
 # Blocks grow rather than exceed this number, which bounds the sample and everything that is broadcast.
 _MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 256
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -70,22 +71,20 @@ class Timeline:
     block_rows: int | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, group: list[str], order: list[str] | None = None, sized_like: DataFrame | None = None
-    ) -> Timeline:
-        """Measure the groups in one pass over the columns that define them.
-
-        If `rows` are costly to compute, measure `sized_like` instead: cheaper rows with groups about as large.
-        """
-        spark, measured = rows.sparkSession, rows if sized_like is None else sized_like
-        total, largest = measured.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
+    def of(cls, rows: DataFrame, group: list[str], order: list[str] | None = None) -> Timeline:
+        """Measure the groups of `rows`, in one pass over the columns that define them."""
+        spark = rows.sparkSession
+        total, largest = rows.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
         total, largest = total or 0, largest or 0
         fair_share = max(_MIN_BLOCK_ROWS, total // (4 * shuffle_partitions(spark)))
         block_rows = max(min(fair_share, TASK_ROWS.read(spark)), math.ceil(total / _MAX_BLOCKS))
         return cls(rows, group, order or ["datetime"], block_rows if largest > block_rows else None)
 
     def then(self, rows: DataFrame) -> Timeline:
-        """The timeline of rows computed from these, whose groups are no larger, without measuring again."""
+        """The timeline of rows computed from these, whose groups are no larger, without measuring again.
+
+        Cutting takes several passes, so rows that need it are written out first rather than computed repeatedly.
+        """
         return replace(self, rows=materialize(rows) if self.block_rows else rows)
 
     def sliding(
@@ -94,15 +93,9 @@ class Timeline:
         """Add `columns(window)`, which look at most `before` rows back and `after` rows ahead."""
         if self.block_rows is None:
             return self.rows.withColumns(columns(Window.partitionBy(self.group).orderBy(self.order)))
-
-        place, home = F.struct(self.order), F.col("_block")
-        needed_by_next = place >= F.get("_cuts", home)["earliest_needed"]
-        needed_by_previous = place <= F.get("_cuts", home - 1)["latest_needed"]
-        shifts = F.sequence(F.when(needed_by_previous, -1).otherwise(0), F.when(needed_by_next, 1).otherwise(0))
-        copies = self._in_blocks(before, after).withColumn("_shift", F.explode(shifts)).drop("_cuts")
         window = Window.partitionBy(*self.group, "_block").orderBy(self.order)
-        computed = copies.withColumn("_block", home + F.col("_shift")).withColumns(columns(window))
-        return computed.where("_shift = 0").drop("_block", "_shift")
+        computed = self._in_blocks(before, after).withColumns(columns(window))
+        return computed.where("_block = _home").drop("_block", "_home")
 
     def previous(self, *names: str) -> DataFrame:
         """Add `previous_<name>`, the value in the row before, for each named column."""
@@ -119,10 +112,10 @@ class Timeline:
             rows, scope = self.rows.withColumns(values), self.group
             beyond = dict.fromkeys(columns, F.lit(None))
         else:
-            rows, scope = self._in_blocks().drop("_cuts").withColumns(values), [*self.group, "_block"]
+            rows, scope = self._in_blocks().withColumns(values), [*self.group, "_block"]
             totals = [column.aggregate(name).alias(name) for name, column in columns.items()]
             others = [column.over(name, self.group, ["_block"]).alias(name) for name, column in columns.items()]
-            blocks = rows.where("_block IS NOT NULL").groupBy(scope).agg(*totals)
+            blocks = rows.where(F.col("_block") != _UNCUT).groupBy(scope).agg(*totals)
             rows = rows.join(F.broadcast(blocks.select(*scope, F.struct(others).alias("_beyond"))), scope, "left")
             beyond = {name: F.col("_beyond")[name] for name in columns}
         results = {
@@ -136,17 +129,22 @@ class Timeline:
         return self.running(**{name: sum_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
     def _in_blocks(self, before: int = 0, after: int = 0) -> DataFrame:
-        """The rows with their group's `_cuts` and their `_block` number, both null in uncut groups."""
+        """Each row with its `_home` block, once for that `_block` and once for each neighbour that needs it."""
         cuts = materialize(self._cuts(before, after))
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-        rows = self.rows.join(F.broadcast(cuts), self.group, "left").select(*self.rows.columns, "_cuts")
-        rows = rows.withColumn("_block", F.when(F.col("_cuts").isNotNull(), 0))
-        # A binary search, one projection per bit, counts the cuts at or before each row.
-        place, block = F.struct(self.order), F.col("_block")
+        rows = self.rows.join(F.broadcast(cuts), self.group, "left")
+
+        # A binary search, one projection per bit, counts the cuts at or before each row. A filter on `_home`
+        # would make Spark inline the projections into one huge expression, so none may come before a window.
+        place, home = F.struct(self.order), F.col("_home")
+        rows = rows.withColumn("_home", F.when(F.isnull("_cuts"), _UNCUT).otherwise(0))
         for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-            passed = F.get("_cuts", block + (step - 1))["place"] <= place
-            rows = rows.withColumn("_block", F.when(passed, block + step).otherwise(block))
-        return rows
+            is_passed = F.get("_cuts", home + (step - 1))["place"] <= place
+            rows = rows.withColumn("_home", home + F.when(is_passed, step).otherwise(0))
+
+        first = F.when(place <= F.get("_cuts", home - 1)["latest_needed"], home - 1).otherwise(home) if after else home
+        last = F.when(place >= F.get("_cuts", home)["earliest_needed"], home + 1).otherwise(home) if before else home
+        return rows.select(*self.rows.columns, "_home", F.explode(F.sequence(first, last)).alias("_block"))
 
     def _cuts(self, before: int, after: int) -> DataFrame:
         """For each large group, the sorted places where a block starts, and how far the overlap must reach.

@@ -15,6 +15,8 @@ from tapeyard.functions.clock import parse_wall_clock, to_wall_clock
 from tapeyard.operators.keyed import lookup
 from tapeyard.records import INTERVALS, RecordKind
 
+_WALL_CLOCK = "timestamp_ntz"
+
 
 class InvalidRecords(ValueError):
     """A batch breaks the store's constraints. Nothing of it has been written."""
@@ -27,14 +29,16 @@ def default_sql(field: StructField, kind: RecordKind) -> str:
     return "''" if field.dataType == StringType() else "0"
 
 
-def in_store_time(rows: DataFrame, zone: str) -> DataFrame:
-    """`rows` with `datetime` as wall clock in `zone`. Times without a zone are taken to be that already."""
-    given = rows.schema["datetime"].dataType
-    if given == TimestampType():
-        return rows.withColumn("datetime", to_wall_clock("datetime", zone))
-    if given == StringType():
-        return rows.withColumn("datetime", parse_wall_clock(F.col("datetime"), zone))
-    return rows
+def in_store_time(rows: DataFrame, zone: str, columns: Sequence[str] = ("datetime",)) -> DataFrame:
+    """`rows` with instants and ISO text in `columns` as wall clock in `zone`. Times without a zone are kept."""
+    converters = {TimestampType(): to_wall_clock, StringType(): parse_wall_clock}
+    given = {name: rows.schema[name].dataType for name in columns}
+    return rows.withColumns(
+        {
+            name: converters[data_type](F.col(name), zone) if data_type in converters else F.col(name).cast(_WALL_CLOCK)
+            for name, data_type in given.items()
+        }
+    )
 
 
 def conform(records: DataFrame, kind: RecordKind, zone: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +51,8 @@ def conform(records: DataFrame, kind: RecordKind, zone: str, keep: Sequence[str]
         source = f"`{field.name}`" if field.name in present else default_sql(field, kind)
         return f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
-    return in_store_time(records, zone).selectExpr(*map(typed, kind.schema), *(f"`{name}`" for name in keep))
+    extras = (f"`{name}`" for name in keep if name not in kind.columns)
+    return in_store_time(records, zone).selectExpr(*map(typed, kind.schema), *extras)
 
 
 def allowed_codes(kind: RecordKind, exchanges: Sequence[str] | None) -> dict[str, list[str]]:

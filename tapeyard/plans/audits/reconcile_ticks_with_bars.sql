@@ -4,7 +4,9 @@ WITH bars AS (
     FROM bar_data
     WHERE "interval" = '1m'
 ),
-histories AS (SELECT symbol, exchange, min(minute_start) AS earliest, max(minute_start) AS latest FROM bars GROUP BY ALL),
+histories AS (
+    SELECT symbol, exchange, min(minute_start) AS earliest, max(minute_start) AS latest FROM bars GROUP BY ALL
+),
 minutes AS (
     SELECT symbol, exchange, date_trunc('minute', datetime) AS minute_start,
            count(*) AS tick_count, min(last_price) AS tick_low, max(last_price) AS tick_high

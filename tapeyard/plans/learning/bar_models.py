@@ -37,7 +37,9 @@ def market_factor_loadings(spark: SparkSession, folder: str, root: str | None =
     return vectors.rows.withColumns(figures).select(*INSTRUMENT, "return_count", *figures)
 
 
-def daily_range_forecast(spark: SparkSession, folder: str, root: str | None = None, split: str = "2024-10-01") -> DataFrame:
+def daily_range_forecast(
+    spark: SparkSession, folder: str, root: str | None = None, split: str = "2024-10-01"
+) -> DataFrame:
     """Learn the next daily high-low range from the bars before `split`, and forecast it for those from then on."""
     examples = materialize(range_examples(Snapshot(spark, folder).data(BARS)))
     is_past = F.col("datetime") < wall_literal(datetime.fromisoformat(split))

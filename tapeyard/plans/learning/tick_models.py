@@ -26,7 +26,9 @@ def liquidity_tiers(spark: SparkSession, folder: str, root: str | None = None) -
     return features.withColumn("tier", model.tier())
 
 
-def next_mid_move_model(spark: SparkSession, folder: str, root: str | None = None, split: str = "2024-11-08") -> DataFrame:
+def next_mid_move_model(
+    spark: SparkSession, folder: str, root: str | None = None, split: str = "2024-11-08"
+) -> DataFrame:
     """Learn from the books before `split` whether the next mid price move is up, and score the later ticks."""
     examples = materialize(mid_move_examples(Snapshot(spark, folder).data(TICKS)))
     is_past = F.col("datetime") < wall_literal(datetime.fromisoformat(split))

@@ -8,7 +8,9 @@ pauses AS (
     SELECT *, moment > lag(moment) OVER (PARTITION BY symbol, exchange ORDER BY moment) + INTERVAL 5 MINUTE AS paused
     FROM times
 ),
-numbered AS (SELECT *, count(*) FILTER (paused) OVER (PARTITION BY symbol, exchange ORDER BY moment) AS span FROM pauses)
+numbered AS (
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY symbol, exchange ORDER BY moment) AS span FROM pauses
+)
 SELECT symbol, exchange, min(moment) AS span_start, max(moment) AS span_end, count(*) AS tick_count
 FROM numbered
 GROUP BY symbol, exchange, span

@@ -3,6 +3,8 @@ WITH members AS (
     SELECT line_id, payload, unnest(json_keys(if(json_valid(payload), payload, '{}'))) AS key
     FROM import_lines
     WHERE kind = 'bar'
+      -- These words are not JSON, although json_valid lets them pass.
+      AND NOT regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '', 'g'), 'NaN|Infinity')
 ),
 known AS (
     SELECT line_id, key, json_type(payload, '$.' || key) AS type, payload ->> ('$.' || key) AS text,

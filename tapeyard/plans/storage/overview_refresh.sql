@@ -29,7 +29,9 @@ stored AS (
     UNION ALL
     SELECT 'tick', symbol, exchange, 'tick', datetime FROM tick_data
 ),
-recounts AS (SELECT kind, symbol, exchange, "interval", count(*) AS total FROM (FROM stored UNION FROM sent) GROUP BY ALL),
+recounts AS (
+    SELECT kind, symbol, exchange, "interval", count(*) AS total FROM (FROM stored UNION FROM sent) GROUP BY ALL
+),
 listed AS (
     SELECT 'bar' AS kind, symbol, exchange, "interval", "count", start_dt, end_dt FROM bar_overview
     UNION ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def list_bar_overview(spark: SparkSession, folder: str, root: str | None = None)
         store = make_store(snapshot, BARS, (stores / scenario).path)
         return store.bars.overview().select(F.lit(scenario).alias("scenario"), "*")
 
-    return union_all(run_together(spark, lambda: listing("as_found", store_as_found), lambda: listing("lost", store_with_data)))
+    scenarios = {"as_found": store_as_found, "lost": store_with_data}
+    return union_all(run_together(spark, *(partial(listing, *scenario) for scenario in scenarios.items())))
 
 
 def list_tick_overview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -69,8 +71,8 @@ def overview_refresh(spark: SparkSession, folder: str, root: str | None = None)
 
     def updated(kind: RecordKind) -> DataFrame:
         keys = _valid_keys(snapshot, snapshot.feed(kind), kind)
-        after_save = upserted(snapshot.data(kind).select(kind.key), keys, kind.key)
-        return refreshed(snapshot.overview(kind), describe_series(keys, kind.series), after_save, kind.series)
+        counts = upserted(snapshot.data(kind).select(kind.key), keys, kind.key).groupBy(kind.series).count()
+        return refreshed(snapshot.overview(kind), describe_series(keys, kind.series), counts, kind.series)
 
     return _write_overviews(snapshot, for_both_kinds(updated), root)
 

@@ -104,7 +104,8 @@ def resume_interrupted_tick_save(spark: SparkSession, folder: str, root: str | N
     store, feed = store_in_order(snapshot, TICKS, root), snapshot.feed(TICKS)
     records, _ = screen_feed(store.ticks, feed, snapshot.exchange_codes)
     store.ticks.write_rows(records)
-    at_stop = materialize(store.ticks.overview_table.read().select(*TICKS.series, F.col("count").alias("count_at_stop")))
+    lagging = store.ticks.overview_table.read()
+    at_stop = materialize(lagging.select(*TICKS.series, F.col("count").alias("count_at_stop")))
 
     ticks = store.reopened().ticks
     save_feed(ticks, feed, snapshot.exchange_codes)

@@ -19,6 +19,9 @@ _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Saves and micro-batches repeat the same few plans; these two let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,6 +42,8 @@ class Setting:
 TASK_ROWS = Setting("spark.tapeyard.taskRows", 2_000_000)
 # Up to this size, an upsert rewrites the partitions it touches without looking for ones it could append to.
 REWRITE_BYTES = Setting("spark.tapeyard.rewriteBytes", 64 << 20)
+# A store that is created from a snapshot gets one bucket for each this many bytes of it.
+BUCKET_BYTES = Setting("spark.tapeyard.bucketBytes", 4 << 30)
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -63,7 +68,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

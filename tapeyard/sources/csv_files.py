@@ -15,6 +15,7 @@ from tapeyard.sources.files import Folder
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -34,7 +35,7 @@ def write_bars_csv(bars: DataFrame, destination: Folder) -> None:
     Nothing else under `destination` is touched. A folder whose bars are all gone keeps only a header line.
     """
     placed = bars.select(*BARS.columns, *(F.col(code).alias(name) for name, code in _FOLDER_COLUMNS.items()))
-    if earlier := [_codes_of(path) for path, _ in destination.find(_FOLDERS)]:
+    if earlier := [_codes_of(path) for path in destination.paths(_FOLDERS)]:
         folders = small_frame(bars.sparkSession, earlier, placed.select(*_FOLDER_COLUMNS).schema)
         stale = folders.join(placed.select(*_FOLDER_COLUMNS).distinct(), list(_FOLDER_COLUMNS), "left_anti")
         _write(stale.select(*(F.lit(name).alias(name) for name in BARS.columns), "*"), destination, header=False)

@@ -23,7 +23,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _statuses(self, pattern: str):
@@ -42,9 +42,11 @@ class Folder:
         """How many files and folders below this one match a glob pattern."""
         return len(self._statuses(pattern))
 
-    def find(self, pattern: str) -> Iterator[tuple[str, int]]:
-        """The path and size in bytes of everything that matches a glob pattern."""
-        return ((status.getPath().toString(), status.getLen()) for status in self._statuses(pattern))
+    def paths(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._statuses(pattern)]
+
+    def sizes(self, pattern: str) -> Iterator[int]:
+        return (status.getLen() for status in self._statuses(pattern))
 
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._statuses(pattern)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
 
@@ -13,13 +13,28 @@ from tapeyard.operators.validation import default_sql, rejection_reason
 from tapeyard.records import RecordKind
 
 # A number as JSON writes it.
-_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+_NUMERAL = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 # Spark's parser stops after the first value and would accept a line with rubbish behind it. Inside an array
 # that ends with the line's own hash, only a line that is exactly one value leaves that hash in second place.
 _WRAPPED = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-_FIELDS = """IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload),
-                try_variant_get(wrapped, '$[0]', 'map<string, variant>'), NULL)"""
+_MEMBERS = """IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload),
+                 try_variant_get(wrapped, '$[0]', 'map<string, variant>'), NULL)"""
+
+# The text or the number in the JSON value `field.given`; null if that is of another type.
+_TEXT = "IF(schema_of_variant(field.given) = 'STRING', string(field.given), NULL)"
+_NUMBER = f"""CASE schema_of_variant(field.given)
+                  WHEN 'STRING' THEN IF(string(field.given) RLIKE r'{_NUMERAL}', double(string(field.given)), NULL)
+                  WHEN 'BOOLEAN' THEN NULL
+                  ELSE try_cast(field.given AS double)
+              END"""
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as `line_id`, `file_name` and `payload`. Ids rise by file name, then within a file."""
+    lines = spark.read.text(path).withColumn("number", F.monotonically_increasing_id())
+    line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", "number")
+    return lines.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("payload"))
 
 
 def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequence[str] | None) -> DataFrame:
@@ -27,39 +42,41 @@ def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequen
 
     Returns the columns of `lines`, those of `kind`, and a `reason` that is null for valid lines. Field names
     must match exactly, and others are ignored. Numbers may be quoted. An absent field gets its default, while
-    a null or a value of the wrong type spoils the line. Only a spoilt line keeps its `payload`.
+    a null in a required one or a value of the wrong type spoils the line. Only a spoilt line keeps its `payload`.
     """
-    origin = [f"`{name}`" for name in lines.columns]
-    objects = lines.withColumn("wrapped", F.expr(_WRAPPED)).selectExpr(*origin, f"{_FIELDS} AS fields")
-    given = objects.selectExpr(
-        *origin, "fields IS NOT NULL AS is_object", *(f"fields['{name}'] AS given_{name}" for name in kind.columns)
+    numbers = [field for field in kind.schema if field.dataType == DoubleType()]
+    groups = {"texts": [field for field in kind.schema if field not in numbers], "numbers": numbers}
+    objects = lines.withColumn("wrapped", F.expr(_WRAPPED)).withColumn("members", F.expr(_MEMBERS))
+    read = objects.select(
+        *lines.columns,
+        F.isnull("members").alias("is_malformed"),
+        _read_fields(groups["texts"], _TEXT, kind).alias("texts"),
+        _read_fields(groups["numbers"], _NUMBER, kind).alias("numbers"),
     )
+    cells = (f"{group}[{i}].value AS `{field.name}`" for group in groups for i, field in enumerate(groups[group]))
     times = {
         field.name: parse_wall_clock(F.col(field.name), zone if field.name == "datetime" else None)
         for field in kind.schema
         if field.dataType == TimestampNTZType()
     }
-    typed = given.selectExpr("*", *(_value_sql(field, kind) for field in kind.schema)).withColumns(times)
+    typed = read.selectExpr("*", *cells).withColumns(times | {"written": F.struct(*times)})
 
-    unreadable = " ".join(
-        f"WHEN `{name}` IS NULL AND given_{name} IS NOT NULL AND NOT is_variant_null(given_{name}) "
-        f"THEN 'unreadable {name}'"
-        for name in kind.columns
-    )
-    malformed = F.expr(f"CASE WHEN NOT is_object THEN 'not one JSON object' {unreadable} END")
-    judged = typed.select(*origin, *kind.columns, F.coalesce(malformed, rejection_reason(kind, exchanges)).alias("reason"))
+    spoilt = [f"get(filter({group}, field -> field.is_filled AND field.value IS NULL), 0).name" for group in groups]
+    spoilt += [f"IF(written.`{name}` IS NOT NULL AND `{name}` IS NULL, '{name}', NULL)" for name in times]
+    unreadable = F.expr(f"IF(is_malformed, 'not one JSON object', 'unreadable ' || coalesce({', '.join(spoilt)}))")
+    reason = F.coalesce(unreadable, rejection_reason(kind, exchanges))
+    judged = typed.select(*lines.columns, *kind.columns, reason.alias("reason"))
     return judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
 
-def _value_sql(field: StructField, kind: RecordKind) -> str:
-    """A field's number or text: its default if absent, and null if it is null or of another type."""
-    given = f"given_{field.name}"
-    is_text = f"schema_of_variant({given}) = 'STRING'"
-    text = f"CAST({given} AS STRING)"
-    if field.dataType == DoubleType():
-        quoted = f"IF({text} RLIKE r'{_NUMBER}', CAST({text} AS DOUBLE), NULL)"
-        bare = f"IF(schema_of_variant({given}) = 'BOOLEAN', NULL, TRY_CAST({given} AS DOUBLE))"
-        value = f"IF({is_text}, {quoted}, {bare})"
-    else:
-        value = f"IF({is_text}, {text}, NULL)"
-    return f"IF({given} IS NULL, {default_sql(field, kind)}, {value}) AS `{field.name}`"
+def _read_fields(fields: list[StructField], reader: str, kind: RecordKind) -> Column:
+    """An array with each field's `name`, `value` and whether it `is_filled` in the line.
+
+    One expression per field would generate a method too long for the JVM to compile.
+    """
+    wanted = ", ".join(f"struct('{field.name}' AS name, {default_sql(field, kind)} AS fallback)" for field in fields)
+    found = "struct(field.name AS name, field.fallback AS fallback, members[field.name] AS given)"
+    value = f"IF(field.given IS NULL, field.fallback, {reader}) AS value"
+    is_filled = "field.given IS NOT NULL AND NOT is_variant_null(field.given) AS is_filled"
+    looked_up = f"transform(array({wanted}), field -> {found})"
+    return F.expr(f"transform({looked_up}, field -> struct(field.name AS name, {value}, {is_filled}))")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeyard.records import RecordKind
+from tapeyard.session import BUCKET_BYTES
 from tapeyard.sources.files import Folder
 
 DEFAULT_ZONE = "Asia/Shanghai"
@@ -24,7 +25,6 @@ EXCHANGES = "exchange string, time_zone string"
 TRADING_SESSIONS = "exchange string, trading_day date, open_dt timestamp_ntz, close_dt timestamp_ntz"
 
 _MAX_EXCHANGES = 10_000
-_BYTES_PER_BUCKET = 4 << 30
 _MAX_BUCKETS = 1024
 
 
@@ -74,7 +74,7 @@ class Snapshot:
     def buckets_for(self, *tables: str) -> int:
         """How many instrument buckets suit a table as large as the named ones together."""
         size = sum((self.folder / f"{table}.parquet").size() for table in tables)
-        return min(_MAX_BUCKETS, max(1, math.ceil(size / _BYTES_PER_BUCKET)))
+        return min(_MAX_BUCKETS, max(1, math.ceil(size / BUCKET_BYTES.read(self.spark))))
 
     def _read(self, table: str, schema: StructType | str, kind: RecordKind | None = None) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet((self.folder / f"{table}.parquet").path)

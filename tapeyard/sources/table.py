@@ -8,34 +8,36 @@ is an ordinary Spark append or dynamic partition overwrite of just the folders t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tapeyard.functions.clock import date_of, to_micros, wall_literal
-from tapeyard.operators.keyed import upserted
-from tapeyard.records import INSTRUMENT
+from tapeyard.functions.clock import to_micros, wall_literal
+from tapeyard.operators.keyed import lookup, upserted
 from tapeyard.session import REWRITE_BYTES, small_frame
-from tapeyard.sources.files import Folder
+from tapeyard.sources.files import Folder, materialize
 
-# A period is named by the first characters of its ISO dates: "2024", "2024-11" or "2024-11-12".
-YEARLY, MONTHLY, DAILY = 4, 7, 10
+# A period is a date's digits divided by its grain: 20241112, 202411 or 2024.
+DAILY, MONTHLY, YEARLY = 1, 100, 10_000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Partition(NamedTuple):
     bucket: int
-    period: str | None = None
+    period: int | None = None
 
 
 class Table:
-    """A table partitioned by instrument bucket, for overviews and other rows without a time of their own."""
+    """A table partitioned by instrument bucket, for overviews and other rows without a time of their own.
+
+    Sets of partitions are held locally. Buckets and calendar bound their size, however many rows there are.
+    """
 
     partition_fields = [StructField("bucket", IntegerType())]
     index_fields: list[StructField] = []
@@ -53,18 +55,27 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows that the table, or the given partitions of it, hold now. Other folders are not listed."""
-        patterns = None if partitions is None else self._patterns(partitions)
-        return self._scan(patterns).select(self.schema.names)
+        return self._scan(None if partitions is None else _patterns(partitions)).select(self.schema.names)
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """All rows of the instruments in `buckets`."""
+        if len(buckets) == self.buckets:
+            return self.read()
+        parents = "".join(f"{name}=*/" for name in self.partition_columns[:-1])
+        return self._scan([f"{parents}bucket={_any_of(buckets)}"] if buckets else []).select(self.schema.names)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition columns."""
+        return rows.withColumn("bucket", self._bucket)
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that can hold the instruments of `rows`."""
+        return {0} if self.buckets == 1 else set(rows.agg(F.collect_set(self._bucket)).first()[0])
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Where `rows` belong. The answer is bounded by buckets and calendar, however many rows there are."""
         places = self.placed(rows).select(self.partition_columns).distinct()
         return {Partition(**place.asDict()) for place in places.collect()}
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the columns that the layout derives from them."""
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*INSTRUMENT), F.lit(self.buckets)).cast("int"))
-
     def split(self, rows: DataFrame, partitions: Collection[Partition]) -> tuple[DataFrame, DataFrame]:
         """`rows`, placed: those that belong in `partitions`, and the others."""
         placed, places, on = self.placed(rows), self._places(partitions), self.partition_columns
@@ -83,10 +94,6 @@ class Table:
         """Add files with `rows`, without looking at the keys that the table holds."""
         self.write_arranged(self._balanced(rows), "append")
 
-    def add(self, rows: DataFrame) -> None:
-        """An `upsert` that takes a single pass while the table is still empty."""
-        (self.upsert if self.has_files() else self.append)(rows)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions that they fall into."""
         self.write_arranged(self._balanced(rows), "overwrite")
@@ -96,41 +103,57 @@ class Table:
         filled = self.partitions_of(rows)
         if filled:
             self.overwrite(rows)
-        if emptied := set(partitions) - filled:
-            # A dynamic overwrite skips partitions without rows, so each gets a blank row, which scans ignore.
-            blank = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._file_fields]
-            self.write_arranged(self._places(emptied).selectExpr(*blank, "*"), "overwrite")
+        self.clear([unfilled for unfilled in set(partitions) - filled if self.folder.has(*_patterns([unfilled]))])
 
-    def upsert(self, rows: DataFrame, newer_by: str | None = None) -> set[Partition]:
-        """Insert `rows`, which hold no key twice, replacing stored rows whole. Returns their partitions.
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Empty `partitions`. An overwrite skips those without rows, so each gets a blank one, which scans ignore."""
+        if partitions:
+            blank = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+            self.write_arranged(self._places(partitions).selectExpr(*blank, "*"), "overwrite")
 
-        With `newer_by`, a stored row stays if its value in that column is not below the incoming one.
-        Running an upsert again, even a half-finished one, gives the same table. `rows` is read several times.
+    def add(self, rows: DataFrame) -> None:
+        """An `upsert` that takes a single pass while the table is still empty."""
+        if self.has_files():
+            self.upsert(rows)
+        else:
+            self.append(rows)
+
+    def upsert(self, rows: DataFrame, touched: set[Partition] | None = None) -> None:
+        """Insert `rows`, which hold no key twice, replacing stored rows whole. `rows` is read several times.
+
+        Pass their partitions as `touched` if they are known. Running an upsert again, even a half-finished
+        one, gives the same table.
         """
-        touched = self.partitions_of(rows)
-        stored = self.read(touched)
-        if newer_by:
-            versions = stored.select(*self.key, F.col(newer_by).alias("_stored_version"))
-            is_newer = F.col("_stored_version").isNull() | (F.col(newer_by) > F.col("_stored_version"))
-            rows = rows.join(versions, self.key, "left").where(is_newer)
-        rows = rows.select(self.schema.names)
-
-        rewritten = touched
+        rewritten = touched = self.partitions_of(rows) if touched is None else touched
         if self._exceeds(touched, REWRITE_BYTES.read(self.spark)):
             # Reading the keys is far cheaper than a rewrite, and most live rows replace nothing.
-            rewritten = self.partitions_of(stored.join(rows, self.key, "left_semi"))
+            rewritten = self.partitions_of(self.read(touched).join(rows, self.key, "left_semi"))
             rows, additions = self.split(rows, rewritten)
-            stored = self.read(rewritten)
             if touched - rewritten:
                 self.append(additions)
         if rewritten:
-            self.overwrite(upserted(stored, rows, self.key))
-        return touched
+            self.overwrite(upserted(self.read(rewritten), rows, self.key))
+
+    def remove(self, unwanted: DataFrame) -> DataFrame:
+        """Remove the rows that agree with one of the distinct rows of `unwanted`, which name an instrument.
+
+        Only partitions that hold such rows are rewritten. Returns what was found, with its `count` of rows.
+        """
+        on, places = unwanted.columns, self.partition_columns
+        stored = self.read_buckets(self.buckets_of(unwanted))
+        marked = lookup(stored, unwanted.withColumn("found", F.struct(on)), on, "left")
+        census = materialize(self.placed(marked).groupBy(F.struct(places).alias("place"), "found").count())
+        touched = census.groupBy("place").agg(F.count("found").alias("hits"), F.bool_or(F.isnull("found")))
+        has_rest = {Partition(**place.asDict()): rest for place, _, rest in touched.where("hits > 0").collect()}
+        if thinned := {partition for partition, rest in has_rest.items() if rest}:
+            self.overwrite(lookup(self.read(thinned), unwanted, on, "left_anti"))
+        self.clear(has_rest.keys() - thinned)
+        return census.dropna(subset="found").select("found.*", "count").groupBy(on).agg(F.sum("count").alias("count"))
 
     def write_arranged(self, placed: DataFrame, mode: str) -> None:
         """Write placed rows in key order, one file for each partition that a task holds."""
         (
-            placed.sortWithinPartitions(*self.partition_columns, *self.key)
+            self._indexed(placed.sortWithinPartitions(*self.partition_columns, *self.key))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_columns)
@@ -138,29 +161,27 @@ class Table:
         )
 
     @property
-    def _file_fields(self) -> list[StructField]:
-        return self.schema.fields + self.index_fields
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(symbol, exchange), {self.buckets}))")
+
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; Spark splits a crowded partition over several tasks."""
-        return self.placed(rows.select(self.schema.names)).hint("rebalance", *self.partition_columns)
+        typed = rows.select(self.schema.names).to(self.schema.toNullable())
+        return self.placed(typed).hint("rebalance", *self.partition_columns)
 
     def _places(self, partitions: Collection[Partition]) -> DataFrame:
         values = [[getattr(partition, name) for name in self.partition_columns] for partition in partitions]
         return small_frame(self.spark, values, StructType(self.partition_fields))
 
     def _exceeds(self, partitions: Collection[Partition], limit: int) -> bool:
-        files = (file for pattern in self._patterns(partitions) for file in self.folder.find(f"{pattern}/*"))
-        return any(total > limit for total in accumulate(size for _, size in files))
-
-    def _patterns(self, partitions: Collection[Partition]) -> list[str]:
-        buckets = defaultdict(list)
-        for bucket, period in sorted(partitions):
-            buckets[f"period={period}/" if period else ""].append(str(bucket))
-        return [f"{parent}bucket={{{','.join(numbers)}}}" for parent, numbers in buckets.items()]
+        sizes = (size for pattern in _patterns(partitions) for size in self.folder.sizes(f"{pattern}/*"))
+        return any(total > limit for total in accumulate(sizes))
 
     def _scan(self, patterns: list[str] | None) -> DataFrame:
-        schema = StructType(self._file_fields + self.partition_fields)
+        schema = StructType(self.schema.fields + self.index_fields + self.partition_fields)
         if patterns is None:
             paths = [self.folder.path] if self.has_files() else []
         else:
@@ -178,44 +199,55 @@ class TimeTable(Table):
     time as a number, `micros`.
     """
 
-    partition_fields = [StructField("period", StringType()), *Table.partition_fields]
+    partition_fields = [StructField("period", LongType()), *Table.partition_fields]
     index_fields = [StructField("micros", LongType())]
 
-    def __init__(
-        self, folder: Folder, schema: StructType, key: list[str], buckets: int, grain: Column | int = DAILY
-    ):
+    def __init__(self, folder: Folder, schema: StructType, key: list[str], buckets: int, grain: Column | int = DAILY):
         super().__init__(folder, schema, key, buckets)
-        period = F.left(date_of("datetime").cast("string"), F.lit(grain))
-        self._time_columns = {"period": period, "micros": to_micros("datetime")}
+        digits = F.expr("year(datetime) * 10000L + month(datetime) * 100 + day(datetime)")
+        self._period = F.call_function("div", digits, F.lit(grain))
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        return super().placed(rows).withColumns(self._time_columns)
+        return rows.withColumns({"period": self._period, "bucket": self._bucket})
 
-    def periods(self) -> list[str]:
-        return sorted(name.removeprefix("period=") for name in self.folder.names("period=*"))
+    def periods(self) -> list[int]:
+        return sorted(int(name.removeprefix("period=")) for name in self.folder.names("period=*"))
 
     def latest_time(self) -> datetime | None:
-        """The greatest `datetime`, read from the newest period with rows. Periods must be of one length."""
+        """The greatest `datetime`, read from the newest period with rows. The table must have a single grain."""
         for period in reversed(self.periods()):
             if latest := self._scan([f"period={period}"]).agg(F.max("datetime")).first()[0]:
                 return latest
         return None
 
-    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        """The whole history of the instruments in `buckets`."""
-        return self.read([Partition(bucket, "*") for bucket in buckets])
-
     def read_between(
-        self, start: datetime, end: datetime, buckets: Collection[int] | None = None, grain: int | None = None
+        self,
+        start: datetime,
+        end: datetime,
+        buckets: Collection[int] | None = None,
+        grains: Collection[int] = (DAILY, MONTHLY, YEARLY),
     ) -> DataFrame:
-        """The rows from `start` to `end` inclusive, optionally only of some buckets or one period length."""
+        """The rows from `start` to `end` inclusive, looking only at some `buckets` or `grains` if given."""
+        first, last = (moment.year * 10_000 + moment.month * 100 + moment.day for moment in (start, end))
+        periods = [p for p in self.periods() if any(first // grain <= p <= last // grain for grain in grains)]
         buckets = range(self.buckets) if buckets is None else buckets
-        first, last = start.date().isoformat(), end.date().isoformat()
-        partitions = [
-            Partition(bucket, period)
-            for period in self.periods()
-            if first[: len(period)] <= period <= last[: len(period)] and grain in (None, len(period))
-            for bucket in buckets
-        ]
+        patterns = [f"period={_any_of(periods)}/bucket={_any_of(buckets)}"] if periods and buckets else []
         within = F.col("micros").between(to_micros(wall_literal(start)), to_micros(wall_literal(end)))
-        return self._scan(self._patterns(partitions)).where(within).select(self.schema.names)
+        return self._scan(patterns).where(within).select(self.schema.names)
+
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("micros", to_micros("datetime"))
+
+
+def _any_of(numbers: Iterable[int]) -> str:
+    return "{" + ",".join(map(str, sorted(numbers))) + "}"
+
+
+def _patterns(partitions: Collection[Partition]) -> list[str]:
+    """Few glob patterns that match exactly the folders of `partitions`: one per different set of buckets."""
+    buckets, periods = defaultdict(list), defaultdict(list)
+    for bucket, period in partitions:
+        buckets[period].append(bucket)
+    for period, numbers in buckets.items():
+        periods[f"bucket={_any_of(numbers)}"].append(period)
+    return [leaves if held == [None] else f"period={_any_of(held)}/{leaves}" for leaves, held in periods.items()]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from tapeyard.operators import overview as overviews
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.operators.ranges import fetch_ranges, is_valid_range
 from tapeyard.operators.timeline import Timeline
-from tapeyard.operators.validation import InvalidRecords, conform, split_rows
+from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, split_rows
 from tapeyard.records import RecordKind
-from tapeyard.session import cached, run_together, small_frame
+from tapeyard.session import run_together, small_frame
 from tapeyard.sources.files import Folder, materialize, staged
 from tapeyard.sources.table import DAILY, MONTHLY, YEARLY, Partition, Table, TimeTable
 
@@ -44,7 +44,7 @@ class History:
 
     @cached_property
     def table(self) -> TimeTable:
-        """The records, each with the `feed_seq` under which the live recorder wrote it, if it did."""
+        """The records, each with the `feed_seq` under which it was recorded from a feed, if it was."""
         grain = F.lit(DAILY)
         if "interval" in self.kind.series:
             for interval, length in _GRAINS.items():
@@ -57,28 +57,69 @@ class History:
         folder = self.root / f"{self.kind.name}_overview"
         return Table(folder, self.kind.overview_schema, self.kind.series, self.buckets)
 
+    # Reading
+
     def read(self) -> DataFrame:
         """Every stored record."""
         return self.table.read().drop("feed_seq")
 
     def rows_of(self, series: DataFrame) -> DataFrame:
         """The stored records of the series that a table names, read from their buckets only."""
-        stored = self.table.read_buckets(self._buckets_of(series)).drop("feed_seq")
+        stored = self.table.read_buckets(self.table.buckets_of(series)).drop("feed_seq")
         return lookup(stored, series.select(self.kind.series), self.kind.series, "left_semi")
 
     def count(self, series: Sequence[str] | None = None) -> int:
         """The true number of records in one series, or in all."""
-        if series is None:
-            return self.table.read().count()
-        return self.table.read_buckets(self._buckets_of(self._frame(series))).where(self._is(series)).count()
+        return self._one_or_all(self.table, series).count()
 
-    def restore(self, rows: DataFrame | None = None, overview: DataFrame | None = None) -> None:
-        """Copy in the tables of another database as they are, with no checks and no bookkeeping."""
-        run_together(
-            self.spark,
-            lambda: rows is None or self.table.add(_without_feed_seq(rows)),
-            lambda: overview is None or self.overview_table.add(overview),
-        )
+    def load(
+        self,
+        series: Sequence[str],
+        start: datetime | str,
+        end: datetime | str,
+        *,
+        numbered: bool = False,
+        as_instants: bool = False,
+    ) -> DataFrame:
+        """One series from `start` to `end` inclusive, oldest first, with `utc_time` and `gateway_name`.
+
+        Only one bucket of the periods in range is read. Bounds without a zone are the store's wall clock.
+        `numbered` puts a `position` from 1 in front, and `as_instants` makes `datetime` zone-aware.
+        """
+        buckets = self.table.buckets_of(self._frame(series))
+        grain = _GRAINS.get(dict(zip(self.kind.series, series)).get("interval"), DAILY)
+        in_range = self.table.read_between(wall_time(start, self.zone), wall_time(end, self.zone), buckets, [grain])
+        rows = in_range.where(self._is(series)).drop("feed_seq")
+        if numbered:
+            rows = Timeline.of(rows, self.kind.series).numbered().select("position", *self.kind.columns)
+        return self._for_readers(rows.orderBy("datetime"), as_instants)
+
+    def load_many(self, requests: DataFrame, *, warmup: int = 0, as_instants: bool = False) -> DataFrame:
+        """Answer a table of requests (`request_id`, the series, `start_dt`, `end_dt`) in one job.
+
+        Each request gets its own rows, numbered by `position`, and up to `warmup` rows from before its start.
+        """
+        series, bounds = self.kind.series, ["start_dt", "end_dt"]
+        ranges = in_store_time(requests.select("request_id", *series, *bounds), self.zone, bounds)
+        valid = self.overview_table.placed(ranges.where(is_valid_range(series)))
+        start, end, buckets = valid.agg(F.min("start_dt"), F.max("end_dt"), F.collect_set("bucket")).first()
+        earliest = datetime.min if warmup else start
+        rows = self.table.read_between(earliest, end, buckets) if buckets else self.table.read([])
+        return self._for_readers(fetch_ranges(rows.drop("feed_seq"), ranges, series, warmup), as_instants)
+
+    def overview(self, series: Sequence[str] | None = None, *, as_instants: bool = False) -> DataFrame:
+        """List the stored series, or one of them, with counts and bounds, the latter also in UTC.
+
+        An overview that was lost altogether is rebuilt first. One with any row is listed as it is.
+        """
+        if self.table.has_files() and self.overview_table.read().isEmpty():
+            self.rebuild_overview()
+        columns = {f"{bound}_utc": to_utc_clock(f"{bound}_dt", self.zone) for bound in ("start", "end")}
+        if as_instants:
+            columns |= {bound: to_instant(bound, self.zone) for bound in ("start_dt", "end_dt")}
+        return self._one_or_all(self.overview_table, series).withColumns(columns)
+
+    # Writing
 
     def save(
         self,
@@ -98,80 +139,43 @@ class History:
         With `stream` the batch is trusted to be newer than all stored rows, so the overview is extended
         without a recount. With `positional` it is also trusted to be sorted and free of repeats.
         """
-        is_ordered = order in batch.columns
+        kind, is_ordered = self.kind, order in batch.columns
         if positional and not is_ordered:
             raise InvalidRecords(f"positional bookkeeping needs the column {order}")
-        rows = conform(batch, self.kind, self.zone, keep=[order] if is_ordered else [])
-        _, invalid = split_rows(rows, self.kind, exchanges)
+        rows = conform(batch, kind, self.zone, keep=[order] if is_ordered else [])
+        _, invalid = split_rows(rows, kind, exchanges)
         if reason := invalid.agg(F.min("reason")).first()[0]:
             raise InvalidRecords(f"batch refused: {reason}")
-        winners = latest_per_key(rows, self.kind.key, order) if is_ordered else self._unambiguous(rows)
-        summary = materialize(overviews.describe_by_position(rows, self.kind.series, order)) if positional else None
-        self.commit(winners.select(self.kind.columns), stream=stream, summary=summary)
-        return True
-
-    def commit(self, rows: DataFrame, *, stream: bool = False, summary: DataFrame | None = None) -> None:
-        """Save rows that are already valid, in store time and unique by key: data first, then overview."""
-        with staged(rows, self.spark) as batch:
-            if touched := self.write_rows(batch):
-                saved = overviews.describe_series(batch, self.kind.series) if summary is None else summary
-                self._note_save(saved, {partition.bucket for partition in touched}, stream)
 
-    def write_rows(self, rows: DataFrame) -> set[Partition]:
-        """The first half of `commit`. Rows with a `feed_seq` do not replace ones recorded with a higher one."""
-        if "feed_seq" in rows.columns:
-            return self.table.upsert(rows, newer_by="feed_seq")
-        return self.table.upsert(_without_feed_seq(rows))
-
-    def append_new(self, rows: DataFrame) -> None:
-        """Add valid rows whose keys are known to be new, as further files. The overview is left as it is."""
-        self.table.append(_without_feed_seq(rows))
+        saved = materialize(overviews.describe_by_position(rows, kind.series, order)) if positional else None
+        with staged(latest_per_key(rows, kind.key, order) if is_ordered else self._unambiguous(rows)) as records:
+            self.commit(records, stream=stream, saved=saved)
+        return True
 
-    def load(
-        self,
-        series: Sequence[str],
-        start: datetime | str,
-        end: datetime | str,
-        *,
-        numbered: bool = False,
-        as_instants: bool = False,
-    ) -> DataFrame:
-        """One series from `start` to `end` inclusive, oldest first, with `utc_time` and `gateway_name`.
+    def commit(self, records: DataFrame, *, stream: bool = False, saved: DataFrame | None = None) -> None:
+        """Save staged records that are valid, in store time and unique by key: data first, then the overview.
 
-        Bounds without a zone are the store's wall clock. `numbered` puts a `position` from 1 in front, and
-        `as_instants` makes `datetime` zone-aware.
+        `saved` is what the overview is told about them, by default their true figures.
         """
-        rows = self.slice(series, start, end)
-        if numbered:
-            rows = Timeline.of(rows, self.kind.series).numbered().select("position", *self.kind.columns)
-        return self.for_readers(rows.orderBy("datetime"), as_instants)
+        if touched := self.write_rows(records):
+            saved = overviews.describe_series(records, self.kind.series) if saved is None else saved
+            (self.extend_overview if stream else self.refresh_overview)(saved, touched)
 
-    def slice(self, series: Sequence[str], start: datetime | str, end: datetime | str) -> DataFrame:
-        """The stored columns of what `load` returns, in no order. Reads one bucket of the periods in range."""
-        buckets = self._buckets_of(self._frame(series))
-        grain = _GRAINS.get(dict(zip(self.kind.series, series)).get("interval"), DAILY)
-        rows = self.table.read_between(wall_time(start, self.zone), wall_time(end, self.zone), buckets, grain)
-        return rows.where(self._is(series)).drop("feed_seq")
-
-    def load_many(self, requests: DataFrame, *, warmup: int = 0, as_instants: bool = False) -> DataFrame:
-        """Answer a table of requests (`request_id`, the series, `start_dt`, `end_dt`) in one job.
+    def write_rows(self, records: DataFrame) -> set[Partition]:
+        """The first half of `commit`. Returns the partitions written to."""
+        touched = self.table.partitions_of(records)
+        self.table.upsert(_without_feed_seq(records), touched)
+        return touched
 
-        Each request gets its own rows, numbered by `position`, and up to `warmup` rows from before its start.
-        """
-        series = self.kind.series
-        ranges = requests.select("request_id", *series, "start_dt", "end_dt").where(is_valid_range(series))
-        hull = self.overview_table.placed(ranges).agg(F.min("start_dt"), F.max("end_dt"), F.collect_set("bucket"))
-        start, end, buckets = hull.first()
-        if buckets:
-            rows = self.table.read_between(datetime.min if warmup else start, end, buckets)
-        else:
-            rows = self.table.read([])
-        return self.for_readers(fetch_ranges(rows.drop("feed_seq"), ranges, series, warmup), as_instants)
+    def append_new(self, records: DataFrame) -> None:
+        """Add valid records whose keys are known to be new, as further files. The overview is left as it is."""
+        self.table.append(_without_feed_seq(records))
 
-    def for_readers(self, rows: DataFrame, as_instants: bool = False) -> DataFrame:
-        """Stored rows as they are handed out: with their time in UTC and the gateway name."""
-        columns = {"utc_time": to_utc_clock("datetime", self.zone), "gateway_name": F.lit(GATEWAY_NAME)}
-        return rows.withColumns(columns | ({"datetime": to_instant("datetime", self.zone)} if as_instants else {}))
+    def restore(self, records: DataFrame | None = None, overview: DataFrame | None = None) -> None:
+        """Copy in the tables of another database as they are, with no checks and no bookkeeping."""
+        copies = [] if records is None else [partial(self.table.add, _without_feed_seq(records))]
+        copies += [] if overview is None else [partial(self.overview_table.add, overview)]
+        run_together(self.spark, *copies)
 
     def delete(self, series: Sequence[str]) -> int:
         """Remove a whole series and its overview row. Returns the number of records that it had."""
@@ -179,54 +183,43 @@ class History:
         return outcome.deleted_rows if outcome else 0
 
     def delete_many(self, doomed: DataFrame) -> DataFrame:
-        """Remove every series named in `doomed`, rewriting only the partitions that hold one of them.
-
-        Returns one row per named series, with its `deleted_rows` and whether it had an overview row.
-        """
+        """Remove every series that `doomed` names. Returns each with its `deleted_rows` and `overview_removed`."""
         series = self.kind.series
         doomed = materialize(doomed.select(series).dropna().distinct())
-        buckets = self._buckets_of(doomed)
-        listed = self._listed(buckets)
-        hits = self.table.placed(self.rows_of(doomed))
-        per_period = hits.groupBy(*series, "period").agg(F.count("*").alias("n"), F.min("datetime").alias("datetime"))
-        with cached(per_period):
-            touched = self.table.partitions_of(per_period)
-            outcome = materialize(
-                doomed.join(per_period.groupBy(series).agg(F.sum("n").alias("deleted_rows")), series, "left")
-                .join(listed.select(*series, F.lit(True).alias("overview_removed")), series, "left")
-                .fillna({"deleted_rows": 0, "overview_removed": False})
-            )
-        self.table.replace(touched, lookup(self.table.read(touched), doomed, series, "left_anti"))
-        self.overview_table.replace(list(map(Partition, buckets)), listed.join(doomed, series, "left_anti"))
-        return outcome
+        removals = (partial(table.remove, doomed) for table in (self.table, self.overview_table))
+        stored, listed = run_together(self.spark, *removals)
+        return (
+            doomed.join(stored.withColumnRenamed("count", "deleted_rows"), series, "left")
+            .join(listed.select(*series, F.lit(True).alias("overview_removed")), series, "left")
+            .fillna({"deleted_rows": 0, "overview_removed": False})
+        )
 
-    def overview(self, series: Sequence[str] | None = None, *, as_instants: bool = False) -> DataFrame:
-        """List the stored series, or one of them, with counts and bounds, also in UTC.
+    # Bookkeeping
 
-        An overview that was lost altogether is rebuilt first. One with any row is listed as it is.
-        """
-        if self.overview_table.read().isEmpty() and self.table.has_files():
-            self.rebuild_overview()
-        columns = {f"{bound}_utc": to_utc_clock(f"{bound}_dt", self.zone) for bound in ("start", "end")}
-        if as_instants:
-            columns |= {bound: to_instant(bound, self.zone) for bound in ("start_dt", "end_dt")}
-        return self.overview_table.read().where(self._is(series or ())).withColumns(columns)
+    def extend_overview(self, saved: DataFrame, touched: set[Partition]) -> None:
+        """Add the figures of a live append to the overview, without reading any record."""
+        listed = self.overview_table.read_buckets({partition.bucket for partition in touched})
+        self.overview_table.overwrite(overviews.appended(listed, saved, self.kind.series))
+
+    def refresh_overview(self, saved: DataFrame, touched: set[Partition], counts: DataFrame | None = None) -> None:
+        """Recount the saved series, unless their true `counts` are at hand, and widen their bounds."""
+        buckets, series = {partition.bucket for partition in touched}, self.kind.series
+        counts = self.table.read_buckets(buckets).groupBy(series).count() if counts is None else counts
+        listed = self.overview_table.read_buckets(buckets)
+        self.overview_table.overwrite(overviews.refreshed(listed, saved, counts, series))
 
     def rebuild_overview(self, *, drop_orphans: bool = False) -> None:
         """Give every series that has data its true figures. Rows of other series stay unless `drop_orphans`."""
         table, series = self.overview_table, self.kind.series
         if drop_orphans:
-            table.replace(list(map(Partition, range(self.buckets))), overviews.describe_series(self.read(), series))
+            everything = [Partition(bucket) for bucket in range(self.buckets)]
+            table.replace(everything, materialize(overviews.describe_series(self.read(), series)))
         else:
             table.overwrite(overviews.rebuilt(table.read(), self.read(), series))
 
-    def _note_save(self, saved: DataFrame, buckets: Collection[int], stream: bool) -> None:
-        listed, series = self._listed(buckets), self.kind.series
-        if stream:
-            self.overview_table.overwrite(overviews.appended(listed, saved, series))
-        else:
-            stored = self.table.read_buckets(buckets)
-            self.overview_table.overwrite(overviews.refreshed(listed, saved, stored, series))
+    def _for_readers(self, rows: DataFrame, as_instants: bool) -> DataFrame:
+        columns = {"utc_time": to_utc_clock("datetime", self.zone), "gateway_name": F.lit(GATEWAY_NAME)}
+        return rows.withColumns(columns | ({"datetime": to_instant("datetime", self.zone)} if as_instants else {}))
 
     def _unambiguous(self, rows: DataFrame) -> DataFrame:
         different = rows.distinct()
@@ -234,13 +227,10 @@ class History:
             raise InvalidRecords("batch refused: rows of one key differ, and no column gives their order")
         return different
 
-    def _listed(self, buckets: Collection[int]) -> DataFrame:
-        return self.overview_table.read(list(map(Partition, buckets)))
-
-    def _buckets_of(self, instruments: DataFrame) -> set[int]:
-        if self.buckets == 1:
-            return {0}
-        return {partition.bucket for partition in self.overview_table.partitions_of(instruments)}
+    def _one_or_all(self, table: Table, series: Sequence[str] | None) -> DataFrame:
+        if series is None:
+            return table.read()
+        return table.read_buckets(table.buckets_of(self._frame(series))).where(self._is(series))
 
     def _frame(self, series: Sequence[str]) -> DataFrame:
         if isinstance(series, str) or len(series) != len(self.kind.series):

@@ -34,7 +34,7 @@ def save_feed(
     """
     records, refused = screen_feed(history, feed, exchanges)
     quarantine = Quarantine(history, "refused_batches")
-    run_together(history.spark, lambda: history.commit(records), lambda: quarantine.put(refused, delivery))
+    run_together(history.spark, lambda: _commit(history, records), lambda: quarantine.put(refused, delivery))
 
 
 def import_lines(
@@ -50,7 +50,7 @@ def import_lines(
         valid, invalid = split_by_reason(parsed)
         run_together(
             history.spark,
-            lambda: history.commit(latest_per_key(valid, kind.key, "line_id").select(kind.columns)),
+            lambda: _commit(history, latest_per_key(valid, kind.key, "line_id")),
             lambda: Quarantine(history, "invalid_lines").put(invalid.select(*origin, "reason"), delivery),
         )
 
@@ -62,7 +62,8 @@ def copy_from_zone(target: History, rows: DataFrame, source_zone: str) -> DataFr
     quarantine "zone_collisions". Returns each new key with the winner's `source_dt` and the `merged_rows`.
     """
     kind = target.kind
-    moved = rows.withColumns({"source_dt": F.col("datetime"), "datetime": change_zone("datetime", source_zone, target.zone)})
+    new_time = change_zone("datetime", source_zone, target.zone)
+    moved = rows.withColumns({"source_dt": F.col("datetime"), "datetime": new_time})
     same_key = Window.partitionBy(kind.key)
     ranked = materialize(
         moved.withColumns({"winner_dt": F.max("source_dt").over(same_key), "merged_rows": F.count("*").over(same_key)})
@@ -71,7 +72,12 @@ def copy_from_zone(target: History, rows: DataFrame, source_zone: str) -> DataFr
     losers = ranked.where("source_dt != winner_dt").withColumn("reason", F.lit("repeated hour"))
     run_together(
         target.spark,
-        lambda: target.commit(winners.select(kind.columns)),
+        lambda: target.commit(winners),
         lambda: Quarantine(target, "zone_collisions").put(losers),
     )
     return winners.select(*kind.key, "source_dt", "merged_rows")
+
+
+def _commit(history: History, records: DataFrame) -> None:
+    with staged(records.select(history.kind.columns)) as batch:
+        history.commit(batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +57,10 @@ class MarketStore:
         }
 
     def _create(self, settings: dict) -> dict:
-        ZoneInfo(settings["zone"])
+        try:
+            ZoneInfo(settings["zone"])
+        except ZoneInfoNotFoundError as error:
+            raise ValueError(f"unknown time zone {settings['zone']}") from error
         if settings["buckets"] < 1:
             raise ValueError("a store needs at least one bucket")
         for table in ("bar_data", "tick_data", "bar_overview", "tick_overview"):

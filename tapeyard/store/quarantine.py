@@ -26,4 +26,6 @@ class Quarantine:
     def read(self) -> DataFrame:
         if not self.folder.has("delivery=*"):
             return small_frame(self.folder.spark, [], "reason string, delivery string")
-        return self.folder.spark.read.parquet(self.folder.path)
+        # Left to itself, Spark would take a delivery named "007" for the number 7.
+        schema = self.folder.spark.read.parquet(self.folder.path).drop("delivery").schema.add("delivery", "string")
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path)

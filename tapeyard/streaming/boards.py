@@ -74,9 +74,11 @@ class _Tally:
         return on_each_batch(keyed_rows(ticks, self.zone), self.folder / "checkpoint", self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        tallies = self.table.read(self.table.partitions_of(batch))
+        touched = self.log.table.partitions_of(batch)
+        tallies = self.table.read_buckets({partition.bucket for partition in touched})
         done = tallies.where(F.col("micro_batch") >= number).select(INSTRUMENT).distinct()
-        new = self.summarize(lookup(self.log.unseen(batch, number, self.identity), done, INSTRUMENT, "left_anti"))
+        unseen = self.log.unseen(batch, touched, number, self.identity)
+        new = self.summarize(lookup(unseen, done, INSTRUMENT, "left_anti"))
         merged = self.merge(tallies.unionByName(new.withColumn("micro_batch", F.lit(number))))
         run_together(self.folder.spark, lambda: self.table.overwrite(merged), lambda: self.log.append(batch, number))
 
@@ -154,4 +156,5 @@ class RecordingSpans(_Tally):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(*INSTRUMENT, "start_dt AS span_start", "end_dt AS span_end", "count AS tick_count")
+        names = {"start_dt": "span_start", "end_dt": "span_end", "count": "tick_count"}
+        return self.table.read().select(*INSTRUMENT, *names).withColumnsRenamed(names)

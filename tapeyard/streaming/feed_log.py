@@ -11,7 +11,7 @@ from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.operators.validation import in_store_time
 from tapeyard.records import INSTRUMENT
 from tapeyard.sources.files import Folder
-from tapeyard.sources.table import TimeTable
+from tapeyard.sources.table import Partition, TimeTable
 
 KEY = [*INSTRUMENT, "datetime"]
 KEY_DDL = "symbol string, exchange string, datetime timestamp_ntz"
@@ -24,15 +24,15 @@ def keyed_rows(feed: DataFrame, zone: str, *measures: str) -> DataFrame:
 
 def minutes_of(rows: DataFrame, *offsets: int) -> DataFrame:
     """The instruments and clock minutes of `rows`, and those lying `offsets` minutes away, each once."""
-    moved = F.explode(F.array(*(shifted("datetime", offset * MINUTE) for offset in (0, *offsets))))
-    return rows.withColumn("datetime", floor_to("datetime", MINUTE)).select(*INSTRUMENT, moved.alias("datetime")).distinct()
+    starts = F.array(*(shifted(floor_to("datetime", MINUTE), offset * MINUTE) for offset in (0, *offsets)))
+    return rows.select(*INSTRUMENT, F.explode(starts).alias("datetime")).distinct()
 
 
 class FeedLog:
     """An append-only table of feed rows: key, `seq`, a few `measures` and the number of the micro-batch.
 
     As no row is ever too late, a state store would have to hold every tick for ever. The log lies in
-    partitioned Parquet instead, and a micro-batch reads only the days and buckets that it touches. A repeated
+    partitioned Parquet instead, and a micro-batch reads only the days and buckets it has `touched`. A repeated
     micro-batch appends its rows again, which neither way of reading minds.
     """
 
@@ -43,13 +43,13 @@ class FeedLog:
     def append(self, batch: DataFrame, number: int) -> None:
         self.table.append(batch.withColumn("micro_batch", F.lit(number).cast("long")))
 
-    def unseen(self, batch: DataFrame, number: int, identity: list[str]) -> DataFrame:
+    def unseen(self, batch: DataFrame, touched: set[Partition], number: int, identity: list[str]) -> DataFrame:
         """The different `identity` values in micro-batch `number` that no earlier one had. They include the key."""
-        earlier = self.table.read(self.table.partitions_of(batch)).where(F.col("micro_batch") < number)
+        earlier = self.table.read(touched).where(F.col("micro_batch") < number)
         return batch.select(identity).distinct().join(earlier, identity, "left_anti")
 
-    def current_in(self, minutes: DataFrame) -> DataFrame:
+    def current_in(self, minutes: DataFrame, touched: set[Partition]) -> DataFrame:
         """The highest `seq` of every key within the given instruments' minutes, with its `minute`."""
-        nearby = self.table.read(self.table.partitions_of(minutes)).withColumn("minute", floor_to("datetime", MINUTE))
+        nearby = self.table.read(touched).withColumn("minute", floor_to("datetime", MINUTE))
         wanted = minutes.withColumnRenamed("datetime", "minute")
         return latest_per_key(lookup(nearby, wanted, [*INSTRUMENT, "minute"], "left_semi"), KEY, "seq")

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from tapeyard.functions.clock import MINUTE, floor_to, shifted
 from tapeyard.functions.prices import is_positive
+from tapeyard.operators.quality import tick_extremes
 from tapeyard.operators.resample import trade_range
 from tapeyard.records import BAR_PRICES, INSTRUMENT
 from tapeyard.session import run_together
 from tapeyard.sources.files import Folder, staged
-from tapeyard.sources.table import TimeTable
+from tapeyard.sources.table import Partition, TimeTable
 from tapeyard.streaming.batches import on_each_batch
 from tapeyard.streaming.feed_log import KEY, KEY_DDL, FeedLog, keyed_rows, minutes_of
 
@@ -25,9 +26,8 @@ _BAR_DDL = ", ".join([KEY_DDL, *(f"{name} double" for name in [*BAR_PRICES, "day
 _CHECK_DDL = f"{KEY_DDL}, bar_seq bigint, tick_count bigint, tick_low double, tick_high double, agrees boolean"
 
 
-def _replace_minutes(table: TimeTable, minutes: DataFrame, rows: DataFrame) -> None:
-    """Make `rows` all that the table holds for the given instruments' minutes."""
-    touched = table.partitions_of(minutes)
+def _replace_minutes(table: TimeTable, minutes: DataFrame, touched: set[Partition], rows: DataFrame) -> None:
+    """Make `rows` all that the table holds for the given instruments' minutes, which lie in `touched`."""
     stored = table.read(touched).withColumn("minute", floor_to("datetime", MINUTE))
     kept = stored.join(minutes.withColumnRenamed("datetime", "minute"), [*INSTRUMENT, "minute"], "left_anti")
     with staged(rows) as fresh:
@@ -44,18 +44,21 @@ class LiveMinuteBars:
         self.table = TimeTable(folder / "bars", StructType.fromDDL(_BAR_DDL), KEY, buckets)
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        return on_each_batch(keyed_rows(ticks, self.zone, "last_price", "volume"), self.folder / "checkpoint", self.apply)
+        trades = keyed_rows(ticks, self.zone, "last_price", "volume")
+        return on_each_batch(trades, self.folder / "checkpoint", self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.log.append(batch, number)
         minutes = minutes_of(batch)
+        touched, _ = run_together(
+            self.folder.spark, lambda: self.table.partitions_of(batch), lambda: self.log.append(batch, number)
+        )
         bars = (
-            self.log.current_in(minutes)
+            self.log.current_in(minutes, touched)
             .where(is_positive("last_price"))
             .groupBy(*INSTRUMENT, "minute")
             .agg(*trade_range(), F.max_by("volume", "datetime").alias("day_volume"), F.count("*").alias("tick_count"))
         )
-        _replace_minutes(self.table, minutes, bars.withColumnRenamed("minute", "datetime"))
+        _replace_minutes(self.table, minutes, touched, bars.withColumnRenamed("minute", "datetime"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -79,15 +82,17 @@ class LiveBarCheck:
         return on_each_batch(both, self.folder / "checkpoint", self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        run_together(
+        # A bar that starts off the grid reaches into the next clock minute.
+        bar_minutes, tick_minutes = minutes_of(batch, -1), minutes_of(batch, -1, 1)
+        touched, *_ = run_together(
             self.folder.spark,
+            lambda: self.table.partitions_of(tick_minutes),
             lambda: self.bar_log.append(batch.where("is_bar"), number),
             lambda: self.tick_log.append(batch.where("NOT is_bar"), number),
         )
-        # A bar that starts off the grid reaches into the next clock minute.
-        minutes = minutes_of(batch, -1)
-        ticks = self.tick_log.current_in(minutes_of(batch, -1, 1)).where(is_positive("last_price"))
-        _replace_minutes(self.table, minutes, _check(self.bar_log.current_in(minutes), ticks))
+        bars = self.bar_log.current_in(bar_minutes, touched)
+        ticks = self.tick_log.current_in(tick_minutes, touched).where(is_positive("last_price"))
+        _replace_minutes(self.table, bar_minutes, touched, _check(bars, ticks))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -107,9 +112,9 @@ def _check(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     minute = Window.partitionBy(*INSTRUMENT, "minute").rowsBetween(Window.unboundedPreceding, 0)
     # A marker has no price and so sorts before a tick of the same moment, which a start includes and an end does not.
     before, after = minute.orderBy("moment", "last_price"), minute.orderBy(F.desc("moment"), F.desc("last_price"))
-    figures = {"tick_count": F.count("last_price"), "tick_low": F.min("last_price"), "tick_high": F.max("last_price")}
+    figures, is_start = tick_extremes(), F.col("is_start")
     halves = events.withColumn("minute", floor_to("moment", MINUTE)).withColumns(
-        {name: F.when(F.col("is_start"), figure.over(after)).otherwise(figure.over(before)) for name, figure in figures.items()}
+        {name: F.when(is_start, figure.over(after)).otherwise(figure.over(before)) for name, figure in figures.items()}
     )
     checked = halves.where("bar IS NOT NULL").select("*", "bar.*").groupBy(*KEY, "seq").agg(
         F.sum("tick_count").alias("tick_count"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeyard.operators.keyed import latest_per_key
+from tapeyard.operators.overview import describe_series
 from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.session import run_together
+from tapeyard.sources.files import scratch_folder, staged
+from tapeyard.sources.table import Partition, Table
 from tapeyard.store.history import History
 from tapeyard.store.quarantine import Quarantine
 from tapeyard.streaming.batches import on_each_batch
@@ -23,11 +26,13 @@ class Recorder:
     the stream needs no state of its own. `seq` must therefore keep rising over the life of the store. Invalid
     rows go to the quarantine "invalid_rows" singly, so one of them does not hold up a live feed.
 
-    Saved series are recounted after each micro-batch. With `recount=False` the overview is extended instead,
-    which reads no stored data but counts corrections and repeated micro-batches again.
+    Every saved series gets its true count and wider bounds. With `recount=False` the overview is only
+    extended, which spares one count of the table at the start but counts corrections and replays again.
     """
 
-    def __init__(self, history: History, exchanges: Sequence[str] | None = None, name: str = "live", recount: bool = True):
+    def __init__(
+        self, history: History, exchanges: Sequence[str] | None = None, name: str = "live", recount: bool = True
+    ):
         self.history = history
         self.exchanges = exchanges
         self.name = name
@@ -35,16 +40,64 @@ class Recorder:
 
     def follow(self, feed: DataFrame) -> DataStreamWriter:
         """The job's writer. Its checkpoint lies in the store, under the recorder's `name`."""
-        checkpoint = self.history.root / "checkpoints" / f"{self.history.kind.name}_{self.name}"
-        return on_each_batch(feed, checkpoint, self.apply)
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        history, kind = self.history, self.history.kind
-        valid, invalid = split_rows(batch, kind, self.exchanges)
-        latest = latest_per_key(in_store_time(valid, history.zone), kind.key, "seq")
-        records = latest.select(*kind.columns, F.col("seq").alias("feed_seq"))
-        run_together(
-            history.spark,
-            lambda: history.commit(records, stream=not self.recount),
-            lambda: Quarantine(history, "invalid_rows").put(invalid, f"{self.name}-{number}"),
-        )
+        history = self.history
+        counts = _TrueCounts(history) if self.recount else None
+
+        def record(batch: DataFrame, number: int) -> None:
+            valid, invalid = split_rows(batch, history.kind, self.exchanges)
+            run_together(
+                history.spark,
+                lambda: self._save(in_store_time(valid, history.zone), counts),
+                lambda: Quarantine(history, "invalid_rows").put(invalid, f"{self.name}-{number}"),
+            )
+
+        return on_each_batch(feed, history.root / "checkpoints" / f"{history.kind.name}_{self.name}", record)
+
+    def _save(self, rows: DataFrame, counts: _TrueCounts | None) -> None:
+        history, kind, table = self.history, self.history.kind, self.history.table
+        touched = table.partitions_of(rows)
+        if not touched:
+            return
+        latest = latest_per_key(rows, kind.key, "seq").select(*kind.columns, F.col("seq").alias("feed_seq"))
+        stored = table.read(touched).select(*kind.key, F.struct("feed_seq").alias("stored"))
+        with staged(latest.join(stored, kind.key, "left"), history.spark) as batch:
+
+            def write() -> None:
+                table.upsert(batch.where("stored.feed_seq IS NULL OR stored.feed_seq < feed_seq"), touched)
+
+            saved = describe_series(batch, kind.series)
+            if counts:
+                history.refresh_overview(saved, touched, counts.after(write, batch.where("stored IS NULL"), touched))
+            else:
+                write()
+                history.extend_overview(saved, touched)
+
+
+class _TrueCounts:
+    """The number of records in every series, for as long as one recorder is the store's only writer.
+
+    The table is counted once. From then on only the new keys are added, so a micro-batch never reads beyond
+    the partitions that it touches. After any failure the counts are not trusted, and the table is counted again.
+    """
+
+    def __init__(self, history: History):
+        kind = history.kind
+        schema = kind.overview_schema[: len(kind.series) + 1]
+        self.history = history
+        self.table = Table(scratch_folder(history.spark, "counts"), schema, kind.series, history.buckets)
+        self.is_current = False
+
+    def after(self, write: Callable[[], None], inserted: DataFrame, touched: set[Partition]) -> DataFrame:
+        """Run `write`, which adds the keys of `inserted`, and return the counts of the touched buckets."""
+        series, buckets = self.history.kind.series, {partition.bucket for partition in touched}
+        was_current, self.is_current = self.is_current, False
+        if was_current:
+            both = self.table.read_buckets(buckets).unionByName(inserted.select(*series, F.lit(1).alias("count")))
+            totals = both.groupBy(series).agg(F.sum("count").alias("count"))
+            run_together(self.history.spark, write, lambda: self.table.overwrite(totals))
+        else:
+            write()
+            self.table.clear(self.table.footprint())
+            self.table.overwrite(self.history.read().groupBy(series).count())
+        self.is_current = True
+        return self.table.read_buckets(buckets)
