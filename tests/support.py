@@ -10,19 +10,35 @@ from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeyard.records import RecordKind
+from tapeyard.session import BUCKET_BYTES, REWRITE_BYTES, TASK_ROWS
+from tapeyard.sources.files import Folder
 
 ZONE = "Asia/Shanghai"
+# Size limits so low that small inputs take the routes meant for huge ones.
+HUGE_INPUT_SETTINGS = {TASK_ROWS.name: 25, REWRITE_BYTES.name: 0, BUCKET_BYTES.name: 18_000}
 TABLES = [
     *(f"{kind}_{table}" for kind in ("bar", "tick") for table in ("data", "feed", "overview")),
     *("import_lines", "load_requests", "delete_requests", "exchanges", "trading_sessions"),
 ]
 
 
+class Stopped(Exception):
+    """Stands for the application being stopped at an awkward moment."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
+
+
+def data_files(folder: Folder) -> set[Path]:
+    return set(Path(folder.path).rglob("*.parquet"))
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -59,7 +75,7 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType | str) -> Da
     return spark.createDataFrame(arrow_table(rows, fields), fields)
 
 
-def values(rows: DataFrame, *columns: str) -> list[tuple]:
+def values(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     """The named columns as sorted tuples."""
     return sorted(map(tuple, rows.select(*columns).collect()), key=_sort_key)
 
