@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.plans import all_jobs
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         result = options.action(options)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.exit(1, f"tapeyard: {error}\n")
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
@@ -44,10 +45,10 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _history(options: argparse.Namespace) -> History:
+def _history(options: argparse.Namespace, read_only: bool = False) -> History:
     if not MarketStore.exists(_spark(), options.store):
         raise FileNotFoundError(f"no store at {options.store}; make one with 'create'")
-    return MarketStore(_spark(), options.store)[_KINDS[options.kind]]
+    return MarketStore(_spark(), options.store, read_only=read_only)[_KINDS[options.kind]]
 
 
 def _create(options: argparse.Namespace) -> None:
@@ -75,7 +76,7 @@ def _record(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> DataFrame:
     """Load one series over a closed time range, oldest first."""
-    return _history(options).load(options.series, options.start, options.end)
+    return _history(options, read_only=True).load(options.series, options.start, options.end)
 
 
 def _delete(options: argparse.Namespace) -> str:
@@ -85,7 +86,7 @@ def _delete(options: argparse.Namespace) -> str:
 
 def _overview(options: argparse.Namespace) -> DataFrame:
     """List the stored series."""
-    history = _history(options)
+    history = _history(options, read_only=not options.rebuild)
     if options.rebuild:
         history.rebuild_overview()
     return history.overview()
@@ -104,7 +105,7 @@ def _archive(options: argparse.Namespace) -> str:
 
 def _export(options: argparse.Namespace) -> None:
     """Export all bars as CSV."""
-    write_bars_csv(_history(options).read(), Folder(_spark(), options.destination))
+    write_bars_csv(_history(options, read_only=True).read(), Folder(_spark(), options.destination))
 
 
 def _jobs(_options: argparse.Namespace) -> str:

@@ -15,8 +15,6 @@ class SavedModel:
 
     def save(self, folder: Folder) -> None:
         """Write the model into a folder that does not hold one yet."""
-        if folder.has(_FILE):
-            raise FileExistsError(f"{folder.path} already holds a model")
         folder.write_note(_FILE, asdict(self))
 
     @classmethod

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import DAY, MINUTE, date_of, from_micros, micros_between, on_grid, shifted, to_micros
 from tapeyard.operators.keyed import lookup, union_all
+from tapeyard.operators.overview import describe_series
 from tapeyard.operators.timeline import Timeline
 from tapeyard.records import INSTRUMENT
 
@@ -64,10 +65,9 @@ def _with_latest_session(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _series_ends(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Two rows per instrument, its first (`is_first`) and its last time, each with the latest session."""
-    bounds = rows.groupBy(INSTRUMENT).agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
-    ends = bounds.selectExpr(*INSTRUMENT, "stack(2, true, first, false, last) AS (is_first, datetime)")
-    return _with_latest_session(ends, calendar)
+    """Each instrument's first (`is_first`) and last time, with the latest session and its `count` of rows."""
+    ends = "stack(2, true, start_dt, false, end_dt) AS (is_first, datetime)"
+    return _with_latest_session(describe_series(rows, INSTRUMENT).selectExpr(*INSTRUMENT, "count", ends), calendar)
 
 
 def missing_minutes(bars: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -124,11 +124,10 @@ def session_coverage(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     # The sessions that overlap a series are those opened by its last tick less those closed by its first.
     signed = "IF(is_first, IF(datetime < close_dt, 1, 0) - number, number)"
-    spanned = _series_ends(ticks, _numbered(sessions)).groupBy(INSTRUMENT).agg(F.expr(f"sum({signed}) AS spanned"))
-    totals = ticks.groupBy(INSTRUMENT).agg(F.count("*").alias("tick_count"))
+    ends = _series_ends(ticks, _numbered(sessions))
+    totals = ends.groupBy(INSTRUMENT).agg(F.max("count").alias("tick_count"), F.expr(f"sum({signed}) AS spanned"))
     return (
-        totals.join(spanned, INSTRUMENT)
-        .join(recorded, INSTRUMENT, "left")
+        totals.join(recorded, INSTRUMENT, "left")
         .fillna(0, ["session_ticks", "sessions_recorded", "spanned"])
         .selectExpr(
             *INSTRUMENT,

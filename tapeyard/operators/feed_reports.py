@@ -97,7 +97,7 @@ def revisions(stored: DataFrame, feed: DataFrame, kind: RecordKind) -> DataFrame
     """
     values = F.struct(kind.values).alias("content")
     no_seq = F.lit(None).cast("long").alias("seq")
-    originals = stored.join(feed, kind.key, "left_semi").select(*kind.key, no_seq, values)
+    originals = stored.join(feed.select(kind.key).distinct(), kind.key, "left_semi").select(*kind.key, no_seq, values)
     # The stored row has no seq, and null sorts first.
     sent = Timeline.of(feed, kind.key, ["seq"]).then(originals.union(feed.select(*kind.key, "seq", values).distinct()))
     changes = sent.previous("content").where("NOT (content <=> previous_content)")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import DAY, HOUR, MINUTE, floor_to, on_grid
-from tapeyard.functions.prices import any_of, is_positive, is_quantity, labels_where
+from tapeyard.functions.prices import any_of, is_positive, is_quantity
 from tapeyard.operators.keyed import lookup
 from tapeyard.operators.overview import describe_series
 from tapeyard.operators.timeline import Timeline
@@ -19,9 +19,8 @@ _GRIDS = {"1m": MINUTE, "1h": HOUR, "d": DAY, "w": DAY}
 
 
 def _broken_rules(rows: DataFrame, key: list[str], rules: dict[str, Column]) -> DataFrame:
-    # Given a plain explode, Spark would evaluate all rules a second time to filter out the empty arrays.
-    findings = rows.withColumn("rules", labels_where(rules)).select(*key, F.explode_outer("rules").alias("rule"))
-    return findings.where("rule IS NOT NULL")
+    findings = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+    return rows.select(*key, F.explode(findings).alias("rule")).where("rule IS NOT NULL")
 
 
 def bar_faults(bars: DataFrame) -> DataFrame:
@@ -39,25 +38,30 @@ def bar_faults(bars: DataFrame) -> DataFrame:
 
 def tick_faults(ticks: DataFrame) -> DataFrame:
     """One row per tick and `rule` that it breaks. Prices are only compared where both are present."""
-
-    def compares(left: str, relation: str, right: str) -> Column:
-        return is_positive(left, right) & F.expr(f"{left} {relation} {right}")
-
-    misordered = [
-        compares(f"{side}_price_{deeper}", relation, f"{side}_price_{level}")
-        for side, relation in [("bid", ">="), ("ask", "<=")]
+    sides = {"bid": ">=", "ask": "<="}
+    prices = ["last_price", "limit_up", "limit_down", *(f"{side}_price_{n}" for side in sides for n in BOOK_LEVELS)]
+    quantities = [*TOTALS, "last_volume", *(f"{side}_volume_{n}" for side in sides for n in BOOK_LEVELS)]
+    # An absent price becomes null, with which no comparison holds.
+    present = ticks.select(
+        *TICKS.key,
+        *(F.when(is_positive(name), F.col(name)).alias(name) for name in prices),
+        F.least(*quantities).alias("least_quantity"),
+        F.greatest(*quantities).alias("greatest_quantity"),
+    )
+    misordered = (
+        f"{side}_price_{deeper} {no_worse} {side}_price_{level}"
+        for side, no_worse in sides.items()
         for level, deeper in pairwise(BOOK_LEVELS)
-    ]
-    sizes = [f"{side}_volume_{level}" for side in ("bid", "ask") for level in BOOK_LEVELS]
+    )
     rules = {
-        "no_last_price": ~is_positive("last_price"),
-        "missing_side": ~is_positive("bid_price_1", "ask_price_1"),
-        "crossed": compares("bid_price_1", ">=", "ask_price_1"),
-        "level_order": any_of(misordered),
-        "beyond_limit": compares("last_price", ">", "limit_up") | compares("last_price", "<", "limit_down"),
-        "bad_quantity": any_of(F.isnotnull(name) & ~is_quantity(name) for name in [*TOTALS, "last_volume", *sizes]),
+        "no_last_price": F.expr("last_price IS NULL"),
+        "missing_side": F.expr("bid_price_1 IS NULL OR ask_price_1 IS NULL"),
+        "crossed": F.expr("bid_price_1 >= ask_price_1"),
+        "level_order": F.expr(" OR ".join(misordered)),
+        "beyond_limit": F.expr("last_price > limit_up OR last_price < limit_down"),
+        "bad_quantity": ~is_quantity("least_quantity", "greatest_quantity"),
     }
-    return _broken_rules(ticks, TICKS.key, rules)
+    return _broken_rules(present, TICKS.key, rules)
 
 
 def price_spikes(ticks: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: float = 1.5) -> DataFrame:

@@ -87,7 +87,8 @@ def fetch_ranges(rows: DataFrame, ranges: DataFrame, series: list[str], warmup:
 def _heavy_series(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
     """The series with too many pairs of row and range for one task, and the time `_from` and `_until` asked for."""
     both = rows.select(series).unionByName(ranges.select(*series, "start_dt", "end_dt"), allowMissingColumns=True)
-    pairs = F.expr("double(count_if(start_dt IS NULL)) * count(start_dt) AS _pairs")
+    # A side without a partner still lands in one task, so each counts for at least one.
+    pairs = F.expr("greatest(count_if(start_dt IS NULL), 1D) * greatest(count(start_dt), 1D) AS _pairs")
     loads = both.groupBy(series).agg(pairs, F.min("start_dt").alias("_from"), F.max("end_dt").alias("_until"))
     return loads.where(F.col("_pairs") > TASK_ROWS.read(rows.sparkSession)).drop("_pairs")
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeyard.operators.feed_reports import batch_summaries, lateness, positional_overview, save_preview
-from tapeyard.operators.keyed import for_both_kinds
+from tapeyard.operators.keyed import for_both_kinds, union_all
 from tapeyard.operators.validation import in_store_time, missing_values, refused_batches, split_batches
-from tapeyard.records import BARS, TICKS
+from tapeyard.records import BARS, KINDS, TICKS, RecordKind
 from tapeyard.sources.snapshot import Snapshot
 
 
@@ -21,6 +22,15 @@ def check_required_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return missing_values(Snapshot(spark, folder).feed(TICKS), TICKS)
 
 
+def refused_save_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """List the save calls of both feeds that the store refuses, each with its first invalid row and the reason."""
+    snapshot = Snapshot(spark, folder)
+    return union_all(
+        refused_batches(snapshot.feed(kind), kind, snapshot.exchange_codes).select(F.lit(kind.name).alias("kind"), "*")
+        for kind in KINDS
+    )
+
+
 def summarize_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise every save call of both feeds per series, to show unsorted, repeating and mixed batches."""
     snapshot = Snapshot(spark, folder)
@@ -43,6 +53,14 @@ def preview_tick_save(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_call_by_call(spark: SparkSession, folder: str) -> DataFrame:
     """Reproduce the tick overview that the feed leaves if each call is trusted to be one sorted series."""
-    snapshot = Snapshot(spark, folder)
-    feed = in_store_time(snapshot.feed(TICKS), snapshot.zone)
-    return positional_overview(snapshot.data(TICKS), snapshot.overview(TICKS), feed, TICKS)
+    return _call_by_call(Snapshot(spark, folder), TICKS)
+
+
+def bar_overview_call_by_call(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproduce the bar overview that the feed leaves if each call is trusted to be one sorted series."""
+    return _call_by_call(Snapshot(spark, folder), BARS)
+
+
+def _call_by_call(snapshot: Snapshot, kind: RecordKind) -> DataFrame:
+    feed = in_store_time(snapshot.feed(kind), snapshot.zone)
+    return positional_overview(snapshot.data(kind), snapshot.overview(kind), feed, kind)

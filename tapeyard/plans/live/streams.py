@@ -25,7 +25,8 @@ def stream_ticks(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 def _record(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
     history = store_as_found(snapshot, kind, root)[kind]
-    play_back(Recorder(history, snapshot.exchange_codes).follow, snapshot.feed(kind))
+    recorder = Recorder(history, snapshot.exchange_codes, name="playback")
+    play_back(recorder.follow, history.root / f"{kind.name}_inbox", snapshot.feed(kind))
     return history.read()
 
 
@@ -34,7 +35,7 @@ def stream_tick_overview(spark: SparkSession, folder: str, root: str | None = No
     snapshot = Snapshot(spark, folder)
     overview = _live_table(LiveOverview, snapshot, root, exchanges=snapshot.exchange_codes)
     overview.start_from(snapshot.overview(TICKS))
-    play_back(overview.follow, snapshot.feed(TICKS))
+    play_back(overview.follow, overview.folder / "inbox", snapshot.feed(TICKS))
     return overview.read()
 
 
@@ -57,7 +58,7 @@ def stream_tick_bar_check(spark: SparkSession, folder: str, root: str | None = N
     """Check the bar feed's minute bars against the tick feed while both arrive."""
     snapshot = Snapshot(spark, folder)
     check = _live_table(LiveBarCheck, snapshot, root)
-    play_back(check.follow, snapshot.feed(BARS), snapshot.feed(TICKS))
+    play_back(check.follow, check.folder / "inbox", snapshot.feed(BARS), snapshot.feed(TICKS))
     return check.read()
 
 
@@ -67,5 +68,5 @@ def _live_table(job: type, snapshot: Snapshot, root: str | None, **options):
 
 def _from_ticks(job: type, snapshot: Snapshot, root: str | None) -> DataFrame:
     table = _live_table(job, snapshot, root)
-    play_back(table.follow, snapshot.feed(TICKS))
+    play_back(table.follow, table.folder / "inbox", snapshot.feed(TICKS))
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.operators.resample import hour_bars, minute_bars, trading_day_bars
 from tapeyard.plans.workspace import open_store
-from tapeyard.records import BARS, TICKS
+from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.files import materialize
 from tapeyard.sources.snapshot import Snapshot
 
@@ -14,22 +14,22 @@ from tapeyard.sources.snapshot import Snapshot
 def ticks_to_minute_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build one-minute bars from the stored ticks, save them, and return them with their tick counts."""
     snapshot = Snapshot(spark, folder)
-    return _saved(snapshot, minute_bars(snapshot.data(TICKS)), root)
+    return _saved(snapshot, TICKS, minute_bars(snapshot.data(TICKS)), root)
 
 
 def minute_to_hour_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build hourly bars from the stored minute bars, save them, and return them with their minute counts."""
     snapshot = Snapshot(spark, folder)
-    return _saved(snapshot, hour_bars(snapshot.data(BARS)), root)
+    return _saved(snapshot, BARS, hour_bars(snapshot.data(BARS)), root)
 
 
 def minute_to_trading_day_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build daily bars in which night sessions count for the next trading day, save them, and return them."""
     snapshot = Snapshot(spark, folder)
-    return _saved(snapshot, trading_day_bars(snapshot.data(BARS), snapshot.sessions()), root)
+    return _saved(snapshot, BARS, trading_day_bars(snapshot.data(BARS), snapshot.sessions()), root)
 
 
-def _saved(snapshot: Snapshot, bars: DataFrame, root: str | None) -> DataFrame:
+def _saved(snapshot: Snapshot, source: RecordKind, bars: DataFrame, root: str | None) -> DataFrame:
     bars = materialize(bars)
-    open_store(snapshot, root, "bar_data").bars.commit(bars)
+    open_store(snapshot, root, f"{source.name}_data").bars.commit(bars)
     return bars

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.operators.ranges import fetch_ranges
 from tapeyard.plans.workspace import store_with_data
-from tapeyard.records import BARS, TICKS
+from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.snapshot import Snapshot
+from tapeyard.store.history import History
 
 
 def load_bars(
@@ -21,7 +22,7 @@ def load_bars(
     end: str = "2024-11-04 10:00",
 ) -> DataFrame:
     """Load one bar series over a closed range, oldest first and numbered."""
-    return store_with_data(Snapshot(spark, folder), BARS, root).bars.load(series, start, end, numbered=True)
+    return _reader(Snapshot(spark, folder), BARS, root).load(series, start, end, numbered=True)
 
 
 def load_ticks(
@@ -33,19 +34,19 @@ def load_ticks(
     end: str = "2024-11-04T01:30:00+00:00",
 ) -> DataFrame:
     """Load one instrument's ticks with their full book over a closed range, oldest first and numbered."""
-    return store_with_data(Snapshot(spark, folder), TICKS, root).ticks.load(series, start, end, numbered=True)
+    return _reader(Snapshot(spark, folder), TICKS, root).load(series, start, end, numbered=True)
 
 
 def load_many_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Answer all requests for bars in one job; each request gets its own numbered rows."""
     snapshot = Snapshot(spark, folder)
-    return store_with_data(snapshot, BARS, root).bars.load_many(snapshot.load_requests(BARS))
+    return _reader(snapshot, BARS, root).load_many(snapshot.load_requests(BARS))
 
 
 def load_many_ticks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Answer all requests for ticks in one job; each request gets its own numbered rows."""
     snapshot = Snapshot(spark, folder)
-    return store_with_data(snapshot, TICKS, root).ticks.load_many(snapshot.load_requests(TICKS))
+    return _reader(snapshot, TICKS, root).load_many(snapshot.load_requests(TICKS))
 
 
 def load_bars_with_warmup(spark: SparkSession, folder: str, warmup: int = 30) -> DataFrame:
@@ -53,3 +54,8 @@ def load_bars_with_warmup(spark: SparkSession, folder: str, warmup: int = 30) ->
     snapshot = Snapshot(spark, folder)
     requests = snapshot.load_requests(BARS).select("request_id", *BARS.series, "start_dt", "end_dt")
     return fetch_ranges(snapshot.data(BARS), requests, BARS.series, warmup)
+
+
+def _reader(snapshot: Snapshot, kind: RecordKind, root: str | None) -> History:
+    """The snapshot's records, written to a store that is then opened as a sweep's worker opens it."""
+    return store_with_data(snapshot, kind, root).reopened(read_only=True)[kind]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeyard.plans.workspace import open_store, store_as_found, store_in_order
 from tapeyard.records import BARS, TICKS
+from tapeyard.session import run_together
 from tapeyard.sources.snapshot import Snapshot
 from tapeyard.store.market import MarketStore
 from tapeyard.store.replay import JournalReplay
@@ -24,14 +25,18 @@ def delete_bars(spark: SparkSession, folder: str, root: str | None = None) -> Da
 def delete_ticks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Carry out the requests to delete tick series, and report what each removed and that the bars remain."""
     snapshot = Snapshot(spark, folder)
-    store = store_as_found(snapshot, TICKS, root)
-    store.bars.restore(snapshot.data(BARS))
+    store = open_store(snapshot, root, "tick_data")
+    run_together(
+        spark,
+        lambda: store.ticks.restore(snapshot.data(TICKS), snapshot.overview(TICKS)),
+        lambda: store.bars.restore(snapshot.data(BARS)),
+    )
     report = carry_out_deletes(store.ticks, snapshot.delete_requests(TICKS))
     return _with_sizes(report, store, rows_left="tick_data", overview_rows_left="tick_overview", bars_left="bar_data")
 
 
 def _with_sizes(report: DataFrame, store: MarketStore, **table_names: str) -> DataFrame:
-    tables = store.reopened().tables()
+    tables = store.reopened(read_only=True).tables()
     return report.withColumns({column: tables[name].agg(F.count("*")).scalar() for column, name in table_names.items()})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeyard.operators.keyed import union_all
+from tapeyard.operators.validation import split_rows
 from tapeyard.plans.workspace import open_store, store_as_found, store_in_order
 from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.session import run_together
@@ -54,6 +55,24 @@ def _save(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
     return history.read()
 
 
+def append_live_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Save the feed's valid live bars without a recount, and return the overview beside each series' true size."""
+    return _append_live(Snapshot(spark, folder), BARS, root)
+
+
+def append_live_ticks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Save the feed's valid live ticks without a recount, and return the overview beside each series' true size."""
+    return _append_live(Snapshot(spark, folder), TICKS, root)
+
+
+def _append_live(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
+    history = store_in_order(snapshot, kind, root)[kind]
+    valid, _ = split_rows(snapshot.feed(kind).where("is_stream"), kind, snapshot.exchange_codes)
+    history.save(valid, stream=True)
+    sizes = history.read().groupBy(kind.series).agg(F.count("*").alias("stored_rows"))
+    return history.overview_table.read().join(sizes, kind.series)
+
+
 def import_bar_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Import the JSON lines of bar history into a store, quarantining invalid ones, and return the table."""
     return _import(Snapshot(spark, folder), BARS, root)
@@ -88,7 +107,7 @@ def save_correct_load_bars(
     store = store_in_order(snapshot, BARS, root)
     save_feed(store.bars, snapshot.feed(BARS), snapshot.exchange_codes)
 
-    bars = store.reopened().bars
+    bars = store.reopened(read_only=True).bars
     listed = bars.overview(series).first()
     loaded = bars.load(series, start, end, numbered=True).drop("utc_time")
     return loaded.withColumn("series_count", F.lit(listed["count"] if listed else 0).cast("long"))

@@ -61,4 +61,4 @@ def _codes_of(path: str) -> list[str]:
 def _write(placed: DataFrame, destination: Folder, header: bool) -> None:
     options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": _ROWS_PER_FILE, **_DIALECT}
     writer = placed.write.mode("overwrite").options(**options).partitionBy(*_FOLDER_COLUMNS)
-    writer.csv(destination.path, header=header)
+    writer.csv(destination.writable_path, header=header)

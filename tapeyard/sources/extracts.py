@@ -25,7 +25,7 @@ class SweepExtracts:
         """Write all extracts. The folder must not exist yet."""
         placed = rows.withColumn("shard", F.pmod("sweep_id", F.lit(shards))).hint("rebalance", "shard")
         ordered = placed.sortWithinPartitions("shard", "sweep_id", "position")
-        ordered.write.parquet(self.folder.path, partitionBy="shard")
+        ordered.write.parquet(self.folder.writable_path, partitionBy="shard")
         self.folder.write_note(_LAYOUT, {"shards": shards, "schema": placed.schema.jsonValue()})
 
     def read(self, sweep_id: int | None = None) -> DataFrame:

@@ -14,24 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A local, HDFS or object store folder, reached through Spark's own Hadoop configuration."""
+    """A folder reached through Spark's own Hadoop configuration. `folder / name` is one inside it."""
 
     spark: SparkSession
     path: str
+    read_only: bool = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self.read_only)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _statuses(self, pattern: str):
-        system, path = (self / pattern)._resolve()
-        return system.globStatus(path) or []
+    @property
+    def writable_path(self) -> str:
+        if self.read_only:
+            raise PermissionError(f"{self.path} is open for reading only")
+        return self.path
 
     def create(self) -> Folder:
-        system, path = self._resolve()
+        system, path = self._resolve(self.writable_path)
         system.mkdirs(path)
         return self
 
@@ -42,38 +41,42 @@ class Folder:
         """How many files and folders below this one match a glob pattern."""
         return len(self._statuses(pattern))
 
+    def names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._statuses(pattern)]
+
     def paths(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._statuses(pattern)]
 
     def sizes(self, pattern: str) -> Iterator[int]:
         return (status.getLen() for status in self._statuses(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._statuses(pattern)]
-
-    def size(self) -> int:
-        system, path = self._resolve()
+    def total_size(self) -> int:
+        system, path = self._resolve(self.path)
+        if not system.exists(path):
+            raise FileNotFoundError(f"{self.path} does not exist")
         return system.getContentSummary(path).getLength()
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as a Parquet table at this location, which must not exist yet, and return its reader."""
-        rows.write.parquet(self.path)
+        rows.write.parquet(self.writable_path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def write_note(self, name: str, content: dict) -> None:
-        """Add a small JSON file. It appears under its name only once it is complete."""
-        system, final = (self / name)._resolve()
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        """Add a small JSON file. It appears under its name only once it is complete, and replaces nothing."""
+        system, final = self._resolve((self / name).writable_path)
+        if system.exists(final):
+            raise FileExistsError(f"{self.path} already holds {name}")
+        _, draft = self._resolve((self / f"_draft-{uuid.uuid4().hex}").path)
         stream = system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not system.rename(draft, final) and not system.exists(final):
+        if not system.rename(draft, final):
             raise OSError(f"could not write {name} in {self.path}")
 
     def read_note(self, name: str) -> dict | None:
-        system, path = (self / name)._resolve()
+        system, path = self._resolve((self / name).path)
         if not system.exists(path):
             return None
         stream = system.open(path)
@@ -82,39 +85,47 @@ class Folder:
         finally:
             stream.close()
 
+    def _resolve(self, location: str):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _statuses(self, pattern: str):
+        system, path = self._resolve((self / pattern).path)
+        return system.globStatus(path) or []
+
 
 class WorkFolder(Folder):
     """A folder with a fresh name that this run makes for itself. No other folder is ever removed."""
 
     def __init__(self, parent: Folder, purpose: str):
-        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
-        self.create()
+        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").create().path)
 
     def discard(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolve(self.path)
         system.cancelDeleteOnExit(path)
         system.delete(path, True)
 
     def discard_on_exit(self) -> WorkFolder:
-        system, path = self._resolve()
+        system, path = self._resolve(self.path)
         system.deleteOnExit(path)
         return self
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if location is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tapeyard-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeyard-"))
+        location = context.getCheckpointDir()
+    return Folder(spark, location)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """Make a new folder in shared storage, which is removed again when the application ends."""
-    return WorkFolder(Folder(spark, _shared_root(spark)), purpose).discard_on_exit()
+    return WorkFolder(shared_folder(spark), f"tapeyard-{purpose}").discard_on_exit()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

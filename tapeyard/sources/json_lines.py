@@ -15,19 +15,18 @@ from tapeyard.records import RecordKind
 # A number as JSON writes it.
 _NUMERAL = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
-# Spark's parser stops after the first value and would accept a line with rubbish behind it. Inside an array
-# that ends with the line's own hash, only a line that is exactly one value leaves that hash in second place.
+# `from_json` gives each member's text cheaply, but forgets its type and tolerates what is not JSON. The variant
+# parser is strict, except that it stops after the first value. So the line is `wrapped` in an array that ends
+# with its own hash: only a line that is exactly one value leaves that hash in second place.
 _WRAPPED = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-_MEMBERS = """IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload),
-                 try_variant_get(wrapped, '$[0]', 'map<string, variant>'), NULL)"""
+_MEMBERS = """IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload) AND payload RLIKE r'\\A\\s*[{]',
+                 from_json(payload, 'map<string, string>'), NULL)"""
 
-# The text or the number in the JSON value `field.given`; null if that is of another type.
-_TEXT = "IF(schema_of_variant(field.given) = 'STRING', string(field.given), NULL)"
-_NUMBER = f"""CASE schema_of_variant(field.given)
-                  WHEN 'STRING' THEN IF(string(field.given) RLIKE r'{_NUMERAL}', double(string(field.given)), NULL)
-                  WHEN 'BOOLEAN' THEN NULL
-                  ELSE try_cast(field.given AS double)
-              END"""
+# The value of a member, given its `field.name` and `field.text`; null if it is of another type.
+_TYPED = "try_variant_get(wrapped, '$[0].' || field.name)"
+_TEXT = f"IF(schema_of_variant({_TYPED}) = 'STRING', field.text, NULL)"
+_NUMBER = f"""CASE WHEN field.text RLIKE r'{_NUMERAL}' THEN double(field.text)
+                   WHEN schema_of_variant({_TYPED}) = 'DOUBLE' THEN double({_TYPED}) END"""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +74,8 @@ def _read_fields(fields: list[StructField], reader: str, kind: RecordKind) -> Co
     One expression per field would generate a method too long for the JVM to compile.
     """
     wanted = ", ".join(f"struct('{field.name}' AS name, {default_sql(field, kind)} AS fallback)" for field in fields)
-    found = "struct(field.name AS name, field.fallback AS fallback, members[field.name] AS given)"
-    value = f"IF(field.given IS NULL, field.fallback, {reader}) AS value"
-    is_filled = "field.given IS NOT NULL AND NOT is_variant_null(field.given) AS is_filled"
-    looked_up = f"transform(array({wanted}), field -> {found})"
-    return F.expr(f"transform({looked_up}, field -> struct(field.name AS name, {value}, {is_filled}))")
+    found = "struct(field.name AS name, field.fallback AS fallback, members[field.name] AS text)"
+    value = f"""CASE WHEN field.text IS NOT NULL THEN {reader}
+                     WHEN NOT map_contains_key(members, field.name) THEN field.fallback END"""
+    judged = f"struct(field.name AS name, {value} AS value, field.text IS NOT NULL AS is_filled)"
+    return F.expr(f"transform(transform(array({wanted}), field -> {found}), field -> {judged})")

@@ -73,7 +73,7 @@ class Snapshot:
 
     def buckets_for(self, *tables: str) -> int:
         """How many instrument buckets suit a table as large as the named ones together."""
-        size = sum((self.folder / f"{table}.parquet").size() for table in tables)
+        size = sum((self.folder / f"{table}.parquet").total_size() for table in tables)
         return min(_MAX_BUCKETS, max(1, math.ceil(size / BUCKET_BYTES.read(self.spark))))
 
     def _read(self, table: str, schema: StructType | str, kind: RecordKind | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -26,6 +26,7 @@ from tapeyard.sources.files import Folder, materialize
 DAILY, MONTHLY, YEARLY = 1, 100, 10_000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_RECOVERED = "_recovered.json"
 
 
 class Partition(NamedTuple):
@@ -49,6 +50,7 @@ class Table:
         self.key = key
         self.buckets = buckets
         self.partition_columns = [field.name for field in self.partition_fields]
+        self._stored_schema = StructType(schema.fields + self.index_fields + self.partition_fields)
 
     def has_files(self) -> bool:
         return self.folder.has(f"{self.partition_columns[0]}=*")
@@ -150,6 +152,22 @@ class Table:
         self.clear(has_rest.keys() - thinned)
         return census.dropna(subset="found").select("found.*", "count").groupBy(on).agg(F.sum("count").alias("count"))
 
+    def recover(self) -> None:
+        """Finish an overwrite whose application was killed while it swapped the partitions.
+
+        Spark first writes all new partitions to a staging folder and marks that as complete. Then, one at a time,
+        it removes an old partition and moves the new one in. Whatever a marked staging folder still holds is
+        therefore whole, and is written again here. The folder itself stays, with a note that it is spent.
+        """
+        for staging in (self.folder / name for name in self.folder.names(".spark-staging-*")):
+            leaves = "/".join(f"{name}=*" for name in self.partition_columns)
+            if staging.has("_SUCCESS") and staging.has(leaves) and not staging.has(_RECOVERED):
+                if self.folder.read_only:
+                    raise PermissionError(f"a write to {self.folder.path} is under way, or needs a writer to finish it")
+                rows = self._reader(staging).parquet((staging / leaves).path)
+                self.write_arranged(rows.hint("rebalance", *self.partition_columns), "overwrite")
+                staging.write_note(_RECOVERED, {})
+
     def write_arranged(self, placed: DataFrame, mode: str) -> None:
         """Write placed rows in key order, one file for each partition that a task holds."""
         (
@@ -157,7 +175,7 @@ class Table:
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_columns)
-            .parquet(self.folder.path)
+            .parquet(self.folder.writable_path)
         )
 
     @property
@@ -180,16 +198,17 @@ class Table:
         sizes = (size for pattern in _patterns(partitions) for size in self.folder.sizes(f"{pattern}/*"))
         return any(total > limit for total in accumulate(sizes))
 
+    def _reader(self, base: Folder) -> DataFrameReader:
+        return self.spark.read.schema(self._stored_schema).option("basePath", base.path)
+
     def _scan(self, patterns: list[str] | None) -> DataFrame:
-        schema = StructType(self.schema.fields + self.index_fields + self.partition_fields)
         if patterns is None:
             paths = [self.folder.path] if self.has_files() else []
         else:
             paths = [(self.folder / pattern).path for pattern in patterns if self.folder.has(pattern)]
         if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).where("symbol IS NOT NULL")
+            return small_frame(self.spark, [], self._stored_schema)
+        return self._reader(self.folder).parquet(*paths).where("symbol IS NOT NULL")
 
 
 class TimeTable(Table):
@@ -202,13 +221,18 @@ class TimeTable(Table):
     partition_fields = [StructField("period", LongType()), *Table.partition_fields]
     index_fields = [StructField("micros", LongType())]
 
-    def __init__(self, folder: Folder, schema: StructType, key: list[str], buckets: int, grain: Column | int = DAILY):
+    def __init__(
+        self, folder: Folder, schema: StructType, key: list[str], buckets: int, grains: dict[str, int] | None = None
+    ):
+        """`grains` gives rows with the named values of `interval` longer periods than a day."""
         super().__init__(folder, schema, key, buckets)
-        digits = F.expr("year(datetime) * 10000L + month(datetime) * 100 + day(datetime)")
-        self._period = F.call_function("div", digits, F.lit(grain))
+        self.grains = grains or {}
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"period": self._period, "bucket": self._bucket})
+        cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.grains.items())
+        grain = f"CASE `interval` {cases} ELSE {DAILY} END" if cases else DAILY
+        period = F.expr(f"(year(datetime) * 10000L + month(datetime) * 100 + day(datetime)) DIV {grain}")
+        return rows.withColumns({"period": period, "bucket": self._bucket})
 
     def periods(self) -> list[int]:
         return sorted(int(name.removeprefix("period=")) for name in self.folder.names("period=*"))
@@ -221,13 +245,10 @@ class TimeTable(Table):
         return None
 
     def read_between(
-        self,
-        start: datetime,
-        end: datetime,
-        buckets: Collection[int] | None = None,
-        grains: Collection[int] = (DAILY, MONTHLY, YEARLY),
+        self, start: datetime, end: datetime, buckets: Collection[int] | None = None, interval: str | None = None
     ) -> DataFrame:
-        """The rows from `start` to `end` inclusive, looking only at some `buckets` or `grains` if given."""
+        """The rows from `start` to `end` inclusive, looking only where `buckets` and `interval` lie if given."""
+        grains = {DAILY, *self.grains.values()} if interval is None else {self.grains.get(interval, DAILY)}
         first, last = (moment.year * 10_000 + moment.month * 100 + moment.day for moment in (start, end))
         periods = [p for p in self.periods() if any(first // grain <= p <= last // grain for grain in grains)]
         buckets = range(self.buckets) if buckets is None else buckets

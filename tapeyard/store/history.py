@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tapeyard.operators.validation import InvalidRecords, conform, in_store_time
 from tapeyard.records import RecordKind
 from tapeyard.session import run_together, small_frame
 from tapeyard.sources.files import Folder, materialize, staged
-from tapeyard.sources.table import DAILY, MONTHLY, YEARLY, Partition, Table, TimeTable
+from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable
 
 # The gateway name that marks a record as coming from the store rather than from a live connection.
 GATEWAY_NAME = "DB"
@@ -41,21 +41,11 @@ class History:
         self.kind = kind
         self.zone = zone
         self.buckets = buckets
-
-    @cached_property
-    def table(self) -> TimeTable:
-        """The records, each with the `feed_seq` under which it was recorded from a feed, if it was."""
-        grain = F.lit(DAILY)
-        if "interval" in self.kind.series:
-            for interval, length in _GRAINS.items():
-                grain = F.when(F.col("interval") == interval, length).otherwise(grain)
-        schema = StructType([*self.kind.schema, StructField("feed_seq", LongType())])
-        return TimeTable(self.root / f"{self.kind.name}_data", schema, self.kind.key, self.buckets, grain)
-
-    @cached_property
-    def overview_table(self) -> Table:
-        folder = self.root / f"{self.kind.name}_overview"
-        return Table(folder, self.kind.overview_schema, self.kind.series, self.buckets)
+        # Each record also has the `feed_seq` under which it was recorded from a feed, if it was.
+        schema = StructType([*kind.schema, StructField("feed_seq", LongType())])
+        grains = _GRAINS if "interval" in kind.series else None
+        self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, grains)
+        self.overview_table = Table(root / f"{kind.name}_overview", kind.overview_schema, kind.series, buckets)
 
     # Reading
 
@@ -87,8 +77,8 @@ class History:
         `numbered` puts a `position` from 1 in front, and `as_instants` makes `datetime` zone-aware.
         """
         buckets = self.table.buckets_of(self._frame(series))
-        grain = _GRAINS.get(dict(zip(self.kind.series, series)).get("interval"), DAILY)
-        in_range = self.table.read_between(wall_time(start, self.zone), wall_time(end, self.zone), buckets, [grain])
+        interval = dict(zip(self.kind.series, series)).get("interval")
+        in_range = self.table.read_between(wall_time(start, self.zone), wall_time(end, self.zone), buckets, interval)
         rows = in_range.where(self._is(series)).drop("feed_seq")
         if numbered:
             rows = Timeline.of(rows, self.kind.series).numbered().select("position", *self.kind.columns)
@@ -110,14 +100,20 @@ class History:
     def overview(self, series: Sequence[str] | None = None, *, as_instants: bool = False) -> DataFrame:
         """List the stored series, or one of them, with counts and bounds, the latter also in UTC.
 
-        An overview that was lost altogether is rebuilt first. One with any row is listed as it is.
+        An overview with any row is listed as it is. One that was lost altogether is rebuilt first; in a store
+        that is open for reading only, the true figures are listed without being written.
         """
-        if self.table.has_files() and self.overview_table.read().isEmpty():
-            self.rebuild_overview()
+        is_lost = self.table.has_files() and self.overview_table.read().isEmpty()
+        if is_lost and self.root.read_only:
+            listed = overviews.describe_series(self._one_or_all(self.table, series), self.kind.series)
+        else:
+            if is_lost:
+                self.rebuild_overview()
+            listed = self._one_or_all(self.overview_table, series)
         columns = {f"{bound}_utc": to_utc_clock(f"{bound}_dt", self.zone) for bound in ("start", "end")}
         if as_instants:
             columns |= {bound: to_instant(bound, self.zone) for bound in ("start_dt", "end_dt")}
-        return self._one_or_all(self.overview_table, series).withColumns(columns)
+        return listed.withColumns(columns)
 
     # Writing
 

@@ -17,25 +17,42 @@ _DEFAULTS = {"zone": "UTC", "buckets": 16}
 class MarketStore:
     """Bars, ticks and their two overviews, as Parquet tables under one folder.
 
-    Opening a missing location creates it with four empty tables. Opening an existing store writes nothing, so
-    any number of applications can read it at once. Only one may write, and none should read meanwhile.
+    One application at a time may open a store for writing. That creates a missing store with four empty tables,
+    and finishes any write that a killed application left half done. Any number may open it `read_only`, as the
+    workers of a parameter sweep do, but a read that overlaps with a write can fail or miss rows.
 
     `zone` is the clock in which times are kept, and `buckets` the number of folders over which the instruments
     of one period are spread. Both are fixed at creation; leave them out to accept what the store has.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zone: str | None = None, buckets: int | None = None):
-        self.root = Folder(spark, str(root))
-        asked = {name: value for name, value in {"zone": zone, "buckets": buckets}.items() if value is not None}
-        settings = self.root.read_note(_SETTINGS_FILE) or self._create(_DEFAULTS | asked)
-        for name, value in asked.items():
-            if settings[name] != value:
-                raise ValueError(f"the store at {root} has {name} {settings[name]}, not {value}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zone: str | None = None,
+        buckets: int | None = None,
+        *,
+        read_only: bool = False,
+    ):
+        self.root = Folder(spark, str(root), read_only)
+        recorded = self.root.read_note(_SETTINGS_FILE)
+        if recorded is None and read_only:
+            raise FileNotFoundError(f"no store at {root}")
+        settings = _settle(recorded, zone=zone, buckets=buckets)
         self.zone: str = settings["zone"]
         self.buckets: int = settings["buckets"]
         self.bars = History(self.root, BARS, self.zone, self.buckets)
         self.ticks = History(self.root, TICKS, self.zone, self.buckets)
 
+        tables = [self.bars.table, self.bars.overview_table, self.ticks.table, self.ticks.overview_table]
+        if recorded is None:
+            for table in tables:
+                table.folder.create()
+            self.root.write_note(_SETTINGS_FILE, settings)
+        else:
+            for table in tables:
+                table.recover()
+
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
         return Folder(spark, str(root)).has(_SETTINGS_FILE)
@@ -43,9 +60,9 @@ class MarketStore:
     def __getitem__(self, kind: RecordKind) -> History:
         return {BARS: self.bars, TICKS: self.ticks}[kind]
 
-    def reopened(self) -> MarketStore:
+    def reopened(self, *, read_only: bool = False) -> MarketStore:
         """The same store, opened from nothing but its location."""
-        return MarketStore(self.root.spark, self.root.path)
+        return MarketStore(self.root.spark, self.root.path, read_only=read_only)
 
     def tables(self) -> dict[str, DataFrame]:
         """The present content of the four tables, by name."""
@@ -56,14 +73,18 @@ class MarketStore:
             "tick_overview": self.ticks.overview_table.read(),
         }
 
-    def _create(self, settings: dict) -> dict:
-        try:
-            ZoneInfo(settings["zone"])
-        except ZoneInfoNotFoundError as error:
-            raise ValueError(f"unknown time zone {settings['zone']}") from error
-        if settings["buckets"] < 1:
-            raise ValueError("a store needs at least one bucket")
-        for table in ("bar_data", "tick_data", "bar_overview", "tick_overview"):
-            (self.root / table).create()
-        self.root.write_note(_SETTINGS_FILE, settings)
-        return settings
+
+def _settle(recorded: dict | None, **wishes: object) -> dict:
+    """The settings of a store: the `recorded` ones if it exists, which the `wishes` must not contradict."""
+    asked = {name: value for name, value in wishes.items() if value is not None}
+    settings = recorded or _DEFAULTS | asked
+    for name, value in asked.items():
+        if settings[name] != value:
+            raise ValueError(f"the store at this location has {name} {settings[name]}, not {value}")
+    if settings["buckets"] < 1:
+        raise ValueError("a store needs at least one bucket")
+    try:
+        ZoneInfo(settings["zone"])
+    except ZoneInfoNotFoundError as error:
+        raise ValueError(f"unknown time zone {settings['zone']}") from error
+    return settings

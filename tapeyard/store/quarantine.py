@@ -21,7 +21,7 @@ class Quarantine:
         """Keep `rows`. A named delivery replaces its earlier self, so a rerun doubles nothing."""
         labelled = rows.withColumn("delivery", F.lit(delivery or f"unnamed-{uuid.uuid4().hex}")).hint("rebalance")
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("delivery").parquet(self.folder.path)
+        writer.partitionBy("delivery").parquet(self.folder.writable_path)
 
     def read(self) -> DataFrame:
         if not self.folder.has("delivery=*"):

@@ -11,34 +11,27 @@ from pyspark.sql import functions as F
 from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted
 from tapeyard.operators.keyed import union_all
 from tapeyard.session import shuffle_partitions
-from tapeyard.sources.files import Folder, WorkFolder, materialize, staged
+from tapeyard.sources.files import materialize, staged
 from tapeyard.sources.table import Partition, Table, TimeTable
 from tapeyard.store.history import History
 
 FULL_FILE_BYTES = 128 << 20
-_COPIED, _RECOVERED = "copied.json", "recovered.json"
 
 
 def compact(history: History, file_bytes: int = FULL_FILE_BYTES) -> int:
     """Rewrite the partitions that have more files than their size calls for. Returns how many there were.
 
-    The new files are sorted by key and cover separate key ranges. Spark swaps a partition by removing the old
-    folder and then moving the new one in, so the rows are first copied aside. If the job is stopped, run it
-    again before any other write: it puts back whatever the table then lacks.
+    The new files are sorted by key and cover separate key ranges. A partition is replaced whole, so a stop leaves
+    it either as it was or compacted, once the store has been opened again.
     """
-    table, copies = history.table, history.root / "compaction" / history.kind.name
-    _recover(table, copies)
+    table = history.table
     sizes = {
         partition: size
         for partition, (files, size) in table.footprint().items()
         if files > (1 if size <= file_bytes else 2 * math.ceil(size / file_bytes))
     }
     if sizes:
-        copy = WorkFolder(copies, "copy")
-        rows = (copy / "rows").hold(table.read(sizes))
-        copy.write_note(_COPIED, {"partitions": len(sizes)})
-        table.write_arranged(_in_full_files(table, rows, sizes, file_bytes), "overwrite")
-        copy.discard()
+        table.write_arranged(_in_full_files(table, table.read(sizes), sizes, file_bytes), "overwrite")
     return len(sizes)
 
 
@@ -55,15 +48,6 @@ def _in_full_files(table: Table, rows: DataFrame, sizes: dict[Partition, int], f
     return union_all(arranged)
 
 
-def _recover(table: Table, copies: Folder) -> None:
-    """Restore rows from the copies that stopped compactions left. The copies are marked, not removed."""
-    for copy in (copies / name for name in copies.names("copy-*")):
-        if copy.has(_COPIED) and copy.has("rows") and not copy.has(_RECOVERED):
-            rows = table.spark.read.schema(table.schema).parquet((copy / "rows").path)
-            table.append(rows.join(table.read(table.partitions_of(rows)), table.key, "left_anti"))
-            copy.write_note(_RECOVERED, {})
-
-
 def archive_of(history: History) -> TimeTable:
     """The table to which `thin_out` moves old records."""
     kind = history.kind

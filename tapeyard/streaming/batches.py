@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tapeyard.sources.files import Folder, scratch_folder
+from tapeyard.sources.files import Folder, WorkFolder
 
 
 def read_inbox(inbox: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -31,22 +31,25 @@ def on_each_batch(
     return writer.foreachBatch(handle)
 
 
-def play_back(follow: Callable[..., DataStreamWriter], *feeds: DataFrame, runs: tuple[int, ...] = (2, 1)) -> None:
+def play_back(
+    follow: Callable[..., DataStreamWriter], inboxes: Folder, *feeds: DataFrame, runs: tuple[int, ...] = (2, 1)
+) -> None:
     """Send recorded `feeds` through the streaming job that `follow(*streams)` sets up.
 
     The feeds are dealt into portions regardless of time and `seq`, so rows arrive in the worst order. Each of
-    `runs` delivers that many portions and starts the job from its checkpoint, which stops when it has caught up.
+    `runs` lands that many portions under `inboxes` and starts the job from its checkpoint; the job stops when it
+    has caught up. After a failure the portions stay, as the checkpoint still refers to them.
     """
-    work = scratch_folder(feeds[0].sparkSession, "playback")
-    inboxes = [work / f"inbox-{number}" for number in range(len(feeds))]
     portion = F.pmod(F.xxhash64("seq"), F.lit(sum(runs)))
     for run, portions in enumerate(runs):
-        streams = []
-        for feed, inbox in zip(feeds, inboxes):
-            delivery, first = inbox / f"delivery-{run}", sum(runs[:run])
-            due = feed.withColumn("portion", portion).where(F.col("portion").between(first, first + portions - 1))
-            due.write.parquet(delivery.path, partitionBy="portion")
-            files = delivery.count("portion=*/*.parquet")
-            streams.append(read_inbox(inbox, feed.schema, math.ceil(files / portions)))
+        is_due = F.col("portion").between(sum(runs[:run]), sum(runs[: run + 1]) - 1)
+        deliveries, streams = [], []
+        for number, feed in enumerate(feeds):
+            inbox = inboxes / f"feed_{number}"
+            delivery = WorkFolder(inbox, "delivery")
+            feed.withColumn("portion", portion).where(is_due).write.parquet(delivery.path, "append", "portion")
+            streams.append(read_inbox(inbox, feed.schema, math.ceil(delivery.count("*/*.parquet") / portions)))
+            deliveries.append(delivery)
         follow(*streams).trigger(availableNow=True).start().awaitTermination()
-    work.discard()
+        for delivery in deliveries:
+            delivery.discard()

@@ -41,6 +41,7 @@ class QuoteBoard:
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
         """A streaming aggregate with one row of state per instrument, whose updates are upserted."""
+        self.table.recover()
         newest = F.max(F.struct("datetime", "seq", *_QUOTE)).alias("quote")
         quotes = keyed_rows(ticks, self.zone, *_QUOTE).groupBy(INSTRUMENT).agg(newest).select(*INSTRUMENT, "quote.*")
         return on_each_batch(quotes, self.folder / "checkpoint", self.apply, output_mode="update")
@@ -71,6 +72,7 @@ class _Tally:
         self.table = Table(folder / "tallies", schema, INSTRUMENT, buckets)
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
+        self.table.recover()
         return on_each_batch(keyed_rows(ticks, self.zone), self.folder / "checkpoint", self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -106,6 +108,7 @@ class LiveOverview(_Tally):
 
     def start_from(self, overview: DataFrame) -> None:
         """Take over an existing overview, unless there is a result already."""
+        self.table.recover()
         if not self.table.has_files():
             # Null sorts before every seq, which makes a listed row the earliest of its series.
             unsent = dict.fromkeys(["first_seq", "last_seq", "micro_batch"], F.lit(None).cast("long"))

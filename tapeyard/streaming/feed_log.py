@@ -46,7 +46,7 @@ class FeedLog:
     def unseen(self, batch: DataFrame, touched: set[Partition], number: int, identity: list[str]) -> DataFrame:
         """The different `identity` values in micro-batch `number` that no earlier one had. They include the key."""
         earlier = self.table.read(touched).where(F.col("micro_batch") < number)
-        return batch.select(identity).distinct().join(earlier, identity, "left_anti")
+        return batch.select(identity).distinct().join(earlier.select(identity).distinct(), identity, "left_anti")
 
     def current_in(self, minutes: DataFrame, touched: set[Partition]) -> DataFrame:
         """The highest `seq` of every key within the given instruments' minutes, with its `minute`."""

@@ -44,6 +44,7 @@ class LiveMinuteBars:
         self.table = TimeTable(folder / "bars", StructType.fromDDL(_BAR_DDL), KEY, buckets)
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
+        self.table.recover()
         trades = keyed_rows(ticks, self.zone, "last_price", "volume")
         return on_each_batch(trades, self.folder / "checkpoint", self.apply)
 
@@ -76,6 +77,7 @@ class LiveBarCheck:
 
     def follow(self, bars: DataFrame, ticks: DataFrame) -> DataStreamWriter:
         """One query over both streams, so that the result has one writer and either feed may run ahead."""
+        self.table.recover()
         bars = keyed_rows(bars.where(F.col("interval") == "1m"), self.zone, "low_price", "high_price")
         ticks = keyed_rows(ticks, self.zone, "last_price").withColumn("is_bar", F.lit(False))
         both = bars.withColumn("is_bar", F.lit(True)).unionByName(ticks, allowMissingColumns=True)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.operators.overview import describe_series
+from tapeyard.plans.storage.saves import create_store
 from tapeyard.sources.json_lines import parse_lines, read_lines
 from tapeyard.sources.snapshot import DELETE_REQUESTS
 from tapeyard.store.history import History
 from tapeyard.store.ingest import copy_from_zone, import_lines, save_feed
 from tapeyard.store.quarantine import Quarantine
 from tapeyard.store.replay import JournalReplay
-from tests.support import ZONE, Stopped, assert_same_rows, at, frame, record, sent, stop, values
+from tests.snapshots import write_snapshot
+from tests.support import ZONE, Stopped, arrow_table, assert_same_rows, at, frame, record, sent, stop, values
 
 
 def line(**fields) -> str:
@@ -39,6 +42,7 @@ def test_each_invalid_line_gets_its_reason(spark):
     # Deliberately corrupted lines, made up for the test.
     reasons = {
         line(volume="1.5e3", Volume="n/a", bid_price_2=None, extra={"volume": None}): None,
+        line(volume="Infinity"): "unreadable volume",
         line(volume=None): "null volume",
         line(volume="1,000"): "unreadable volume",
         line(volume=True): "unreadable volume",
@@ -58,6 +62,23 @@ def test_each_invalid_line_gets_its_reason(spark):
     assert values(parsed.where("reason IS NULL"), "volume", "turnover", "name", "bid_price_2") == [(1500, 0, "", None)]
 
 
+def test_numbers_keep_their_exact_value_bare_or_quoted(spark):
+    numerals = ["-0.0", "0.1234567890123456789012", "123456789012345678901234567890", "1.797e308", "1e999", "5E-324"]
+    written = [form for numeral in numerals for form in (numeral, f'"{numeral}"')]
+    rows = [{"n": n, "payload": line(volume="?").replace('"?"', form)} for n, form in enumerate(written)]
+    parsed = parse_lines(frame(spark, rows, "n int, payload string"), TICKS, ZONE, None)
+    assert [volume.hex() for _, volume in values(parsed, "n", "volume")] == [float(n.strip('"')).hex() for n in written]
+
+
+def test_a_database_exported_with_narrow_counts_moves_in(spark, tmp_path):
+    exported = write_snapshot(tmp_path / "export", bar_data=[record(BARS, "09:30")])
+    listed = [record(BARS, "09:30", count=1, start_dt=at("09:30"), end_dt=at("09:30"))]
+    narrow = BARS.overview_schema.toDDL().replace("BIGINT", "INT")
+    pq.write_table(arrow_table(listed, narrow), f"{exported}/bar_overview.parquet")
+    create_store(spark, exported, tmp_path / "store")
+    assert_overview_is_true(MarketStore(spark, tmp_path / "store").bars)
+
+
 def test_the_last_line_of_the_last_file_wins(spark, store, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "1.json").write_text("\n".join([line(volume=1)] * 50 + ["cut"]))

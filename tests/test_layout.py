@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapeyard import BARS, TICKS
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.session import REWRITE_BYTES
-from tapeyard.sources.files import materialize, staged
+from tapeyard.sources.files import materialize, shared_folder, staged
 from tests.support import data_files, frame, record, values
 
 DAYS = ["2024-01-02 09:30", "2024-01-03 09:30", "2024-01-04 09:30"]
@@ -110,7 +110,7 @@ def test_intermediate_results_lie_in_the_shared_folder_and_staged_ones_are_remov
     with staged(kept) as rows:
         assert rows.count() == 3
         files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
-    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    shared = Path(shared_folder(spark).path.removeprefix("file:"))
     assert files and all(shared in path.parents and not path.exists() for path in files)
     assert kept.count() == 3
 

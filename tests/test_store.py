@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +53,15 @@ class TestOpening:
         assert listed(reopened.bars) == [(3, "09:30", "09:32")]
         assert sorted(Path(filled.root.path).rglob("*")) == before
 
+    def test_readers_work_side_by_side_and_cannot_write(self, spark, filled):
+        with ThreadPoolExecutor(3) as pool:
+            readers = list(pool.map(lambda _: MarketStore(spark.newSession(), filled.root.path, read_only=True), "abc"))
+            assert list(pool.map(closes, readers)) == [[10, 11, 12]] * 3
+        with pytest.raises(PermissionError):
+            readers[0].bars.delete(SERIES)
+        with pytest.raises(FileNotFoundError):
+            MarketStore(spark, f"{filled.root.path}-missing", read_only=True)
+
     @pytest.mark.parametrize("setting", [{"zone": "UTC"}, {"buckets": 4}])
     def test_settings_cannot_change(self, spark, store, setting):
         with pytest.raises(ValueError, match="the store at"):
@@ -210,6 +220,8 @@ class TestOverviewRepair:
     @pytest.mark.parametrize("kind", [BARS, TICKS], ids=["bars", "ticks"])
     def test_a_lost_overview_heals_when_listed(self, spark, store, kind):
         store[kind].restore(frame(spark, [record(kind, "09:30"), record(kind, "09:31")], kind.schema))
+        assert listed(store.reopened(read_only=True)[kind]) == [(2, "09:30", "09:31")]
+        assert store[kind].overview_table.read().isEmpty()
         assert listed(store[kind]) == [(2, "09:30", "09:31")]
         assert store[kind].overview_table.read().count() == 1
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,13 +13,15 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tapeyard import BARS, TICKS
+from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.sources.csv_files import read_bars_csv, write_bars_csv
 from tapeyard.sources.extracts import SweepExtracts
 from tapeyard.sources.table import Table
 from tapeyard.store.upkeep import archive_of, compact, thin_out
 from tests.support import Stopped, assert_same_rows, at, data_files, frame, record, stop, values
 
+NO_MARKS = shutil.ignore_patterns("*_SUCCESS*")
+
 
 @pytest.fixture
 def recorded(spark, store):
@@ -55,18 +58,27 @@ class TestCompaction:
         earlier, later = sorted(map(keys_in, data_files(store.root)))
         assert [key[-1] for key in earlier + later] == [row["datetime"] for row in rows]
 
-    def test_a_rerun_restores_what_a_stop_during_the_swap_lost(self, store, recorded, monkeypatch):
-        lost = min(data_files(store.root))
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Table, "write_arranged", stop)
-            compact(store.ticks)
-        lost.unlink()
-        compact(store.reopened().ticks)
-        assert_same_rows(store.ticks.read(), recorded)
+    @pytest.mark.parametrize("is_swapping", [False, True], ids=["while writing", "while swapping"])
+    def test_a_kill_loses_nothing(self, spark, store, recorded, tmp_path, is_swapping):
+        shutil.copytree(store.root.path, tmp_path / "twin")
+        compact(MarketStore(spark, tmp_path / "twin").ticks)
+
+        # What Spark leaves behind: the new partitions in its staging folder, half written or half moved in.
+        table = Path(store.ticks.table.folder.path)
+        staging = shutil.copytree(tmp_path / "twin" / "tick_data", table / ".spark-staging-1", ignore=NO_MARKS)
+        first = min(staging.glob("period=*/bucket=*"))
+        if is_swapping:
+            (staging / "_SUCCESS").touch()
+            shutil.rmtree(table / first.relative_to(staging))
+            with pytest.raises(PermissionError, match="needs a writer"):
+                store.reopened(read_only=True)
+        else:
+            next(first.glob("*.parquet")).write_bytes(b"cut short, made up for the test")
 
+        compact(store.reopened().ticks)
+        assert_same_rows(store.reopened(read_only=True).ticks.read(), recorded)
         store.ticks.delete(("S0", "XA"))
-        compact(store.ticks)
-        assert store.ticks.count(("S0", "XA")) == 0
+        assert store.reopened().ticks.count(("S0", "XA")) == 0
 
 
 def test_archiving_survives_a_stop_and_a_rerun_changes_nothing(spark, store, monkeypatch):
