@@ -22,11 +22,11 @@ class InvalidRecords(ValueError):
     """A batch breaks the store's constraints. Nothing of it has been written."""
 
 
-def default_sql(field: StructField, kind: RecordKind) -> str:
+def default_of(field: StructField, kind: RecordKind) -> str | float | None:
     """What stands in for an absent column: 0 or empty text if it is required, but nothing for a key."""
     if field.nullable or field.name in kind.key:
-        return "NULL"
-    return "''" if field.dataType == StringType() else "0"
+        return None
+    return "" if field.dataType == StringType() else 0.0
 
 
 def in_store_time(rows: DataFrame, zone: str, columns: Sequence[str] = ("datetime",)) -> DataFrame:
@@ -43,16 +43,14 @@ def in_store_time(rows: DataFrame, zone: str, columns: Sequence[str] = ("datetim
 
 def conform(records: DataFrame, kind: RecordKind, zone: str, keep: Sequence[str] = ()) -> DataFrame:
     """Project `records` onto the typed columns of `kind`, then `keep`. Absent columns get their defaults."""
-    present = set(records.columns)
+    present = {name.lower() for name in records.columns}
     if absent := [name for name in kind.key if name not in present]:
         raise InvalidRecords(f"{kind.name} records need the columns {', '.join(absent)}")
 
-    def typed(field: StructField) -> str:
-        source = f"`{field.name}`" if field.name in present else default_sql(field, kind)
-        return f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
-
+    defaults = {field.name: F.lit(default_of(field, kind)) for field in kind.schema if field.name not in present}
+    typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in kind.schema)
     extras = (f"`{name}`" for name in keep if name not in kind.columns)
-    return in_store_time(records, zone).selectExpr(*map(typed, kind.schema), *extras)
+    return in_store_time(records, zone).withColumns(defaults).selectExpr(*typed, *extras)
 
 
 def allowed_codes(kind: RecordKind, exchanges: Sequence[str] | None) -> dict[str, list[str]]:

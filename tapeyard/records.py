@@ -65,11 +65,15 @@ class RecordKind:
         """The columns that an upsert replaces."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def series_schema(self) -> StructType:
+        return StructType(_required(self.series, StringType()))
+
     @property
     def overview_schema(self) -> StructType:
         """One row per series: how many rows it has, and its first and last time."""
         return StructType(
-            _required(self.series, StringType())
+            self.series_schema.fields
             + _required(["count"], LongType())
             + _required(["start_dt", "end_dt"], TimestampNTZType())
         )

@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tapeyard.functions.clock import parse_wall_clock
-from tapeyard.operators.validation import default_sql, rejection_reason
+from tapeyard.operators.validation import default_of, rejection_reason
 from tapeyard.records import RecordKind
 
 # A number as JSON writes it.
-_NUMERAL = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-
-# `from_json` gives each member's text cheaply, but forgets its type and tolerates what is not JSON. The variant
-# parser is strict, except that it stops after the first value. So the line is `wrapped` in an array that ends
-# with its own hash: only a line that is exactly one value leaves that hash in second place.
-_WRAPPED = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-_MEMBERS = """IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(payload) AND payload RLIKE r'\\A\\s*[{]',
-                 from_json(payload, 'map<string, string>'), NULL)"""
-
-# The value of a member, given its `field.name` and `field.text`; null if it is of another type.
-_TYPED = "try_variant_get(wrapped, '$[0].' || field.name)"
-_TEXT = f"IF(schema_of_variant({_TYPED}) = 'STRING', field.text, NULL)"
-_NUMBER = f"""CASE WHEN field.text RLIKE r'{_NUMERAL}' THEN double(field.text)
-                   WHEN schema_of_variant({_TYPED}) = 'DOUBLE' THEN double({_TYPED}) END"""
+_NUMERAL = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+# JSON can spell half of a surrogate pair, which no Unicode text can hold.
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,39 +36,53 @@ def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequen
     must match exactly, and others are ignored. Numbers may be quoted. An absent field gets its default, while
     a null in a required one or a value of the wrong type spoils the line. Only a spoilt line keeps its `payload`.
     """
-    numbers = [field for field in kind.schema if field.dataType == DoubleType()]
-    groups = {"texts": [field for field in kind.schema if field not in numbers], "numbers": numbers}
-    objects = lines.withColumn("wrapped", F.expr(_WRAPPED)).withColumn("members", F.expr(_MEMBERS))
-    read = objects.select(
-        *lines.columns,
-        F.isnull("members").alias("is_malformed"),
-        _read_fields(groups["texts"], _TEXT, kind).alias("texts"),
-        _read_fields(groups["numbers"], _NUMBER, kind).alias("numbers"),
-    )
-    cells = (f"{group}[{i}].value AS `{field.name}`" for group in groups for i, field in enumerate(groups[group]))
+    members = [StructField(f.name, f.dataType if f.dataType == DoubleType() else StringType()) for f in kind.schema]
+    decoded_type = StructType([*members, StructField("problem", StringType())])
+    decode_line, arrow_type = _line_decoder(kind), to_arrow_type(decoded_type)
+
+    @F.arrow_udf(decoded_type)
+    def decode(payloads: pa.Array) -> pa.Array:
+        return pa.array([decode_line(payload) for payload in payloads.to_pylist()], arrow_type)
+
     times = {
         field.name: parse_wall_clock(F.col(field.name), zone if field.name == "datetime" else None)
         for field in kind.schema
         if field.dataType == TimestampNTZType()
     }
-    typed = read.selectExpr("*", *cells).withColumns(times | {"written": F.struct(*times)})
-
-    spoilt = [f"get(filter({group}, field -> field.is_filled AND field.value IS NULL), 0).name" for group in groups]
-    spoilt += [f"IF(written.`{name}` IS NOT NULL AND `{name}` IS NULL, '{name}', NULL)" for name in times]
-    unreadable = F.expr(f"IF(is_malformed, 'not one JSON object', 'unreadable ' || coalesce({', '.join(spoilt)}))")
-    reason = F.coalesce(unreadable, rejection_reason(kind, exchanges))
+    typed = lines.withColumn("decoded", decode("payload")).select("*", "decoded.*").withColumns(times)
+    bad_times = (F.when(F.isnotnull(f"decoded.{name}") & F.isnull(name), f"unreadable {name}") for name in times)
+    reason = F.coalesce("problem", *bad_times, rejection_reason(kind, exchanges))
     judged = typed.select(*lines.columns, *kind.columns, reason.alias("reason"))
-    return judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
+    return judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def _read_fields(fields: list[StructField], reader: str, kind: RecordKind) -> Column:
-    """An array with each field's `name`, `value` and whether it `is_filled` in the line.
+def _line_decoder(kind: RecordKind) -> Callable[[str | None], dict]:
+    """A function from one line to its numbers and texts, or to the `problem` with it.
 
-    One expression per field would generate a method too long for the JVM to compile.
+    `from_json` cannot do this: it confuses an absent member with a null and a number with a text, and accepts
+    rubbish after the object. Making up for that takes further parses, and about three times as long as this.
     """
-    wanted = ", ".join(f"struct('{field.name}' AS name, {default_sql(field, kind)} AS fallback)" for field in fields)
-    found = "struct(field.name AS name, field.fallback AS fallback, members[field.name] AS text)"
-    value = f"""CASE WHEN field.text IS NOT NULL THEN {reader}
-                     WHEN NOT map_contains_key(members, field.name) THEN field.fallback END"""
-    judged = f"struct(field.name AS name, {value} AS value, field.text IS NOT NULL AS is_filled)"
-    return F.expr(f"transform(transform(array({wanted}), field -> {found}), field -> {judged})")
+    fields = [(field.name, field.dataType == DoubleType(), default_of(field, kind)) for field in kind.schema]
+
+    def refuse(word: str) -> None:
+        raise ValueError(f"{word} is not JSON")
+
+    def decode(payload: str | None) -> dict:
+        try:
+            members = json.loads(payload or "", parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            members = None
+        if not isinstance(members, dict):
+            return {"problem": "not one JSON object"}
+        record = {}
+        for name, is_number, default in fields:
+            value = members.get(name, default)
+            if is_number and isinstance(value, str) and _NUMERAL.fullmatch(value):
+                value = float(value)
+            fits = isinstance(value, float) if is_number else isinstance(value, str) and not _SURROGATE.search(value)
+            if value is not None and not fits:
+                return {"problem": f"unreadable {name}"}
+            record[name] = value
+        return record
+
+    return decode

@@ -70,6 +70,11 @@ class Table:
         """`rows` with their partition columns."""
         return rows.withColumn("bucket", self._bucket)
 
+    def bucket_of(self, symbol: str, exchange: str) -> int:
+        """The bucket of one instrument. Spark works it out without starting a job."""
+        instrument = small_frame(self.spark, [[symbol, exchange]], "symbol string, exchange string")
+        return instrument.select(self._bucket).first()[0]
+
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that can hold the instruments of `rows`."""
         return {0} if self.buckets == 1 else set(rows.agg(F.collect_set(self._bucket)).first()[0])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,10 +77,11 @@ class History:
         Only one bucket of the periods in range is read. Bounds without a zone are the store's wall clock.
         `numbered` puts a `position` from 1 in front, and `as_instants` makes `datetime` zone-aware.
         """
-        buckets = self.table.buckets_of(self._frame(series))
-        interval = dict(zip(self.kind.series, series)).get("interval")
-        in_range = self.table.read_between(wall_time(start, self.zone), wall_time(end, self.zone), buckets, interval)
-        rows = in_range.where(self._is(series)).drop("feed_seq")
+        named = self._named(series)
+        bucket = self.table.bucket_of(named["symbol"], named["exchange"])
+        start, end = wall_time(start, self.zone), wall_time(end, self.zone)
+        in_range = self.table.read_between(start, end, [bucket], named.get("interval"))
+        rows = in_range.where(_has_values(named)).drop("feed_seq")
         if numbered:
             rows = Timeline.of(rows, self.kind.series).numbered().select("position", *self.kind.columns)
         return self._for_readers(rows.orderBy("datetime"), as_instants)
@@ -175,7 +177,8 @@ class History:
 
     def delete(self, series: Sequence[str]) -> int:
         """Remove a whole series and its overview row. Returns the number of records that it had."""
-        outcome = self.delete_many(self._frame(series)).first()
+        doomed = small_frame(self.spark, [self._named(series).values()], self.kind.series_schema)
+        outcome = self.delete_many(doomed).first()
         return outcome.deleted_rows if outcome else 0
 
     def delete_many(self, doomed: DataFrame) -> DataFrame:
@@ -226,18 +229,17 @@ class History:
     def _one_or_all(self, table: Table, series: Sequence[str] | None) -> DataFrame:
         if series is None:
             return table.read()
-        return table.read_buckets(table.buckets_of(self._frame(series))).where(self._is(series))
+        named = self._named(series)
+        return table.read_buckets([table.bucket_of(named["symbol"], named["exchange"])]).where(_has_values(named))
 
-    def _frame(self, series: Sequence[str]) -> DataFrame:
+    def _named(self, series: Sequence[str]) -> dict[str, str]:
         if isinstance(series, str) or len(series) != len(self.kind.series):
             raise ValueError(f"a {self.kind.name} series is named by ({', '.join(self.kind.series)})")
-        return small_frame(self.spark, [series], self.kind.overview_schema[: len(series)])
+        return dict(zip(self.kind.series, series))
 
-    def _is(self, series: Sequence[str]) -> Column:
-        condition = F.lit(True)
-        for name, value in zip(self.kind.series, series):
-            condition &= F.col(name) == value
-        return condition
+
+def _has_values(values: dict[str, str]) -> Column:
+    return reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
 
 
 def _without_feed_seq(rows: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ class _TrueCounts:
 
     def __init__(self, history: History):
         kind = history.kind
-        schema = kind.overview_schema[: len(kind.series) + 1]
+        schema = kind.series_schema.add("count", "long")
         self.history = history
         self.table = Table(scratch_folder(history.spark, "counts"), schema, kind.series, history.buckets)
         self.is_current = False

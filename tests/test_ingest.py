@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,12 +49,15 @@ def test_each_invalid_line_gets_its_reason(spark):
         line(volume=True): "unreadable volume",
         line(bid_price_2="n/a"): "unreadable bid_price_2",
         line(symbol=1): "unreadable symbol",
+        line(symbol="\ud800"): "unreadable symbol",
         line(symbol=""): "empty symbol",
         line(name=None): "null name",
         line(exchange="xa"): "unknown exchange",
         line(datetime="2024-02-30 09:30:00"): "unreadable datetime",
         line(localtime="2024-01-02 09:30:00Z"): "unreadable localtime",
         "{}": "null symbol",
+        line(extra=math.nan): "not one JSON object",
+        "[" * 100_000: "not one JSON object",
         **dict.fromkeys([None, "", "7", line()[:-1], line() + "x", line() * 2, f"[{line()}]"], "not one JSON object"),
     }
     lines = frame(spark, [{"n": n, "payload": payload} for n, payload in enumerate(reasons)], "n int, payload string")
