@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.plans.workspace import output_folder, store_as_found
@@ -9,9 +12,12 @@ from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.snapshot import Snapshot
 from tapeyard.streaming.batches import play_back
 from tapeyard.streaming.boards import LiveOverview, QuoteBoard, RecordingSpans
+from tapeyard.streaming.live_table import LiveTable
 from tapeyard.streaming.minutes import LiveBarCheck, LiveMinuteBars
 from tapeyard.streaming.recorder import Recorder
 
+_Table = TypeVar("_Table", bound=LiveTable)
+
 
 def stream_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Record the bar feed into the stored bars, keeping late bars and corrections, and return the table."""
@@ -33,9 +39,10 @@ def _record(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame
 def stream_tick_overview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the tick overview current from the tick feed in append mode, without reading stored ticks."""
     snapshot = Snapshot(spark, folder)
-    overview = _live_table(LiveOverview, snapshot, root, exchanges=snapshot.exchange_codes)
+    overview = _live_table(LiveOverview, snapshot, root)
     overview.start_from(snapshot.overview(TICKS))
-    play_back(overview.follow, overview.folder / "inbox", snapshot.feed(TICKS))
+    follow = partial(overview.follow, exchanges=snapshot.exchange_codes)
+    play_back(follow, overview.folder / "inbox", snapshot.feed(TICKS))
     return overview.read()
 
 
@@ -62,11 +69,12 @@ def stream_tick_bar_check(spark: SparkSession, folder: str, root: str | None = N
     return check.read()
 
 
-def _live_table(job: type, snapshot: Snapshot, root: str | None, **options):
-    return job(output_folder(snapshot.spark, root), snapshot.zone, snapshot.buckets_for("tick_feed"), **options)
+def _live_table(job: type[_Table], snapshot: Snapshot, root: str | None) -> _Table:
+    folder = output_folder(snapshot.spark, root)
+    return job(folder, snapshot.zone, snapshot.buckets_for("tick_feed"), snapshot.grain_for("tick_feed"))
 
 
-def _from_ticks(job: type, snapshot: Snapshot, root: str | None) -> DataFrame:
+def _from_ticks(job: type[LiveTable], snapshot: Snapshot, root: str | None) -> DataFrame:
     table = _live_table(job, snapshot, root)
     play_back(table.follow, table.folder / "inbox", snapshot.feed(TICKS))
     return table.read()

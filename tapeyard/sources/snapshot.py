@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeyard.records import RecordKind
-from tapeyard.session import BUCKET_BYTES
+from tapeyard.session import BUCKET_BYTES, REWRITE_BYTES
 from tapeyard.sources.files import Folder
+from tapeyard.sources.table import DAILY, MONTHLY
 
 DEFAULT_ZONE = "Asia/Shanghai"
 
@@ -73,8 +74,14 @@ class Snapshot:
 
     def buckets_for(self, *tables: str) -> int:
         """How many instrument buckets suit a table as large as the named ones together."""
-        size = sum((self.folder / f"{table}.parquet").total_size() for table in tables)
-        return min(_MAX_BUCKETS, max(1, math.ceil(size / BUCKET_BYTES.read(self.spark))))
+        return min(_MAX_BUCKETS, max(1, math.ceil(self._size(*tables) / BUCKET_BYTES.read(self.spark))))
+
+    def grain_for(self, *tables: str) -> int:
+        """Months for a table so small that it is rewritten whole in no time, where days would only make tiny files."""
+        return MONTHLY if self._size(*tables) <= REWRITE_BYTES.read(self.spark) else DAILY
+
+    def _size(self, *tables: str) -> int:
+        return sum((self.folder / f"{table}.parquet").total_size() for table in tables)
 
     def _read(self, table: str, schema: StructType | str, kind: RecordKind | None = None) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet((self.folder / f"{table}.parquet").path)

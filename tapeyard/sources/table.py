@@ -227,15 +227,22 @@ class TimeTable(Table):
     index_fields = [StructField("micros", LongType())]
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: list[str], buckets: int, grains: dict[str, int] | None = None
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: list[str],
+        buckets: int,
+        grain: int = DAILY,
+        interval_grains: dict[str, int] | None = None,
     ):
-        """`grains` gives rows with the named values of `interval` longer periods than a day."""
+        """`grain` sets the length of a period, except for rows whose `interval` is in `interval_grains`."""
         super().__init__(folder, schema, key, buckets)
-        self.grains = grains or {}
+        self.grain = grain
+        self.interval_grains = interval_grains or {}
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.grains.items())
-        grain = f"CASE `interval` {cases} ELSE {DAILY} END" if cases else DAILY
+        cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.interval_grains.items())
+        grain = f"CASE `interval` {cases} ELSE {self.grain} END" if cases else self.grain
         period = F.expr(f"(year(datetime) * 10000L + month(datetime) * 100 + day(datetime)) DIV {grain}")
         return rows.withColumns({"period": period, "bucket": self._bucket})
 
@@ -253,7 +260,9 @@ class TimeTable(Table):
         self, start: datetime, end: datetime, buckets: Collection[int] | None = None, interval: str | None = None
     ) -> DataFrame:
         """The rows from `start` to `end` inclusive, looking only where `buckets` and `interval` lie if given."""
-        grains = {DAILY, *self.grains.values()} if interval is None else {self.grains.get(interval, DAILY)}
+        grains = {self.interval_grains.get(interval, self.grain)}
+        if interval is None:
+            grains.update(self.interval_grains.values())
         first, last = (moment.year * 10_000 + moment.month * 100 + moment.day for moment in (start, end))
         periods = [p for p in self.periods() if any(first // grain <= p <= last // grain for grain in grains)]
         buckets = range(self.buckets) if buckets is None else buckets

@@ -45,7 +45,7 @@ class History:
         # Each record also has the `feed_seq` under which it was recorded from a feed, if it was.
         schema = StructType([*kind.schema, StructField("feed_seq", LongType())])
         grains = _GRAINS if "interval" in kind.series else None
-        self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, grains)
+        self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, interval_grains=grains)
         self.overview_table = Table(root / f"{kind.name}_overview", kind.overview_schema, kind.series, buckets)
 
     # Reading

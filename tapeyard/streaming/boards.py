@@ -1,17 +1,14 @@
-"""Live tables with a few rows per instrument: the newest quote, the overview and the recording spans.
-
-Each keeps its result, checkpoint and any log under one folder. `follow` gives the stream writer, and `read`
-the result so far. The result does not depend on the order of arrival or on how micro-batches are cut.
-"""
+"""Live tables with a few rows per instrument: the newest quote, the overview and the recording spans."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tapeyard.functions.clock import MINUTE, floor_to
 from tapeyard.operators.keyed import lookup
@@ -21,76 +18,64 @@ from tapeyard.operators.timeline import Timeline
 from tapeyard.operators.validation import split_rows
 from tapeyard.records import INSTRUMENT, TICKS, TOP_OF_BOOK
 from tapeyard.session import run_together
-from tapeyard.sources.files import Folder, staged
+from tapeyard.sources.files import staged
 from tapeyard.sources.table import Table
-from tapeyard.streaming.batches import on_each_batch
-from tapeyard.streaming.feed_log import KEY, KEY_DDL, FeedLog, keyed_rows
+from tapeyard.streaming.live_table import LiveTable
 
 _QUOTE = ["last_price", *TOP_OF_BOOK, "volume"]
-_TALLY_DDL = "symbol string, exchange string, count bigint, start_dt timestamp_ntz, end_dt timestamp_ntz"
 
 
-class QuoteBoard:
+class QuoteBoard(LiveTable):
     """The newest quote of every instrument. A late tick never replaces it, but a correction of it does."""
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16):
-        self.folder = folder
-        self.zone = zone
-        schema = StructType.fromDDL(", ".join([KEY_DDL, "seq bigint", *(f"{name} double" for name in _QUOTE)]))
-        self.table = Table(folder / "quotes", schema, INSTRUMENT, buckets)
+    @cached_property
+    def table(self) -> Table:
+        columns = {"datetime": "timestamp_ntz", "seq": "bigint"} | dict.fromkeys(_QUOTE, "double")
+        return self._by_instrument("quotes", columns)
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
         """A streaming aggregate with one row of state per instrument, whose updates are upserted."""
-        self.table.recover()
         newest = F.max(F.struct("datetime", "seq", *_QUOTE)).alias("quote")
-        quotes = keyed_rows(ticks, self.zone, *_QUOTE).groupBy(INSTRUMENT).agg(newest).select(*INSTRUMENT, "quote.*")
-        return on_each_batch(quotes, self.folder / "checkpoint", self.apply, output_mode="update")
+        quotes = self._keyed(ticks, *_QUOTE).groupBy(INSTRUMENT).agg(newest).select(*INSTRUMENT, "quote.*")
+        return self._writer(quotes, output_mode="update")
 
-    def apply(self, updates: DataFrame, _number: int) -> None:
-        with staged(updates, self.folder.spark) as quotes:
+    def apply(self, batch: DataFrame, number: int) -> None:
+        with staged(batch, self.spark) as quotes:
             self.table.upsert(quotes)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
 
-
-class _Tally:
+class _Tally(LiveTable):
     """Counts and time bounds per instrument, into which every new row must be folded exactly once.
 
-    The log tells which rows are new. The result rows carry the number of the last micro-batch folded into
-    them, and an instrument's rows are replaced together, so a repeated micro-batch skips what it already did.
+    A log tells which rows are new. The result rows carry the number of the last micro-batch folded into them,
+    and an instrument's rows are replaced together, so a repeated micro-batch skips what it already did.
     """
 
+    # The columns in which two rows must agree to count as one.
     identity: list[str]
-    extra_columns: list[str] = []
+    extra_columns: dict[str, str] = {}
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16):
-        self.folder = folder
-        self.zone = zone
-        self.log = FeedLog(folder / "log", buckets)
-        schema = StructType.fromDDL(", ".join([_TALLY_DDL, *self.extra_columns, "micro_batch bigint"]))
-        self.table = Table(folder / "tallies", schema, INSTRUMENT, buckets)
-
-    def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        self.table.recover()
-        return on_each_batch(keyed_rows(ticks, self.zone), self.folder / "checkpoint", self.apply)
+    @cached_property
+    def table(self) -> Table:
+        figures = {"count": "bigint", "start_dt": "timestamp_ntz", "end_dt": "timestamp_ntz", "micro_batch": "bigint"}
+        return self._by_instrument("tallies", figures | self.extra_columns)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = self.log.table.partitions_of(batch)
+        log = self._log("log")
+        touched = log.table.partitions_of(batch)
         tallies = self.table.read_buckets({partition.bucket for partition in touched})
         done = tallies.where(F.col("micro_batch") >= number).select(INSTRUMENT).distinct()
-        unseen = self.log.unseen(batch, touched, number, self.identity)
-        new = self.summarize(lookup(unseen, done, INSTRUMENT, "left_anti"))
-        merged = self.merge(tallies.unionByName(new.withColumn("micro_batch", F.lit(number))))
-        run_together(self.folder.spark, lambda: self.table.overwrite(merged), lambda: self.log.append(batch, number))
+        new = lookup(log.unseen(batch, touched, number, self.identity), done, INSTRUMENT, "left_anti")
+        merged = self._merge(tallies.unionByName(self._summarize(new).withColumn("micro_batch", F.lit(number))))
+        run_together(self.spark, lambda: self.table.overwrite(merged), lambda: log.append(batch, number))
 
-    def summarize(self, new: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _summarize(self, new: DataFrame) -> DataFrame:
         """Tallies of new rows alone."""
-        raise NotImplementedError
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _merge(self, tallies: DataFrame) -> DataFrame:
         """Combine the tallies that belong together."""
-        raise NotImplementedError
 
 
 class LiveOverview(_Tally):
@@ -99,30 +84,28 @@ class LiveOverview(_Tally):
     A series starts at the time of its first row sent, unless it was listed before, and ends at that of its last.
     """
 
-    identity = [*KEY, "seq"]
-    extra_columns = ["first_seq bigint", "last_seq bigint"]
-
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16, exchanges: Sequence[str] | None = None):
-        super().__init__(folder, zone, buckets)
-        self.exchanges = exchanges
+    identity = [*TICKS.key, "seq"]
+    extra_columns = {"first_seq": "bigint", "last_seq": "bigint"}
 
     def start_from(self, overview: DataFrame) -> None:
         """Take over an existing overview, unless there is a result already."""
         self.table.recover()
         if not self.table.has_files():
             # Null sorts before every seq, which makes a listed row the earliest of its series.
-            unsent = dict.fromkeys(["first_seq", "last_seq", "micro_batch"], F.lit(None).cast("long"))
-            self.table.overwrite(overview.withColumns(unsent))
+            self.table.overwrite(overview.withColumns(dict.fromkeys(["micro_batch", *self.extra_columns], F.lit(None))))
 
-    def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        valid, _ = split_rows(ticks, TICKS, self.exchanges)
-        return super().follow(valid)
+    def follow(self, ticks: DataFrame, exchanges: Sequence[str] | None = None) -> DataStreamWriter:
+        valid, _ = split_rows(ticks, TICKS, exchanges)
+        return self._writer(self._keyed(valid))
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(TICKS.overview_schema.names)
 
-    def summarize(self, new: DataFrame) -> DataFrame:
-        as_tally = ["1L AS count", "datetime AS start_dt", "datetime AS end_dt", "seq AS first_seq", "seq AS last_seq"]
-        return new.selectExpr(*INSTRUMENT, *as_tally)
+    def _summarize(self, new: DataFrame) -> DataFrame:
+        bounds = ["datetime AS start_dt", "datetime AS end_dt", "seq AS first_seq", "seq AS last_seq"]
+        return new.selectExpr(*INSTRUMENT, "1L AS count", *bounds)
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
+    def _merge(self, tallies: DataFrame) -> DataFrame:
         merged = tallies.groupBy(INSTRUMENT).agg(
             F.sum("count").alias("count"),
             F.min(F.struct("first_seq", "start_dt")).alias("first"),
@@ -131,9 +114,6 @@ class LiveOverview(_Tally):
         )
         return merged.select("*", "first.*", "last.*")
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(TICKS.overview_schema.names)
-
 
 class RecordingSpans(_Tally):
     """The stretches in which an instrument's ticks follow one another within `max_gap` microseconds.
@@ -142,22 +122,22 @@ class RecordingSpans(_Tally):
     reduced to one range per `max_gap`, so the calendar bounds the rows of an instrument that are merged.
     """
 
-    identity = KEY
+    identity = TICKS.key
+    max_gap = 5 * MINUTE
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16, max_gap: int = 5 * MINUTE):
-        super().__init__(folder, zone, buckets)
-        self.max_gap = max_gap
+    def follow(self, ticks: DataFrame) -> DataStreamWriter:
+        return self._writer(self._keyed(ticks))
+
+    def read(self) -> DataFrame:
+        names = {"start_dt": "span_start", "end_dt": "span_end", "count": "tick_count"}
+        return self.table.read().select(*INSTRUMENT, *names).withColumnsRenamed(names)
 
-    def summarize(self, new: DataFrame) -> DataFrame:
+    def _summarize(self, new: DataFrame) -> DataFrame:
         slots = new.withColumn("slot", floor_to("datetime", self.max_gap))
         return describe_series(slots, [*INSTRUMENT, "slot"]).drop("slot")
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
+    def _merge(self, tallies: DataFrame) -> DataFrame:
         chained = chain_ranges(Timeline(tallies, INSTRUMENT, ["start_dt"]), self.max_gap)
         return chained.groupBy(*INSTRUMENT, F.col("chain_start").alias("start_dt")).agg(
             F.max("end_dt").alias("end_dt"), F.sum("count").alias("count"), F.max("micro_batch").alias("micro_batch")
         )
-
-    def read(self) -> DataFrame:
-        names = {"start_dt": "span_start", "end_dt": "span_end", "count": "tick_count"}
-        return self.table.read().select(*INSTRUMENT, *names).withColumnsRenamed(names)

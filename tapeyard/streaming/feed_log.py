@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tapeyard.functions.clock import MINUTE, floor_to, shifted
 from tapeyard.operators.keyed import latest_per_key, lookup
-from tapeyard.operators.validation import in_store_time
-from tapeyard.records import INSTRUMENT
-from tapeyard.sources.files import Folder
+from tapeyard.records import INSTRUMENT, TICKS
 from tapeyard.sources.table import Partition, TimeTable
 
-KEY = [*INSTRUMENT, "datetime"]
-KEY_DDL = "symbol string, exchange string, datetime timestamp_ntz"
-
-
-def keyed_rows(feed: DataFrame, zone: str, *measures: str) -> DataFrame:
-    """Key, `seq` and `measures` of the feed rows that have a complete key, in store time."""
-    return in_store_time(feed.dropna(subset=KEY), zone).select(*KEY, "seq", *measures)
-
 
 def minutes_of(rows: DataFrame, *offsets: int) -> DataFrame:
     """The instruments and clock minutes of `rows`, and those lying `offsets` minutes away, each once."""
@@ -28,20 +19,19 @@ def minutes_of(rows: DataFrame, *offsets: int) -> DataFrame:
     return rows.select(*INSTRUMENT, F.explode(starts).alias("datetime")).distinct()
 
 
+@dataclass(frozen=True)
 class FeedLog:
-    """An append-only table of feed rows: key, `seq`, a few `measures` and the number of the micro-batch.
+    """An append-only table of feed rows: key, `seq`, the number of the `micro_batch` and a few measures.
 
     As no row is ever too late, a state store would have to hold every tick for ever. The log lies in
-    partitioned Parquet instead, and a micro-batch reads only the days and buckets it has `touched`. A repeated
+    partitioned Parquet instead, and a micro-batch reads only the partitions that it has `touched`. A repeated
     micro-batch appends its rows again, which neither way of reading minds.
     """
 
-    def __init__(self, folder: Folder, buckets: int, *measures: str):
-        columns = [KEY_DDL, "seq bigint", *(f"{name} double" for name in measures), "micro_batch bigint"]
-        self.table = TimeTable(folder, StructType.fromDDL(", ".join(columns)), KEY, buckets)
+    table: TimeTable
 
     def append(self, batch: DataFrame, number: int) -> None:
-        self.table.append(batch.withColumn("micro_batch", F.lit(number).cast("long")))
+        self.table.append(batch.withColumn("micro_batch", F.lit(number)))
 
     def unseen(self, batch: DataFrame, touched: set[Partition], number: int, identity: list[str]) -> DataFrame:
         """The different `identity` values in micro-batch `number` that no earlier one had. They include the key."""
@@ -52,4 +42,4 @@ class FeedLog:
         """The highest `seq` of every key within the given instruments' minutes, with its `minute`."""
         nearby = self.table.read(touched).withColumn("minute", floor_to("datetime", MINUTE))
         wanted = minutes.withColumnRenamed("datetime", "minute")
-        return latest_per_key(lookup(nearby, wanted, [*INSTRUMENT, "minute"], "left_semi"), KEY, "seq")
+        return latest_per_key(lookup(nearby, wanted, [*INSTRUMENT, "minute"], "left_semi"), TICKS.key, "seq")

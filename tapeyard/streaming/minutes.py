@@ -1,103 +1,89 @@
 """Live tables with a row per instrument and minute: bars built from ticks, and bars checked against ticks.
 
-A correction can withdraw the very price that was a minute's high, so these results cannot be updated by
-adding to them. Each micro-batch is logged, and the minutes that it affects are computed afresh from the log.
+A correction can withdraw the very price that was a minute's high, so these results cannot be updated by adding
+to them. Each micro-batch is logged, and the minutes that it affects are computed afresh from the log and upserted.
+A minute without a priced tick is written with a `tick_count` of 0, and left out on reading.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tapeyard.functions.clock import MINUTE, floor_to, shifted
 from tapeyard.functions.prices import is_positive
 from tapeyard.operators.quality import tick_extremes
 from tapeyard.operators.resample import trade_range
-from tapeyard.records import BAR_PRICES, INSTRUMENT
+from tapeyard.records import BAR_PRICES, INSTRUMENT, TICKS
 from tapeyard.session import run_together
-from tapeyard.sources.files import Folder, staged
-from tapeyard.sources.table import Partition, TimeTable
-from tapeyard.streaming.batches import on_each_batch
-from tapeyard.streaming.feed_log import KEY, KEY_DDL, FeedLog, keyed_rows, minutes_of
-
-_BAR_DDL = ", ".join([KEY_DDL, *(f"{name} double" for name in [*BAR_PRICES, "day_volume"]), "tick_count bigint"])
-_CHECK_DDL = f"{KEY_DDL}, bar_seq bigint, tick_count bigint, tick_low double, tick_high double, agrees boolean"
-
+from tapeyard.sources.files import staged
+from tapeyard.sources.table import Table
+from tapeyard.streaming.feed_log import minutes_of
+from tapeyard.streaming.live_table import LiveTable
 
-def _replace_minutes(table: TimeTable, minutes: DataFrame, touched: set[Partition], rows: DataFrame) -> None:
-    """Make `rows` all that the table holds for the given instruments' minutes, which lie in `touched`."""
-    stored = table.read(touched).withColumn("minute", floor_to("datetime", MINUTE))
-    kept = stored.join(minutes.withColumnRenamed("datetime", "minute"), [*INSTRUMENT, "minute"], "left_anti")
-    with staged(rows) as fresh:
-        table.replace(touched, kept.drop("minute").unionByName(fresh))
+_BAR_RANGE = ["low_price", "high_price"]
 
 
-class LiveMinuteBars:
+class LiveMinuteBars(LiveTable):
     """One-minute bars of the trade price, revised whenever a late tick or a correction arrives."""
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16):
-        self.folder = folder
-        self.zone = zone
-        self.log = FeedLog(folder / "log", buckets, "last_price", "volume")
-        self.table = TimeTable(folder / "bars", StructType.fromDDL(_BAR_DDL), KEY, buckets)
+    @cached_property
+    def table(self) -> Table:
+        return self._by_time("bars", dict.fromkeys([*BAR_PRICES, "day_volume"], "double") | {"tick_count": "bigint"})
 
     def follow(self, ticks: DataFrame) -> DataStreamWriter:
-        self.table.recover()
-        trades = keyed_rows(ticks, self.zone, "last_price", "volume")
-        return on_each_batch(trades, self.folder / "checkpoint", self.apply)
+        return self._writer(self._keyed(ticks, "last_price", "volume"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        minutes = minutes_of(batch)
+        log = self._log("log", "last_price", "volume")
         touched, _ = run_together(
-            self.folder.spark, lambda: self.table.partitions_of(batch), lambda: self.log.append(batch, number)
+            self.spark, lambda: self.table.partitions_of(batch), lambda: log.append(batch, number)
         )
-        bars = (
-            self.log.current_in(minutes, touched)
-            .where(is_positive("last_price"))
-            .groupBy(*INSTRUMENT, "minute")
-            .agg(*trade_range(), F.max_by("volume", "datetime").alias("day_volume"), F.count("*").alias("tick_count"))
-        )
-        _replace_minutes(self.table, minutes, touched, bars.withColumnRenamed("minute", "datetime"))
+        if_priced = {name: F.when(is_positive("last_price"), F.col(name)) for name in ("datetime", "last_price")}
+        totals = [F.max_by("volume", "datetime").alias("day_volume"), F.count("last_price").alias("tick_count")]
+        ticks = log.current_in(minutes_of(batch), touched).withColumns(if_priced)
+        bars = ticks.groupBy(*INSTRUMENT, "minute").agg(*trade_range(), *totals)
+        with staged(bars.withColumnRenamed("minute", "datetime")) as revised:
+            self.table.upsert(revised, touched)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("tick_count > 0")
 
 
-class LiveBarCheck:
+class LiveBarCheck(LiveTable):
     """Whether each minute bar of a bar feed encloses the trade prices that the tick feed has for its minute."""
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16):
-        self.folder = folder
-        self.zone = zone
-        self.bar_log = FeedLog(folder / "bar_log", buckets, "low_price", "high_price")
-        self.tick_log = FeedLog(folder / "tick_log", buckets, "last_price")
-        self.table = TimeTable(folder / "checks", StructType.fromDDL(_CHECK_DDL), KEY, buckets)
+    @cached_property
+    def table(self) -> Table:
+        figures = {"tick_count": "bigint", "tick_low": "double", "tick_high": "double"}
+        return self._by_time("checks", {"bar_seq": "bigint"} | figures | {"agrees": "boolean"})
 
     def follow(self, bars: DataFrame, ticks: DataFrame) -> DataStreamWriter:
         """One query over both streams, so that the result has one writer and either feed may run ahead."""
-        self.table.recover()
-        bars = keyed_rows(bars.where(F.col("interval") == "1m"), self.zone, "low_price", "high_price")
-        ticks = keyed_rows(ticks, self.zone, "last_price").withColumn("is_bar", F.lit(False))
-        both = bars.withColumn("is_bar", F.lit(True)).unionByName(ticks, allowMissingColumns=True)
-        return on_each_batch(both, self.folder / "checkpoint", self.apply)
+        bars = self._keyed(bars.where(F.col("interval") == "1m"), *_BAR_RANGE).withColumn("is_bar", F.lit(True))
+        ticks = self._keyed(ticks, "last_price").withColumn("is_bar", F.lit(False))
+        return self._writer(bars.unionByName(ticks, allowMissingColumns=True))
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        bar_log, tick_log = self._log("bar_log", *_BAR_RANGE), self._log("tick_log", "last_price")
         # A bar that starts off the grid reaches into the next clock minute.
         bar_minutes, tick_minutes = minutes_of(batch, -1), minutes_of(batch, -1, 1)
         touched, *_ = run_together(
-            self.folder.spark,
+            self.spark,
             lambda: self.table.partitions_of(tick_minutes),
-            lambda: self.bar_log.append(batch.where("is_bar"), number),
-            lambda: self.tick_log.append(batch.where("NOT is_bar"), number),
+            lambda: bar_log.append(batch.where("is_bar"), number),
+            lambda: tick_log.append(batch.where("NOT is_bar"), number),
         )
-        bars = self.bar_log.current_in(bar_minutes, touched)
-        ticks = self.tick_log.current_in(tick_minutes, touched).where(is_positive("last_price"))
-        _replace_minutes(self.table, bar_minutes, touched, _check(bars, ticks))
+        bars = bar_log.current_in(bar_minutes, touched)
+        ticks = tick_log.current_in(tick_minutes, touched).where(is_positive("last_price"))
+        with staged(_check(bars, ticks)) as revised:
+            self.table.upsert(revised, touched)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("tick_count > 0")
 
 
 def _check(bars: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -106,24 +92,28 @@ def _check(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     Those seconds are the rest of one clock minute and the beginning of the next. A marker for the bar is
     sorted in among the ticks of each, and picks up the running figures from that side.
     """
-    bar = F.struct("datetime", "seq", "low_price", "high_price").alias("bar")
+    bar = F.struct("datetime", F.col("seq").alias("bar_seq"), *_BAR_RANGE).alias("bar")
     ends = F.stack(F.lit(2), F.lit(True), "datetime", F.lit(False), shifted("datetime", MINUTE))
     markers = bars.select(*INSTRUMENT, bar, ends.alias("is_start", "moment"))
-    events = markers.unionByName(ticks.selectExpr(*INSTRUMENT, "datetime AS moment", "last_price"), True)
+    trades = ticks.selectExpr(*INSTRUMENT, "datetime AS moment", "last_price")
+    events = markers.unionByName(trades, allowMissingColumns=True).withColumn("minute", floor_to("moment", MINUTE))
 
     minute = Window.partitionBy(*INSTRUMENT, "minute").rowsBetween(Window.unboundedPreceding, 0)
     # A marker has no price and so sorts before a tick of the same moment, which a start includes and an end does not.
     before, after = minute.orderBy("moment", "last_price"), minute.orderBy(F.desc("moment"), F.desc("last_price"))
     figures, is_start = tick_extremes(), F.col("is_start")
-    halves = events.withColumn("minute", floor_to("moment", MINUTE)).withColumns(
+    halves = events.withColumns(
         {name: F.when(is_start, figure.over(after)).otherwise(figure.over(before)) for name, figure in figures.items()}
     )
-    checked = halves.where("bar IS NOT NULL").select("*", "bar.*").groupBy(*KEY, "seq").agg(
-        F.sum("tick_count").alias("tick_count"),
-        F.min("tick_low").alias("tick_low"),
-        F.max("tick_high").alias("tick_high"),
-        F.any_value("low_price").alias("low_price"),
-        F.any_value("high_price").alias("high_price"),
+    agrees = is_positive(*_BAR_RANGE) & F.expr("low_price <= tick_low AND tick_high <= high_price")
+    return (
+        halves.where("bar IS NOT NULL")
+        .select("*", "bar.*")
+        .groupBy(*TICKS.key, "bar_seq", *_BAR_RANGE)
+        .agg(
+            F.sum("tick_count").alias("tick_count"),
+            F.min("tick_low").alias("tick_low"),
+            F.max("tick_high").alias("tick_high"),
+        )
+        .withColumn("agrees", agrees)
     )
-    agrees = is_positive("low_price", "high_price") & F.expr("low_price <= tick_low AND tick_high <= high_price")
-    return checked.where("tick_count > 0").select(*KEY, F.col("seq").alias("bar_seq"), *figures, agrees.alias("agrees"))

@@ -80,9 +80,11 @@ class TestRecorder:
         assert (store.bars.count(), values(store.bars.overview(), "count")) == (1, [(2,)])
 
 
-def test_the_quote_board_takes_corrections_but_not_late_ticks(folder, deliver):
+def test_the_quote_board_keeps_its_settings_and_takes_corrections_but_not_late_ticks(folder, deliver):
     board = QuoteBoard(folder / "board", ZONE, buckets=2)
     catch_up(board.follow(deliver(TICKS, [tick(2, "09:31", 2.0), tick(3, "09:31", 3.0, symbol="B")])))
+    board = QuoteBoard(folder / "board", "UTC", buckets=7)
+    assert (board.zone, board.buckets) == (ZONE, 2)
     catch_up(board.follow(deliver(TICKS, [tick(9, "09:30"), tick(1, "09:31"), tick(4, "09:31", None, symbol="B")])))
     assert values(board.read(), "seq", "last_price") == [(2, 2.0), (4, None)]
 
