@@ -25,9 +25,12 @@ from tapeyard.models.returns import ReturnVectors
 from tapeyard.operators.components import connected_components
 from tapeyard.operators.keyed import lookup
 from tapeyard.records import INSTRUMENT
+from tapeyard.session import shuffle_partitions
 from tapeyard.sources.files import materialize
 
-TILE_VECTORS = 2048
+_MIN_TILE_VECTORS = 2048
+# One side of a tile, and each slab of its product, holds about this many doubles at most.
+_MAX_DOUBLES = 1 << 22
 _MAX_CELLS = 4096
 _TRAINING_VECTORS_PER_CELL = 256
 _CALIBRATION_VECTORS = 512
@@ -35,12 +38,15 @@ _MATCHES = "id bigint, peer_id bigint, similarity double"
 
 
 class CellIndex:
-    """Return vectors in cells around learned centres. `members` has `id`, `vector`, `home` and `closeness`."""
+    """Return vectors in cells around learned centres. `members` has `id`, `vector`, `home` and `closeness`.
 
-    def __init__(self, vectors: ReturnVectors, tile_vectors: int = TILE_VECTORS):
+    Vectors that fit one tile make a single cell, for which nothing is learned.
+    """
+
+    def __init__(self, vectors: ReturnVectors, tile_vectors: int | None = None):
         self.vectors = vectors
-        self.tile_vectors = tile_vectors
-        self.cell_count = min(_MAX_CELLS, max(1, math.ceil(vectors.count / tile_vectors)))
+        self.tile_vectors = tile_vectors or _suitable_tile(vectors)
+        self.cell_count = min(_MAX_CELLS, max(1, math.ceil(vectors.count / self.tile_vectors)))
         if self.cell_count == 1:
             self.members = vectors.rows.selectExpr("id", "vector", "0L AS home")
             return
@@ -126,11 +132,19 @@ class CellIndex:
             visitors, members = (tile.filter(pc.field("side") == side) for side in ("visitor", "member"))
             if not (len(visitors) and len(members)):
                 return nothing
-            return digest(visitors, members, as_matrix(visitors["vector"]) @ as_matrix(members["vector"]).T)
+            against, height = as_matrix(members["vector"]).T, max(1, _MAX_DOUBLES // len(members))
+            slabs = (visitors.slice(start, height) for start in range(0, len(visitors), height))
+            return pa.concat_tables(digest(slab, members, as_matrix(slab["vector"]) @ against) for slab in slabs)
 
         return seats.join(self.members, "id").groupBy("cell", "visitor_part", "member_part").applyInArrow(run, schema)
 
 
+def _suitable_tile(vectors: ReturnVectors) -> int:
+    """Larger tiles mean fewer copies of each vector: take the largest that fit a task and keep all tasks busy."""
+    busy = vectors.count // math.ceil(math.sqrt(shuffle_partitions(vectors.rows.sparkSession)))
+    return min(max(busy, _MIN_TILE_VECTORS), _MAX_DOUBLES // max(1, len(vectors.days)))
+
+
 def _ranked(matches: DataFrame, peers: int) -> DataFrame:
     most_similar_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer_id")
     return matches.withColumn("place", F.row_number().over(most_similar_first)).where(F.col("place") <= peers)

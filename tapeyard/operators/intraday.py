@@ -18,9 +18,10 @@ def book_liquidity(ticks: DataFrame, max_seconds: float = 60.0) -> DataFrame:
 
     A quote stands until the next tick, but for at most `max_seconds`, so that breaks carry no weight.
     """
-    measures = {"relative_spread": relative_spread(), "bid_depth": book_depth("bid"), "ask_depth": book_depth("ask")}
-    # The twenty book columns shrink to three measures before the shuffle; they are null without a quote.
-    quotes = ticks.select(*TICKS.key, *(F.when(is_quoted(), value).alias(name) for name, value in measures.items()))
+    spread = F.when(is_quoted(), relative_spread())
+    measures = {"relative_spread": spread, "bid_depth": book_depth("bid"), "ask_depth": book_depth("ask")}
+    # The twenty book columns shrink to three measures before the shuffle.
+    quotes = ticks.withColumns(measures).select(*TICKS.key, *measures)
     weight = F.least(micros_between("datetime", "next_datetime") / SECOND, F.lit(max_seconds))
     return (
         Timeline.of(quotes, INSTRUMENT)

@@ -37,7 +37,7 @@ def locate_ranges(rows: DataFrame, ranges: DataFrame, series: list[str]) -> Data
     own = [name for name in ranges.columns if name not in series]
     ends = F.expr(f"stack(2, start_dt, {_OPENING}, end_dt, {_CLOSING}) AS (datetime, event)")
     events = ranges.where(is_valid_range(series)).select(*series, F.struct(own).alias("range"), ends)
-    events = events.unionByName(rows.select(*series, "datetime", F.lit(_ROW).alias("event")), True)
+    events = events.unionByName(rows.select(*series, "datetime", F.lit(_ROW).alias("event")), allowMissingColumns=True)
 
     is_row = F.col("event") == _ROW
     row_time = F.when(is_row, F.col("datetime"))
@@ -64,7 +64,8 @@ def fetch_ranges(rows: DataFrame, ranges: DataFrame, series: list[str], warmup:
     """The rows of each valid range, preceded by up to `warmup` earlier rows of its series.
 
     Returns the columns that tell the ranges apart, `position`, and the columns of `rows`. Positions count
-    1, 2, 3 within the range and -1, -2, -3 backwards from its start.
+    1, 2, 3 within the range and -1, -2, -3 backwards from its start. Series that are measured to have few rows
+    and ranges take a plain join, and the others a paged one. Both give each row's `_offset` from the range's start.
     """
     ranges = ranges.where(is_valid_range(series))
     identity = [name for name in ranges.columns if name not in [*series, "start_dt", "end_dt"]]
@@ -110,28 +111,30 @@ def _fetch_by_page(rows: DataFrame, ranges: DataFrame, series: list[str], warmup
     The work is proportional to the result. A page that many ranges read is copied, and its readers are dealt
     out over the copies, so neither a long series nor a popular one is served by a single task.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    first, last = f"greatest(rows_before - {warmup}, 0) + 1", "rows_before + row_count"
-    first_page, last_page = _page_of(first), _page_of(last)
-    located = locate_ranges(rows, ranges, series).select(*ranges.columns, "rows_before", "row_count")
-    # A range can cover more pages than fit in one array, so it is first spread out in runs of pages.
-    run_starts = F.explode(F.sequence(first_page, last_page, F.lit(_PAGES_PER_RUN)))
-    runs = materialize(located.where(f"{first} <= {last}")).withColumn("_run", run_starts)
-    run_pages = F.sequence("_run", F.least(F.col("_run") + (_PAGES_PER_RUN - 1), last_page))
-    readers = runs.repartition(tasks, *ranges.columns, "_run").withColumn("_page", F.explode(run_pages))
-
     page = [*series, "_page"]
+    readers = _pages_wanted(rows, ranges, series, warmup)
     demand = materialize(readers.groupBy(page).agg(F.ceil(F.count("*") / _READERS_PER_COPY).alias("_copies")))
     readers = lookup(readers, demand, page).withColumn("_copy", F.pmod(F.xxhash64(*ranges.columns), "_copies"))
+
     numbered = Timeline.of(rows, series).numbered("_number").withColumn("_page", _page_of("_number"))
-    popular = demand.where("_copies > 1")
-    copy_numbers = F.expr("explode(sequence(0, coalesce(_copies, 1) - 1))")
-    copies = numbered.join(popular, page, "left").withColumn("_copy", copy_numbers).drop("_copies")
-    served = copies.repartition(tasks, *page, "_copy").join(readers, [*page, "_copy"])
+    copies = numbered.join(demand, page).withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))"))
+    # A fixed number of tasks keeps Spark from merging inputs that are small but have a large output.
+    served = copies.repartition(shuffle_partitions(rows.sparkSession), *page, "_copy").join(readers, [*page, "_copy"])
     offsets = served.withColumn("_offset", F.expr("_number - rows_before"))
     return offsets.where(F.col("_offset").between(1 - warmup, F.col("row_count")))
 
 
+def _pages_wanted(rows: DataFrame, ranges: DataFrame, series: list[str], warmup: int) -> DataFrame:
+    """Each range with its `rows_before` and `row_count`, once for every `_page` that it needs."""
+    first, last = f"greatest(rows_before - {warmup}, 0) + 1", "rows_before + row_count"
+    located = locate_ranges(rows, ranges, series).select(*ranges.columns, "rows_before", "row_count")
+    # A range can cover more pages than fit in one array, so it is first spread out in runs of pages.
+    run_starts = F.explode(F.sequence(_page_of(first), _page_of(last), F.lit(_PAGES_PER_RUN)))
+    runs = materialize(located.where(f"{first} <= {last}")).withColumn("_run", run_starts)
+    pages = F.explode(F.sequence("_run", F.least(F.col("_run") + (_PAGES_PER_RUN - 1), _page_of(last))))
+    return runs.repartition(shuffle_partitions(rows.sparkSession), *ranges.columns, "_run").withColumn("_page", pages)
+
+
 def _page_of(number: str) -> Column:
     return F.expr(f"({number}) DIV {_PAGE_ROWS}")
 

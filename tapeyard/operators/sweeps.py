@@ -35,7 +35,8 @@ def coverage(stored: DataFrame, requests: DataFrame) -> DataFrame:
     located = locate_ranges(stored, requests, ANY_SERIES).withColumn("status", status)
     valid = located.select("request_id", "status", "row_count", "first_dt", "last_dt")
     invalid = requests.where(~is_valid_range(ANY_SERIES))
-    return valid.unionByName(invalid.selectExpr("request_id", "'invalid' AS status", "0L AS row_count"), True)
+    unserved = invalid.selectExpr("request_id", "'invalid' AS status", "0L AS row_count")
+    return valid.unionByName(unserved, allowMissingColumns=True)
 
 
 def _merged(requests: DataFrame, group: list[str]) -> DataFrame:

@@ -131,36 +131,36 @@ class Timeline:
     def _in_blocks(self, before: int = 0, after: int = 0) -> DataFrame:
         """Each row with its `_home` block, once for that `_block` and once for each neighbour that needs it."""
         cuts = materialize(self._cuts(before, after))
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-        rows = self.rows.join(F.broadcast(cuts), self.group, "left")
-
+        most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0] or 0
+        arrays = (F.col("cuts")[name].alias(f"_{name}s") for name in ("start", "lead_in", "lead_out"))
+        rows = self.rows.join(F.broadcast(cuts.select(*self.group, *arrays)), self.group, "left").withColumns(
+            {"_place": F.struct(self.order), "_home": F.when(F.isnull("_starts"), _UNCUT).otherwise(0)}
+        )
         # A binary search, one projection per bit, counts the cuts at or before each row. A filter on `_home`
         # would make Spark inline the projections into one huge expression, so none may come before a window.
-        place, home = F.struct(self.order), F.col("_home")
-        rows = rows.withColumn("_home", F.when(F.isnull("_cuts"), _UNCUT).otherwise(0))
         for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-            is_passed = F.get("_cuts", home + (step - 1))["place"] <= place
-            rows = rows.withColumn("_home", home + F.when(is_passed, step).otherwise(0))
+            is_passed = f"get(_starts, _home | {step - 1}) <= _place"
+            rows = rows.withColumn("_home", F.expr(f"_home | IF({is_passed}, {step}, 0)"))
 
-        first = F.when(place <= F.get("_cuts", home - 1)["latest_needed"], home - 1).otherwise(home) if after else home
-        last = F.when(place >= F.get("_cuts", home)["earliest_needed"], home + 1).otherwise(home) if before else home
-        return rows.select(*self.rows.columns, "_home", F.explode(F.sequence(first, last)).alias("_block"))
+        first = "IF(_place <= get(_lead_outs, _home - 1), _home - 1, _home)" if after else "_home"
+        last = "IF(_place >= get(_lead_ins, _home), _home + 1, _home)" if before else "_home"
+        return rows.select(*self.rows.columns, "_home", F.expr(f"explode(sequence({first}, {last})) AS _block"))
 
     def _cuts(self, before: int, after: int) -> DataFrame:
-        """For each large group, the sorted places where a block starts, and how far the overlap must reach.
+        """For each large group its sorted `cuts`: where a block starts, and the overlap to either side of that.
 
         Sampled rows are real rows, so going `n` samples away from a cut passes at least `n` rows.
         """
         fraction = min(1.0, _SAMPLES_PER_BLOCK / self.block_rows)
         stride = max(min(self.block_rows, _SAMPLES_PER_BLOCK), before, after)
-        sample = self.rows.select(*self.group, F.struct(self.order).alias("place")).sample(fraction, seed=0)
-        in_order = Window.partitionBy(self.group).orderBy("place")
+        sample = self.rows.select(*self.group, F.struct(self.order).alias("start")).sample(fraction, seed=0)
+        in_order = Window.partitionBy(self.group).orderBy("start")
         cut = F.struct(
-            "place",
-            F.min("place").over(in_order.rowsBetween(-before, 0)).alias("earliest_needed"),
-            F.max("place").over(in_order.rowsBetween(0, max(after - 1, 0))).alias("latest_needed"),
+            "start",
+            F.lag("start", before).over(in_order).alias("lead_in"),
+            F.max("start").over(in_order.rowsBetween(0, max(after - 1, 0))).alias("lead_out"),
         )
         rank = F.row_number().over(in_order) - 1
         candidates = sample.distinct().select(*self.group, cut.alias("cut"), rank.alias("rank"))
         chosen = candidates.where(f"rank > 0 AND rank % {stride} = 0")
-        return chosen.groupBy(self.group).agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        return chosen.groupBy(self.group).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
