@@ -21,7 +21,7 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1)
 # Date, "T" or a space, time with up to six decimals; then the offset, if any.
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):\d\d|)\z"
+_ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-](?:[01]\d|2[0-3]):\d\d|)\z"
 
 
 def _column(value: Column | str) -> Column:

@@ -43,6 +43,12 @@ def labels_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
 
 
+def log_ratio(price: str, base: str) -> Column:
+    """The logarithm of one price over another, finite even where the quotient itself is too large or small."""
+    exact, rough = f"ln({price} / {base})", f"ln({price}) - ln({base})"
+    return F.expr(f"IF({price} / {base} BETWEEN 1e-300 AND 1e300, {exact}, {rough})")
+
+
 def is_quoted() -> Column:
     """The book has a best bid below a best ask."""
     return is_positive("bid_price_1", "ask_price_1") & (F.col("bid_price_1") < F.col("ask_price_1"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import SECOND, micros_between
-from tapeyard.functions.prices import has_two_queues, is_positive, is_quoted, mid_price, relative_spread
+from tapeyard.functions.prices import has_two_queues, is_positive, is_quoted, log_ratio, mid_price, relative_spread
 from tapeyard.operators.keyed import lookup
 from tapeyard.records import INSTRUMENT
 from tapeyard.sources.files import materialize
@@ -36,7 +36,7 @@ class _Trait:
 
 def _traits() -> dict[str, _Trait]:
     is_traded = is_positive("last_price")
-    day_move = F.log("last_price") - F.log("pre_close")
+    day_move = log_ratio("last_price", "pre_close")
     spreads_from_mid = (F.col("last_price") - mid_price()) / (F.col("ask_price_1") - F.col("bid_price_1"))
     return {
         "day_move": _Trait(F.when(is_traded & is_positive("pre_close"), day_move), 0.02),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import date_of
-from tapeyard.functions.prices import book_depth, has_two_queues, is_positive, mid_price
+from tapeyard.functions.prices import book_depth, has_two_queues, is_positive, log_ratio, mid_price
 from tapeyard.models.saved import SavedModel
 from tapeyard.operators.timeline import Timeline
 from tapeyard.records import INSTRUMENT, TICKS
@@ -89,7 +89,8 @@ class MidMoveModel(_LinearModel):
 def range_examples(bars: DataFrame) -> DataFrame:
     """The sound daily bars with a week of earlier ones: features from those, and the `actual_range`."""
     is_sound = is_positive("low_price", "high_price") & F.expr("`interval` = 'd' AND high_price >= low_price")
-    ranges = bars.where(is_sound).selectExpr(*INSTRUMENT, "datetime", "ln(high_price) - ln(low_price) AS actual_range")
+    actual = log_ratio("high_price", "low_price").alias("actual_range")
+    ranges = bars.where(is_sound).select(*INSTRUMENT, "datetime", actual)
 
     def history(window: WindowSpec) -> dict[str, Column]:
         spans = {"previous_range": 1, "week_mean": _WEEK, "month_mean": _MONTH, "quarter_mean": _QUARTER}

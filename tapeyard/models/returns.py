@@ -13,6 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeyard.functions.prices import log_ratio
 from tapeyard.models.kernels import as_arrays, as_matrix
 from tapeyard.operators.daily import daily_moves
 from tapeyard.records import INSTRUMENT
@@ -24,8 +25,8 @@ _TOLERANCE = 1e-10
 
 
 def log_returns(bars: DataFrame) -> DataFrame:
-    """Each instrument's `log_return` per `trading_day`, as a difference of logarithms, which cannot overflow."""
-    change = F.log("close_price") - F.log("previous_close")
+    """Each instrument's `log_return` per `trading_day`, from the regular daily close before it."""
+    change = log_ratio("close_price", "previous_close")
     return daily_moves(bars).select(*INSTRUMENT, "trading_day", change.alias("log_return"))
 
 

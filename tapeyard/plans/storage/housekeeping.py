@@ -46,11 +46,13 @@ def bar_revision_history(spark: SparkSession, folder: str, root: str | None = No
 def compact_tick_store(spark: SparkSession, folder: str, root: str | None = None, appends: int = 4) -> DataFrame:
     """Record the ticks in several overlapping appends, merge the small files they leave, and return the table.
 
-    A store that already has ticks is only compacted.
+    A store that already has ticks, perhaps from a stopped run, gets the snapshot's by an upsert instead.
     """
     snapshot = Snapshot(spark, folder)
     ticks = open_store(snapshot, root, "tick_data").ticks
-    if not ticks.table.has_files():
+    if ticks.table.has_files():
+        ticks.restore(snapshot.data(TICKS))
+    else:
         portion = F.pmod(F.xxhash64(*TICKS.key), F.lit(appends))
         for number in range(appends):
             ticks.append_new(snapshot.data(TICKS).where(portion == number))

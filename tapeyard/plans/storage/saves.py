@@ -12,7 +12,7 @@ from tapeyard.operators.validation import split_rows
 from tapeyard.plans.workspace import open_store, store_as_found, store_in_order
 from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.session import run_together
-from tapeyard.sources.files import materialize
+from tapeyard.sources.files import materialize, staged
 from tapeyard.sources.snapshot import DEFAULT_ZONE, Snapshot
 from tapeyard.store.ingest import import_lines, save_feed, screen_feed
 
@@ -122,7 +122,8 @@ def resume_interrupted_tick_save(spark: SparkSession, folder: str, root: str | N
     snapshot = Snapshot(spark, folder)
     store, feed = store_in_order(snapshot, TICKS, root), snapshot.feed(TICKS)
     records, _ = screen_feed(store.ticks, feed, snapshot.exchange_codes)
-    store.ticks.write_rows(records)
+    with staged(records) as batch:
+        store.ticks.write_rows(batch)
     lagging = store.ticks.overview_table.read()
     at_stop = materialize(lagging.select(*TICKS.series, F.col("count").alias("count_at_stop")))
 

@@ -7,6 +7,7 @@ is an ordinary Spark append or dynamic partition overwrite of just the folders t
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import datetime
@@ -44,6 +45,8 @@ class Table:
     index_fields: list[StructField] = []
 
     def __init__(self, folder: Folder, schema: StructType, key: list[str], buckets: int):
+        if set(folder.path) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {folder.path} as a pattern and not find the table again")
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
@@ -175,13 +178,13 @@ class Table:
 
     def write_arranged(self, placed: DataFrame, mode: str) -> None:
         """Write placed rows in key order, one file for each partition that a task holds."""
-        (
-            self._indexed(placed.sortWithinPartitions(*self.partition_columns, *self.key))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_columns)
-            .parquet(self.folder.writable_path)
-        )
+        ordered = self._indexed(placed.sortWithinPartitions(*self.partition_columns, *self.key))
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Writes with the same attempt id share a pending folder, so an append would adopt a killed one's files.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
+        ordered.write.options(**options).parquet(self.folder.writable_path, mode, self.partition_columns)
 
     @property
     def _bucket(self) -> Column:

@@ -221,10 +221,16 @@ class History:
         return rows.withColumns(columns | ({"datetime": to_instant("datetime", self.zone)} if as_instants else {}))
 
     def _unambiguous(self, rows: DataFrame) -> DataFrame:
-        different = rows.distinct()
-        if not different.groupBy(self.kind.key).count().where("count > 1").isEmpty():
+        """`rows` without copies. Most batches repeat no key, which a look at the keys alone can tell."""
+
+        def repeats_a_key(records: DataFrame) -> bool:
+            return not records.groupBy(self.kind.key).count().where("count > 1").isEmpty()
+
+        if not repeats_a_key(rows):
+            return rows
+        if repeats_a_key(rows.distinct()):
             raise InvalidRecords("batch refused: rows of one key differ, and no column gives their order")
-        return different
+        return rows.distinct()
 
     def _one_or_all(self, table: Table, series: Sequence[str] | None) -> DataFrame:
         if series is None:

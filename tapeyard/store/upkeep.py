@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted
 from tapeyard.operators.keyed import union_all
+from tapeyard.records import TICKS
 from tapeyard.session import shuffle_partitions
 from tapeyard.sources.files import materialize, staged
 from tapeyard.sources.table import Partition, Table, TimeTable
@@ -49,9 +50,11 @@ def _in_full_files(table: Table, rows: DataFrame, sizes: dict[Partition, int], f
 
 
 def archive_of(history: History) -> TimeTable:
-    """The table to which `thin_out` moves old records."""
+    """Open the table to which `thin_out` moves old records."""
     kind = history.kind
-    return TimeTable(history.root / f"{kind.name}_archive", kind.schema, kind.key, history.buckets)
+    archive = TimeTable(history.root / f"{kind.name}_archive", kind.schema, kind.key, history.buckets)
+    archive.recover()
+    return archive
 
 
 def thin_out(ticks: History, keep_days: int = 7) -> datetime | None:
@@ -61,6 +64,8 @@ def thin_out(ticks: History, keep_days: int = 7) -> datetime | None:
     complete before a tick leaves the store, so a stopped run loses nothing and a rerun doubles nothing.
     """
     table, kind = ticks.table, ticks.kind
+    if kind is not TICKS:
+        raise ValueError("only ticks can be thinned out")
     newest = table.latest_time()
     if newest is None:
         return None

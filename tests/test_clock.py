@@ -43,6 +43,7 @@ def test_arithmetic_and_zone_changes(spark, configure, session_zone):
         ("2024-01-02T01:00:00-00:30", "09:30"),
         ("2024-01-02 07:00:00.000001+05:30", "09:30:00.000001"),
         ("2024-03-10T02:30:00", "2024-03-10 02:30"),
+        ("0000-01-02 09:30:00", None),
         ("2023-02-29 09:30:00", None),
         ("2024-01-02 24:00:00", None),
         ("2024-01-02 09:30:60", None),

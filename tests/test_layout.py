@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tapeyard import BARS, TICKS
+from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.session import REWRITE_BYTES
 from tapeyard.sources.files import materialize, shared_folder, staged
@@ -124,3 +126,28 @@ def test_a_save_survives_tasks_that_fail_once(spark, ticks):
 
     ticks.table.upsert(ticks.table.read().withColumn("last_price", flaky("last_price")))
     assert values(ticks.read(), "last_price") == [(2.0,)] * 91
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, store):
+    rows = frame(spark, [record(TICKS, DAYS[0])], TICKS.schema)
+    twin = MarketStore(spark, f"{store.root.path}-twin", store.zone, store.buckets)
+    twin.ticks.restore(rows)
+    # What Spark leaves behind when it is killed after a task has finished and before the job has.
+    pending = Path(store.ticks.table.folder.path) / "_temporary" / "0" / "task_202401020930_0001_m_000000"
+    shutil.copytree(twin.ticks.table.folder.path, pending)
+    store.reopened().ticks.restore(rows)
+    assert store.ticks.count() == 1
+
+
+def test_a_location_that_spark_would_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        MarketStore(spark, tmp_path / "market[1]")
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    shared = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=shared)).path == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

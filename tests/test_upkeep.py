@@ -97,6 +97,11 @@ def test_archiving_survives_a_stop_and_a_rerun_changes_nothing(spark, store, mon
         assert values(store.ticks.overview(), "count") == [(5,)]
 
 
+def test_bars_cannot_be_thinned_out(store):
+    with pytest.raises(ValueError, match="only ticks"):
+        thin_out(store.bars)
+
+
 class TestCsvExport:
     TEXT = st.text(st.sampled_from(list("a0 ,\"'\\#\t\n\r\x00\ufeff豆😀")), max_size=5)
 
