@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from tapeyard.models.kernels import as_arrays, as_matrix, best_matches, link_summary
 from tapeyard.models.returns import ReturnVectors
 from tapeyard.operators.components import connected_components
-from tapeyard.operators.keyed import lookup
+from tapeyard.operators.keyed import lookup, union_all
 from tapeyard.records import INSTRUMENT
 from tapeyard.session import shuffle_partitions
 from tapeyard.sources.files import materialize
@@ -109,23 +110,18 @@ class CellIndex:
     ) -> DataFrame:
         """Call `digest(visitors, members, similarity)` on every tile. `visits` has `id` and the `cell` to visit."""
         visits = visits.select("id", "cell") if self.cell_count == 1 else materialize(visits.select("id", "cell"))
-        homes = self.members.selectExpr("id", "home AS cell")
-
-        def parts(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_vectors).alias(name))
-
-        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-            """Each row joins one part of its own side, and meets every part of the other."""
-            return lookup(rows, grid, ["cell"]).selectExpr(
-                "id",
-                "cell",
-                f"'{own}' AS side",
-                f"pmod(xxhash64(id), {own}_parts) AS {own}_part",
-                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        sides = {"visitor": visits, "member": self.members.selectExpr("id", "home AS cell")}
+        parts = {side: self._parts_per_cell(rows) for side, rows in sides.items()}
+        # Each row joins one part of its own side of the cell, and meets every part of the other.
+        seats = union_all(
+            sides[own].select(
+                "*",
+                F.lit(own).alias("side"),
+                F.pmod(F.xxhash64("id"), parts[own]).alias(f"{own}_part"),
+                F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
             )
-
-        grid = parts(visits, "visitor_parts").join(parts(homes, "member_parts"), "cell")
-        seats = dealt(visits, "visitor", "member").unionByName(dealt(homes, "member", "visitor"))
+            for own, other in permutations(sides)
+        )
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
         def run(tile: pa.Table) -> pa.Table:
@@ -138,6 +134,12 @@ class CellIndex:
 
         return seats.join(self.members, "id").groupBy("cell", "visitor_part", "member_part").applyInArrow(run, schema)
 
+    def _parts_per_cell(self, rows: DataFrame) -> Column:
+        """Into how many parts of a tile's size the `rows` of each `cell` must be cut."""
+        sizes = dict(rows.groupBy("cell").count().collect())
+        parts = [math.ceil(sizes.get(cell, 1) / self.tile_vectors) for cell in range(self.cell_count)]
+        return F.get(F.lit(parts), F.col("cell").cast("int"))
+
 
 def _suitable_tile(vectors: ReturnVectors) -> int:
     """Larger tiles mean fewer copies of each vector: take the largest that fit a task and keep all tasks busy."""

@@ -69,14 +69,13 @@ def fetch_ranges(rows: DataFrame, ranges: DataFrame, series: list[str], warmup:
     """
     ranges = ranges.where(is_valid_range(series))
     identity = [name for name in ranges.columns if name not in [*series, "start_dt", "end_dt"]]
-    heavy = _heavy_series(rows, ranges, series)
+    heavy = materialize(_heavy_series(rows, ranges, series))
     if heavy.isEmpty():
         parts = [_fetch_by_join(rows, ranges, series, warmup)]
     else:
-        heavy = materialize(heavy)
         light_rows, light_ranges = (lookup(side, heavy, series, "left_anti") for side in (rows, ranges))
         is_wanted = "datetime <= _until" if warmup else "datetime BETWEEN _from AND _until"
-        heavy_rows = lookup(rows, heavy, series).where(is_wanted).select(rows.columns)
+        heavy_rows = materialize(lookup(rows, heavy, series).where(is_wanted).select(rows.columns))
         parts = [
             _fetch_by_join(light_rows, light_ranges, series, warmup),
             _fetch_by_page(heavy_rows, lookup(ranges, heavy, series, "left_semi"), series, warmup),
