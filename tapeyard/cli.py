@@ -15,6 +15,7 @@ from tapeyard.session import build_session
 from tapeyard.sources.csv_files import write_bars_csv
 from tapeyard.sources.files import Folder
 from tapeyard.sources.json_lines import read_lines
+from tapeyard.sources.table import GRAINS
 from tapeyard.store.history import History
 from tapeyard.store.ingest import import_lines
 from tapeyard.store.market import MarketStore
@@ -53,7 +54,7 @@ def _history(options: argparse.Namespace, read_only: bool = False) -> History:
 
 def _create(options: argparse.Namespace) -> None:
     """Create an empty store."""
-    MarketStore(_spark(), options.store, options.zone, options.buckets)
+    MarketStore(_spark(), options.store, options.zone, options.buckets, options.period)
 
 
 def _save(options: argparse.Namespace) -> None:
@@ -136,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "snapshot": {"help": "folder with the input tables"},
         "--zone": {"help": "the clock in which times are kept (default: UTC)"},
         "--buckets": {"type": int, "help": "folders per period (default: 16)"},
+        "--period": {"choices": GRAINS, "help": "by which ticks and minute bars are partitioned (default: day)"},
         "--exchanges": {"nargs": "+", "metavar": "CODE", "help": "the allowed exchange codes (default: any)"},
         "--stream": {"action": "store_true", "help": "the rows are newer than all stored ones: do not recount"},
         "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of stopping when caught up"},
@@ -154,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **known[argument])
 
-    command(_create, "store", "--zone", "--buckets")
+    command(_create, "store", "--zone", "--buckets", "--period")
     command(_save, "store", "kind", "source", "--stream", "--exchanges")
     command(_import, "store", "kind", "source", "--exchanges")
     command(_record, "store", "kind", "source", "--every", "--name", "--exchanges")

@@ -23,8 +23,9 @@ from tapeyard.operators.keyed import lookup, upserted
 from tapeyard.session import REWRITE_BYTES, small_frame
 from tapeyard.sources.files import Folder, materialize
 
-# A period is a date's digits divided by its grain: 20241112, 202411 or 2024.
-DAILY, MONTHLY, YEARLY = 1, 100, 10_000
+# A period is the digits of a date and hour, divided by its grain: 2024111209, 20241112, 202411 or 2024.
+HOURLY, DAILY, MONTHLY, YEARLY = 1, 100, 10_000, 1_000_000
+GRAINS = {"hour": HOURLY, "day": DAILY, "month": MONTHLY, "year": YEARLY}
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RECOVERED = "_recovered.json"
@@ -246,8 +247,8 @@ class TimeTable(Table):
     def placed(self, rows: DataFrame) -> DataFrame:
         cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.interval_grains.items())
         grain = f"CASE `interval` {cases} ELSE {self.grain} END" if cases else self.grain
-        period = F.expr(f"(year(datetime) * 10000L + month(datetime) * 100 + day(datetime)) DIV {grain}")
-        return rows.withColumns({"period": period, "bucket": self._bucket})
+        digits = " + ".join(f"{unit}(datetime) * {weight}L" for unit, weight in GRAINS.items())
+        return rows.withColumns({"period": F.expr(f"({digits}) DIV {grain}"), "bucket": self._bucket})
 
     def periods(self) -> list[int]:
         return sorted(int(name.removeprefix("period=")) for name in self.folder.names("period=*"))
@@ -266,7 +267,7 @@ class TimeTable(Table):
         grains = {self.interval_grains.get(interval, self.grain)}
         if interval is None:
             grains.update(self.interval_grains.values())
-        first, last = (moment.year * 10_000 + moment.month * 100 + moment.day for moment in (start, end))
+        first, last = (int(f"{moment:%Y%m%d%H}") for moment in (start, end))
         periods = [p for p in self.periods() if any(first // grain <= p <= last // grain for grain in grains)]
         buckets = range(self.buckets) if buckets is None else buckets
         patterns = [f"period={_any_of(periods)}/bucket={_any_of(buckets)}"] if periods and buckets else []

@@ -25,8 +25,8 @@ from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable
 # The gateway name that marks a record as coming from the store rather than from a live connection.
 GATEWAY_NAME = "DB"
 
-# Longer bars get longer periods, so that a series has several hundred rows in each. All else is kept by day.
-_GRAINS = {"1h": MONTHLY, "d": YEARLY, "w": YEARLY}
+# Longer bars get at least these periods, so that a series has several hundred rows in each.
+_LEAST_GRAINS = {"1h": MONTHLY, "d": YEARLY, "w": YEARLY}
 
 
 class History:
@@ -36,7 +36,7 @@ class History:
     DataFrames that come from here read the files of that moment, so consume them before the next write.
     """
 
-    def __init__(self, root: Folder, kind: RecordKind, zone: str, buckets: int):
+    def __init__(self, root: Folder, kind: RecordKind, zone: str, buckets: int, grain: int):
         self.spark = root.spark
         self.root = root
         self.kind = kind
@@ -44,8 +44,8 @@ class History:
         self.buckets = buckets
         # Each record also has the `feed_seq` under which it was recorded from a feed, if it was.
         schema = StructType([*kind.schema, StructField("feed_seq", LongType())])
-        grains = _GRAINS if "interval" in kind.series else None
-        self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, interval_grains=grains)
+        longer = {code: max(grain, least) for code, least in _LEAST_GRAINS.items() if "interval" in kind.series}
+        self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, grain, longer)
         self.overview_table = Table(root / f"{kind.name}_overview", kind.overview_schema, kind.series, buckets)
 
     # Reading

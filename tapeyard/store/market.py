@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.files import Folder
+from tapeyard.sources.table import GRAINS
 from tapeyard.store.history import History
 
 _SETTINGS_FILE = "store.json"
-_DEFAULTS = {"zone": "UTC", "buckets": 16}
+_DEFAULTS = {"zone": "UTC", "buckets": 16, "period": "day"}
 
 
 class MarketStore:
@@ -21,8 +22,9 @@ class MarketStore:
     and finishes any write that a killed application left half done. Any number may open it `read_only`, as the
     workers of a parameter sweep do, but a read that overlaps with a write can fail or miss rows.
 
-    `zone` is the clock in which times are kept, and `buckets` the number of folders over which the instruments
-    of one period are spread. Both are fixed at creation; leave them out to accept what the store has.
+    `zone` is the clock in which times are kept. `period` is the "hour", "day", "month" or "year" by which ticks and
+    minute bars are partitioned, and `buckets` the number of folders over which a period's instruments are spread.
+    All three are fixed at creation; leave them out to accept what the store has.
     """
 
     def __init__(
@@ -31,6 +33,7 @@ class MarketStore:
         root: str,
         zone: str | None = None,
         buckets: int | None = None,
+        period: str | None = None,
         *,
         read_only: bool = False,
     ):
@@ -38,11 +41,12 @@ class MarketStore:
         recorded = self.root.read_note(_SETTINGS_FILE)
         if recorded is None and read_only:
             raise FileNotFoundError(f"no store at {root}")
-        settings = _settle(recorded, zone=zone, buckets=buckets)
+        settings = _settle(recorded, zone=zone, buckets=buckets, period=period)
         self.zone: str = settings["zone"]
         self.buckets: int = settings["buckets"]
-        self.bars = History(self.root, BARS, self.zone, self.buckets)
-        self.ticks = History(self.root, TICKS, self.zone, self.buckets)
+        self.period: str = settings["period"]
+        self.bars = History(self.root, BARS, self.zone, self.buckets, GRAINS[self.period])
+        self.ticks = History(self.root, TICKS, self.zone, self.buckets, GRAINS[self.period])
 
         tables = [self.bars.table, self.bars.overview_table, self.ticks.table, self.ticks.overview_table]
         if recorded is None:
@@ -83,6 +87,8 @@ def _settle(recorded: dict | None, **wishes: object) -> dict:
             raise ValueError(f"the store at this location has {name} {settings[name]}, not {value}")
     if settings["buckets"] < 1:
         raise ValueError("a store needs at least one bucket")
+    if settings["period"] not in GRAINS:
+        raise ValueError(f"a period is one of {', '.join(GRAINS)}")
     try:
         ZoneInfo(settings["zone"])
     except ZoneInfoNotFoundError as error:

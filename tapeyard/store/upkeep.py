@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted
+from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted, wall_literal
 from tapeyard.operators.keyed import union_all
 from tapeyard.records import TICKS
 from tapeyard.session import shuffle_partitions
@@ -52,7 +52,8 @@ def _in_full_files(table: Table, rows: DataFrame, sizes: dict[Partition, int], f
 def archive_of(history: History) -> TimeTable:
     """Open the table to which `thin_out` moves old records."""
     kind = history.kind
-    archive = TimeTable(history.root / f"{kind.name}_archive", kind.schema, kind.key, history.buckets)
+    folder = history.root / f"{kind.name}_archive"
+    archive = TimeTable(folder, kind.schema, kind.key, history.buckets, history.table.grain)
     archive.recover()
     return archive
 
@@ -73,11 +74,10 @@ def thin_out(ticks: History, keep_days: int = 7) -> datetime | None:
     old = table.read_between(datetime.min, cutoff - timedelta.resolution)
     minutes = old.groupBy(*kind.series, floor_to("datetime", MINUTE).alias("minute"))
     with staged(minutes.agg(F.max("datetime").alias("datetime"), F.count("*").alias("ticks"))) as closing:
-        # Ticks are partitioned by date, so these partitions lie wholly before the cutoff.
         if crowded := table.partitions_of(closing.where("ticks > 1")):
-            rows = table.read(crowded)
-            archive_of(ticks).add(rows.join(closing, kind.key, "left_anti"))
-            table.overwrite(rows.join(closing, kind.key, "left_semi"))
+            rows, is_old = table.read(crowded), F.col("datetime") < wall_literal(cutoff)
+            archive_of(ticks).add(rows.where(is_old).join(closing, kind.key, "left_anti"))
+            table.overwrite(rows.join(closing, kind.key, "left_semi").unionByName(rows.where(~is_old)))
     ticks.rebuild_overview()
     return cutoff
 

@@ -42,6 +42,15 @@ def test_a_load_reads_one_bucket_of_the_days_in_range_with_filters_pushed_down(t
     assert "bid_price_1" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("period, files", [("hour", 3), ("day", 2), ("month", 1), ("year", 1)])
+def test_a_load_finds_its_rows_under_any_period(spark, tmp_path, period, files):
+    clocks = ["2023-12-31 23:59", "22:59", "23:00", "2024-01-03 00:00", "2024-01-03 01:59", "2024-01-03 02:00"]
+    history = MarketStore(spark, tmp_path, period=period).ticks
+    history.restore(frame(spark, [record(TICKS, clock) for clock in clocks], TICKS.schema))
+    loaded = history.load(("000001", "XA"), "2024-01-02 23:00", "2024-01-03 01:59")
+    assert (len(loaded.inputFiles()), loaded.count()) == (files, 3)
+
+
 def test_daily_bars_are_loaded_without_opening_minute_files(spark, store):
     rows = [record(BARS, clock, interval=interval) for clock in DAYS for interval in ("1m", "d")]
     store.bars.save(frame(spark, rows, BARS.schema))

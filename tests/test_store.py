@@ -62,12 +62,12 @@ class TestOpening:
         with pytest.raises(FileNotFoundError):
             MarketStore(spark, f"{filled.root.path}-missing", read_only=True)
 
-    @pytest.mark.parametrize("setting", [{"zone": "UTC"}, {"buckets": 4}])
+    @pytest.mark.parametrize("setting", [{"zone": "UTC"}, {"buckets": 4}, {"period": "hour"}])
     def test_settings_cannot_change(self, spark, store, setting):
         with pytest.raises(ValueError, match="the store at"):
             MarketStore(spark, store.root.path, **setting)
 
-    @pytest.mark.parametrize("setting", [{"zone": "Nowhere/Else"}, {"buckets": 0}])
+    @pytest.mark.parametrize("setting", [{"zone": "Nowhere/Else"}, {"buckets": 0}, {"period": "week"}])
     def test_impossible_settings_create_nothing(self, spark, tmp_path, setting):
         with pytest.raises(ValueError):
             MarketStore(spark, tmp_path / "new", **setting)

@@ -81,7 +81,9 @@ class TestCompaction:
         assert store.reopened().ticks.count(("S0", "XA")) == 0
 
 
-def test_archiving_survives_a_stop_and_a_rerun_changes_nothing(spark, store, monkeypatch):
+@pytest.mark.parametrize("period", ["hour", "month"])
+def test_archiving_survives_a_stop_and_a_rerun_changes_nothing(spark, tmp_path, monkeypatch, period):
+    store = MarketStore(spark, tmp_path, buckets=2, period=period)
     moved = ["23:59:00", "23:59:30"]
     kept = ["23:58:59", "23:59:59.999999", "2024-01-03", "2024-01-03 00:00:01", "2024-01-10 15:00"]
     store.ticks.save(frame(spark, [record(TICKS, clock) for clock in moved + kept], TICKS.schema))
