@@ -102,13 +102,14 @@ def revisions(stored: DataFrame, feed: DataFrame, kind: RecordKind) -> DataFrame
     sent = Timeline.of(feed, kind.key, ["seq"]).then(originals.union(feed.select(*kind.key, "seq", values).distinct()))
     changes = sent.previous("content").where("NOT (content <=> previous_content)")
     versions = sent.then(changes).running(earlier=sum_before(F.lit(1)), to_seq=min_after(F.col("seq")))
-    differing = labels_where({name: F.expr(f"content.`{name}` != previous_content.`{name}`") for name in kind.values})
+    content, previous = F.col("content"), F.col("previous_content")
+    differing = labels_where({name: ~content[name].eqNullSafe(previous[name]) for name in kind.values})
     return versions.where("earlier > 0 OR to_seq IS NOT NULL").select(
         *(name if name in kind.key else f"content.{name}" for name in kind.columns),
         (F.col("earlier") + 1).cast("int").alias("version"),
         F.col("seq").alias("from_seq"),
         "to_seq",
-        F.array_join(differing, ",").alias("changed_columns"),
+        F.when(previous.isNull(), "").otherwise(F.array_join(differing, ",")).alias("changed_columns"),
     )
 
 
@@ -134,7 +135,7 @@ def positional_overview(stored: DataFrame, overview: DataFrame, feed: DataFrame,
         .select("head.*", "batch_id", "last_dt", "n")
     )
     # A listed row acts like a seeding call that came before all others, which its null batch_id expresses.
-    listed = overview.selectExpr(*map("`{}`".format, series), "start_dt AS first_dt", "end_dt AS last_dt", "count AS n")
+    listed = overview.withColumnsRenamed({"start_dt": "first_dt", "end_dt": "last_dt", "count": "n"})
     steps = calls.unionByName(listed, allowMissingColumns=True).withColumn("step", F.struct("batch_id"))
     seeds = steps.groupBy(series).agg(F.min("step").alias("seed"))
     steps = lookup(steps, seeds, series).withColumn("is_recount", F.expr("step != seed AND NOT is_stream"))

@@ -98,6 +98,7 @@ def _check(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     trades = ticks.selectExpr(*INSTRUMENT, "datetime AS moment", "last_price")
     events = markers.unionByName(trades, allowMissingColumns=True).withColumn("minute", floor_to("moment", MINUTE))
 
+    # No key occurs twice here, so the microseconds of a minute bound the size of this window.
     minute = Window.partitionBy(*INSTRUMENT, "minute").rowsBetween(Window.unboundedPreceding, 0)
     # A marker has no price and so sorts before a tick of the same moment, which a start includes and an end does not.
     before, after = minute.orderBy("moment", "last_price"), minute.orderBy(F.desc("moment"), F.desc("last_price"))
