@@ -30,6 +30,15 @@ GRAINS = {"hour": HOURLY, "day": DAILY, "month": MONTHLY, "year": YEARLY}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RECOVERED = "_recovered.json"
 
+# These overrule the session, whose settings could otherwise make a rewrite lose rows: by replacing the whole
+# table, by leaving out an unreadable file, or by committing in a way that `Table.recover` cannot follow.
+_READ_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.fileoutputcommitter.algorithm.version": 1,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 
 class Partition(NamedTuple):
     bucket: int
@@ -180,12 +189,9 @@ class Table:
     def write_arranged(self, placed: DataFrame, mode: str) -> None:
         """Write placed rows in key order, one file for each partition that a task holds."""
         ordered = self._indexed(placed.sortWithinPartitions(*self.partition_columns, *self.key))
-        options = {
-            "partitionOverwriteMode": "dynamic",
-            # Writes with the same attempt id share a pending folder, so an append would adopt a killed one's files.
-            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
-        }
-        ordered.write.options(**options).parquet(self.folder.writable_path, mode, self.partition_columns)
+        # Writes with the same attempt id share a pending folder, so an append would adopt a killed one's files.
+        writer = ordered.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        writer.options(**_WRITE_OPTIONS).parquet(self.folder.writable_path, mode, self.partition_columns, "zstd")
 
     @property
     def _bucket(self) -> Column:
@@ -208,7 +214,7 @@ class Table:
         return any(total > limit for total in accumulate(sizes))
 
     def _reader(self, base: Folder) -> DataFrameReader:
-        return self.spark.read.schema(self._stored_schema).option("basePath", base.path)
+        return self.spark.read.schema(self._stored_schema).options(basePath=base.path, **_READ_OPTIONS)
 
     def _scan(self, patterns: list[str] | None) -> DataFrame:
         if patterns is None:

@@ -19,7 +19,8 @@ from tapeyard.sources.files import Folder, WorkFolder
 
 def read_inbox(inbox: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under `inbox`, as a stream."""
-    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would silently skip a file that was written a week before the newest one.
+    reader = inbox.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox.path)
 
 
@@ -40,10 +41,9 @@ def play_back(
     `runs` lands that many portions under `inboxes` and starts the job from its checkpoint; the job stops when it
     has caught up. After a failure the portions stay, as the checkpoint still refers to them.
     """
-    portion = F.pmod(F.xxhash64("seq"), F.lit(sum(runs)))
+    portion, deliveries = F.pmod(F.xxhash64("seq"), F.lit(sum(runs))), []
     for run, portions in enumerate(runs):
-        is_due = F.col("portion").between(sum(runs[:run]), sum(runs[: run + 1]) - 1)
-        deliveries, streams = [], []
+        is_due, streams = F.col("portion").between(sum(runs[:run]), sum(runs[: run + 1]) - 1), []
         for number, feed in enumerate(feeds):
             inbox = inboxes / f"feed_{number}"
             delivery = WorkFolder(inbox, "delivery")
@@ -51,5 +51,5 @@ def play_back(
             streams.append(read_inbox(inbox, feed.schema, math.ceil(delivery.count("*/*.parquet") / portions)))
             deliveries.append(delivery)
         follow(*streams).trigger(availableNow=True).start().awaitTermination()
-        for delivery in deliveries:
-            delivery.discard()
+    for delivery in deliveries:
+        delivery.discard()

@@ -160,3 +160,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=shared)).path == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_lenient_session_cannot_make_a_save_drop_an_unreadable_file(spark, store, configure):
+    configure({"spark.sql.files.ignoreCorruptFiles": True})
+    store.ticks.restore(frame(spark, [record(TICKS, "09:30")], TICKS.schema))
+    (path,) = data_files(store.root)
+    path.write_bytes(b"damage made up for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.ticks.save(frame(spark, [record(TICKS, "09:31")], TICKS.schema))
+    assert data_files(store.root) == {path}

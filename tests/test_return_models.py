@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapeyard import BARS
 from tapeyard.models.regimes import RegimeModel
@@ -88,6 +89,11 @@ def test_peers_across_many_cells(small_cells, made_up_market):
     assert_good_peers(nearest_peers(small_cells), made_up_market)
 
 
+def test_a_vector_visits_only_a_part_of_the_cells(small_cells):
+    for cells in (small_cells.cells_likely_to_hold(5, 0.97), small_cells.cells_within_reach(0.7)):
+        assert small_cells.members.agg(F.avg(F.size(cells))).first()[0] < 0.75 * small_cells.cell_count
+
+
 def test_with_few_instruments_all_others_are_peers(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 0.01, (3, 30))
     folder = write_snapshot(tmp_path, bar_data=[bar for n in range(3) for bar in daily_bars("abc"[n], noise[n])])

@@ -74,6 +74,14 @@ class TestRecorder:
         assert (store.ticks.count(), values(store.ticks.overview(), "count")) == (2, [(2,)])
         assert Quarantine(store.ticks, "invalid_rows").read().count() == 1
 
+    def test_a_file_that_was_written_long_ago_is_still_picked_up(self, store, deliver, tmp_path):
+        catch_up(Recorder(store.ticks).follow(deliver(TICKS, [tick(2, "09:31")])))
+        forgotten = tmp_path / "tick_inbox" / "forgotten.parquet"
+        pq.write_table(arrow_table([tick(1, "09:30")], TICKS.feed_schema), forgotten)
+        os.utime(forgotten, (1, 1))
+        catch_up(Recorder(store.ticks).follow(deliver(TICKS)))
+        assert store.ticks.count() == 2
+
     def test_without_recounting_a_correction_counts_again(self, store, deliver):
         feed = deliver(BARS, [sent(BARS, 1, "09:30")], [sent(BARS, 2, "09:30")])
         catch_up(Recorder(store.bars, recount=False).follow(feed))
