@@ -64,7 +64,8 @@ class CellIndex:
     def _learn_centres(self) -> np.ndarray:
         share = min(1.0, _TRAINING_VECTORS_PER_CELL * self.cell_count / self.vectors.count)
         sample = self.vectors.rows.sample(share, seed=0).select(array_to_vector(F.col("vector")).alias("features"))
-        model = KMeans(k=self.cell_count, initMode="random", maxIter=8, seed=0).fit(sample)
+        # Copies can leave fewer different centres than asked for, which only the row solver copes with.
+        model = KMeans(k=self.cell_count, initMode="random", solver="row", maxIter=8, seed=0).fit(sample)
         centres = np.array(model.clusterCenters())
         return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
 

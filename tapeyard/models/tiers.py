@@ -67,7 +67,8 @@ def _cluster(points: DataFrame, count: int) -> list[list[float]]:
     if points.count() <= count:
         return [row.point for row in points.collect()]
     for seed in range(_MAX_ATTEMPTS):
-        clustering = KMeans(weightCol="count", k=count, initSteps=4, maxIter=_MAX_STEPS, seed=seed)
+        # The other solver fails, rather than leave a cluster empty, when a start finds too few centres.
+        clustering = KMeans(weightCol="count", k=count, initSteps=4, solver="row", maxIter=_MAX_STEPS, seed=seed)
         model = clustering.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         if np.count_nonzero(model.summary.clusterSizes) == count:
             return [centre.tolist() for centre in model.clusterCenters()]

@@ -123,32 +123,18 @@ def positional_overview(stored: DataFrame, overview: DataFrame, feed: DataFrame,
     The calls need not be folded one by one: the count depends only on the last recount and the calls after
     it, and the end only on the last seed or append and the recounts after it.
     """
-    series = kind.series
-    sent = sent_keys(feed, kind)
-    calls = materialize(
-        sent.groupBy("batch_id")
-        .agg(
-            F.min_by(F.struct(*series, "is_stream", F.col("datetime").alias("first_dt")), "seq").alias("head"),
-            F.max_by("datetime", "seq").alias("last_dt"),
-            F.count("*").alias("n"),
-        )
-        .select("head.*", "batch_id", "last_dt", "n")
-    )
-    # A listed row acts like a seeding call that came before all others, which its null batch_id expresses.
-    listed = overview.withColumnsRenamed({"start_dt": "first_dt", "end_dt": "last_dt", "count": "n"})
-    steps = calls.unionByName(listed, allowMissingColumns=True).withColumn("step", F.struct("batch_id"))
-    seeds = steps.groupBy(series).agg(F.min("step").alias("seed"))
-    steps = lookup(steps, seeds, series).withColumn("is_recount", F.expr("step != seed AND NOT is_stream"))
+    series, sent = kind.series, sent_keys(feed, kind)
+    calls = _credited_calls(sent, overview, series)
     marks = materialize(
-        steps.groupBy(series).agg(
+        calls.groupBy(series).agg(
             F.expr("max(IF(is_recount, batch_id, NULL)) AS last_recount"),
-            F.expr("max(IF(is_recount, NULL, step)) AS last_append"),
+            F.expr("max(IF(is_recount, NULL, turn)) AS last_append"),
         )
     )
-    folded = lookup(steps, marks, series).groupBy(series).agg(
+    folded = lookup(calls, marks, series).groupBy(series).agg(
         F.expr("sum(IF(last_recount IS NULL OR batch_id > last_recount, n, 0)) AS added"),
-        F.expr("min(IF(is_recount OR step = seed, first_dt, NULL)) AS start_dt"),
-        F.expr("max(IF(step >= last_append, last_dt, NULL)) AS end_dt"),
+        F.expr("min(IF(is_recount OR is_seed, first_dt, NULL)) AS start_dt"),
+        F.expr("max(IF(turn >= last_append, last_dt, NULL)) AS end_dt"),
     )
 
     keys = sent.select(*kind.key, "batch_id").unionByName(stored.select(kind.key), allowMissingColumns=True)
@@ -157,3 +143,21 @@ def positional_overview(stored: DataFrame, overview: DataFrame, feed: DataFrame,
     recounts = present.groupBy(series).agg(F.count_distinct("datetime").alias("recount"))
     count = F.expr("coalesce(recount, 0) + added AS count")
     return folded.join(recounts, series, "left").select(*series, count, "start_dt", "end_dt")
+
+
+def _credited_calls(sent: DataFrame, overview: DataFrame, series: list[str]) -> DataFrame:
+    """Each call under the series credited with it: `turn`, `n`, `first_dt`, `last_dt`, `is_seed` and `is_recount`.
+
+    A listed row acts like a seeding call before all others. Its `turn` holds a null `batch_id`, which sorts first.
+    """
+    calls = sent.groupBy("batch_id").agg(
+        F.min_by(F.struct(*series, "is_stream", F.col("datetime").alias("first_dt")), "seq").alias("head"),
+        F.max_by("datetime", "seq").alias("last_dt"),
+        F.count("*").alias("n"),
+    )
+    calls = materialize(calls.select("head.*", "batch_id", "last_dt", "n"))
+    listed = overview.withColumnsRenamed({"start_dt": "first_dt", "end_dt": "last_dt", "count": "n"})
+    turns = calls.unionByName(listed, allowMissingColumns=True).withColumn("turn", F.struct("batch_id"))
+    seeds = turns.groupBy(series).agg(F.min("turn").alias("seed"))
+    roles = {"is_seed": F.expr("turn = seed"), "is_recount": F.expr("turn != seed AND NOT is_stream")}
+    return lookup(turns, seeds, series).withColumns(roles)

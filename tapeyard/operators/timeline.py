@@ -116,6 +116,7 @@ class Timeline:
             totals = [column.aggregate(name).alias(name) for name, column in columns.items()]
             others = [column.over(name, self.group, ["_block"]).alias(name) for name, column in columns.items()]
             blocks = rows.where(F.col("_block") != _UNCUT).groupBy(scope).agg(*totals)
+            # One row per block of a cut group, so no more than twice `_MAX_BLOCKS`.
             rows = rows.join(F.broadcast(blocks.select(*scope, F.struct(others).alias("_beyond"))), scope, "left")
             beyond = {name: F.col("_beyond")[name] for name in columns}
         results = {
@@ -133,6 +134,7 @@ class Timeline:
         cuts = materialize(self._cuts(before, after))
         most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0] or 0
         arrays = (F.col("cuts")[name].alias(f"_{name}s") for name in ("start", "lead_in", "lead_out"))
+        # All groups together have about `_MAX_BLOCKS` cuts at most.
         rows = self.rows.join(F.broadcast(cuts.select(*self.group, *arrays)), self.group, "left").withColumns(
             {"_place": F.struct(self.order), "_home": F.when(F.isnull("_starts"), _UNCUT).otherwise(0)}
         )

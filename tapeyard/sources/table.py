@@ -45,6 +45,10 @@ class Partition(NamedTuple):
     period: int | None = None
 
 
+def buckets_in(partitions: Iterable[Partition]) -> set[int]:
+    return {partition.bucket for partition in partitions}
+
+
 class Table:
     """A table partitioned by instrument bucket, for overviews and other rows without a time of their own.
 

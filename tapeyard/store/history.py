@@ -20,7 +20,7 @@ from tapeyard.operators.validation import InvalidRecords, conform, in_store_time
 from tapeyard.records import RecordKind
 from tapeyard.session import run_together, small_frame
 from tapeyard.sources.files import Folder, materialize, staged
-from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable
+from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable, buckets_in
 
 # The gateway name that marks a record as coming from the store rather than from a live connection.
 GATEWAY_NAME = "DB"
@@ -197,12 +197,12 @@ class History:
 
     def extend_overview(self, saved: DataFrame, touched: set[Partition]) -> None:
         """Add the figures of a live append to the overview, without reading any record."""
-        listed = self.overview_table.read_buckets({partition.bucket for partition in touched})
+        listed = self.overview_table.read_buckets(buckets_in(touched))
         self.overview_table.overwrite(overviews.appended(listed, saved, self.kind.series))
 
     def refresh_overview(self, saved: DataFrame, touched: set[Partition], counts: DataFrame | None = None) -> None:
         """Recount the saved series, unless their true `counts` are at hand, and widen their bounds."""
-        buckets, series = {partition.bucket for partition in touched}, self.kind.series
+        buckets, series = buckets_in(touched), self.kind.series
         counts = self.table.read_buckets(buckets).groupBy(series).count() if counts is None else counts
         listed = self.overview_table.read_buckets(buckets)
         self.overview_table.overwrite(overviews.refreshed(listed, saved, counts, series))

@@ -19,7 +19,7 @@ from tapeyard.operators.validation import split_rows
 from tapeyard.records import INSTRUMENT, TICKS, TOP_OF_BOOK
 from tapeyard.session import run_together
 from tapeyard.sources.files import staged
-from tapeyard.sources.table import Table
+from tapeyard.sources.table import Table, buckets_in
 from tapeyard.streaming.live_table import LiveTable
 
 _QUOTE = ["last_price", *TOP_OF_BOOK, "volume"]
@@ -63,7 +63,7 @@ class _Tally(LiveTable):
     def apply(self, batch: DataFrame, number: int) -> None:
         log = self._log("log")
         touched = log.table.partitions_of(batch)
-        tallies = self.table.read_buckets({partition.bucket for partition in touched})
+        tallies = self.table.read_buckets(buckets_in(touched))
         done = tallies.where(F.col("micro_batch") >= number).select(INSTRUMENT).distinct()
         new = lookup(log.unseen(batch, touched, number, self.identity), done, INSTRUMENT, "left_anti")
         merged = self._merge(tallies.unionByName(self._summarize(new).withColumn("micro_batch", F.lit(number))))

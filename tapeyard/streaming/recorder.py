@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tapeyard.operators.overview import describe_series
 from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.session import run_together
 from tapeyard.sources.files import scratch_folder, staged
-from tapeyard.sources.table import Partition, Table
+from tapeyard.sources.table import Partition, Table, buckets_in
 from tapeyard.store.history import History
 from tapeyard.store.quarantine import Quarantine
 from tapeyard.streaming.batches import on_each_batch
@@ -61,43 +62,40 @@ class Recorder:
         latest = latest_per_key(rows, kind.key, "seq").select(*kind.columns, F.col("seq").alias("feed_seq"))
         stored = table.read(touched).select(*kind.key, F.struct("feed_seq").alias("stored"))
         with staged(latest.join(stored, kind.key, "left"), history.spark) as batch:
-
-            def write() -> None:
-                table.upsert(batch.where("stored.feed_seq IS NULL OR stored.feed_seq < feed_seq"), touched)
-
-            saved = describe_series(batch, kind.series)
-            if counts:
-                history.refresh_overview(saved, touched, counts.after(write, batch.where("stored IS NULL"), touched))
-            else:
+            newer = batch.where("stored.feed_seq IS NULL OR stored.feed_seq < feed_seq")
+            write, saved = partial(table.upsert, newer, touched), describe_series(batch, kind.series)
+            if counts is None:
                 write()
                 history.extend_overview(saved, touched)
+            else:
+                counts.keep_up_with(write, inserted=batch.where("stored IS NULL"), touched=touched)
+                history.refresh_overview(saved, touched, counts.table.read_buckets(buckets_in(touched)))
 
 
 class _TrueCounts:
-    """The number of records in every series, for as long as one recorder is the store's only writer.
+    """The number of records in every series, in a scratch `table`, while one recorder is the store's only writer.
 
-    The table is counted once. From then on only the new keys are added, so a micro-batch never reads beyond
-    the partitions that it touches. After any failure the counts are not trusted, and the table is counted again.
+    The store is counted once. From then on only the new keys are added, so a micro-batch never reads beyond
+    the partitions that it touches. After any failure the counts are not trusted, and the store is counted again.
     """
 
     def __init__(self, history: History):
-        kind = history.kind
-        schema = kind.series_schema.add("count", "long")
+        schema = history.kind.series_schema.add("count", "long")
         self.history = history
-        self.table = Table(scratch_folder(history.spark, "counts"), schema, kind.series, history.buckets)
+        self.table = Table(scratch_folder(history.spark, "counts"), schema, history.kind.series, history.buckets)
         self.is_current = False
 
-    def after(self, write: Callable[[], None], inserted: DataFrame, touched: set[Partition]) -> DataFrame:
-        """Run `write`, which adds the keys of `inserted`, and return the counts of the touched buckets."""
-        series, buckets = self.history.kind.series, {partition.bucket for partition in touched}
+    def keep_up_with(self, write: Callable[[], None], inserted: DataFrame, touched: set[Partition]) -> None:
+        """Run `write`, which adds the keys of `inserted` to the `touched` partitions, and count them in."""
+        series = self.history.kind.series
         was_current, self.is_current = self.is_current, False
         if was_current:
-            both = self.table.read_buckets(buckets).unionByName(inserted.select(*series, F.lit(1).alias("count")))
+            before = self.table.read_buckets(buckets_in(touched))
+            both = before.unionByName(inserted.select(*series, F.lit(1).alias("count")))
             totals = both.groupBy(series).agg(F.sum("count").alias("count"))
-            run_together(self.history.spark, write, lambda: self.table.overwrite(totals))
+            run_together(self.history.spark, write, partial(self.table.overwrite, totals))
         else:
             write()
             self.table.clear(self.table.footprint())
             self.table.overwrite(self.history.read().groupBy(series).count())
         self.is_current = True
-        return self.table.read_buckets(buckets)

@@ -82,6 +82,14 @@ def test_odd_rows_give_the_right_examples_and_usable_scores(spark, awkward_snaps
     assert_same_rows(ranges.drop("forecast_range"), run_sql(RANGES, awkward_snapshot))
 
 
+def test_ranges_that_never_change_make_all_features_equal_and_are_still_forecast(spark, tmp_path):
+    days = [str(at("2024-06-01") + timedelta(days=n)) for n in range(130)]
+    rows = [record(BARS, day, symbol=str(high), interval="d", high_price=high) for day in days for high in (1.0, 1.1)]
+    result = bar_models.daily_range_forecast(spark, write_snapshot(tmp_path, bar_data=rows)).toPandas()
+    assert len(result) == 16
+    assert result["forecast_range"].to_numpy() == pytest.approx(result["actual_range"].to_numpy(), abs=1e-3)
+
+
 @pytest.mark.parametrize("kind, examples", [(TICKS, mid_move_examples), (BARS, range_examples)], ids=["mid", "range"])
 def test_features_do_not_change_when_the_future_is_cut_off(spark, kind, examples):
     rows = Snapshot(spark, data_folder("sf0.001")).data(kind)
@@ -110,6 +118,13 @@ class TestLiquidityTiers:
         result = tick_models.liquidity_tiers(spark, write_snapshot(tmp_path, tick_data=rows))
         assert [tier for _, tier in values(result, "symbol", "tier")] == tiers
 
+    def test_a_crowd_of_copies_and_near_copies_leaves_no_tier_empty(self, spark, tmp_path):
+        asks = [2.0] * 300 + [2.00001, 2.001, 2.1, 900.0]
+        rows = [record(TICKS, "09:30", symbol=f"{n:03d}", ask_price_1=ask) for n, ask in enumerate(asks)]
+        result = tick_models.liquidity_tiers(spark, write_snapshot(tmp_path, tick_data=rows))
+        tiers = [tier for _, tier in values(result, "symbol", "tier")]
+        assert tiers == sorted(tiers) and set(tiers) == {1, 2, 3, 4}
+
 
 class TestAnomalyScores:
     def test_faults_that_break_no_rule_stand_out_for_their_own_instrument(self, spark, tmp_path):

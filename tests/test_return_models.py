@@ -101,6 +101,14 @@ def test_with_few_instruments_all_others_are_peers(spark, tmp_path):
     assert peers == [(symbol, peer) for symbol in "abc" for peer in "abc" if symbol != peer]
 
 
+def test_instruments_that_are_all_copies_form_one_group_and_fill_their_lists(spark, tmp_path):
+    returns = np.random.default_rng(3).normal(0, 0.01, 30)
+    folder = write_snapshot(tmp_path, bar_data=[bar for n in range(20) for bar in daily_bars(f"{n:02d}", returns)])
+    index = CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS)), tile_vectors=4)
+    assert_exact_groups(linked_groups(index), folder)
+    assert_good_peers(nearest_peers(index), folder)
+
+
 def test_groups_in_the_sample_market(spark):
     assert_exact_groups(bar_models.comovement_groups(spark, data_folder("sf0.1")), data_folder("sf0.1"))
 
