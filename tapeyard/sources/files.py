@@ -29,6 +29,12 @@ class Folder:
             raise PermissionError(f"{self.path} is open for reading only")
         return self.path
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
     def create(self) -> Folder:
         system, path = self._resolve(self.writable_path)
         system.mkdirs(path)
@@ -62,14 +68,17 @@ class Folder:
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def write_note(self, name: str, content: dict) -> None:
-        """Add a small JSON file. It appears under its name only once it is complete, and replaces nothing."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file. It appears under its name only once it is complete, and replaces nothing."""
         system, final = self._resolve((self / name).writable_path)
         if system.exists(final):
             raise FileExistsError(f"{self.path} already holds {name}")
         _, draft = self._resolve((self / f"_draft-{uuid.uuid4().hex}").path)
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, final):
