@@ -12,7 +12,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,5 +32,5 @@ def all_jobs() -> dict[str, Job]:
 
 def plain_sql(job: Job) -> str | None:
     """The statement that gives `job`'s result from views of the snapshot's tables, if there is one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
