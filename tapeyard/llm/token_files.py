@@ -100,7 +100,8 @@ def _write_partition(
     def blocks() -> Iterator[_Block]:
         for texts, carried in portions:
             ids, bounds = encoder.encode(texts)
-            lengths = np.diff(bounds)
+            # A whole shard waits in memory for its frequency table, so its ids are held as narrow as they go.
+            ids, lengths = ids.astype(np.min_scalar_type(ids.max())), np.diff(bounds)
             for begin, end in runs_of_size(lengths, block_tokens):
                 yield _Block(carried["doc_id"][begin:end], lengths[begin:end], ids[bounds[begin] : bounds[end]])
 
@@ -150,7 +151,7 @@ def _write_shard(stream: BinaryIO, blocks: list[_Block]) -> list[int]:
             states.astype("<u8"),
             words.astype("<u4"),
         ]
-        head = _BLOCK.pack(len(block.lengths), len(states), len(words), zlib.crc32(block.ids))
+        head = _BLOCK.pack(len(block.lengths), len(states), len(words), zlib.crc32(block.ids.astype("<u4")))
         offsets.append(_write_frame(stream, b"".join([head, *(part.tobytes() for part in parts)])))
     return offsets
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from tapeyard.llm.arrays import Words
 
 # Larger batches than other kernels take, because each one is held against all remembered words.
-TOKEN_BATCH_BYTES = 6 << 20
+TOKEN_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_500_000
 _STRINGS_PER_CALL = 2_000
 _SPACING_PROBE = " It's  two,\tthree\n\n4 5 . é\r\nend "
@@ -39,7 +40,8 @@ class TextEncoder:
         """
         definition = Path(path).read_text(encoding="utf-8")
         if by_word:
-            whole, *words = _Worker(definition).encode([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
+            probes = pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])
+            whole, *words = _Worker(definition).encode(probes).to_pylist()
             if whole != [token for word in words for token in word]:
                 raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         return cls(spark.sparkContext.broadcast(definition), end_id, by_word)
@@ -52,29 +54,34 @@ class TextEncoder:
             encoded = worker.recall(words.vocabulary).take(words.ids)
             bounds = encoded.offsets.to_numpy()[words.bounds]
         else:
-            encoded = worker.encode(texts.to_pylist())
+            encoded = worker.encode(texts)
             bounds = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self.end_id)
-        return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
+        pa.default_memory_pool().release_unused()
+        ids = np.insert(encoded.flatten().to_numpy().astype("<u4"), bounds[1:], self.end_id)
+        return ids, bounds + np.arange(len(bounds))
 
 
 class _Worker:
     """A tokenizer, and the ids of the words that this process has met most often."""
 
     def __init__(self, definition: str):
+        # A task has one core, and further threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(self.tokenizer.get_vocab().values()))))
         self.words = pa.array([], pa.string())
-        self.ids = self.encode([])
+        self.ids = self.encode(self.words)
         self.uses = np.zeros(0, np.int32)
 
-    def encode(self, strings: list[str]) -> pa.ListArray:
-        ids = []
+    def encode(self, strings: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], self.id_lists)]
         for begin in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[begin : begin + _STRINGS_PER_CALL]
-            ids += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.uint32()))
+            some = strings[begin : begin + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], self.id_lists))
+        return pa.concat_arrays(parts)
 
     def recall(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words."""
@@ -88,7 +95,7 @@ class _Worker:
         places[wanted_as[known]] = known
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        self.ids = pa.concat_arrays([self.ids, self.encode(new.to_numpy(zero_copy_only=False).tolist())])
+        self.ids = pa.concat_arrays([self.ids, self.encode(new)])
         self.words = pa.concat_arrays([self.words, new])
         self.uses = np.append(self.uses, np.zeros(len(new), np.int32))
         self.uses[places] += 1
