@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tapeyard.llm.arrays import as_lists, bounds_of, is_first, rows_of, windows
-from tapeyard.llm.corpus import broadcast_if_small, keeping_columns, row_key
+from tapeyard.llm.corpus import keeping_columns, row_key
 from tapeyard.llm.tasks import Columns, annotate, scan_texts
 from tapeyard.sources.files import materialize, staged
 
@@ -134,6 +134,6 @@ def _repeated_places(docs: DataFrame, spans: Spans) -> DataFrame:
         across = uses.where("NOT again AND key.doc_id IS NOT NULL")
         holders = across.groupBy("span").agg(F.min("key.doc_id").alias("first"), F.max("key.doc_id").alias("last"))
         with staged(holders.where("first < last").drop("last")) as shared:
-            later = across.join(broadcast_if_small(shared), "span").where("key.doc_id > first")
+            later = across.join(shared, "span").where("key.doc_id > first")
             repeats = later.select("key", "place").union(uses.where("again").select("key", "place"))
             return materialize(repeats.groupBy("key").agg(F.collect_set("place").alias("places")))
