@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,11 @@ from tapeyard.operators.validation import default_of, rejection_reason
 from tapeyard.records import RecordKind
 
 # A number as JSON writes it.
-_NUMERAL = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+_NUMERAL = re.compile(r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+")
+# Spark's parser drops the sign of a bare -0 and gives up on very long numbers.
+_NOT_MISREAD = r"(?!-0[,}]|[^,}]{100})"
+# A JSON text that spells no surrogate.
+_PLAIN_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4})*+"'
 # JSON can spell half of a surrogate pair, which no Unicode text can hold.
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
@@ -35,6 +39,8 @@ def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequen
     Returns the columns of `lines`, those of `kind`, and a `reason` that is null for valid lines. Field names
     must match exactly, and others are ignored. Numbers may be quoted. An absent field gets its default, while
     a null in a required one or a value of the wrong type spoils the line. Only a spoilt line keeps its `payload`.
+
+    Ordinary lines, which a pattern recognises, are parsed once by Spark. Only the others go to a Python helper.
     """
     members = [StructField(f.name, f.dataType if f.dataType == DoubleType() else StringType()) for f in kind.schema]
     decoded_type = StructType([*members, StructField("problem", StringType())])
@@ -49,18 +55,51 @@ def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequen
         for field in kind.schema
         if field.dataType == TimestampNTZType()
     }
-    typed = lines.withColumn("decoded", decode("payload")).select("*", "decoded.*").withColumns(times)
+    is_ordinary = F.coalesce(F.col("payload").rlike(ordinary_line(kind)), F.lit(False))
+    unusual = lines.where(~is_ordinary).withColumn("decoded", decode("payload"))
+    typed = _parsed(lines.where(is_ordinary), kind).union(unusual).select("*", "decoded.*").withColumns(times)
     bad_times = (F.when(F.isnotnull(f"decoded.{name}") & F.isnull(name), f"unreadable {name}") for name in times)
     reason = F.coalesce("problem", *bad_times, rejection_reason(kind, exchanges))
     judged = typed.select(*lines.columns, *kind.columns, reason.alias("reason"))
     return judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
+def ordinary_line(kind: RecordKind) -> str:
+    """A pattern for one flat JSON object whose known fields have the right types and are null only if they may be."""
+
+    def any_of(names: Iterable[str]) -> str:
+        return f'(?:{"|".join(names) or "(?!)"})"'
+
+    texts = any_of(field.name for field in kind.schema if field.dataType != DoubleType())
+    optional = any_of(field.name for field in kind.schema if field.nullable)
+    members = [
+        rf"{texts}: ?+{_PLAIN_TEXT}",
+        rf'(?!{texts})\w++": ?+(?:{_NOT_MISREAD}{_NUMERAL.pattern}|"{_NUMERAL.pattern}")',
+        rf"{optional}: ?+null",
+        rf'(?!{any_of(kind.columns)})\w*+": ?+(?:{_PLAIN_TEXT}|true|false|null)',
+    ]
+    return rf'\A\{{(?:"(?:{"|".join(members)})(?:, ?+(?=")|(?=\}})))*+\}}\z'
+
+
+def _parsed(ordinary: DataFrame, kind: RecordKind) -> DataFrame:
+    """Add what `_line_decoder` would make of each line."""
+    as_texts = StructType([StructField(name, StringType()) for name in kind.columns])
+    members = []
+    for field in kind.schema:
+        value = F.col("texts")[field.name]
+        if field.dataType == DoubleType():
+            # Spark's parser hands over a number that overflows as "Infinity", with the quotes.
+            value = F.btrim(value, F.lit('"')).cast("double")
+        members.append(F.coalesce(value, F.lit(default_of(field, kind))).alias(field.name))
+    decoded = F.struct(*members, F.lit(None).cast("string").alias("problem"))
+    return ordinary.withColumn("texts", F.from_json("payload", as_texts)).select(*ordinary.columns, decoded.alias("decoded"))
+
+
 def _line_decoder(kind: RecordKind) -> Callable[[str | None], dict]:
     """A function from one line to its numbers and texts, or to the `problem` with it.
 
-    `from_json` cannot do this: it confuses an absent member with a null and a number with a text, and accepts
-    rubbish after the object. Making up for that takes further parses, and about three times as long as this.
+    `from_json` cannot do this for any line: it confuses an absent member with a null and a number with a text, and
+    accepts rubbish after the object.
     """
     fields = [(field.name, field.dataType == DoubleType(), default_of(field, kind)) for field in kind.schema]
 

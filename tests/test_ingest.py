@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ import pytest
 from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.operators.overview import describe_series
 from tapeyard.plans.storage.saves import create_store
-from tapeyard.sources.json_lines import parse_lines, read_lines
+from tapeyard.sources import json_lines
+from tapeyard.sources.json_lines import ordinary_line, parse_lines, read_lines
 from tapeyard.sources.snapshot import DELETE_REQUESTS
 from tapeyard.store.history import History
 from tapeyard.store.ingest import copy_from_zone, import_lines, save_feed
@@ -74,6 +76,27 @@ def test_numbers_keep_their_exact_value_bare_or_quoted(spark):
     assert [volume.hex() for _, volume in values(parsed, "n", "volume")] == [float(n.strip('"')).hex() for n in written]
 
 
+def test_ordinary_lines_stay_out_of_python_and_are_read_as_python_would(spark, monkeypatch):
+    # Well-formed and deliberately corrupted lines, made up for the test.
+    chance = random.Random(0)
+    names = ["volume", "bid_price_2", "name", "symbol", "localtime", "Volume", "", "vol\\u0075me"]
+    written = [*'-0 -0.0 1e999 01 1. +1 12 "12" "1e-3" "0x1" "" null true [] {} NaN'.split(), "9" * 2000]
+    written += [r'"\u00e9\n\""', r'"\ud83d\ude00"', r'"\x"', '"豆😀"', '"\t"']
+    members = [f'"{name}":{chance.choice(["", " "])}{value}' for name in names for value in written]
+    payloads = [f"{line()[:-1]}, {member}}}" for member in members]
+    payloads += [line()[:-1] + ",".join(["", *chance.sample(members, 2)]) + end for end in ["}", ",}", "} ", "}x"] * 300]
+    plain = [line(), line(volume="1.5e3", name='say "é"', bid_price_2=None, localtime=None, extra=True)]
+    lines = frame(spark, [{"n": n, "payload": text} for n, text in enumerate(plain + payloads)], "n int, payload string")
+    assert values(lines.where("n < 2"), lines.payload.rlike(ordinary_line(TICKS))) == [(True,)] * 2
+
+    def parsed():
+        return parse_lines(lines, TICKS, ZONE, None).selectExpr("n", "to_json(struct(*)) AS everything")
+
+    by_both_routes = parsed()
+    monkeypatch.setattr(json_lines, "ordinary_line", lambda _: "(?!)")
+    assert_same_rows(by_both_routes, parsed())
+
+
 def test_a_database_exported_with_narrow_counts_moves_in(spark, tmp_path):
     exported = write_snapshot(tmp_path / "export", bar_data=[record(BARS, "09:30")])
     listed = [record(BARS, "09:30", count=1, start_dt=at("09:30"), end_dt=at("09:30"))]
