@@ -3,7 +3,8 @@
 from tapeyard.operators.validation import InvalidRecords
 from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.session import build_session
+from tapeyard.store.lease import StoreBusy
 from tapeyard.store.market import MarketStore
 
-__all__ = ["BARS", "TICKS", "InvalidRecords", "MarketStore", "RecordKind", "build_session"]
-__version__ = "0.1.0"
+__all__ = ["BARS", "TICKS", "InvalidRecords", "MarketStore", "RecordKind", "StoreBusy", "build_session"]
+__version__ = "0.2.0"

@@ -10,15 +10,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.plans import all_jobs
-from tapeyard.records import BARS, TICKS
+from tapeyard.records import BARS, KINDS, TICKS
 from tapeyard.session import build_session
 from tapeyard.sources.csv_files import write_bars_csv
 from tapeyard.sources.files import Folder
 from tapeyard.sources.json_lines import read_lines
 from tapeyard.sources.table import GRAINS
 from tapeyard.store.history import History
-from tapeyard.store.ingest import import_lines
+from tapeyard.store.ingest import import_lines, resubmit
 from tapeyard.store.market import MarketStore
+from tapeyard.store.replica import Replica
 from tapeyard.store.upkeep import compact, thin_out
 from tapeyard.streaming.batches import read_inbox
 from tapeyard.streaming.recorder import Recorder
@@ -46,15 +47,39 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _history(options: argparse.Namespace, read_only: bool = False) -> History:
+def _store(options: argparse.Namespace, read_only: bool = False) -> MarketStore:
     if not MarketStore.exists(_spark(), options.store):
         raise FileNotFoundError(f"no store at {options.store}; make one with 'create'")
-    return MarketStore(_spark(), options.store, read_only=read_only)[_KINDS[options.kind]]
+    return MarketStore(_spark(), options.store, read_only=read_only)
+
+
+def _history(options: argparse.Namespace, read_only: bool = False) -> History:
+    return _store(options, read_only)[_KINDS[options.kind]]
 
 
 def _create(options: argparse.Namespace) -> None:
     """Create an empty store."""
-    MarketStore(_spark(), options.store, options.zone, options.buckets, options.period)
+    MarketStore(_spark(), options.store, options.zone, options.buckets, options.period, exchanges=options.exchanges)
+
+
+def _allow(options: argparse.Namespace) -> None:
+    """Admit further exchanges, and save the refused rows that are valid with them."""
+    store = _store(options)
+    store.exchanges.allow(options.codes)
+    for kind in KINDS:
+        resubmit(store[kind])
+
+
+def _unlock(options: argparse.Namespace) -> str:
+    """Revoke the leases of writers that were killed. Make sure first that they are gone."""
+    return f"revoked {', '.join(MarketStore.unlock(_spark(), options.store)) or 'nothing'}"
+
+
+def _sync(options: argparse.Namespace) -> str:
+    """Create or update a copy of the store for readers."""
+    primary = _store(options, read_only=True)
+    copy = primary.twin_at(options.destination)
+    return f"copied {sum(Replica(primary[kind], copy[kind]).update() for kind in KINDS)} partitions"
 
 
 def _save(options: argparse.Namespace) -> None:
@@ -133,12 +158,13 @@ def _parser() -> argparse.ArgumentParser:
         "series": {"nargs": "+", "help": "symbol, exchange and, for bars, interval"},
         "source": {"help": "file or folder to read"},
         "destination": {"help": "folder to write"},
+        "codes": {"nargs": "+", "help": "exchange codes"},
         "job": {"help": "a name that 'jobs' lists"},
         "snapshot": {"help": "folder with the input tables"},
         "--zone": {"help": "the clock in which times are kept (default: UTC)"},
         "--buckets": {"type": int, "help": "folders per period (default: 16)"},
         "--period": {"choices": GRAINS, "help": "by which ticks and minute bars are partitioned (default: day)"},
-        "--exchanges": {"nargs": "+", "metavar": "CODE", "help": "the allowed exchange codes (default: any)"},
+        "--exchanges": {"nargs": "+", "metavar": "CODE", "help": "the allowed exchange codes (default: the store's)"},
         "--stream": {"action": "store_true", "help": "the rows are newer than all stored ones: do not recount"},
         "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of stopping when caught up"},
         "--name": {"default": "live", "help": "tells this feed's checkpoint from those of other feeds"},
@@ -156,7 +182,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **known[argument])
 
-    command(_create, "store", "--zone", "--buckets", "--period")
+    command(_create, "store", "--zone", "--buckets", "--period", "--exchanges")
+    command(_allow, "store", "codes")
+    command(_unlock, "store")
+    command(_sync, "store", "destination")
     command(_save, "store", "kind", "source", "--stream", "--exchanges")
     command(_import, "store", "kind", "source", "--exchanges")
     command(_record, "store", "kind", "source", "--every", "--name", "--exchanges")

@@ -51,9 +51,9 @@ def refreshed(overview: DataFrame, saved: DataFrame, counts: DataFrame, series:
     return _updated(both, series, "refreshed", figures)
 
 
-def rebuilt(overview: DataFrame, stored: DataFrame, series: list[str]) -> DataFrame:
-    """The overview with the true figures of every series that has data. Rows of other series stay."""
-    return upserted(overview, describe_series(stored, series), series)
+def rebuilt(overview: DataFrame, actual: DataFrame, series: list[str]) -> DataFrame:
+    """The overview with the `actual` figures of every series that has data. Rows of other series stay."""
+    return upserted(overview, actual, series)
 
 
 def drift(overview: DataFrame, stored: DataFrame, series: list[str]) -> DataFrame:

@@ -60,37 +60,40 @@ def locate_ranges(rows: DataFrame, ranges: DataFrame, series: list[str]) -> Data
     return both_ends.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def fetch_ranges(rows: DataFrame, ranges: DataFrame, series: list[str], warmup: int = 0) -> DataFrame:
+def fetch_ranges(
+    rows: DataFrame, ranges: DataFrame, series: list[str], warmup: int = 0, sizes: DataFrame | None = None
+) -> DataFrame:
     """The rows of each valid range, preceded by up to `warmup` earlier rows of its series.
 
     Returns the columns that tell the ranges apart, `position`, and the columns of `rows`. Positions count
     1, 2, 3 within the range and -1, -2, -3 backwards from its start. Series that are measured to have few rows
     and ranges take a plain join, and the others a paged one. Both give each row's `_offset` from the range's start.
+    With each series' `count` in `sizes`, the rows are not scanned for that measurement.
     """
     ranges = ranges.where(is_valid_range(series))
     identity = [name for name in ranges.columns if name not in [*series, "start_dt", "end_dt"]]
-    heavy = materialize(_heavy_series(rows, ranges, series))
-    if heavy.isEmpty():
-        parts = [_fetch_by_join(rows, ranges, series, warmup)]
-    else:
-        light_rows, light_ranges = (lookup(side, heavy, series, "left_anti") for side in (rows, ranges))
-        is_wanted = "datetime <= _until" if warmup else "datetime BETWEEN _from AND _until"
-        heavy_rows = materialize(lookup(rows, heavy, series).where(is_wanted).select(rows.columns))
-        parts = [
-            _fetch_by_join(light_rows, light_ranges, series, warmup),
-            _fetch_by_page(heavy_rows, lookup(ranges, heavy, series, "left_semi"), series, warmup),
-        ]
+    demand = materialize(_demand(rows.groupBy(series).count() if sizes is None else sizes, ranges, series))
+    is_wanted = "datetime <= _until" if warmup else "datetime BETWEEN _from AND _until"
+
+    def inputs(share: DataFrame) -> tuple[DataFrame, DataFrame]:
+        wanted = lookup(rows, share, series).where(is_wanted).select(rows.columns)
+        return wanted, lookup(ranges, share, series, "left_semi")
+
+    parts = [_fetch_by_join(*inputs(demand.where("NOT _is_heavy")), series, warmup)]
+    if not demand.where("_is_heavy").isEmpty():
+        heavy_rows, heavy_ranges = inputs(demand.where("_is_heavy"))
+        parts.append(_fetch_by_page(materialize(heavy_rows), heavy_ranges, series, warmup))
     position = F.expr("IF(_offset > 0, _offset, _offset - 1) AS position")
     return union_all(part.select(*identity, position, *rows.columns) for part in parts)
 
 
-def _heavy_series(rows: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
-    """The series with too many pairs of row and range for one task, and the time `_from` and `_until` asked for."""
-    both = rows.select(series).unionByName(ranges.select(*series, "start_dt", "end_dt"), allowMissingColumns=True)
-    # A side without a partner still lands in one task, so each counts for at least one.
-    pairs = F.expr("greatest(count_if(start_dt IS NULL), 1D) * greatest(count(start_dt), 1D) AS _pairs")
-    loads = both.groupBy(series).agg(pairs, F.min("start_dt").alias("_from"), F.max("end_dt").alias("_until"))
-    return loads.where(F.col("_pairs") > TASK_ROWS.read(rows.sparkSession)).drop("_pairs")
+def _demand(sizes: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
+    """Each series that is asked for, `_from` and `_until` when, and whether its pairs are too many for one task."""
+    both = sizes.unionByName(ranges.select(*series, "start_dt", "end_dt"), allowMissingColumns=True)
+    # Ranges without a row still land in one task, so a series counts as having at least one.
+    is_heavy = F.expr("greatest(sum(count), 1D) * count(start_dt)") > TASK_ROWS.read(ranges.sparkSession)
+    figures = [is_heavy.alias("_is_heavy"), F.min("start_dt").alias("_from"), F.max("end_dt").alias("_until")]
+    return both.groupBy(series).agg(*figures).where("_from IS NOT NULL")
 
 
 def _fetch_by_join(rows: DataFrame, ranges: DataFrame, series: list[str], warmup: int) -> DataFrame:

@@ -42,10 +42,16 @@ def in_store_time(rows: DataFrame, zone: str, columns: Sequence[str] = ("datetim
 
 
 def conform(records: DataFrame, kind: RecordKind, zone: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Project `records` onto the typed columns of `kind`, then `keep`. Absent columns get their defaults."""
+    """Project `records` onto the typed columns of `kind`, then `keep`. Absent columns get their defaults.
+
+    `localtime` is the recorder's own clock, whose zone nobody knows. It is refused as an instant, and an offset in
+    its text is ignored.
+    """
     present = {name.lower() for name in records.columns}
     if absent := [name for name in kind.key if name not in present]:
         raise InvalidRecords(f"{kind.name} records need the columns {', '.join(absent)}")
+    if "localtime" in present & set(kind.columns) and records.select("localtime").dtypes[0][1] == "timestamp":
+        raise InvalidRecords("localtime is never converted, so it must be a timestamp_ntz or text, not an instant")
 
     defaults = {field.name: F.lit(default_of(field, kind)) for field in kind.schema if field.name not in present}
     typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in kind.schema)
@@ -73,7 +79,8 @@ def rejection_reason(kind: RecordKind, exchanges: Sequence[str] | None = None) -
     """Why the store would reject a row, such as "null volume" or "unknown exchange"; null for a valid row."""
     codes = allowed_codes(kind, exchanges)
     unknown = [F.when(~F.col(name).isin(allowed), f"unknown {name}") for name, allowed in codes.items()]
-    return F.coalesce(_first_missing_value(kind), *unknown)
+    unnamed = [F.when(F.col("exchange") == "", "unknown exchange")] if exchanges is None else []
+    return F.coalesce(_first_missing_value(kind), *unnamed, *unknown)
 
 
 def split_by_reason(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

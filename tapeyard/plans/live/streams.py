@@ -1,4 +1,8 @@
-"""Playing the snapshot's feeds through the streaming jobs, in several portions and with a restart."""
+"""Playing the snapshot's feeds through the streaming jobs, in several portions and with a restart.
+
+`period` is the "hour", "day", "month" or "year" by which a new table is partitioned. A correction rewrites its
+period, so a busy feed wants hours.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeyard.plans.workspace import output_folder, store_as_found
+from tapeyard.plans.workspace import output_folder, run_once, store_as_found
 from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.snapshot import Snapshot
 from tapeyard.streaming.batches import play_back
@@ -19,27 +23,30 @@ from tapeyard.streaming.recorder import Recorder
 _Table = TypeVar("_Table", bound=LiveTable)
 
 
-def stream_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_bars(spark: SparkSession, folder: str, root: str | None = None, period: str | None = None) -> DataFrame:
     """Record the bar feed into the stored bars, keeping late bars and corrections, and return the table."""
-    return _record(Snapshot(spark, folder), BARS, root)
+    return _record(Snapshot(spark, folder), BARS, root, period)
 
 
-def stream_ticks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_ticks(spark: SparkSession, folder: str, root: str | None = None, period: str | None = None) -> DataFrame:
     """Record the tick feed into the stored ticks, keeping late ticks and corrections, and return the table."""
-    return _record(Snapshot(spark, folder), TICKS, root)
+    return _record(Snapshot(spark, folder), TICKS, root, period)
 
 
-def _record(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
-    history = store_as_found(snapshot, kind, root)[kind]
-    recorder = Recorder(history, snapshot.exchange_codes, name="playback")
-    play_back(recorder.follow, history.root / f"{kind.name}_inbox", snapshot.feed(kind))
+def _record(snapshot: Snapshot, kind: RecordKind, root: str | None, period: str | None = None) -> DataFrame:
+    history = store_as_found(snapshot, kind, root, period)[kind]
+    recorder = Recorder(history, snapshot.exchange_codes, snapshot.name_of(f"{kind.name}_feed"))
+    inbox = history.root / "inboxes" / recorder.name
+    run_once(history.root, recorder.name, partial(play_back, recorder.follow, inbox, snapshot.feed(kind)))
     return history.read()
 
 
-def stream_tick_overview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_tick_overview(
+    spark: SparkSession, folder: str, root: str | None = None, period: str | None = None
+) -> DataFrame:
     """Keep the tick overview current from the tick feed in append mode, without reading stored ticks."""
     snapshot = Snapshot(spark, folder)
-    overview = _live_table(LiveOverview, snapshot, root)
+    overview = _live_table(LiveOverview, snapshot, root, period)
     overview.start_from(snapshot.overview(TICKS))
     follow = partial(overview.follow, exchanges=snapshot.exchange_codes)
     play_back(follow, overview.folder / "inbox", snapshot.feed(TICKS))
@@ -51,30 +58,36 @@ def stream_latest_quotes(spark: SparkSession, folder: str, root: str | None = No
     return _from_ticks(QuoteBoard, Snapshot(spark, folder), root)
 
 
-def stream_recording_spans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_recording_spans(
+    spark: SparkSession, folder: str, root: str | None = None, period: str | None = None
+) -> DataFrame:
     """Keep a table of the stretches without a pause of over five minutes, so that outages show."""
-    return _from_ticks(RecordingSpans, Snapshot(spark, folder), root)
+    return _from_ticks(RecordingSpans, Snapshot(spark, folder), root, period)
 
 
-def stream_minute_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_minute_bars(
+    spark: SparkSession, folder: str, root: str | None = None, period: str | None = None
+) -> DataFrame:
     """Build one-minute bars from the tick feed, revising them as late ticks and corrections arrive."""
-    return _from_ticks(LiveMinuteBars, Snapshot(spark, folder), root)
+    return _from_ticks(LiveMinuteBars, Snapshot(spark, folder), root, period)
 
 
-def stream_tick_bar_check(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_tick_bar_check(
+    spark: SparkSession, folder: str, root: str | None = None, period: str | None = None
+) -> DataFrame:
     """Check the bar feed's minute bars against the tick feed while both arrive."""
     snapshot = Snapshot(spark, folder)
-    check = _live_table(LiveBarCheck, snapshot, root)
+    check = _live_table(LiveBarCheck, snapshot, root, period)
     play_back(check.follow, check.folder / "inbox", snapshot.feed(BARS), snapshot.feed(TICKS))
     return check.read()
 
 
-def _live_table(job: type[_Table], snapshot: Snapshot, root: str | None) -> _Table:
+def _live_table(job: type[_Table], snapshot: Snapshot, root: str | None, period: str | None = None) -> _Table:
     folder = output_folder(snapshot.spark, root)
-    return job(folder, snapshot.zone, snapshot.buckets_for("tick_feed"), snapshot.grain_for("tick_feed"))
+    return job(folder, snapshot.zone, snapshot.buckets_for("tick_feed"), period or "day")
 
 
-def _from_ticks(job: type[LiveTable], snapshot: Snapshot, root: str | None) -> DataFrame:
-    table = _live_table(job, snapshot, root)
+def _from_ticks(job: type[LiveTable], snapshot: Snapshot, root: str | None, period: str | None = None) -> DataFrame:
+    table = _live_table(job, snapshot, root, period)
     play_back(table.follow, table.folder / "inbox", snapshot.feed(TICKS))
     return table.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeyard.plans.workspace import open_store, store_as_found, store_in_order
+from tapeyard.plans.workspace import open_store, seed, store_as_found, store_in_order
 from tapeyard.records import BARS, TICKS
 from tapeyard.session import run_together
 from tapeyard.sources.snapshot import Snapshot
@@ -28,8 +28,8 @@ def delete_ticks(spark: SparkSession, folder: str, root: str | None = None) -> D
     store = open_store(snapshot, root, "tick_data")
     run_together(
         spark,
-        lambda: store.ticks.restore(snapshot.data(TICKS), snapshot.overview(TICKS)),
-        lambda: store.bars.restore(snapshot.data(BARS)),
+        lambda: seed(store.ticks, snapshot.data(TICKS), snapshot.overview(TICKS)),
+        lambda: seed(store.bars, snapshot.data(BARS)),
     )
     report = carry_out_deletes(store.ticks, snapshot.delete_requests(TICKS))
     return _with_sizes(report, store, rows_left="tick_data", overview_rows_left="tick_overview", bars_left="bar_data")
@@ -61,8 +61,7 @@ def replay_saves_and_deletes(spark: SparkSession, folder: str, root: str | None
     def resumed() -> JournalReplay:
         return JournalReplay(store.reopened().bars, feed, deletes, snapshot.exchange_codes)
 
-    if resumed().applied_through() is None:
-        store.bars.restore(snapshot.data(BARS))
+    seed(store.bars, snapshot.data(BARS))
     first, last = resumed().extent()
     for step in range(1, steps + 1):
         resumed().advance(through=first + (last - first) * step // steps)

@@ -13,6 +13,7 @@ from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.plans.workspace import open_store, output_folder, store_with_data
 from tapeyard.records import BARS, TICKS
 from tapeyard.sources.csv_files import read_bars_csv, write_bars_csv
+from tapeyard.sources.files import Versions
 from tapeyard.sources.snapshot import Snapshot
 from tapeyard.store.ingest import copy_from_zone
 from tapeyard.store.upkeep import archive_of, compact, thin_out
@@ -24,7 +25,7 @@ def change_store_zone(
     """Copy the bars into a store with another `zone`, and return them with where each came from."""
     snapshot = Snapshot(spark, folder)
     bars = open_store(snapshot, root, "bar_data", zone=zone).bars
-    origins = copy_from_zone(bars, snapshot.data(BARS), snapshot.zone)
+    origins = copy_from_zone(bars, snapshot.data(BARS), snapshot.zone, snapshot.name_of("bar_data"))
     return bars.read().join(origins, BARS.key).select(*BARS.columns, "source_dt", "merged_rows")
 
 
@@ -40,18 +41,18 @@ def bar_revision_history(spark: SparkSession, folder: str, root: str | None = No
     snapshot = Snapshot(spark, folder)
     valid, _ = split_rows(snapshot.feed(BARS), BARS, snapshot.exchange_codes)
     versions = revisions(snapshot.data(BARS), in_store_time(valid, snapshot.zone), BARS)
-    return (output_folder(spark, root) / "bar_revisions").hold(versions)
+    return Versions(output_folder(spark, root) / "bar_revisions").next().hold(versions)
 
 
 def compact_tick_store(spark: SparkSession, folder: str, root: str | None = None, appends: int = 4) -> DataFrame:
     """Record the ticks in several overlapping appends, merge the small files they leave, and return the table.
 
-    A store that already has ticks, perhaps from a stopped run, gets the snapshot's by an upsert instead.
+    A store that already has ticks, perhaps from a stopped run, only gets those that it lacks.
     """
     snapshot = Snapshot(spark, folder)
     ticks = open_store(snapshot, root, "tick_data").ticks
     if ticks.table.has_files():
-        ticks.restore(snapshot.data(TICKS))
+        ticks.restore(snapshot.data(TICKS).join(ticks.read(), TICKS.key, "left_anti"))
     else:
         portion = F.pmod(F.xxhash64(*TICKS.key), F.lit(appends))
         for number in range(appends):

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeyard.operators.keyed import for_both_kinds, union_all, upserted
+from tapeyard.operators.keyed import for_both_kinds, lookup, union_all, upserted
 from tapeyard.operators.overview import appended, describe_series, refreshed
 from tapeyard.operators.validation import in_store_time, split_rows
-from tapeyard.plans.workspace import open_store, output_folder, store_as_found, store_with_data
+from tapeyard.plans.workspace import open_store, output_folder, seed, store_as_found, store_with_data
 from tapeyard.records import BARS, KINDS, TICKS, RecordKind
 from tapeyard.session import run_together
 from tapeyard.sources.files import materialize
@@ -34,7 +34,7 @@ def list_tick_overview(spark: SparkSession, folder: str, root: str | None = None
     """List the tick series with their counts and bounds as the store believes them, without reading a tick."""
     snapshot = Snapshot(spark, folder)
     ticks = open_store(snapshot, root, "tick_overview").ticks
-    ticks.restore(overview=snapshot.overview(TICKS))
+    seed(ticks, overview=snapshot.overview(TICKS))
     return ticks.overview()
 
 
@@ -71,8 +71,11 @@ def overview_refresh(spark: SparkSession, folder: str, root: str | None = None)
 
     def updated(kind: RecordKind) -> DataFrame:
         keys = _valid_keys(snapshot, snapshot.feed(kind), kind)
-        counts = upserted(snapshot.data(kind).select(kind.key), keys, kind.key).groupBy(kind.series).count()
-        return refreshed(snapshot.overview(kind), describe_series(keys, kind.series), counts, kind.series)
+        saved = describe_series(keys, kind.series)
+        recounted = saved.select(kind.series).join(snapshot.overview(kind), kind.series, "left_semi")
+        stored = lookup(snapshot.data(kind).select(kind.key), materialize(recounted), kind.series, "left_semi")
+        counts = upserted(stored, keys, kind.key).groupBy(kind.series).count()
+        return refreshed(snapshot.overview(kind), saved, counts, kind.series)
 
     return _write_overviews(snapshot, for_both_kinds(updated), root)
 

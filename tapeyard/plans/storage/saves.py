@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeyard.operators.keyed import union_all
 from tapeyard.operators.validation import split_rows
-from tapeyard.plans.workspace import open_store, store_as_found, store_in_order
-from tapeyard.records import BARS, TICKS, RecordKind
+from tapeyard.plans.workspace import open_store, run_once, seed, store_as_found, store_in_order
+from tapeyard.records import BARS, KINDS, TICKS, RecordKind
 from tapeyard.session import run_together
-from tapeyard.sources.files import materialize, staged
+from tapeyard.sources.files import materialize
 from tapeyard.sources.snapshot import DEFAULT_ZONE, Snapshot
 from tapeyard.store.ingest import import_lines, save_feed, screen_feed
 
@@ -22,11 +23,7 @@ def create_store(spark: SparkSession, folder: str, root: str | None = None) -> D
     snapshot = Snapshot(spark, folder)
     store = open_store(snapshot, root, "bar_data", "tick_data")
     rows_when_new = {name: table.count() for name, table in store.tables().items()}
-    run_together(
-        spark,
-        lambda: store.bars.restore(snapshot.data(BARS), snapshot.overview(BARS)),
-        lambda: store.ticks.restore(snapshot.data(TICKS), snapshot.overview(TICKS)),
-    )
+    run_together(spark, *(partial(seed, store[kind], snapshot.data(kind), snapshot.overview(kind)) for kind in KINDS))
     return union_all(
         table.agg(
             F.lit(name).alias("table_name"),
@@ -51,7 +48,7 @@ def save_ticks(spark: SparkSession, folder: str, root: str | None = None) -> Dat
 
 def _save(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
     history = store_as_found(snapshot, kind, root)[kind]
-    save_feed(history, snapshot.feed(kind), snapshot.exchange_codes)
+    save_feed(history, snapshot.feed(kind), snapshot.exchange_codes, snapshot.name_of(f"{kind.name}_feed"))
     return history.read()
 
 
@@ -68,7 +65,8 @@ def append_live_ticks(spark: SparkSession, folder: str, root: str | None = None)
 def _append_live(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
     history = store_in_order(snapshot, kind, root)[kind]
     valid, _ = split_rows(snapshot.feed(kind).where("is_stream"), kind, snapshot.exchange_codes)
-    history.save(valid, stream=True)
+    step = f"appended-{snapshot.name_of(f'{kind.name}_feed')}"
+    run_once(history.root, step, partial(history.save, valid, stream=True))
     sizes = history.read().groupBy(kind.series).agg(F.count("*").alias("stored_rows"))
     return history.overview_table.read().join(sizes, kind.series)
 
@@ -85,7 +83,7 @@ def import_tick_files(spark: SparkSession, folder: str, root: str | None = None)
 
 def _import(snapshot: Snapshot, kind: RecordKind, root: str | None) -> DataFrame:
     history = open_store(snapshot, root, "import_lines")[kind]
-    import_lines(history, snapshot.import_lines(kind), snapshot.exchange_codes)
+    import_lines(history, snapshot.import_lines(kind), snapshot.exchange_codes, snapshot.name_of("import_lines"))
     return history.read()
 
 
@@ -105,7 +103,7 @@ def save_correct_load_bars(
     """
     snapshot = Snapshot(spark, folder, zone)
     store = store_in_order(snapshot, BARS, root)
-    save_feed(store.bars, snapshot.feed(BARS), snapshot.exchange_codes)
+    save_feed(store.bars, snapshot.feed(BARS), snapshot.exchange_codes, snapshot.name_of("bar_feed"))
 
     bars = store.reopened(read_only=True).bars
     listed = bars.overview(series).first()
@@ -122,11 +120,10 @@ def resume_interrupted_tick_save(spark: SparkSession, folder: str, root: str | N
     snapshot = Snapshot(spark, folder)
     store, feed = store_in_order(snapshot, TICKS, root), snapshot.feed(TICKS)
     records, _ = screen_feed(store.ticks, feed, snapshot.exchange_codes)
-    with staged(records) as batch:
-        store.ticks.write_rows(batch)
+    store.ticks.write_rows(records, "seq", snapshot.name_of("tick_feed"))
     lagging = store.ticks.overview_table.read()
     at_stop = materialize(lagging.select(*TICKS.series, F.col("count").alias("count_at_stop")))
 
     ticks = store.reopened().ticks
-    save_feed(ticks, feed, snapshot.exchange_codes)
+    save_feed(ticks, feed, snapshot.exchange_codes, snapshot.name_of("tick_feed"))
     return at_stop.join(ticks.overview_table.read(), TICKS.series, "right")

@@ -1,13 +1,19 @@
-"""Where jobs put the stores and tables that they write."""
+"""Where jobs put the stores and tables that they write.
+
+A job fills a table from the snapshot only if the store has none yet. A table that is in use is taken as it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeyard.operators.overview import describe_series
 from tapeyard.records import RecordKind
 from tapeyard.sources.files import Folder, scratch_folder
 from tapeyard.sources.snapshot import Snapshot
+from tapeyard.store.history import History
 from tapeyard.store.market import MarketStore
 
 
@@ -16,29 +22,60 @@ def output_folder(spark: SparkSession, root: str | None) -> Folder:
     return scratch_folder(spark, "job") / "output" if root is None else Folder(spark, str(root))
 
 
-def open_store(snapshot: Snapshot, root: str | None, *sized_like: str, zone: str | None = None) -> MarketStore:
+def open_store(
+    snapshot: Snapshot, root: str | None, *sized_like: str, zone: str | None = None, period: str | None = None
+) -> MarketStore:
     """The store at `root`. A new one gets buckets to suit the snapshot tables named in `sized_like`."""
     path = output_folder(snapshot.spark, root).path
     buckets = None if MarketStore.exists(snapshot.spark, path) else snapshot.buckets_for(*sized_like)
-    return MarketStore(snapshot.spark, path, zone or snapshot.zone, buckets)
+    return MarketStore(snapshot.spark, path, zone or snapshot.zone, buckets, period)
+
+
+def seed(history: History, records: DataFrame | None = None, overview: DataFrame | None = None) -> None:
+    """Copy in each of these tables, unless the store has it already. A copy that was cut short is made again."""
+    progress, offered = history.root / "progress", {"records": records, "overview": overview}
+    names = {part: f"{history.kind.name}_{part}" for part in offered}
+
+    def is_due(part: str, has_files: bool) -> bool:
+        is_begun, is_finished = (progress.has(f"{names[part]}-{state}.json") for state in ("seeding", "seeded"))
+        return offered[part] is not None and not is_finished and (is_begun or not has_files)
+
+    def due() -> list[str]:
+        return [part for part, table in zip(offered, history.tables) if is_due(part, table.has_files())]
+
+    if due():
+        with history.writing():
+            for part in (parts := due()):
+                if not progress.has(f"{names[part]}-seeding.json"):
+                    progress.write_note(f"{names[part]}-seeding.json", {})
+            history.restore(**{part: offered[part] for part in parts})
+            for part in parts:
+                progress.write_note(f"{names[part]}-seeded.json", {})
+
+
+def run_once(root: Folder, step: str, action: Callable[[], object]) -> None:
+    """Run `action`, unless a run at this `root` has finished the `step` before."""
+    if not (root / "progress").has(f"{step}.json"):
+        action()
+        (root / "progress").write_note(f"{step}.json", {})
 
 
 def store_with_data(snapshot: Snapshot, kind: RecordKind, root: str | None) -> MarketStore:
     """A store with the snapshot's records of `kind` and no overview of them."""
     store = open_store(snapshot, root, f"{kind.name}_data")
-    store[kind].restore(snapshot.data(kind))
+    seed(store[kind], snapshot.data(kind))
     return store
 
 
-def store_as_found(snapshot: Snapshot, kind: RecordKind, root: str | None) -> MarketStore:
+def store_as_found(snapshot: Snapshot, kind: RecordKind, root: str | None, period: str | None = None) -> MarketStore:
     """A store with the snapshot's records of `kind` and the snapshot's overview, right or wrong."""
-    store = open_store(snapshot, root, f"{kind.name}_data")
-    store[kind].restore(snapshot.data(kind), snapshot.overview(kind))
+    store = open_store(snapshot, root, f"{kind.name}_data", period=period)
+    seed(store[kind], snapshot.data(kind), snapshot.overview(kind))
     return store
 
 
 def store_in_order(snapshot: Snapshot, kind: RecordKind, root: str | None) -> MarketStore:
     """A store with the snapshot's records of `kind` and a correct overview of them."""
     store, rows = open_store(snapshot, root, f"{kind.name}_data"), snapshot.data(kind)
-    store[kind].restore(rows, describe_series(rows, kind.series))
+    seed(store[kind], rows, describe_series(rows, kind.series))
     return store

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -43,6 +44,8 @@ TASK_ROWS = Setting("spark.tapeyard.taskRows", 2_000_000)
 REWRITE_BYTES = Setting("spark.tapeyard.rewriteBytes", 64 << 20)
 # A store that is created from a snapshot gets one bucket for each this many bytes of it.
 BUCKET_BYTES = Setting("spark.tapeyard.bucketBytes", 4 << 30)
+# Set to 1 to write tables where a killed write can lose a partition, because folders are renamed file by file.
+ALLOW_UNSAFE_RENAMES = Setting("spark.tapeyard.allowUnsafeRenames", 0)
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -66,9 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    They share the caller's leases and scratch scope.
+    """
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeyard.sources.files import Folder
+from tapeyard.sources.files import Folder, Versions
 
 _LAYOUT = "_layout.json"
 
@@ -19,21 +19,23 @@ class SweepExtracts:
     """
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        self.versions = Versions(folder)
 
     def write(self, rows: DataFrame, shards: int = 16) -> None:
-        """Write all extracts. The folder must not exist yet."""
+        """Write all extracts as a new version. Sweeps that are reading the previous one are not disturbed."""
+        folder = self.versions.next()
         placed = rows.withColumn("shard", F.pmod("sweep_id", F.lit(shards))).hint("rebalance", "shard")
         ordered = placed.sortWithinPartitions("shard", "sweep_id", "position")
-        ordered.write.parquet(self.folder.writable_path, partitionBy="shard")
-        self.folder.write_note(_LAYOUT, {"shards": shards, "schema": placed.schema.jsonValue()})
+        ordered.write.parquet(folder.writable_path, partitionBy="shard")
+        folder.write_note(_LAYOUT, {"shards": shards, "schema": placed.schema.jsonValue()})
 
     def read(self, sweep_id: int | None = None) -> DataFrame:
         """One sweep's extract in order, or all extracts in no order."""
-        layout = self.folder.read_note(_LAYOUT)
-        if layout is None:
-            raise FileNotFoundError(f"no finished extracts in {self.folder.path}")
-        rows = self.folder.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(self.folder.path)
+        folder = self.versions.latest(_LAYOUT)
+        if folder is None:
+            raise FileNotFoundError(f"no finished extracts in {self.versions.folder.path}")
+        layout = folder.read_note(_LAYOUT)
+        rows = folder.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(folder.path)
         if sweep_id is not None:
             is_wanted = (F.col("shard") == sweep_id % layout["shards"]) & (F.col("sweep_id") == sweep_id)
             rows = rows.where(is_wanted).orderBy("position")

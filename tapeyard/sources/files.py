@@ -7,10 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File systems that rename a folder in one step.
+_ATOMIC_SCHEMES = {"file", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs"}
+
+_scope: ContextVar[list[WorkFolder]] = ContextVar("scope")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -35,6 +43,10 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.makeQualified(path).toString()
 
+    @property
+    def renames_atomically(self) -> bool:
+        return (urlsplit(self.path).scheme or urlsplit(self.location).scheme) in _ATOMIC_SCHEMES
+
     def create(self) -> Folder:
         system, path = self._resolve(self.writable_path)
         system.mkdirs(path)
@@ -62,6 +74,11 @@ class Folder:
             raise FileNotFoundError(f"{self.path} does not exist")
         return system.getContentSummary(path).getLength()
 
+    def stamp(self) -> str:
+        """The location, size and time of the last change, which together tell one writing of it from another."""
+        system, path = self._resolve(self.path)
+        return f"{self.location} {self.total_size()} {system.getFileStatus(path).getModificationTime()}"
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as a Parquet table at this location, which must not exist yet, and return its reader."""
         rows.write.parquet(self.writable_path)
@@ -120,21 +137,55 @@ class WorkFolder(Folder):
         return self
 
 
+@dataclass(frozen=True)
+class Versions:
+    """The folders `version=1`, `version=2`, ... in which repeated runs keep their results side by side."""
+
+    folder: Folder
+
+    def next(self) -> Folder:
+        return self.folder / f"version={max(self._numbers(), default=0) + 1}"
+
+    def latest(self, marker: str = "_SUCCESS") -> Folder | None:
+        """The newest version that has the file `marker`, which its run writes last."""
+        newest_first = (self.folder / f"version={number}" for number in sorted(self._numbers(), reverse=True))
+        return next((version for version in newest_first if version.has(marker)), None)
+
+    def _numbers(self) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in self.folder.names("version=*")]
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
     context = spark.sparkContext
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if location is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeyard-"))
-        location = context.getCheckpointDir()
-    return Folder(spark, location)
+    if location is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Folder(spark, location or _single_machine_folder())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tapeyard-')}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
-    """Make a new folder in shared storage, which is removed again when the application ends."""
-    return WorkFolder(shared_folder(spark), f"tapeyard-{purpose}").discard_on_exit()
+    """Make a new folder in shared storage, which is removed when the `scratch_scope` or the application ends."""
+    folder = WorkFolder(shared_folder(spark), f"tapeyard-{purpose}").discard_on_exit()
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block at its end. Consume the DataFrames made there before that."""
+    outer = _scope.set(folders := [])
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

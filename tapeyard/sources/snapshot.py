@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from functools import cached_property
 
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeyard.records import RecordKind
-from tapeyard.session import BUCKET_BYTES, REWRITE_BYTES
+from tapeyard.session import BUCKET_BYTES
 from tapeyard.sources.files import Folder
-from tapeyard.sources.table import DAILY, MONTHLY
 
 DEFAULT_ZONE = "Asia/Shanghai"
 
@@ -76,9 +76,10 @@ class Snapshot:
         """How many instrument buckets suit a table as large as the named ones together."""
         return min(_MAX_BUCKETS, max(1, math.ceil(self._size(*tables) / BUCKET_BYTES.read(self.spark))))
 
-    def grain_for(self, *tables: str) -> int:
-        """Months for a table so small that it is rewritten whole in no time, where days would only make tiny files."""
-        return MONTHLY if self._size(*tables) <= REWRITE_BYTES.read(self.spark) else DAILY
+    def name_of(self, table: str) -> str:
+        """A name for this delivery of a table. It stays the same for as long as the table's files do."""
+        stamp = (self.folder / f"{table}.parquet").stamp()
+        return f"{table}-{hashlib.sha256(stamp.encode()).hexdigest()[:12]}"
 
     def _size(self, *tables: str) -> int:
         return sum((self.folder / f"{table}.parquet").total_size() for table in tables)

@@ -11,16 +11,16 @@ import secrets
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tapeyard.functions.clock import to_micros, wall_literal
+from tapeyard.functions.clock import HOUR, to_micros, wall_literal
 from tapeyard.operators.keyed import lookup, upserted
-from tapeyard.session import REWRITE_BYTES, small_frame
+from tapeyard.session import ALLOW_UNSAFE_RENAMES, REWRITE_BYTES, small_frame
 from tapeyard.sources.files import Folder, materialize
 
 # A period is the digits of a date and hour, divided by its grain: 2024111209, 20241112, 202411 or 2024.
@@ -29,6 +29,8 @@ GRAINS = {"hour": HOURLY, "day": DAILY, "month": MONTHLY, "year": YEARLY}
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RECOVERED = "_recovered.json"
+# A scan is filtered by at most this many stretches of time. Beyond that, the nearest ones are joined.
+_MAX_STRETCHES = 8
 
 # These overrule the session, whose settings could otherwise make a rewrite lose rows: by replacing the whole
 # table, by leaving out an unreadable file, or by committing in a way that `Table.recover` cannot follow.
@@ -45,6 +47,13 @@ class Partition(NamedTuple):
     period: int | None = None
 
 
+class Extent(NamedTuple):
+    """Where to look for some rows: their partitions, and closed stretches of `micros` that hold their times."""
+
+    partitions: set[Partition]
+    stretches: list[tuple[int, int]]
+
+
 def buckets_in(partitions: Iterable[Partition]) -> set[int]:
     return {partition.bucket for partition in partitions}
 
@@ -61,6 +70,8 @@ class Table:
     def __init__(self, folder: Folder, schema: StructType, key: list[str], buckets: int):
         if set(folder.path) & set("*?[]{}"):
             raise ValueError(f"Spark would read {folder.path} as a pattern and not find the table again")
+        if not (folder.read_only or folder.renames_atomically or ALLOW_UNSAFE_RENAMES.read(folder.spark)):
+            raise ValueError(f"a killed write could lose rows at {folder.path}; see {ALLOW_UNSAFE_RENAMES.name}")
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
@@ -107,12 +118,12 @@ class Table:
 
     def footprint(self) -> dict[Partition, tuple[int, int]]:
         """The number of data files and their bytes in each partition. No file is opened."""
-        if not self.has_files():
-            return {}
-        listing = StructType([*StructType.fromDDL(_FILE_LISTING), *self.partition_fields])
-        files = self.spark.read.format("binaryFile").schema(listing).load(self.folder.path)
-        sizes = files.groupBy(F.struct(self.partition_columns)).agg(F.count("*"), F.sum("length"))
-        return {Partition(**place.asDict()): (count, size) for place, count, size in sizes.collect()}
+        return self._per_partition(F.count("*"), F.sum("length"))
+
+    def fingerprints(self) -> dict[Partition, int]:
+        """For each partition, a number that changes with every write to it. No file is opened."""
+        names = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        return {partition: number for partition, (number,) in self._per_partition(names).items()}
 
     def append(self, rows: DataFrame) -> None:
         """Add files with `rows`, without looking at the keys that the table holds."""
@@ -127,7 +138,8 @@ class Table:
         filled = self.partitions_of(rows)
         if filled:
             self.overwrite(rows)
-        self.clear([unfilled for unfilled in set(partitions) - filled if self.folder.has(*_patterns([unfilled]))])
+        unfilled = (path for pattern in _patterns(set(partitions) - filled) for path in self.folder.paths(pattern))
+        self.clear([self._partition_at(path) for path in unfilled])
 
     def clear(self, partitions: Collection[Partition]) -> None:
         """Empty `partitions`. An overwrite skips those without rows, so each gets a blank one, which scans ignore."""
@@ -142,18 +154,24 @@ class Table:
         else:
             self.append(rows)
 
-    def upsert(self, rows: DataFrame, touched: set[Partition] | None = None) -> None:
+    def upsert(self, rows: DataFrame, touched: set[Partition] | None = None, replacing: DataFrame | None = None) -> None:
         """Insert `rows`, which hold no key twice, replacing stored rows whole. `rows` is read several times.
 
-        Pass their partitions as `touched` if they are known. Running an upsert again, even a half-finished
-        one, gives the same table.
+        If they are known, pass their partitions as `touched` and the rows whose keys are stored as `replacing`.
+        Running an upsert again, even a half-finished one, gives the same table.
         """
         rewritten = touched = self.partitions_of(rows) if touched is None else touched
-        if self._exceeds(touched, REWRITE_BYTES.read(self.spark)):
+        limit = REWRITE_BYTES.read(self.spark)
+        if replacing is None and self._exceeds(touched, limit):
             # Reading the keys is far cheaper than a rewrite, and most live rows replace nothing.
-            rewritten = self.partitions_of(self.read(touched).join(rows, self.key, "left_semi"))
-            rows, additions = self.split(rows, rewritten)
-            if touched - rewritten:
+            replacing = self.read(touched).join(rows, self.key, "left_semi")
+        if replacing is not None:
+            replaced = self.partitions_of(replacing)
+            if not replaced:
+                self.append(rows)
+                return
+            if self._exceeds(touched - replaced, limit):
+                rows, additions = self.split(rows, rewritten := replaced)
                 self.append(additions)
         if rewritten:
             self.overwrite(upserted(self.read(rewritten), rows, self.key))
@@ -181,14 +199,14 @@ class Table:
         it removes an old partition and moves the new one in. Whatever a marked staging folder still holds is
         therefore whole, and is written again here. The folder itself stays, with a note that it is spent.
         """
-        for staging in (self.folder / name for name in self.folder.names(".spark-staging-*")):
-            leaves = "/".join(f"{name}=*" for name in self.partition_columns)
-            if staging.has("_SUCCESS") and staging.has(leaves) and not staging.has(_RECOVERED):
-                if self.folder.read_only:
-                    raise PermissionError(f"a write to {self.folder.path} is under way, or needs a writer to finish it")
-                rows = self._reader(staging).parquet((staging / leaves).path)
-                self.write_arranged(rows.hint("rebalance", *self.partition_columns), "overwrite")
-                staging.write_note(_RECOVERED, {})
+        for staging in self.unfinished_swaps():
+            rows = self._reader(staging).parquet((staging / self._leaves).path)
+            self.write_arranged(rows.hint("rebalance", *self.partition_columns), "overwrite")
+            staging.write_note(_RECOVERED, {})
+
+    def unfinished_swaps(self) -> list[Folder]:
+        found = (self.folder / name for name in self.folder.names(".spark-staging-*"))
+        return [one for one in found if one.has("_SUCCESS") and one.has(self._leaves) and not one.has(_RECOVERED)]
 
     def write_arranged(self, placed: DataFrame, mode: str) -> None:
         """Write placed rows in key order, one file for each partition that a task holds."""
@@ -201,6 +219,23 @@ class Table:
     def _bucket(self) -> Column:
         return F.expr(f"int(pmod(xxhash64(symbol, exchange), {self.buckets}))")
 
+    @property
+    def _leaves(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_columns)
+
+    def _partition_at(self, path: str) -> Partition:
+        steps = (step.split("=") for step in path.split("/")[-len(self.partition_columns) :])
+        return Partition(**{name: int(number) for name, number in steps})
+
+    def _per_partition(self, *figures: Column) -> dict[Partition, tuple]:
+        """Aggregates over the listing of each partition's data files."""
+        if not self.has_files():
+            return {}
+        listing = StructType([*StructType.fromDDL(_FILE_LISTING), *self.partition_fields])
+        files = self.spark.read.format("binaryFile").schema(listing).load(self.folder.path)
+        found = files.groupBy(F.struct(self.partition_columns)).agg(*figures).collect()
+        return {Partition(**place.asDict()): tuple(values) for place, *values in found}
+
     def _indexed(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -255,10 +290,32 @@ class TimeTable(Table):
         self.interval_grains = interval_grains or {}
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.interval_grains.items())
-        grain = f"CASE `interval` {cases} ELSE {self.grain} END" if cases else self.grain
-        digits = " + ".join(f"{unit}(datetime) * {weight}L" for unit, weight in GRAINS.items())
-        return rows.withColumns({"period": F.expr(f"({digits}) DIV {grain}"), "bucket": self._bucket})
+        return rows.withColumns({"period": self._period("datetime"), "bucket": self._bucket})
+
+    def extent_of(self, rows: DataFrame, length: int = 1) -> Extent:
+        """Where `rows` belong, each taken to last `length` microseconds within its period."""
+        times = self.placed(rows).select("bucket", "period", to_micros("datetime").alias("micros"))
+        times = times.withColumn("hour", F.expr(f"micros DIV {HOUR}"))
+        groups = times.groupingSets([["bucket", "period"], ["hour"]], "bucket", "period", "hour")
+        found = groups.agg(F.min("micros"), F.max("micros") + (length - 1)).collect()
+        partitions = {Partition(*row[:2]) for row in found if row.hour is None}
+        return Extent(partitions, _joined([row[3:] for row in found if row.hour is not None]))
+
+    def extent_of_ranges(self, ranges: DataFrame) -> Extent:
+        """Where the stored rows lie that `ranges` ask for, each by its own series, `start_dt` and `end_dt`."""
+        ends = [F.min("start_dt").alias("start_dt"), F.max("end_dt").alias("end_dt")]
+        places = {"bucket": self._bucket, "first": self._period("start_dt"), "last": self._period("end_dt")}
+        asked = ranges.withColumns(places).groupBy(*places).agg(*ends)
+        stored = F.from_json(F.lit(str(self.periods())), "array<long>")
+        period = F.explode(F.filter(stored, lambda one: one.between(F.col("first"), F.col("last"))))
+        held = asked.withColumn("period", period).groupBy("bucket", "period").agg(*ends)
+        found = held.select("bucket", "period", to_micros("start_dt"), to_micros("end_dt")).collect()
+        return Extent({Partition(*row[:2]) for row in found}, _joined([row[2:] for row in found]))
+
+    def read_extent(self, extent: Extent) -> DataFrame:
+        """The rows within `extent`. Files and row groups from other times are skipped."""
+        within = " OR ".join(f"micros BETWEEN {first}L AND {last}L" for first, last in extent.stretches)
+        return self._scan(_patterns(extent.partitions)).where(within or "false").select(self.schema.names)
 
     def periods(self) -> list[int]:
         return sorted(int(name.removeprefix("period=")) for name in self.folder.names("period=*"))
@@ -284,10 +341,27 @@ class TimeTable(Table):
         within = F.col("micros").between(to_micros(wall_literal(start)), to_micros(wall_literal(end)))
         return self._scan(patterns).where(within).select(self.schema.names)
 
+    def _period(self, time: str) -> Column:
+        cases = " ".join(f"WHEN '{interval}' THEN {grain}" for interval, grain in self.interval_grains.items())
+        grain = f"CASE `interval` {cases} ELSE {self.grain} END" if cases else self.grain
+        digits = " + ".join(f"{unit}({time}) * {weight}L" for unit, weight in GRAINS.items())
+        return F.expr(f"({digits}) DIV {grain}")
+
     def _indexed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("micros", to_micros("datetime"))
 
 
+def _joined(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most `_MAX_STRETCHES` stretches that cover these, leaving out the widest gaps between them."""
+    if not stretches:
+        return []
+    firsts, lasts = zip(*sorted(stretches))
+    reach = list(accumulate(lasts, max))
+    gaps = sorted((reach[place - 1] - firsts[place], place) for place in range(1, len(firsts)))
+    cuts = sorted(place for overlap, place in gaps[: _MAX_STRETCHES - 1] if overlap < 0)
+    return [(firsts[begin], reach[end - 1]) for begin, end in pairwise([0, *cuts, len(firsts)])]
+
+
 def _any_of(numbers: Iterable[int]) -> str:
     return "{" + ",".join(map(str, sorted(numbers))) + "}"
 

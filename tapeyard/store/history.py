@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
-from tapeyard.functions.clock import to_instant, to_utc_clock, wall_time
+from tapeyard.functions.clock import to_instant, to_utc_clock, wall_literal, wall_time
 from tapeyard.operators import overview as overviews
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.operators.ranges import fetch_ranges, is_valid_range
@@ -19,8 +20,11 @@ from tapeyard.operators.timeline import Timeline
 from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, split_rows
 from tapeyard.records import RecordKind
 from tapeyard.session import run_together, small_frame
-from tapeyard.sources.files import Folder, materialize, staged
+from tapeyard.sources.files import Folder, materialize, scratch_scope, staged
 from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable, buckets_in
+from tapeyard.store.codes import ExchangeList
+from tapeyard.store.counts import SeriesCounts
+from tapeyard.store.lease import Lease
 
 # The gateway name that marks a record as coming from the store rather than from a live connection.
 GATEWAY_NAME = "DB"
@@ -28,12 +32,16 @@ GATEWAY_NAME = "DB"
 # Longer bars get at least these periods, so that a series has several hundred rows in each.
 _LEAST_GRAINS = {"1h": MONTHLY, "d": YEARLY, "w": YEARLY}
 
+# Beside each record lies the highest `seq` that each named feed has sent for its key.
+_SEQS = StructField("feed_seqs", MapType(StringType(), LongType()))
+
 
 class History:
     """The bars or the ticks of a store.
 
     A series is named by its values in order: `("000001", "XB", "1h")` for bars, `("000001", "XB")` for ticks.
     DataFrames that come from here read the files of that moment, so consume them before the next write.
+    Every method that writes holds the lease meanwhile, and raises `StoreBusy` if another writer has it.
     """
 
     def __init__(self, root: Folder, kind: RecordKind, zone: str, buckets: int, grain: int):
@@ -42,21 +50,24 @@ class History:
         self.kind = kind
         self.zone = zone
         self.buckets = buckets
-        # Each record also has the `feed_seq` under which it was recorded from a feed, if it was.
-        schema = StructType([*kind.schema, StructField("feed_seq", LongType())])
+        schema = StructType([*kind.schema, _SEQS])
         longer = {code: max(grain, least) for code, least in _LEAST_GRAINS.items() if "interval" in kind.series}
         self.table = TimeTable(root / f"{kind.name}_data", schema, kind.key, buckets, grain, longer)
         self.overview_table = Table(root / f"{kind.name}_overview", kind.overview_schema, kind.series, buckets)
+        self.counts = SeriesCounts(root / f"{kind.name}_counts", self.table, kind)
+        self.tables = [self.table, self.overview_table, self.counts.table]
+        self.exchanges = ExchangeList(root / "exchanges")
+        self.lease = lease_of(root, kind)
 
     # Reading
 
     def read(self) -> DataFrame:
         """Every stored record."""
-        return self.table.read().drop("feed_seq")
+        return self.table.read().drop(_SEQS.name)
 
     def rows_of(self, series: DataFrame) -> DataFrame:
         """The stored records of the series that a table names, read from their buckets only."""
-        stored = self.table.read_buckets(self.table.buckets_of(series)).drop("feed_seq")
+        stored = self.table.read_buckets(self.table.buckets_of(series)).drop(_SEQS.name)
         return lookup(stored, series.select(self.kind.series), self.kind.series, "left_semi")
 
     def count(self, series: Sequence[str] | None = None) -> int:
@@ -81,7 +92,7 @@ class History:
         bucket = self.table.bucket_of(named["symbol"], named["exchange"])
         start, end = wall_time(start, self.zone), wall_time(end, self.zone)
         in_range = self.table.read_between(start, end, [bucket], named.get("interval"))
-        rows = in_range.where(_has_values(named)).drop("feed_seq")
+        rows = in_range.where(_has_values(named)).drop(_SEQS.name)
         if numbered:
             rows = Timeline.of(rows, self.kind.series).numbered().select("position", *self.kind.columns)
         return self._for_readers(rows.orderBy("datetime"), as_instants)
@@ -90,14 +101,16 @@ class History:
         """Answer a table of requests (`request_id`, the series, `start_dt`, `end_dt`) in one job.
 
         Each request gets its own rows, numbered by `position`, and up to `warmup` rows from before its start.
+        Only partitions that some request's own instrument, interval and time lead to are read.
         """
         series, bounds = self.kind.series, ["start_dt", "end_dt"]
         ranges = in_store_time(requests.select("request_id", *series, *bounds), self.zone, bounds)
-        valid = self.overview_table.placed(ranges.where(is_valid_range(series)))
-        start, end, buckets = valid.agg(F.min("start_dt"), F.max("end_dt"), F.collect_set("bucket")).first()
-        earliest = datetime.min if warmup else start
-        rows = self.table.read_between(earliest, end, buckets) if buckets else self.table.read([])
-        return self._for_readers(fetch_ranges(rows.drop("feed_seq"), ranges, series, warmup), as_instants)
+        valid = ranges.where(is_valid_range(series))
+        asked = valid.withColumn("start_dt", wall_literal(datetime.min)) if warmup else valid
+        extent = self.table.extent_of_ranges(asked)
+        rows = self.table.read_extent(extent).drop(_SEQS.name)
+        sizes = self.counts.table.read_buckets(buckets_in(extent.partitions)) if self.counts.is_current else None
+        return self._for_readers(fetch_ranges(rows, ranges, series, warmup, sizes), as_instants)
 
     def overview(self, series: Sequence[str] | None = None, *, as_instants: bool = False) -> DataFrame:
         """List the stored series, or one of them, with counts and bounds, the latter also in UTC.
@@ -119,6 +132,19 @@ class History:
 
     # Writing
 
+    @contextmanager
+    def writing(self, patience: float = 0.0) -> Iterator[None]:
+        """Be the only writer inside the block, after finishing whatever the previous one left half done."""
+        with self.lease.held(patience) as is_newly_taken:
+            if is_newly_taken:
+                self.recover()
+            yield
+
+    def recover(self, patience: float = 0.0) -> None:
+        with self.lease.held(patience):
+            for table in self.tables:
+                table.recover()
+
     def save(
         self,
         batch: DataFrame,
@@ -132,7 +158,7 @@ class History:
 
         Absent columns get their defaults and times become the store's wall clock. If the batch has the column
         `order`, the greatest value wins among rows of one key; without it such rows must be equal. One
-        invalid row raises `InvalidRecords` before anything is written.
+        invalid row raises `InvalidRecords` before anything is written. `exchanges` narrows the store's own list.
 
         With `stream` the batch is trusted to be newer than all stored rows, so the overview is extended
         without a recount. With `positional` it is also trusted to be sorted and free of repeats.
@@ -141,52 +167,90 @@ class History:
         if positional and not is_ordered:
             raise InvalidRecords(f"positional bookkeeping needs the column {order}")
         rows = conform(batch, kind, self.zone, keep=[order] if is_ordered else [])
-        _, invalid = split_rows(rows, kind, exchanges)
-        if reason := invalid.agg(F.min("reason")).first()[0]:
-            raise InvalidRecords(f"batch refused: {reason}")
-
-        saved = materialize(overviews.describe_by_position(rows, kind.series, order)) if positional else None
-        with staged(latest_per_key(rows, kind.key, order) if is_ordered else self._unambiguous(rows)) as records:
-            self.commit(records, stream=stream, saved=saved)
+        with self.writing(), scratch_scope():
+            rows = materialize(rows)
+            _, invalid = split_rows(rows, kind, self.exchanges.narrowed_to(exchanges))
+            if reason := invalid.agg(F.min("reason")).first()[0]:
+                raise InvalidRecords(f"batch refused: {reason}")
+            if is_ordered:
+                saved = overviews.describe_by_position(rows, kind.series, order) if positional else None
+                self.commit(rows, order, stream=stream, saved=saved)
+            else:
+                self.commit(self._unambiguous(rows), stream=stream)
         return True
 
-    def commit(self, records: DataFrame, *, stream: bool = False, saved: DataFrame | None = None) -> None:
-        """Save staged records that are valid, in store time and unique by key: data first, then the overview.
-
-        `saved` is what the overview is told about them, by default their true figures.
+    def commit(
+        self,
+        records: DataFrame,
+        order: str | None = None,
+        feed: str | None = None,
+        *,
+        stream: bool = False,
+        saved: DataFrame | None = None,
+    ) -> None:
+        """Save records that are valid, in store time and the same at every reading: data first, then the overview.
+
+        Of the rows of one key, that with the greatest `order` wins; without it, keys must be unique. If they come
+        from a named `feed`, a row is skipped when that feed has sent its key with as great an `order` before, so
+        that a late or repeated row undoes nothing. Between feeds and plain saves, the later write wins.
+        `saved` is what the overview is told about the records, by default their true figures.
         """
-        if touched := self.write_rows(records):
-            saved = overviews.describe_series(records, self.kind.series) if saved is None else saved
-            (self.extend_overview if stream else self.refresh_overview)(saved, touched)
-
-    def write_rows(self, records: DataFrame) -> set[Partition]:
-        """The first half of `commit`. Returns the partitions written to."""
-        touched = self.table.partitions_of(records)
-        self.table.upsert(_without_feed_seq(records), touched)
-        return touched
+        with self.writing(), scratch_scope():
+            written, buckets = self.write_rows(records, order, feed)
+            if buckets:
+                saved = overviews.describe_series(written, self.kind.series) if saved is None else saved
+                (self.extend_overview if stream else self.refresh_overview)(saved, buckets)
+
+    def write_rows(
+        self, records: DataFrame, order: str | None = None, feed: str | None = None
+    ) -> tuple[DataFrame, set[int]]:
+        """The first half of `commit`. Returns the winner of each key, and their buckets."""
+        key, table = self.kind.key, self.table
+        with self.writing():
+            extent = table.extent_of(records)
+            if not (buckets := buckets_in(extent.partitions)):
+                return records, buckets
+            winners = latest_per_key(records, key, order) if order else records
+            sent = winners.select(*self.kind.columns, *([F.col(order).alias("seq")] if feed else []))
+            stored = table.read_extent(extent).select(*key, F.struct(_SEQS.name).alias("stored"))
+            batch = materialize(sent.join(stored, key, "left"))
+            due = _due_from(feed, batch) if feed else batch.withColumn(_SEQS.name, F.col("stored")[_SEQS.name])
+            with self.counts.changing():
+                run_together(
+                    self.spark,
+                    partial(table.upsert, due, extent.partitions, replacing=due.where("stored IS NOT NULL")),
+                    partial(self.counts.add, batch.where("stored IS NULL"), buckets),
+                )
+        return batch, buckets
 
     def append_new(self, records: DataFrame) -> None:
         """Add valid records whose keys are known to be new, as further files. The overview is left as it is."""
-        self.table.append(_without_feed_seq(records))
+        with self.writing(), self.counts.changing():
+            count = partial(self.counts.add, records, range(self.buckets))
+            run_together(self.spark, partial(self.table.append, from_no_feed(records)), count)
 
     def restore(self, records: DataFrame | None = None, overview: DataFrame | None = None) -> None:
-        """Copy in the tables of another database as they are, with no checks and no bookkeeping."""
-        copies = [] if records is None else [partial(self.table.add, _without_feed_seq(records))]
-        copies += [] if overview is None else [partial(self.overview_table.add, overview)]
-        run_together(self.spark, *copies)
+        """Copy in the tables of another database as they are, with no checks and no change to the overview's figures."""
+        with self.writing(), scratch_scope():
+            copy_records = self.write_rows if self.table.has_files() else self.append_new
+            copies = [] if records is None else [partial(copy_records, records)]
+            copies += [] if overview is None else [partial(self.overview_table.add, overview)]
+            run_together(self.spark, *copies)
 
     def delete(self, series: Sequence[str]) -> int:
         """Remove a whole series and its overview row. Returns the number of records that it had."""
         doomed = small_frame(self.spark, [self._named(series).values()], self.kind.series_schema)
-        outcome = self.delete_many(doomed).first()
+        with scratch_scope():
+            outcome = self.delete_many(doomed).first()
         return outcome.deleted_rows if outcome else 0
 
     def delete_many(self, doomed: DataFrame) -> DataFrame:
         """Remove every series that `doomed` names. Returns each with its `deleted_rows` and `overview_removed`."""
         series = self.kind.series
-        doomed = materialize(doomed.select(series).dropna().distinct())
-        removals = (partial(table.remove, doomed) for table in (self.table, self.overview_table))
-        stored, listed = run_together(self.spark, *removals)
+        with self.writing(), self.counts.changing():
+            doomed = materialize(doomed.select(series).dropna().distinct())
+            removals = (self.table.remove, self.overview_table.remove, self.counts.forget)
+            stored, listed, _ = run_together(self.spark, *(partial(remove, doomed) for remove in removals))
         return (
             doomed.join(stored.withColumnRenamed("count", "deleted_rows"), series, "left")
             .join(listed.select(*series, F.lit(True).alias("overview_removed")), series, "left")
@@ -195,26 +259,27 @@ class History:
 
     # Bookkeeping
 
-    def extend_overview(self, saved: DataFrame, touched: set[Partition]) -> None:
-        """Add the figures of a live append to the overview, without reading any record."""
-        listed = self.overview_table.read_buckets(buckets_in(touched))
-        self.overview_table.overwrite(overviews.appended(listed, saved, self.kind.series))
+    def extend_overview(self, saved: DataFrame, buckets: set[int]) -> None:
+        """Add the figures of a live append to the overview."""
+        with self.writing():
+            listed = self.overview_table.read_buckets(buckets)
+            self.overview_table.overwrite(overviews.appended(listed, saved, self.kind.series))
 
-    def refresh_overview(self, saved: DataFrame, touched: set[Partition], counts: DataFrame | None = None) -> None:
-        """Recount the saved series, unless their true `counts` are at hand, and widen their bounds."""
-        buckets, series = buckets_in(touched), self.kind.series
-        counts = self.table.read_buckets(buckets).groupBy(series).count() if counts is None else counts
-        listed = self.overview_table.read_buckets(buckets)
-        self.overview_table.overwrite(overviews.refreshed(listed, saved, counts, series))
+    def refresh_overview(self, saved: DataFrame, buckets: set[int]) -> None:
+        """Give the saved series their true counts and widen their bounds, without reading any record."""
+        with self.writing():
+            listed, counts = self.overview_table.read_buckets(buckets), self.counts.read(buckets)
+            self.overview_table.overwrite(overviews.refreshed(listed, saved, counts, self.kind.series))
 
     def rebuild_overview(self, *, drop_orphans: bool = False) -> None:
         """Give every series that has data its true figures. Rows of other series stay unless `drop_orphans`."""
         table, series = self.overview_table, self.kind.series
-        if drop_orphans:
-            everything = [Partition(bucket) for bucket in range(self.buckets)]
-            table.replace(everything, materialize(overviews.describe_series(self.read(), series)))
-        else:
-            table.overwrite(overviews.rebuilt(table.read(), self.read(), series))
+        with self.writing(), staged(overviews.describe_series(self.read(), series)) as actual:
+            if drop_orphans:
+                write = partial(table.replace, [Partition(bucket) for bucket in range(self.buckets)], actual)
+            else:
+                write = partial(table.overwrite, overviews.rebuilt(table.read(), actual, series))
+            run_together(self.spark, write, partial(self.counts.reset, actual))
 
     def _for_readers(self, rows: DataFrame, as_instants: bool) -> DataFrame:
         columns = {"utc_time": to_utc_clock("datetime", self.zone), "gateway_name": F.lit(GATEWAY_NAME)}
@@ -248,5 +313,17 @@ def _has_values(values: dict[str, str]) -> Column:
     return reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
 
 
-def _without_feed_seq(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("feed_seq", F.lit(None).cast("long"))
+def _due_from(feed: str, batch: DataFrame) -> DataFrame:
+    """The rows that are newer than what `feed` has sent for their keys, with their `seq` entered for it."""
+    known, own = F.col("stored")[_SEQS.name], F.create_map(F.lit(feed), F.col("seq").cast("long"))
+    entered = F.coalesce(F.map_concat(F.map_filter(known, lambda name, _: name != feed), own), own)
+    return batch.where(known[feed].isNull() | (known[feed] < F.col("seq"))).withColumn(_SEQS.name, entered)
+
+
+def from_no_feed(records: DataFrame) -> DataFrame:
+    """`records` as rows of a history's table."""
+    return records.withColumn(_SEQS.name, F.lit(None).cast(_SEQS.dataType))
+
+
+def lease_of(root: Folder, kind: RecordKind) -> Lease:
+    return Lease(root / "leases" / kind.name)

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import change_zone
-from tapeyard.operators.keyed import latest_per_key
-from tapeyard.operators.validation import in_store_time, refused_batches, split_batches, split_by_reason
+from tapeyard.operators.keyed import lookup
+from tapeyard.operators.validation import in_store_time, refused_batches, rejection_reason, split_batches, split_by_reason
 from tapeyard.session import run_together
-from tapeyard.sources.files import materialize, staged
+from tapeyard.sources.files import materialize, scratch_scope, staged
 from tapeyard.sources.json_lines import parse_lines
 from tapeyard.store.history import History
-from tapeyard.store.quarantine import Quarantine
+from tapeyard.store.quarantine import Quarantine, unnamed_delivery
 
 
 def screen_feed(history: History, feed: DataFrame, exchanges: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
-    """The records that saving `feed` would write, and the rows of the batches that it would refuse."""
-    kind = history.kind
-    accepted, refused = split_batches(feed, materialize(refused_batches(feed, kind, exchanges)))
-    return latest_per_key(in_store_time(accepted, history.zone), kind.key, "seq").select(kind.columns), refused
+    """The rows that saving `feed` would accept, in store time, and those of the batches that it would refuse."""
+    refusals = refused_batches(feed, history.kind, history.exchanges.narrowed_to(exchanges))
+    accepted, refused = split_batches(feed, materialize(refusals))
+    return in_store_time(accepted, history.zone), refused
 
 
 def save_feed(
@@ -31,10 +31,42 @@ def save_feed(
 
     `feed` has the kind's `feed_schema`. A call (`batch_id`) with any invalid row is refused whole, as
     `History.save` would refuse it, and goes to the quarantine "refused_batches". The highest `seq` of a key wins.
+    Saving a named `delivery` again changes no record, not even one that was corrected in between.
     """
-    records, refused = screen_feed(history, feed, exchanges)
-    quarantine = Quarantine(history, "refused_batches")
-    run_together(history.spark, lambda: _commit(history, records), lambda: quarantine.put(refused, delivery))
+    delivery = delivery or unnamed_delivery()
+    with history.writing(), scratch_scope():
+        accepted, refused = screen_feed(history, feed, exchanges)
+        run_together(
+            history.spark,
+            lambda: history.commit(accepted, "seq", delivery),
+            lambda: Quarantine(history, "refused_batches").put(refused, delivery),
+        )
+
+
+def resubmit(history: History) -> None:
+    """Judge the refused batches and the refused live rows again, as after admitting an exchange, and save what passes.
+
+    A row does not replace one that its own delivery or feed sent later. What still fails stays, with its new reason.
+    """
+    kind = history.kind
+
+    def settle(quarantine: Quarantine, judged: DataFrame, feed: str) -> None:
+        with staged(judged) as rows:
+            history.commit(in_store_time(rows.where("reason IS NULL"), history.zone), "seq", feed)
+            quarantine.revise(rows)
+
+    def named_in(quarantine: Quarantine, column: str) -> list[str]:
+        return sorted(row[0] for row in quarantine.read("feed string").select(column).dropna().distinct().collect())
+
+    batches, singles = Quarantine(history, "refused_batches"), Quarantine(history, "invalid_rows")
+    with history.writing():
+        exchanges = history.exchanges.read()
+        for delivery in named_in(batches, "delivery"):
+            sent = batches.read().where(F.col("delivery") == delivery).drop("invalid_seq", "reason")
+            settle(batches, lookup(sent, refused_batches(sent, kind, exchanges), ["batch_id"], "left"), delivery)
+        for feed in named_in(singles, "feed"):
+            sent = singles.read().where(F.col("feed") == feed)
+            settle(singles, sent.withColumn("reason", rejection_reason(kind, exchanges)), feed)
 
 
 def import_lines(
@@ -46,16 +78,17 @@ def import_lines(
     """
     kind = history.kind
     origin = ["line_id", "file_name", "payload"]
-    with staged(parse_lines(lines.select(origin), kind, history.zone, exchanges)) as parsed:
+    exchanges = history.exchanges.narrowed_to(exchanges)
+    with history.writing(), staged(parse_lines(lines.select(origin), kind, history.zone, exchanges)) as parsed:
         valid, invalid = split_by_reason(parsed)
         run_together(
             history.spark,
-            lambda: _commit(history, latest_per_key(valid, kind.key, "line_id")),
+            lambda: history.commit(valid, "line_id"),
             lambda: Quarantine(history, "invalid_lines").put(invalid.select(*origin, "reason"), delivery),
         )
 
 
-def copy_from_zone(target: History, rows: DataFrame, source_zone: str) -> DataFrame:
+def copy_from_zone(target: History, rows: DataFrame, source_zone: str, delivery: str | None = None) -> DataFrame:
     """Save records whose times are wall clock in `source_zone` into a store with another zone.
 
     When the target's clocks go back, two records can get one key. The later wins, and the other goes to the
@@ -70,14 +103,7 @@ def copy_from_zone(target: History, rows: DataFrame, source_zone: str) -> DataFr
     )
     winners = ranked.where("source_dt = winner_dt")
     losers = ranked.where("source_dt != winner_dt").withColumn("reason", F.lit("repeated hour"))
-    run_together(
-        target.spark,
-        lambda: target.commit(winners),
-        lambda: Quarantine(target, "zone_collisions").put(losers),
-    )
+    quarantine = Quarantine(target, "zone_collisions")
+    with target.writing():
+        run_together(target.spark, lambda: target.commit(winners), lambda: quarantine.put(losers, delivery))
     return winners.select(*kind.key, "source_dt", "merged_rows")
-
-
-def _commit(history: History, records: DataFrame) -> None:
-    with staged(records.select(history.kind.columns)) as batch:
-        history.commit(batch)

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeyard.records import BARS, TICKS, RecordKind
+from tapeyard.records import BARS, KINDS, TICKS, RecordKind
 from tapeyard.sources.files import Folder
 from tapeyard.sources.table import GRAINS
-from tapeyard.store.history import History
+from tapeyard.store.history import History, lease_of
+from tapeyard.store.lease import StoreBusy
 
 _SETTINGS_FILE = "store.json"
 _DEFAULTS = {"zone": "UTC", "buckets": 16, "period": "day"}
+# How long opening a store waits for a writer that is just swapping partitions.
+_SWAP_SECONDS = 30
 
 
 class MarketStore:
     """Bars, ticks and their two overviews, as Parquet tables under one folder.
 
-    One application at a time may open a store for writing. That creates a missing store with four empty tables,
-    and finishes any write that a killed application left half done. Any number may open it `read_only`, as the
-    workers of a parameter sweep do, but a read that overlaps with a write can fail or miss rows.
+    Opening a store for writing creates a missing one with four empty tables, and finishes any write that a killed
+    application left half done. Bars and ticks each take one write at a time; a second one is refused with
+    `StoreBusy`. Any number of applications may open it `read_only`, as the workers of a parameter sweep do, but a
+    read that overlaps with a write can fail or miss rows.
 
     `zone` is the clock in which times are kept. `period` is the "hour", "day", "month" or "year" by which ticks and
     minute bars are partitioned, and `buckets` the number of folders over which a period's instruments are spread.
-    All three are fixed at creation; leave them out to accept what the store has.
+    All three are fixed at creation; leave them out to accept what the store has. `exchanges` starts the list of
+    codes that every save, import and recording is held to, which `store.exchanges.allow` extends.
     """
 
     def __init__(
@@ -35,6 +41,7 @@ class MarketStore:
         buckets: int | None = None,
         period: str | None = None,
         *,
+        exchanges: Sequence[str] | None = None,
         read_only: bool = False,
     ):
         self.root = Folder(spark, str(root), read_only)
@@ -47,15 +54,35 @@ class MarketStore:
         self.period: str = settings["period"]
         self.bars = History(self.root, BARS, self.zone, self.buckets, GRAINS[self.period])
         self.ticks = History(self.root, TICKS, self.zone, self.buckets, GRAINS[self.period])
+        self.exchanges = self.bars.exchanges
 
-        tables = [self.bars.table, self.bars.overview_table, self.ticks.table, self.ticks.overview_table]
         if recorded is None:
-            for table in tables:
-                table.folder.create()
+            self._create(settings, exchanges)
+        elif exchanges is not None and self.exchanges.read() != sorted(set(exchanges)):
+            raise ValueError(f"the store at this location has exchanges {self.exchanges.read()}, not {exchanges}")
+        for history in (self.bars, self.ticks):
+            if any(table.unfinished_swaps() for table in history.tables):
+                if read_only:
+                    raise PermissionError(f"a write to {root} is under way, or needs a writer to finish it")
+                history.recover(_SWAP_SECONDS)
+
+    def _create(self, settings: dict, exchanges: Sequence[str] | None) -> None:
+        with self.bars.writing(), self.ticks.writing():
+            if self.root.has(_SETTINGS_FILE):
+                raise StoreBusy(f"another writer has just created {self.root.path}")
+            if exchanges is not None:
+                self.exchanges.allow(exchanges)
+            for history in (self.bars, self.ticks):
+                history.table.folder.create()
+                history.overview_table.folder.create()
+                if not history.table.has_files():
+                    history.counts.declare_current()
             self.root.write_note(_SETTINGS_FILE, settings)
-        else:
-            for table in tables:
-                table.recover()
+
+    @staticmethod
+    def unlock(spark: SparkSession, root: str) -> list[str]:
+        """Make a store writable again whose writer was killed, and return the claims that stood in the way."""
+        return [claim for kind in KINDS for claim in lease_of(Folder(spark, str(root)), kind).revoke()]
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -68,6 +95,10 @@ class MarketStore:
         """The same store, opened from nothing but its location."""
         return MarketStore(self.root.spark, self.root.path, read_only=read_only)
 
+    def twin_at(self, root: str) -> MarketStore:
+        """Open or create a store with the same zone and layout, as a replica needs them."""
+        return MarketStore(self.root.spark, root, self.zone, self.buckets, self.period)
+
     def tables(self) -> dict[str, DataFrame]:
         """The present content of the four tables, by name."""
         return {

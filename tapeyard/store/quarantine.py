@@ -11,6 +11,10 @@ from tapeyard.session import small_frame
 from tapeyard.store.history import History
 
 
+def unnamed_delivery() -> str:
+    return f"unnamed-{uuid.uuid4().hex[:16]}"
+
+
 class Quarantine:
     """The table `quarantine/<kind>_<topic>`, partitioned by the delivery that the rows came with."""
 
@@ -19,13 +23,19 @@ class Quarantine:
 
     def put(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Keep `rows`. A named delivery replaces its earlier self, so a rerun doubles nothing."""
-        labelled = rows.withColumn("delivery", F.lit(delivery or f"unnamed-{uuid.uuid4().hex}")).hint("rebalance")
-        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self.revise(rows.withColumn("delivery", F.lit(delivery or unnamed_delivery())))
+
+    def revise(self, rows: DataFrame) -> None:
+        """Make `rows` the content of their deliveries. Those without a `reason` no longer stand refused."""
+        writer = rows.hint("rebalance", "delivery").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("delivery").parquet(self.folder.writable_path)
 
-    def read(self) -> DataFrame:
+    def read(self, columns: str | None = None) -> DataFrame:
+        """The rows that stand refused. With a schema of `columns`, even an unused quarantine has those."""
+        spark, schema = self.folder.spark, f"{columns}, reason string" if columns else "reason string"
         if not self.folder.has("delivery=*"):
-            return small_frame(self.folder.spark, [], "reason string, delivery string")
+            return small_frame(spark, [], f"{schema}, delivery string")
+        if not columns:
+            schema = spark.read.parquet(self.folder.path).drop("delivery").schema.toDDL()
         # Left to itself, Spark would take a delivery named "007" for the number 7.
-        schema = self.folder.spark.read.parquet(self.folder.path).drop("delivery").schema.add("delivery", "string")
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return spark.read.schema(f"{schema}, delivery string").parquet(self.folder.path).where("reason IS NOT NULL")

@@ -11,7 +11,7 @@ from tapeyard.operators.keyed import latest_per_key, lookup, upserted
 from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.session import run_together
 from tapeyard.sources.files import staged
-from tapeyard.store.history import History
+from tapeyard.store.history import History, from_no_feed
 from tapeyard.store.quarantine import Quarantine
 
 
@@ -50,27 +50,31 @@ class JournalReplay:
 
     def advance(self, through: int | None = None) -> None:
         """Apply what is still open up to `through`, or to the journal's end, and make the overview match."""
-        done = self.applied_through()
+        history = self.history
         through = self.extent()[1] if through is None else through
-        if done is not None and through <= done:
-            return
-        in_step = f"seq <= {through}" if done is None else f"seq > {done} AND seq <= {through}"
-        valid, invalid = split_rows(self.feed.where(in_step), self.history.kind, self.exchanges)
-        delivery = f"{self.name}-after-{'start' if done is None else done}"
-        run_together(
-            self.history.spark,
-            lambda: self._apply(in_store_time(valid, self.history.zone), self.deletes.where(in_step)),
-            lambda: Quarantine(self.history, "invalid_rows").put(invalid, delivery),
-        )
-        self.history.rebuild_overview(drop_orphans=True)
-        self.progress.write_note(f"through-{through}.json", {"seq": through})
+        with history.writing(), history.counts.changing():
+            done = self.applied_through()
+            if done is not None and through <= done:
+                return
+            in_step = f"seq <= {through}" if done is None else f"seq > {done} AND seq <= {through}"
+            exchanges = history.exchanges.narrowed_to(self.exchanges)
+            valid, invalid = split_rows(self.feed.where(in_step), history.kind, exchanges)
+            # Without the name of a feed they are never resubmitted, which could undo a later delete.
+            invalid = invalid.withColumn("feed", F.lit(None).cast("string"))
+            delivery = f"{self.name}-after-{'start' if done is None else done}"
+            run_together(
+                history.spark,
+                lambda: self._apply(in_store_time(valid, history.zone), self.deletes.where(in_step)),
+                lambda: Quarantine(history, "invalid_rows").put(invalid, delivery),
+            )
+            history.rebuild_overview(drop_orphans=True)
+            self.progress.write_note(f"through-{through}.json", {"seq": through})
 
     def _apply(self, saves: DataFrame, deletes: DataFrame) -> None:
         kind, table = self.history.kind, self.history.table
         deleted = deletes.groupBy(kind.series).agg(F.max("seq").alias("deleted_after"))
         alive = lookup(saves, deleted, kind.series, "left").where("deleted_after IS NULL OR seq > deleted_after")
-        latest = latest_per_key(alive, kind.key, "seq").select(*kind.columns, F.col("seq").alias("feed_seq"))
-        with staged(latest) as survivors:
+        with staged(from_no_feed(latest_per_key(alive, kind.key, "seq").select(kind.columns))) as survivors:
             doomed = self.history.rows_of(deleted)
             touched = table.partitions_of(doomed.select(kind.key).unionByName(survivors.select(kind.key)))
             kept = lookup(table.read(touched), deleted, kind.series, "left_anti")

@@ -25,7 +25,12 @@ def compact(history: History, file_bytes: int = FULL_FILE_BYTES) -> int:
     The new files are sorted by key and cover separate key ranges. A partition is replaced whole, so a stop leaves
     it either as it was or compacted, once the store has been opened again.
     """
-    table = history.table
+    with history.writing():
+        return compact_table(history.table, file_bytes)
+
+
+def compact_table(table: Table, file_bytes: int = FULL_FILE_BYTES) -> int:
+    """`compact` for any table that nothing else is writing to."""
     sizes = {
         partition: size
         for partition, (files, size) in table.footprint().items()
@@ -64,13 +69,20 @@ def thin_out(ticks: History, keep_days: int = 7) -> datetime | None:
     The cutoff, which is returned, is `keep_days` before the start of the newest tick's date. The archive is
     complete before a tick leaves the store, so a stopped run loses nothing and a rerun doubles nothing.
     """
-    table, kind = ticks.table, ticks.kind
-    if kind is not TICKS:
+    if ticks.kind is not TICKS:
         raise ValueError("only ticks can be thinned out")
-    newest = table.latest_time()
-    if newest is None:
-        return None
-    cutoff = datetime.combine(newest.date(), datetime.min.time()) - timedelta(days=keep_days)
+    with ticks.writing(), ticks.counts.changing():
+        newest = ticks.table.latest_time()
+        if newest is None:
+            return None
+        cutoff = datetime.combine(newest.date(), datetime.min.time()) - timedelta(days=keep_days)
+        _archive_before(ticks, cutoff)
+        ticks.rebuild_overview()
+    return cutoff
+
+
+def _archive_before(ticks: History, cutoff: datetime) -> None:
+    table, kind = ticks.table, ticks.kind
     old = table.read_between(datetime.min, cutoff - timedelta.resolution)
     minutes = old.groupBy(*kind.series, floor_to("datetime", MINUTE).alias("minute"))
     with staged(minutes.agg(F.max("datetime").alias("datetime"), F.count("*").alias("ticks"))) as closing:
@@ -78,8 +90,6 @@ def thin_out(ticks: History, keep_days: int = 7) -> datetime | None:
             rows, is_old = table.read(crowded), F.col("datetime") < wall_literal(cutoff)
             archive_of(ticks).add(rows.where(is_old).join(closing, kind.key, "left_anti"))
             table.overwrite(rows.join(closing, kind.key, "left_semi").unionByName(rows.where(~is_old)))
-    ticks.rebuild_overview()
-    return cutoff
 
 
 def purge_idle(history: History, requests: DataFrame, idle_days: int = 30) -> DataFrame:
@@ -89,16 +99,17 @@ def purge_idle(history: History, requests: DataFrame, idle_days: int = 30) -> Da
     its `end_dt`, `request_count`, `rows_before` and whether it was `purged`.
     """
     series = history.kind.series
-    listed = history.overview()
-    threshold = listed.agg(shifted(F.max("end_dt"), -idle_days * DAY)).scalar()
     demand = requests.groupBy(series).agg(F.count("*").alias("request_count"))
-    verdicts = materialize(
-        listed.join(demand, series, "left")
-        .fillna({"request_count": 0})
-        .withColumn("purged", (F.col("request_count") == 0) & (F.col("end_dt") < threshold))
-        .select(*series, "end_dt", "request_count", F.col("count").alias("rows_before"), "purged")
-    )
-    history.delete_many(verdicts.where("purged"))
+    with history.writing():
+        listed = history.overview()
+        threshold = listed.agg(shifted(F.max("end_dt"), -idle_days * DAY)).scalar()
+        verdicts = materialize(
+            listed.join(demand, series, "left")
+            .fillna({"request_count": 0})
+            .withColumn("purged", (F.col("request_count") == 0) & (F.col("end_dt") < threshold))
+            .select(*series, "end_dt", "request_count", F.col("count").alias("rows_before"), "purged")
+        )
+        history.delete_many(verdicts.where("purged"))
     return verdicts
 
 

@@ -54,6 +54,7 @@ class _Tally(LiveTable):
     # The columns in which two rows must agree to count as one.
     identity: list[str]
     extra_columns: dict[str, str] = {}
+    logged = {"log": []}
 
     @cached_property
     def table(self) -> Table:
@@ -61,12 +62,14 @@ class _Tally(LiveTable):
         return self._by_instrument("tallies", figures | self.extra_columns)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        log = self._log("log")
-        touched = log.table.partitions_of(batch)
-        tallies = self.table.read_buckets(buckets_in(touched))
+        log = self.logs["log"]
+        extent = log.table.extent_of(batch)
+        tallies, senders = self.table.read_buckets(buckets_in(extent.partitions)), batch.select(INSTRUMENT).distinct()
+        affected, others = (tallies.join(senders, INSTRUMENT, how) for how in ("left_semi", "left_anti"))
         done = tallies.where(F.col("micro_batch") >= number).select(INSTRUMENT).distinct()
-        new = lookup(log.unseen(batch, touched, number, self.identity), done, INSTRUMENT, "left_anti")
-        merged = self._merge(tallies.unionByName(self._summarize(new).withColumn("micro_batch", F.lit(number))))
+        new = lookup(log.unseen(batch, extent, number, self.identity), done, INSTRUMENT, "left_anti")
+        merged = self._merge(affected.unionByName(self._summarize(new).withColumn("micro_batch", F.lit(number))))
+        merged = merged.select(others.columns).unionByName(others)
         run_together(self.spark, lambda: self.table.overwrite(merged), lambda: log.append(batch, number))
 
     @abstractmethod
@@ -89,10 +92,11 @@ class LiveOverview(_Tally):
 
     def start_from(self, overview: DataFrame) -> None:
         """Take over an existing overview, unless there is a result already."""
-        self.table.recover()
-        if not self.table.has_files():
-            # Null sorts before every seq, which makes a listed row the earliest of its series.
-            self.table.overwrite(overview.withColumns(dict.fromkeys(["micro_batch", *self.extra_columns], F.lit(None))))
+        # Null sorts before every seq, which makes a listed row the earliest of its series.
+        blanks = dict.fromkeys(["micro_batch", *self.extra_columns], F.lit(None))
+        with self._writing():
+            if not self.table.has_files():
+                self.table.overwrite(overview.withColumns(blanks))
 
     def follow(self, ticks: DataFrame, exchanges: Sequence[str] | None = None) -> DataStreamWriter:
         valid, _ = split_rows(ticks, TICKS, exchanges)

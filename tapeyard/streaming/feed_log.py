@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeyard.functions.clock import MINUTE, floor_to, shifted
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.records import INSTRUMENT, TICKS
-from tapeyard.sources.table import Partition, TimeTable
+from tapeyard.sources.table import Extent, TimeTable
 
 
 def minutes_of(rows: DataFrame, *offsets: int) -> DataFrame:
@@ -24,8 +24,8 @@ class FeedLog:
     """An append-only table of feed rows: key, `seq`, the number of the `micro_batch` and a few measures.
 
     As no row is ever too late, a state store would have to hold every tick for ever. The log lies in
-    partitioned Parquet instead, and a micro-batch reads only the partitions that it has `touched`. A repeated
-    micro-batch appends its rows again, which neither way of reading minds.
+    partitioned Parquet instead, and a micro-batch reads only the partitions and times within its
+    `extent`. A repeated micro-batch appends its rows again, which neither way of reading minds.
     """
 
     table: TimeTable
@@ -33,13 +33,13 @@ class FeedLog:
     def append(self, batch: DataFrame, number: int) -> None:
         self.table.append(batch.withColumn("micro_batch", F.lit(number)))
 
-    def unseen(self, batch: DataFrame, touched: set[Partition], number: int, identity: list[str]) -> DataFrame:
+    def unseen(self, batch: DataFrame, extent: Extent, number: int, identity: list[str]) -> DataFrame:
         """The different `identity` values in micro-batch `number` that no earlier one had. They include the key."""
-        earlier = self.table.read(touched).where(F.col("micro_batch") < number)
-        return batch.select(identity).distinct().join(earlier.select(identity).distinct(), identity, "left_anti")
+        earlier = self.table.read_extent(extent).where(F.col("micro_batch") < number)
+        return batch.select(identity).distinct().join(earlier, identity, "left_anti")
 
-    def current_in(self, minutes: DataFrame, touched: set[Partition]) -> DataFrame:
+    def current_in(self, minutes: DataFrame, extent: Extent) -> DataFrame:
         """The highest `seq` of every key within the given instruments' minutes, with its `minute`."""
-        nearby = self.table.read(touched).withColumn("minute", floor_to("datetime", MINUTE))
+        nearby = self.table.read_extent(extent).withColumn("minute", floor_to("datetime", MINUTE))
         wanted = minutes.withColumnRenamed("datetime", "minute")
         return latest_per_key(lookup(nearby, wanted, [*INSTRUMENT, "minute"], "left_semi"), TICKS.key, "seq")

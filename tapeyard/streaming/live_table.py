@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,27 +14,35 @@ from pyspark.sql.types import StructType
 from tapeyard.operators.validation import in_store_time
 from tapeyard.records import INSTRUMENT, TICKS
 from tapeyard.sources.files import Folder
-from tapeyard.sources.table import DAILY, Table, TimeTable
+from tapeyard.sources.table import GRAINS, Table, TimeTable
+from tapeyard.store.lease import Lease
+from tapeyard.store.upkeep import compact_table
 from tapeyard.streaming.batches import on_each_batch
 from tapeyard.streaming.feed_log import FeedLog
 
 _SETTINGS_FILE = "settings.json"
+# How many seconds a micro-batch and a compaction wait for each other.
+_PATIENCE = 3600
 
 
 class LiveTable(ABC):
     """A written table that a stream keeps current, with its checkpoint and logs in the same `folder`.
 
     A subclass's `follow` gives the stream writer, and `read` the result so far. That result does not depend on the
-    order of arrival or on how micro-batches are cut. `zone`, `buckets` and `grain` only count for a new folder; an
+    order of arrival or on how micro-batches are cut. `zone`, `buckets` and `period` only count for a new folder; an
     existing one keeps those that it was made with.
     """
 
-    def __init__(self, folder: Folder, zone: str, buckets: int = 16, grain: int = DAILY):
+    # The name of each log, and the measures that it keeps.
+    logged: dict[str, list[str]] = {}
+
+    def __init__(self, folder: Folder, zone: str, buckets: int = 16, period: str = "day"):
         if not folder.has(_SETTINGS_FILE):
-            folder.write_note(_SETTINGS_FILE, {"zone": zone, "buckets": buckets, "grain": grain})
+            folder.write_note(_SETTINGS_FILE, {"zone": zone, "buckets": buckets, "grain": GRAINS[period]})
         settings = folder.read_note(_SETTINGS_FILE)
         self.spark = folder.spark
         self.folder = folder
+        self.lease = Lease(folder / "lease")
         self.zone, self.buckets, self.grain = settings["zone"], settings["buckets"], settings["grain"]
 
     @property
@@ -46,9 +57,34 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def compact(self) -> int:
+        """Merge the small files that micro-batches leave, between two of them. Returns the partitions merged."""
+        with self._writing():
+            return sum(map(compact_table, self._tables))
+
+    @cached_property
+    def logs(self) -> dict[str, FeedLog]:
+        numbers = {"seq": "bigint", "micro_batch": "bigint"}
+        columns = {name: numbers | dict.fromkeys(measures, "double") for name, measures in self.logged.items()}
+        return {name: FeedLog(self._by_time(name, own)) for name, own in columns.items()}
+
+    @property
+    def _tables(self) -> list[Table]:
+        return [self.table, *(log.table for log in self.logs.values())]
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        with self.lease.held(_PATIENCE):
+            for table in self._tables:
+                table.recover()
+            yield
+
     def _writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
-        self.table.recover()
-        return on_each_batch(stream, self.folder / "checkpoint", self.apply, output_mode)
+        def apply_alone(batch: DataFrame, number: int) -> None:
+            with self._writing():
+                self.apply(batch, number)
+
+        return on_each_batch(stream, self.folder / "checkpoint", apply_alone, output_mode)
 
     def _keyed(self, feed: DataFrame, *measures: str) -> DataFrame:
         """Key, `seq` and `measures` of the feed rows that have a complete key, in the table's time."""
@@ -61,10 +97,6 @@ class LiveTable(ABC):
         schema = _schema({"datetime": "timestamp_ntz"} | columns)
         return TimeTable(self.folder / name, schema, TICKS.key, self.buckets, self.grain)
 
-    def _log(self, name: str, *measures: str) -> FeedLog:
-        columns = {"seq": "bigint", "micro_batch": "bigint"} | dict.fromkeys(measures, "double")
-        return FeedLog(self._by_time(name, columns))
-
 
 def _schema(columns: dict[str, str]) -> StructType:
     """The instrument, followed by `columns` with their types."""

@@ -30,6 +30,8 @@ _BAR_RANGE = ["low_price", "high_price"]
 class LiveMinuteBars(LiveTable):
     """One-minute bars of the trade price, revised whenever a late tick or a correction arrives."""
 
+    logged = {"log": ["last_price", "volume"]}
+
     @cached_property
     def table(self) -> Table:
         return self._by_time("bars", dict.fromkeys([*BAR_PRICES, "day_volume"], "double") | {"tick_count": "bigint"})
@@ -38,16 +40,16 @@ class LiveMinuteBars(LiveTable):
         return self._writer(self._keyed(ticks, "last_price", "volume"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        log = self._log("log", "last_price", "volume")
-        touched, _ = run_together(
-            self.spark, lambda: self.table.partitions_of(batch), lambda: log.append(batch, number)
+        log, minutes = self.logs["log"], minutes_of(batch)
+        extent, _ = run_together(
+            self.spark, lambda: self.table.extent_of(minutes, MINUTE), lambda: log.append(batch, number)
         )
         if_priced = {name: F.when(is_positive("last_price"), F.col(name)) for name in ("datetime", "last_price")}
         totals = [F.max_by("volume", "datetime").alias("day_volume"), F.count("last_price").alias("tick_count")]
-        ticks = log.current_in(minutes_of(batch), touched).withColumns(if_priced)
+        ticks = log.current_in(minutes, extent).withColumns(if_priced)
         bars = ticks.groupBy(*INSTRUMENT, "minute").agg(*trade_range(), *totals)
         with staged(bars.withColumnRenamed("minute", "datetime")) as revised:
-            self.table.upsert(revised, touched)
+            self.table.upsert(revised, extent.partitions)
 
     def read(self) -> DataFrame:
         return self.table.read().where("tick_count > 0")
@@ -56,6 +58,8 @@ class LiveMinuteBars(LiveTable):
 class LiveBarCheck(LiveTable):
     """Whether each minute bar of a bar feed encloses the trade prices that the tick feed has for its minute."""
 
+    logged = {"bar_log": _BAR_RANGE, "tick_log": ["last_price"]}
+
     @cached_property
     def table(self) -> Table:
         figures = {"tick_count": "bigint", "tick_low": "double", "tick_high": "double"}
@@ -68,19 +72,19 @@ class LiveBarCheck(LiveTable):
         return self._writer(bars.unionByName(ticks, allowMissingColumns=True))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        bar_log, tick_log = self._log("bar_log", *_BAR_RANGE), self._log("tick_log", "last_price")
+        bar_log, tick_log = self.logs["bar_log"], self.logs["tick_log"]
         # A bar that starts off the grid reaches into the next clock minute.
         bar_minutes, tick_minutes = minutes_of(batch, -1), minutes_of(batch, -1, 1)
-        touched, *_ = run_together(
+        extent, *_ = run_together(
             self.spark,
-            lambda: self.table.partitions_of(tick_minutes),
+            lambda: self.table.extent_of(tick_minutes, MINUTE),
             lambda: bar_log.append(batch.where("is_bar"), number),
             lambda: tick_log.append(batch.where("NOT is_bar"), number),
         )
-        bars = bar_log.current_in(bar_minutes, touched)
-        ticks = tick_log.current_in(tick_minutes, touched).where(is_positive("last_price"))
+        bars = bar_log.current_in(bar_minutes, extent)
+        ticks = tick_log.current_in(tick_minutes, extent).where(is_positive("last_price"))
         with staged(_check(bars, ticks)) as revised:
-            self.table.upsert(revised, touched)
+            self.table.upsert(revised, extent.partitions)
 
     def read(self) -> DataFrame:
         return self.table.read().where("tick_count > 0")

@@ -2,100 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapeyard.operators.keyed import latest_per_key
-from tapeyard.operators.overview import describe_series
 from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.session import run_together
-from tapeyard.sources.files import scratch_folder, staged
-from tapeyard.sources.table import Partition, Table, buckets_in
 from tapeyard.store.history import History
 from tapeyard.store.quarantine import Quarantine
 from tapeyard.streaming.batches import on_each_batch
 
 
+@dataclass
 class Recorder:
     """Upserts a stream with the kind's `feed_schema` and keeps the overview current.
 
-    Each row is stored with its `seq`, so the highest one of a key wins in whichever micro-batch it comes, and
-    the stream needs no state of its own. `seq` must therefore keep rising over the life of the store. Invalid
-    rows go to the quarantine "invalid_rows" singly, so one of them does not hold up a live feed.
+    Each row is stored with its `seq` under the feed's `name`. Within one feed the highest `seq` of a key therefore
+    wins in whichever micro-batch it comes, and the stream needs no state of its own; a feed whose `seq` starts
+    over needs a new name. Between feeds and saves the later write wins. Invalid rows go to the quarantine
+    "invalid_rows" singly, so one of them does not hold up a live feed.
 
-    Every saved series gets its true count and wider bounds. With `recount=False` the overview is only
-    extended, which spares one count of the table at the start but counts corrections and replays again.
+    Every saved series gets its true count and wider bounds. With `recount=False` the overview is only extended,
+    which counts corrections and replays again. Each micro-batch holds the lease, for which it waits up to
+    `patience` seconds, and other writers can take their turn in between.
     """
 
-    def __init__(
-        self, history: History, exchanges: Sequence[str] | None = None, name: str = "live", recount: bool = True
-    ):
-        self.history = history
-        self.exchanges = exchanges
-        self.name = name
-        self.recount = recount
+    history: History
+    exchanges: Sequence[str] | None = None
+    name: str = "live"
+    recount: bool = True
+    patience: float = 3600.0
 
     def follow(self, feed: DataFrame) -> DataStreamWriter:
         """The job's writer. Its checkpoint lies in the store, under the recorder's `name`."""
-        history = self.history
-        counts = _TrueCounts(history) if self.recount else None
-
-        def record(batch: DataFrame, number: int) -> None:
-            valid, invalid = split_rows(batch, history.kind, self.exchanges)
+        checkpoint = self.history.root / "checkpoints" / f"{self.history.kind.name}_{self.name}"
+        return on_each_batch(feed, checkpoint, self.record)
+
+    def record(self, batch: DataFrame, number: int) -> None:
+        """Save one micro-batch. It may come again, under the same number."""
+        history, quarantine = self.history, Quarantine(self.history, "invalid_rows")
+        with history.writing(self.patience):
+            valid, invalid = split_rows(batch, history.kind, history.exchanges.narrowed_to(self.exchanges))
             run_together(
                 history.spark,
-                lambda: self._save(in_store_time(valid, history.zone), counts),
-                lambda: Quarantine(history, "invalid_rows").put(invalid, f"{self.name}-{number}"),
+                lambda: history.commit(in_store_time(valid, history.zone), "seq", self.name, stream=not self.recount),
+                lambda: quarantine.put(invalid.withColumn("feed", F.lit(self.name)), f"{self.name}-{number}"),
             )
-
-        return on_each_batch(feed, history.root / "checkpoints" / f"{history.kind.name}_{self.name}", record)
-
-    def _save(self, rows: DataFrame, counts: _TrueCounts | None) -> None:
-        history, kind, table = self.history, self.history.kind, self.history.table
-        touched = table.partitions_of(rows)
-        if not touched:
-            return
-        latest = latest_per_key(rows, kind.key, "seq").select(*kind.columns, F.col("seq").alias("feed_seq"))
-        stored = table.read(touched).select(*kind.key, F.struct("feed_seq").alias("stored"))
-        with staged(latest.join(stored, kind.key, "left"), history.spark) as batch:
-            newer = batch.where("stored.feed_seq IS NULL OR stored.feed_seq < feed_seq")
-            write, saved = partial(table.upsert, newer, touched), describe_series(batch, kind.series)
-            if counts is None:
-                write()
-                history.extend_overview(saved, touched)
-            else:
-                counts.keep_up_with(write, inserted=batch.where("stored IS NULL"), touched=touched)
-                history.refresh_overview(saved, touched, counts.table.read_buckets(buckets_in(touched)))
-
-
-class _TrueCounts:
-    """The number of records in every series, in a scratch `table`, while one recorder is the store's only writer.
-
-    The store is counted once. From then on only the new keys are added, so a micro-batch never reads beyond
-    the partitions that it touches. After any failure the counts are not trusted, and the store is counted again.
-    """
-
-    def __init__(self, history: History):
-        schema = history.kind.series_schema.add("count", "long")
-        self.history = history
-        self.table = Table(scratch_folder(history.spark, "counts"), schema, history.kind.series, history.buckets)
-        self.is_current = False
-
-    def keep_up_with(self, write: Callable[[], None], inserted: DataFrame, touched: set[Partition]) -> None:
-        """Run `write`, which adds the keys of `inserted` to the `touched` partitions, and count them in."""
-        series = self.history.kind.series
-        was_current, self.is_current = self.is_current, False
-        if was_current:
-            before = self.table.read_buckets(buckets_in(touched))
-            both = before.unionByName(inserted.select(*series, F.lit(1).alias("count")))
-            totals = both.groupBy(series).agg(F.sum("count").alias("count"))
-            run_together(self.history.spark, write, partial(self.table.overwrite, totals))
-        else:
-            write()
-            self.table.clear(self.table.footprint())
-            self.table.overwrite(self.history.read().groupBy(series).count())
-        self.is_current = True

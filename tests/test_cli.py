@@ -28,7 +28,8 @@ def test_a_store_from_creation_to_deletion(spark, run, tmp_path):
     (tmp_path / "bars.json").write_text(json.dumps(record(BARS, "09:31", volume=2), default=str))
     pq.write_table(arrow_table([sent(BARS, 1, "09:32", volume=3.0)], BARS.feed_schema), inbox / "feed.parquet")
 
-    run("create", store, "--zone", ZONE, "--buckets", 2)
+    run("create", store, "--zone", ZONE, "--buckets", 2, "--exchanges", "XB")
+    run("allow", store, "XA")
     run("save", store, "bars", tmp_path / "bars.parquet", "--exchanges", "XA")
     run("import", store, "bars", tmp_path / "bars.json")
     run("record", store, "bars", inbox)
@@ -37,7 +38,10 @@ def test_a_store_from_creation_to_deletion(spark, run, tmp_path):
     assert "3|2024-01-02 09:30:00|2024-01-02 09:32:00" in run("overview", store, "bars", "--rebuild")
     run("export", store, tmp_path / "csv")
     assert len(list((tmp_path / "csv").rglob("*.csv"))) == 1
-    assert run("compact", store, "bars") == "compacted 0 partitions\n"
+    assert run("compact", store, "bars") == "compacted 1 partitions\n"
+    run("sync", store, tmp_path / "copy")
+    assert MarketStore(spark, tmp_path / "copy", read_only=True).bars.count() == 3
+    assert run("unlock", store) == "revoked nothing\n"
     assert run("archive", store) == "the store has no ticks\n"
     assert run("delete", store, "bars", *series) == "deleted 3 bars\n"
 

@@ -15,7 +15,7 @@ from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.session import REWRITE_BYTES
 from tapeyard.sources.files import materialize, shared_folder, staged
-from tests.support import data_files, frame, record, values
+from tests.support import data_files, frame, record, stop, values
 
 DAYS = ["2024-01-02 09:30", "2024-01-03 09:30", "2024-01-04 09:30"]
 
@@ -162,11 +162,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_does_without_a_shared_folder_and_keeps_its_checkpoint_setting():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=stop)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})).path.startswith("file:")
+
+
 def test_a_lenient_session_cannot_make_a_save_drop_an_unreadable_file(spark, store, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": True})
     store.ticks.restore(frame(spark, [record(TICKS, "09:30")], TICKS.schema))
-    (path,) = data_files(store.root)
+    (path,) = data_files(store.ticks.table.folder)
     path.write_bytes(b"damage made up for the test")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.ticks.save(frame(spark, [record(TICKS, "09:31")], TICKS.schema))
-    assert data_files(store.root) == {path}
+    assert data_files(store.ticks.table.folder) == {path}

@@ -154,6 +154,15 @@ class TestSaving:
             (loaded,) = store.ticks.load(SERIES[:2], *WHOLE_DAY).collect()
             assert loaded.asDict() == tick | {"utc_time": at("01:30:00.000001"), "gateway_name": "DB"}
 
+    @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+    def test_localtime_never_goes_through_the_sessions_zone(self, spark, store, configure, session_zone):
+        configure({"spark.sql.session.timeZone": session_zone})
+        batch = spark.sql("SELECT 'A' symbol, 'XA' exchange, '2024-01-02T01:30:00Z' datetime, datetime `localtime`")
+        with pytest.raises(InvalidRecords, match="localtime"):
+            store.ticks.save(batch.withColumn("localtime", F.to_timestamp("datetime")))
+        store.ticks.save(batch)
+        assert values(store.ticks.read(), "localtime") == [(at("01:30"),)]
+
     def test_one_instant_in_two_notations_is_one_key(self, spark, store):
         store.bars.save(bars(spark, ("09:30", 1.0), datetime=datetime(2024, 1, 2, 1, 30, tzinfo=UTC)))
         store.bars.save(bars(spark, ("09:30", 2.0)))

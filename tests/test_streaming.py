@@ -82,6 +82,18 @@ class TestRecorder:
         catch_up(Recorder(store.ticks).follow(deliver(TICKS)))
         assert store.ticks.count() == 2
 
+    def test_a_seq_counts_only_within_its_own_feed_and_outlasts_other_writes(self, spark, store):
+        def price_after(name: str | None, seq: int, price: float) -> float:
+            batch = frame(spark, [tick(seq, "09:30", price)], TICKS.feed_schema)
+            if name:
+                Recorder(store.ticks, name=name).record(batch, 0)
+            else:
+                store.ticks.save(batch)
+            return store.ticks.read().first().last_price
+
+        writes = [("a", 1000, 1), ("b", 1, 2), ("a", 1000, 1), (None, 2000, 3), ("a", 1000, 1), ("b", 2, 4)]
+        assert [price_after(*write) for write in writes] == [1, 2, 2, 3, 3, 4]
+
     def test_without_recounting_a_correction_counts_again(self, store, deliver):
         feed = deliver(BARS, [sent(BARS, 1, "09:30")], [sent(BARS, 2, "09:30")])
         catch_up(Recorder(store.bars, recount=False).follow(feed))

@@ -41,21 +41,21 @@ def keys_in(path: Path) -> list[tuple]:
 
 class TestCompaction:
     def test_leaves_one_ordered_file_per_small_partition_and_then_nothing_to_do(self, store, recorded):
-        partitions = {path.parent for path in data_files(store.root)}
+        partitions = {path.parent for path in data_files(store.ticks.table.folder)}
         assert compact(store.ticks) == len(partitions)
-        files = data_files(store.root)
+        files = data_files(store.ticks.table.folder)
         assert len(files) == len(partitions)
         assert all(keys_in(path) == sorted(keys_in(path)) for path in files)
         assert_same_rows(store.ticks.read(), recorded)
-        assert compact(store.ticks) == 0 and data_files(store.root) == files
+        assert compact(store.ticks) == 0 and data_files(store.ticks.table.folder) == files
 
     def test_cuts_a_large_partition_into_separate_key_ranges(self, spark, store):
         rows = [record(TICKS, "09:00", datetime=at("09:00") + timedelta(seconds=n)) for n in range(600)]
         for portion in range(6):
             store.ticks.append_new(frame(spark, rows[portion::6], TICKS.schema))
-        size = sum(path.stat().st_size for path in data_files(store.root))
+        size = sum(path.stat().st_size for path in data_files(store.ticks.table.folder))
         assert compact(store.ticks, file_bytes=size * 2 // 3) == 1
-        earlier, later = sorted(map(keys_in, data_files(store.root)))
+        earlier, later = sorted(map(keys_in, data_files(store.ticks.table.folder)))
         assert [key[-1] for key in earlier + later] == [row["datetime"] for row in rows]
 
     @pytest.mark.parametrize("is_swapping", [False, True], ids=["while writing", "while swapping"])
