@@ -7,6 +7,7 @@ means they are not dragged along by the faults in that history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,9 @@ from tapeyard.operators.keyed import lookup
 from tapeyard.records import INSTRUMENT
 from tapeyard.sources.files import materialize
 
-# An instrument is judged by its own history once that has this many values, and by its exchange's until then.
-_MIN_HISTORY = 30
 # Of a normal distribution, the 5th and 95th percentile lie this many standard deviations from the median.
 _TAIL_DEVIATIONS = 1.645
 _ACCURACY = 200
-_LABELS = ["trait", "baseline"]
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,7 @@ def _traits() -> dict[str, _Trait]:
 
 
 def learn_baselines(ticks: DataFrame) -> DataFrame:
-    """The 5th, 50th and 95th percentile of each trait, per instrument; null where its history is too short.
+    """The 5th, 50th and 95th percentile of each trait, per instrument, and the `_count` of its values.
 
     Rows with a null `symbol` stand for a whole exchange: the median instrument's middle, and tails as wide as
     those of most of its instruments.
@@ -67,42 +65,48 @@ def learn_baselines(ticks: DataFrame) -> DataFrame:
         across = (F.percentile_approx(F.col(name)[i], share, _ACCURACY) for i, share in enumerate([0.25, 0.5, 0.75]))
         return F.array(*across).alias(name)
 
-    trusted = (f"IF({name}_count >= {_MIN_HISTORY}, {name}, NULL) AS {name}" for name in traits)
-    own = histories.selectExpr(*INSTRUMENT, *trusted)
-    return own.unionByName(histories.groupBy("exchange").agg(*map(pooled, traits)), allowMissingColumns=True)
+    return histories.unionByName(histories.groupBy("exchange").agg(*map(pooled, traits)), allowMissingColumns=True)
 
 
-def _yardstick(name: str, trait: _Trait, baseline: str) -> Column:
-    """A trait's median and, as sizes and delays are lopsided, one deviation for each side of it."""
-    low, median, high = (F.col(name)[index] for index in range(3))
-    deviations = (
-        F.greatest(tail / _TAIL_DEVIATIONS, F.lit(trait.least_deviation)).alias(side)
-        for side, tail in {"below": median - low, "above": high - median}.items()
-    )
-    labels = (F.lit(text).alias(label) for text, label in zip([name, baseline], _LABELS))
-    return F.when(median.isNotNull(), F.struct(*labels, median.alias("median"), *deviations))
-
-
-def score_ticks(ticks: DataFrame, baselines: DataFrame, keep: list[str], threshold: float = 6.0) -> DataFrame:
+def score_ticks(
+    ticks: DataFrame, baselines: DataFrame, keep: list[str], threshold: float = 6.0, exchange_weight: float = 5.0
+) -> DataFrame:
     """The columns `keep`, and how far each tick's most unusual trait lies from its median, in deviations.
 
-    Adds that `score`, the `trait`, whose history was the `baseline`, and `is_anomaly`. The first three are null
-    for a tick that has nothing measurable or whose exchange has no history.
+    An instrument's percentiles are blended with its exchange's, which count like `exchange_weight` values of its
+    own. Adds that `score`, the `trait`, the `own_weight` of the instrument's history in the blend, and `is_anomaly`.
+    The first three are null for a tick that has nothing measurable or whose exchange has no history.
     """
     traits = _traits()
 
-    def yardsticks(baseline: str) -> Column:
-        return F.array(*(_yardstick(name, trait, baseline) for name, trait in traits.items())).alias(f"by_{baseline}")
+    def yardsticks(own_weight: Callable[[str], Column], suffix: str) -> Column:
+        return F.array(*(_yardstick(name, trait, own_weight(name), suffix) for name, trait in traits.items()))
 
-    def finding(value: Column, index: Column) -> Column:
-        usual = F.coalesce(F.get("by_instrument", index), F.get("by_exchange", index))
+    def finding(value: Column, usual: Column) -> Column:
         gap = value - usual["median"]
         score = F.greatest(gap / usual["above"], -gap / usual["below"])
-        return F.when(gap.isNotNull(), F.struct(score.alias("score"), *(usual[name].alias(name) for name in _LABELS)))
+        labels = (usual[name].alias(name) for name in ("trait", "own_weight"))
+        return F.when(gap.isNotNull(), F.struct(score.alias("score"), *labels))
+
+    exchanges = baselines.where("symbol IS NULL")
+    pooled = exchanges.select("exchange", *(F.col(name).alias(f"{name}_pooled") for name in traits))
+    blended = yardsticks(lambda name: F.col(f"{name}_count") / (F.col(f"{name}_count") + exchange_weight), "_pooled")
+    own = lookup(baselines, pooled, ["exchange"]).select(*INSTRUMENT, blended.alias("by_instrument"))
+    shared = exchanges.select("exchange", yardsticks(lambda _: F.lit(0.0), "").alias("by_exchange"))
 
     measured = ticks.select(*keep, F.array(*(trait.value for trait in traits.values())).alias("traits"))
-    own = baselines.select(*INSTRUMENT, yardsticks("instrument"))
-    shared = baselines.where("symbol IS NULL").select("exchange", yardsticks("exchange"))
     compared = lookup(lookup(measured, own, INSTRUMENT, "left"), shared, ["exchange"], "left")
-    worst = compared.withColumn("worst", F.array_max(F.transform("traits", finding))).select(*keep, "worst.*")
+    findings = F.zip_with("traits", F.coalesce("by_instrument", "by_exchange"), finding)
+    worst = compared.withColumn("worst", F.array_max(findings)).select(*keep, "worst.*")
     return worst.withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
+
+
+def _yardstick(name: str, trait: _Trait, own_weight: Column, pooled_suffix: str) -> Column:
+    """A trait's blended median and, as sizes and delays are lopsided, one deviation for each side of it."""
+    pooled = F.col(name + pooled_suffix)
+    low, median, high = (own_weight * F.coalesce(name, pooled)[i] + (1 - own_weight) * pooled[i] for i in range(3))
+    deviations = (
+        F.greatest(tail / _TAIL_DEVIATIONS, F.lit(trait.least_deviation)).alias(side)
+        for side, tail in {"below": median - low, "above": high - median}.items()
+    )
+    return F.struct(F.lit(name).alias("trait"), own_weight.alias("own_weight"), median.alias("median"), *deviations)

@@ -21,8 +21,6 @@ from tapeyard.models.saved import SavedModel
 from tapeyard.operators.timeline import Timeline
 from tapeyard.records import INSTRUMENT, TICKS
 
-# With fewer training examples than this, fitted weights would be noise, and a rule of thumb stands in.
-_MIN_EXAMPLES = 100
 # A smaller relative change of the mid price is rounding, not a move.
 _LEAST_MOVE = 1e-9
 _WEEK, _MONTH, _QUARTER = 5, 22, 66
@@ -30,14 +28,19 @@ _WEEK, _MONTH, _QUARTER = 5, 22, 66
 
 @dataclass(frozen=True)
 class _LinearModel(SavedModel):
+    """Where the examples admit no fit, `fallback` says why, and the weights are a rule of thumb."""
+
     weights: dict[str, float]
     intercept: float = 0.0
+    converged: bool = True
+    fallback: str | None = None
 
     @classmethod
     def _fitted(cls, estimator: Estimator, examples: DataFrame, features: list[str], label: str) -> Self:
         inputs = array_to_vector(F.array(features)).alias("features")
         model = estimator.fit(examples.select(inputs, F.col(label).cast("double").alias("label")))
-        return cls(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
+        converged = model.summary.totalIterations < estimator.getMaxIter()
+        return cls(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept, converged)
 
     def _sum(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -76,11 +79,11 @@ class MidMoveModel(_LinearModel):
     FEATURES = ["queue_imbalance", "depth_imbalance", "trade_side", "last_move"]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> MidMoveModel:
+    def fit(cls, examples: DataFrame, max_steps: int = 200) -> MidMoveModel:
         count, ups = examples.agg(F.count("*"), F.count_if("went_up")).first()
-        if count < _MIN_EXAMPLES or ups in (0, count):
-            return cls({"queue_imbalance": 1.0})
-        return cls._fitted(LogisticRegression(regParam=1e-3, maxIter=50), examples, cls.FEATURES, "went_up")
+        if ups in (0, count):
+            return cls({"queue_imbalance": 1.0}, fallback="one class" if count else "no examples")
+        return cls._fitted(LogisticRegression(regParam=1e-3, maxIter=max_steps), examples, cls.FEATURES, "went_up")
 
     def up_probability(self) -> Column:
         return 1 / (1 + F.exp(-self._sum()))
@@ -112,8 +115,8 @@ class RangeModel(_LinearModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> RangeModel:
         count, spread = examples.agg(F.count("*"), F.stddev_pop("actual_range")).first()
-        if count < _MIN_EXAMPLES or spread < _LEAST_MOVE:
-            return cls({"month_mean": 1.0})
+        if not count or spread < _LEAST_MOVE:
+            return cls({"month_mean": 1.0}, fallback="constant range" if count else "no examples")
         # MLlib scales the penalty by the label's spread. This slight one only keeps the equations solvable.
         least_squares = LinearRegression(solver="normal", regParam=1e-3 * spread)
         return cls._fitted(least_squares, examples, cls.FEATURES, "actual_range")

@@ -23,27 +23,35 @@ def as_arrays(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArra
     return pa.ListArray.from_arrays(offsets, matrix[keep])
 
 
+def cell_ranks(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector and centre, how many centres are closer. Rounding hides the noise of a matrix product."""
+    return (-vectors @ centres.T).round(9).argsort(axis=1, stable=True).argsort(axis=1)
+
+
 def best_matches(ids: np.ndarray, peer_ids: np.ndarray, similarity: np.ndarray, count: int) -> pa.Table:
-    """Each row's `count` most similar columns, itself excluded, as `id`, `peer_id` and `similarity`."""
-    similarity = np.where(ids[:, None] == peer_ids, -np.inf, similarity)
+    """Each row's `count` most similar columns, as `id`, `peer_id` and `similarity`."""
     count = min(count, len(peer_ids))
     columns = np.argpartition(similarity, -count, axis=1)[:, -count:].ravel()
     rows = np.arange(len(ids)).repeat(count)
-    matches = pa.table({"id": ids[rows], "peer_id": peer_ids[columns], "similarity": similarity[rows, columns]})
-    return matches.filter(ids[rows] != peer_ids[columns])
+    return pa.table({"id": ids[rows], "peer_id": peer_ids[columns], "similarity": similarity[rows, columns]})
 
 
-def link_summary(ids: np.ndarray, peer_ids: np.ndarray, linked: np.ndarray) -> pa.Table:
-    """Reduce a matrix of links to a row per linked `id`: its `links`, and the least id it is connected to."""
-    nodes, slots = np.unique(np.concatenate([ids, peer_ids]), return_inverse=True)
+def link_summary(visitors: pa.Table, members: pa.Table, linked: np.ndarray) -> pa.Table:
+    """Reduce a matrix of links to a row per linked `id`: its `links`, and the least id it is connected to.
+
+    A link with a vector counts once for each of that vector's `copies`.
+    """
+    ids, copies = (np.concatenate([visitors[name], members[name]]) for name in ("id", "copies"))
+    nodes, slots = np.unique(ids, return_inverse=True)
     rows, columns = np.nonzero(linked)
-    left, right = slots[rows], slots[len(ids) + columns]
+    left, right = slots[rows], slots[len(visitors) + columns]
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    links = np.bincount(np.concatenate([left, right]), minlength=len(nodes))
+    partners = copies[np.concatenate([len(visitors) + columns, rows])]
+    links = np.bincount(np.concatenate([left, right]), partners, len(nodes)).astype(np.int64)
     return pa.table({"id": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
 

@@ -21,23 +21,27 @@ from tapeyard.records import INSTRUMENT
 
 # The median size of a standard normal value.
 _MEDIAN_SIZE = 0.6745
-# Larger moves count as this large, so that a few wrong closes do not claim a state for themselves.
-_LARGEST_MOVE = 6.0
-# Nor may stretches of unchanged closes.
+# The days from which a running scale is taken, about a year of trading.
+_RUNNING_DAYS = 250
+# Keeps stretches of unchanged closes from claiming a state for themselves.
 _LEAST_VOLATILITY = 0.25
-_MAX_STEPS = 40
 _TOLERANCE = 5e-3
 _TURBULENT = 1
 
 
-def return_histories(bars: DataFrame) -> DataFrame:
-    """One row per instrument whose close ever moved, with its `days` in order: date, return and `scaled` return."""
-    size = F.when(F.col("log_return") != 0, F.abs("log_return"))
-    typical = F.median(size).over(Window.partitionBy(INSTRUMENT)) / _MEDIAN_SIZE
-    scaled = F.expr(f"least(greatest(log_return / typical, -{_LARGEST_MOVE}), {_LARGEST_MOVE}) AS scaled")
-    days = F.sort_array(F.collect_list(F.struct("trading_day", "log_return", scaled)))
-    moving = log_returns(bars).withColumn("typical", typical).where("typical IS NOT NULL")
-    return moving.groupBy(INSTRUMENT).agg(days.alias("days"))
+def return_histories(bars: DataFrame, largest_move: float = 6.0) -> DataFrame:
+    """One row per instrument whose close ever moved, with its `days` in order.
+
+    A day has its date, its return, that return `scaled` by the whole history's typical move, and `running`, scaled
+    by the typical move up to that day. Beyond `largest_move` typical moves a return counts as that large, so that a
+    few wrong closes do not claim a state for themselves.
+    """
+    size, history = F.when(F.col("log_return") != 0, F.abs("log_return")), Window.partitionBy(INSTRUMENT)
+    spans = {"scaled": history, "running": history.orderBy("trading_day").rowsBetween(1 - _RUNNING_DAYS, 0)}
+    moves = {name: F.col("log_return") * _MEDIAN_SIZE / F.percentile(size, 0.5).over(on) for name, on in spans.items()}
+    clipped = (F.expr(f"least(greatest(ifnull({name}, 0), -{largest_move}), {largest_move}) AS {name}") for name in spans)
+    days = F.sort_array(F.collect_list(F.struct("trading_day", "log_return", *clipped)))
+    return log_returns(bars).withColumns(moves).where("scaled IS NOT NULL").groupBy(INSTRUMENT).agg(days.alias("days"))
 
 
 @dataclass(frozen=True)
@@ -46,35 +50,38 @@ class RegimeModel(SavedModel):
 
     volatility: list[float]
     transition: list[list[float]]
+    converged: bool = False
 
     @classmethod
-    def fit(cls, histories: DataFrame) -> RegimeModel:
-        """Expectation maximisation. Each step is one Spark pass that returns eight sums."""
-        model = cls([0.8, 1.7], [[0.96, 0.04], [0.08, 0.92]])
-        for _ in range(_MAX_STEPS):
+    def fit(cls, histories: DataFrame, max_steps: int = 100) -> RegimeModel:
+        """Expectation maximisation, until it has `converged`. Each step is one Spark pass that returns eight sums."""
+        model, converged = cls([0.8, 1.7], [[0.96, 0.04], [0.08, 0.92]]), False
+        for _ in range(max_steps):
             previous, model = model, model._improved(histories)
-            if all(np.allclose(*pair, atol=_TOLERANCE) for pair in zip(previous._arrays(), model._arrays())):
+            pairs = zip(previous._arrays(), model._arrays())
+            if converged := all(np.allclose(*pair, atol=_TOLERANCE) for pair in pairs):
                 break
         volatility, transition = model._arrays()
         order = volatility.argsort()
-        return cls(volatility[order].tolist(), transition[order][:, order].tolist())
+        return cls(volatility[order].tolist(), transition[order][:, order].tolist(), converged)
 
     def label(self, histories: DataFrame) -> DataFrame:
         """A `regime` per instrument and day.
 
         It follows `turbulent_probability`, which draws on the whole history and suits judging a backtest.
-        `running_probability` weighs only the returns up to the day.
+        `running_probability` draws only on the returns up to the day, and on this model.
         """
         parameters = self._arrays()
 
         @F.arrow_udf("struct<turbulent_probability: array<double>, running_probability: array<double>>")
-        def chances(returns: pa.Array) -> pa.Array:
-            states = regime_posteriors(returns, *parameters)
-            turbulent = (states[name][..., _TURBULENT].clip(0, 1) for name in ("smoothed", "filtered"))
-            columns = [as_arrays(matrix, states["observed"]) for matrix in turbulent]
+        def chances(scaled: pa.Array, running: pa.Array) -> pa.Array:
+            columns = []
+            for name, returns in {"smoothed": scaled, "filtered": running}.items():
+                states = regime_posteriors(returns, *parameters)
+                columns.append(as_arrays(states[name][..., _TURBULENT].clip(0, 1), states["observed"]))
             return pa.StructArray.from_arrays(columns, ["turbulent_probability", "running_probability"])
 
-        arrays = histories.withColumn("chances", chances("days.scaled"))
+        arrays = histories.withColumn("chances", chances("days.scaled", "days.running"))
         arrays = arrays.select(*INSTRUMENT, "days.trading_day", "days.log_return", "chances.*")
         days = arrays.select(*INSTRUMENT, F.inline(F.arrays_zip(*arrays.columns[len(INSTRUMENT) :])))
         return days.withColumn("regime", F.expr("IF(turbulent_probability > 0.5, 'turbulent', 'calm')"))

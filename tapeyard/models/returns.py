@@ -32,7 +32,7 @@ def log_returns(bars: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReturnVectors:
-    """`count` instruments, each with an `id`, its `return_count`, and a `vector` of length 1 over `days`."""
+    """`count` instruments, each with a hash as `id`, its `return_count`, and a unit `vector` over `days`."""
 
     rows: DataFrame
     days: list[date]
@@ -46,8 +46,8 @@ class ReturnVectors:
             F.max(F.abs("log_return")).alias("largest"),
             F.collect_list(F.struct("trading_day", "log_return")).alias("returns"),
         )
-        kept = histories.where(f"return_count >= {min_returns} AND largest > 0").sortWithinPartitions(INSTRUMENT)
-        kept = materialize(kept.withColumn("id", F.monotonically_increasing_id()))
+        kept = histories.where(f"return_count >= {min_returns} AND largest > 0")
+        kept = materialize(kept.withColumn("id", F.xxhash64(*INSTRUMENT)))
         entries = kept.select(F.posexplode("returns.trading_day"))
         days, count = entries.agg(F.sort_array(F.collect_set("col")), F.count_if(F.col("pos") == 0)).first()
         axis = np.array(days, "datetime64[D]")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict
 from typing import Self
 
-from tapeyard.sources.files import Folder
+from tapeyard.sources.files import Folder, Versions
 
 _FILE = "model.json"
 
@@ -14,12 +14,12 @@ class SavedModel:
     """For dataclasses of a few plain numbers, which are kept as readable JSON."""
 
     def save(self, folder: Folder) -> None:
-        """Write the model into a folder that does not hold one yet."""
-        folder.write_note(_FILE, asdict(self))
+        """Add the model to a folder as its newest version."""
+        Versions(folder).next().write_note(_FILE, asdict(self))
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        fields = folder.read_note(_FILE)
-        if fields is None:
+        newest = Versions(folder).latest(_FILE)
+        if newest is None:
             raise FileNotFoundError(f"no model in {folder.path}")
-        return cls(**fields)
+        return cls(**newest.read_note(_FILE))

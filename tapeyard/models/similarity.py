@@ -2,7 +2,8 @@
 
 Return vectors are clustered into cells of similar direction, and each vector visits only the cells that can
 matter to it. A cell's members and visitors are cut into tiles of bounded size, each tile is one matrix product
-in one task, and only a few rows per vector come out of it. Pairs never exist as rows.
+in one task, and only a few rows per vector come out of it. Pairs never exist as rows, and equal vectors are
+compared as one. The steps are the same at every size, and no result depends on a setting of the session.
 """
 
 from __future__ import annotations
@@ -14,14 +15,12 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapeyard.models.kernels import as_arrays, as_matrix, best_matches, link_summary
+from tapeyard.models.kernels import as_arrays, as_matrix, best_matches, cell_ranks, link_summary
 from tapeyard.models.returns import ReturnVectors
 from tapeyard.operators.components import connected_components
 from tapeyard.operators.keyed import lookup, union_all
@@ -29,96 +28,116 @@ from tapeyard.records import INSTRUMENT
 from tapeyard.session import shuffle_partitions
 from tapeyard.sources.files import materialize
 
-_MIN_TILE_VECTORS = 2048
-# One side of a tile, and each slab of its product, holds about this many doubles at most.
-_MAX_DOUBLES = 1 << 22
-_MAX_CELLS = 4096
-_TRAINING_VECTORS_PER_CELL = 256
-_CALIBRATION_VECTORS = 512
 _MATCHES = "id bigint, peer_id bigint, similarity double"
 
 
 class CellIndex:
-    """Return vectors in cells around learned centres. `members` has `id`, `vector`, `home` and `closeness`.
+    """The `n` different return vectors in `n ** granularity` cells.
 
-    Vectors that fit one tile make a single cell, for which nothing is learned.
+    The centres come from `steps` steps of k-means on a sample of `sample_per_cell` vectors for each cell. Every
+    vector is then placed, so a poor centre costs time or probes and nothing else. `members` has each different
+    vector's `id`, its number of `copies`, its `home` cell and its `closeness` to that.
     """
 
-    def __init__(self, vectors: ReturnVectors, tile_vectors: int | None = None):
-        self.vectors = vectors
-        self.tile_vectors = tile_vectors or _suitable_tile(vectors)
-        self.cell_count = min(_MAX_CELLS, max(1, math.ceil(vectors.count / self.tile_vectors)))
-        if self.cell_count == 1:
-            self.members = vectors.rows.selectExpr("id", "vector", "0L AS home")
-            return
-        self.centres = centres = self._learn_centres()
+    def __init__(
+        self,
+        vectors: ReturnVectors,
+        granularity: float = 0.5,
+        sample_per_cell: int = 32,
+        steps: int = 8,
+        tile_vectors: int = 2048,
+    ):
+        self.tile_vectors = tile_vectors
+        self.instruments = materialize(vectors.rows.withColumn("digest", F.sha2(F.to_json("vector"), 256)))
+        figures = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
+        distinct = materialize(self.instruments.groupBy("digest").agg(*figures))
+        cells = math.ceil(distinct.count() ** granularity)
+        sample = distinct.orderBy("id").limit(cells * sample_per_cell).toArrow()
+        self.centres = centres = _learn_centres(as_matrix(sample["vector"]), cells, steps) if cells else np.ones((1, 1))
 
         @F.arrow_udf("struct<home: bigint, closeness: double>")
         def nearest(batch: pa.Array) -> pa.Array:
-            closeness = as_matrix(batch) @ centres.T
-            return pa.StructArray.from_arrays([closeness.argmax(axis=1), closeness.max(axis=1)], ["home", "closeness"])
+            home = cell_ranks(as_matrix(batch), centres).argmin(axis=1)
+            closeness = (as_matrix(batch) * centres[home]).sum(axis=1)
+            return pa.StructArray.from_arrays([home, closeness], ["home", "closeness"])
 
-        placed = vectors.rows.withColumn("cell", nearest("vector"))
-        self.members = materialize(placed.select("id", "vector", "cell.*"))
-
-    def _learn_centres(self) -> np.ndarray:
-        share = min(1.0, _TRAINING_VECTORS_PER_CELL * self.cell_count / self.vectors.count)
-        sample = self.vectors.rows.sample(share, seed=0).select(array_to_vector(F.col("vector")).alias("features"))
-        # Copies can leave fewer different centres than asked for, which only the row solver copes with.
-        model = KMeans(k=self.cell_count, initMode="random", solver="row", maxIter=8, seed=0).fit(sample)
-        centres = np.array(model.clusterCenters())
-        return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+        self.members = materialize(distinct.withColumn("cell", nearest("vector")).select(*distinct.columns, "cell.*"))
+        self.sizes, self.radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+        for cell, size, farthest in self.members.groupBy("home").agg(F.count("*"), F.min("closeness")).collect():
+            self.sizes[cell], self.radii[cell] = size, math.acos(np.clip(farthest, -1, 1))
 
     def cells_within_reach(self, threshold: float) -> Column:
         """Every cell that can hold a vector at least `threshold` similar, by the triangle inequality on angles."""
-        if self.cell_count == 1:
-            return F.array("home")
-        reach = np.full(len(self.centres), -1.0)
-        for cell, farthest in self.members.groupBy("home").agg(F.min("closeness")).collect():
-            reach[cell] = math.acos(np.clip(farthest, -1, 1)) + math.acos(threshold) + 1e-6
-        return self._cells_where(lambda closeness: np.arccos(closeness.clip(-1, 1)) <= reach)
-
-    def cells_likely_to_hold(self, peers: int, recall: float) -> Column:
-        """The closest cells: as many as it takes to find `recall` of a sample's true best `peers`."""
-        if self.cell_count == 1:
-            return F.array("home")
-        sample = self.members.orderBy(F.xxhash64("id")).limit(_CALIBRATION_VECTORS).toArrow()
-        ids, queries = sample["id"].to_numpy(), as_matrix(sample["vector"])
+        centres, reach = self.centres, self.radii + math.acos(threshold) + 1e-6
+        return self._cells_where(lambda vectors: np.arccos((vectors @ centres.T).clip(-1, 1)) <= reach)
 
-        def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                similarity = queries @ as_matrix(batch["vector"]).T
-                yield from best_matches(ids, batch["id"].to_numpy(), similarity, peers).to_batches()
+    def closest_cells(self, probes: int, least_members: int = 1) -> Column:
+        """The `probes` closest cells, and as many more as it takes to meet `least_members` vectors."""
+        centres, sizes = self.centres, self.sizes
 
-        truth = _ranked(self.members.select("id", "vector").mapInArrow(exact_matches, _MATCHES), peers)
-        homes = truth.join(self.members.selectExpr("id AS peer_id", "home"), "peer_id").select("id", "home")
-        cell_ranks = dict(zip(ids, (-queries @ self.centres.T).argsort(axis=1, stable=True).argsort(axis=1)))
-        deepest = np.quantile([cell_ranks[row.id][row.home] for row in homes.collect()], recall, method="higher")
-        return self._cells_where(lambda closeness: closeness >= np.sort(closeness, axis=1)[:, [-1 - deepest]])
+        def is_wanted(vectors: np.ndarray) -> np.ndarray:
+            ranks = cell_ranks(vectors, centres)
+            too_few = (sizes[ranks.argsort(axis=1)].cumsum(axis=1) < least_members).sum(axis=1, keepdims=True)
+            return ranks < np.maximum(probes, too_few + 1)
 
-    def _cells_where(self, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Column:
-        centres = self.centres
+        return self._cells_where(is_wanted)
 
-        @F.arrow_udf("array<bigint>")
-        def cells(batch: pa.Array) -> pa.Array:
-            wanted = is_wanted(as_matrix(batch) @ centres.T)
-            return as_arrays(np.broadcast_to(np.arange(len(centres)), wanted.shape), wanted)
+    def probes_for_peers(self, peers: int = 5, recall: float = 0.97, sample: int = 1000) -> int:
+        """The fewest probes that find `recall` of the true `peers`, measured on a `sample` against all vectors."""
+        queries = self._sample(sample)
+        if not len(queries):
+            return 1
+        ids, vectors = queries["id"].to_numpy(), as_matrix(queries["vector"])
 
-        return cells("vector")
+        def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                similarity = vectors @ as_matrix(batch["vector"]).T
+                yield from best_matches(ids, batch["id"].to_numpy(), similarity, peers + 1).to_batches()
+
+        matches = self.members.select("id", "vector").mapInArrow(exact_matches, _MATCHES).where("id != peer_id")
+        truth = _ranked(matches, peers).join(self.members.selectExpr("id AS peer_id", "home"), "peer_id").toArrow()
+        query = np.searchsorted(ids, truth["id"].to_numpy())
+        depths = cell_ranks(vectors, self.centres)[query, truth["home"].to_numpy()]
+        return _enough_probes(np.bincount(depths, queries["copies"].to_numpy()[query], 1), recall)
+
+    def probes_for_links(self, threshold: float = 0.7, recall: float = 0.99, sample: int = 1000) -> int:
+        """The fewest probes that find `recall` of the true links, measured on a `sample` against all vectors."""
+        queries = self._sample(sample)
+        if not len(queries):
+            return 1
+        ids, homes, copies = (queries[name].to_numpy() for name in ("id", "home", "copies"))
+        vectors = as_matrix(queries["vector"])
+        ranks = cell_ranks(vectors, self.centres)
+
+        def links_by_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                home, linked = batch["home"].to_numpy(), vectors @ as_matrix(batch["vector"]).T >= threshold
+                is_own = np.where(homes[:, None] == home, ids[:, None] < batch["id"].to_numpy(), homes[:, None] < home)
+                query, peer = np.nonzero(linked & is_own)
+                links = np.bincount(ranks[query, home[peer]], copies[query] * batch["copies"].to_numpy()[peer], 1)
+                yield pa.record_batch({"depth": np.arange(len(links)), "links": links.astype(float)})
+
+        counted = self.members.mapInArrow(links_by_depth, "depth bigint, links double").groupBy("depth").sum("links")
+        return _enough_probes(np.array([links for _, links in sorted(counted.collect())]), recall)
+
+    def visits(self, cells: Column) -> DataFrame:
+        """Each member's `id` and `home`, once for every `cell` among its `cells`."""
+        return self.members.select("id", "home", F.explode(cells).alias("cell"))
 
     def compare(
         self, visits: DataFrame, digest: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
-        """Call `digest(visitors, members, similarity)` on every tile. `visits` has `id` and the `cell` to visit."""
-        visits = visits.select("id", "cell") if self.cell_count == 1 else materialize(visits.select("id", "cell"))
+        """Call `digest(visitors, members, similarity)` on every tile, with both sides in order of `id`."""
+        visits = materialize(visits.select("id", "cell"))
         sides = {"visitor": visits, "member": self.members.selectExpr("id", "home AS cell")}
-        parts = {side: self._parts_per_cell(rows) for side, rows in sides.items()}
+        crowds = {"visitor": dict(visits.groupBy("cell").count().collect()), "member": dict(enumerate(self.sizes))}
+        parts = {side: self._parts_per_cell(sizes) for side, sizes in crowds.items()}
         # Each row joins one part of its own side of the cell, and meets every part of the other.
         seats = union_all(
             sides[own].select(
                 "*",
                 F.lit(own).alias("side"),
-                F.pmod(F.xxhash64("id"), parts[own]).alias(f"{own}_part"),
+                F.pmod("id", parts[own]).alias(f"{own}_part"),
                 F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
             )
             for own, other in permutations(sides)
@@ -126,74 +145,102 @@ class CellIndex:
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
         def run(tile: pa.Table) -> pa.Table:
-            visitors, members = (tile.filter(pc.field("side") == side) for side in ("visitor", "member"))
+            visitors, members = (tile.filter(pc.field("side") == side).sort_by("id") for side in ("visitor", "member"))
             if not (len(visitors) and len(members)):
                 return nothing
-            against, height = as_matrix(members["vector"]).T, max(1, _MAX_DOUBLES // len(members))
-            slabs = (visitors.slice(start, height) for start in range(0, len(visitors), height))
-            return pa.concat_tables(digest(slab, members, as_matrix(slab["vector"]) @ against) for slab in slabs)
-
-        return seats.join(self.members, "id").groupBy("cell", "visitor_part", "member_part").applyInArrow(run, schema)
-
-    def _parts_per_cell(self, rows: DataFrame) -> Column:
-        """Into how many parts of a tile's size the `rows` of each `cell` must be cut."""
-        sizes = dict(rows.groupBy("cell").count().collect())
-        parts = [math.ceil(sizes.get(cell, 1) / self.tile_vectors) for cell in range(self.cell_count)]
-        return F.get(F.lit(parts), F.col("cell").cast("int"))
+            return digest(visitors, members, as_matrix(visitors["vector"]) @ as_matrix(members["vector"]).T)
 
+        # A fixed number of tasks keeps Spark from merging tiles, which are small for the work that they hold.
+        tile, tasks = ["cell", "visitor_part", "member_part"], shuffle_partitions(visits.sparkSession)
+        seated = seats.join(self.members.drop("digest", "closeness"), "id")
+        return seated.repartition(tasks, *tile).groupBy(*tile).applyInArrow(run, schema)
 
-def _suitable_tile(vectors: ReturnVectors) -> int:
-    """Larger tiles mean fewer copies of each vector: take the largest that fit a task and keep all tasks busy."""
-    busy = vectors.count // math.ceil(math.sqrt(shuffle_partitions(vectors.rows.sparkSession)))
-    return min(max(busy, _MIN_TILE_VECTORS), _MAX_DOUBLES // max(1, len(vectors.days)))
+    def _sample(self, size: int) -> pa.Table:
+        """Ids are hashes, so the least ones are a random sample. Vectors with many copies weigh most and go first."""
+        return self.members.orderBy(F.desc("copies"), "id").limit(size).toArrow().sort_by("id")
 
+    def _cells_where(self, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Column:
+        is_used = self.sizes > 0
 
-def _ranked(matches: DataFrame, peers: int) -> DataFrame:
-    most_similar_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer_id")
-    return matches.withColumn("place", F.row_number().over(most_similar_first)).where(F.col("place") <= peers)
+        @F.arrow_udf("array<bigint>")
+        def cells(batch: pa.Array) -> pa.Array:
+            wanted = is_wanted(as_matrix(batch)) & is_used
+            return as_arrays(np.broadcast_to(np.arange(len(is_used)), wanted.shape), wanted)
 
+        return cells("vector")
 
-def nearest_peers(index: CellIndex, peers: int = 5, recall: float = 0.97) -> DataFrame:
-    """Each instrument's most similar others. Similarities are exact; about `recall` of the true best are found."""
+    def _parts_per_cell(self, sizes: dict[int, int]) -> Column:
+        """Into how many parts of a tile's size the rows of each `cell` must be cut."""
+        parts = [max(1, math.ceil(sizes.get(cell, 0) / self.tile_vectors)) for cell in range(len(self.centres))]
+        return F.get(F.from_json(F.lit(str(parts)), "array<bigint>"), F.col("cell").cast("int"))
 
-    def search(visits: DataFrame) -> DataFrame:
-        def digest(visitors: pa.Table, members: pa.Table, similarity: np.ndarray) -> pa.Table:
-            return best_matches(visitors["id"].to_numpy(), members["id"].to_numpy(), similarity, peers)
 
-        return _ranked(index.compare(visits, digest, _MATCHES), peers)
+def nearest_peers(index: CellIndex, probes: int, peers: int = 5) -> DataFrame:
+    """Each instrument's most similar others among its `probes` closest cells. The similarities are exact."""
 
-    found = search(index.members.withColumn("cell", F.explode(index.cells_likely_to_hold(peers, recall))))
-    if index.cell_count > 1:
-        # The few vectors whose cells are too small to fill their list search everywhere instead.
-        found = materialize(found)
-        served = found.where(F.col("place") == peers)
-        everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index.cell_count - 1)))
-        stragglers = index.members.join(served, "id", "left_anti").withColumn("cell", everywhere)
-        found = found.join(served, "id", "left_semi").unionByName(search(stragglers))
+    def digest(visitors: pa.Table, members: pa.Table, similarity: np.ndarray) -> pa.Table:
+        return best_matches(visitors["id"].to_numpy(), members["id"].to_numpy(), similarity, peers + 1)
+
+    # A vector's list has one place more, for the instrument itself, and serves all its copies.
+    found = _ranked(index.compare(index.visits(index.closest_cells(probes, peers + 1)), digest, _MATCHES), peers + 1)
+    names = _with_stand_ins(index)
+    few_copies = names.withColumn("copy", F.row_number().over(Window.partitionBy("stand_in").orderBy("id")))
+    offered = few_copies.where(F.col("copy") <= peers + 1).selectExpr(
+        "stand_in AS match", "id AS peer_id", "symbol AS peer_symbol", "exchange AS peer_exchange"
+    )
+    lists = _ranked(found.selectExpr("id", "peer_id AS match", "similarity").join(offered, "match"), peers + 1)
+    named = lookup(names, lists.withColumnRenamed("id", "stand_in"), ["stand_in"]).where("id != peer_id")
+    return _ranked(named, peers).select(*INSTRUMENT, "place", "peer_symbol", "peer_exchange", "similarity")
 
-    names = index.vectors.rows.select("id", *INSTRUMENT)
-    peer_names = names.toDF(*(f"peer_{name}" for name in names.columns))
-    named = found.join(names, "id").join(peer_names, "peer_id")
-    return named.select(*INSTRUMENT, "place", "peer_symbol", "peer_exchange", "similarity")
 
+def linked_groups(index: CellIndex, threshold: float = 0.7, probes: int | None = None) -> DataFrame:
+    """Group the instruments connected by chains of similarity of at least `threshold`. No link is false.
 
-def linked_groups(index: CellIndex, threshold: float = 0.7) -> DataFrame:
-    """Group the instruments connected by chains of similarity of at least `threshold`. No link is missed."""
+    With `probes`, links are looked for in that many cells only. Without, none is missed, which comes close to
+    comparing all pairs of different vectors unless they form tight clusters.
+    """
 
     def digest(visitors: pa.Table, members: pa.Table, similarity: np.ndarray) -> pa.Table:
-        ids, peer_ids = visitors["id"].to_numpy(), members["id"].to_numpy()
         is_away = visitors["home"].to_numpy() != visitors["cell"].to_numpy()
-        return link_summary(ids, peer_ids, (similarity >= threshold) & (is_away[:, None] | (ids[:, None] < peer_ids)))
+        is_own = is_away[:, None] | (visitors["id"].to_numpy()[:, None] < members["id"].to_numpy())
+        return link_summary(visitors, members, (similarity >= threshold) & is_own)
 
     # Each pair is looked at once: from the lower cell, or within a cell from the lower id.
-    visits = index.members.withColumn("cell", F.explode(index.cells_within_reach(threshold))).where("cell >= home")
+    cells = index.cells_within_reach(threshold) if probes is None else index.closest_cells(probes)
+    visits = index.visits(cells).where("cell >= home")
     summaries = materialize(index.compare(visits, digest, "id bigint, links bigint, root bigint"))
-    instruments = (
-        index.vectors.rows.select("id", *INSTRUMENT)
-        .join(summaries.groupBy("id").agg(F.sum("links").alias("link_count")), "id", "left")
+    per_vector = (
+        index.members.join(summaries.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(summaries.where("root < id")), "id", "left")
-        .withColumns({"root": F.coalesce("root", "id"), "link_count": F.coalesce("link_count", F.lit(0))})
+        .selectExpr("digest", "coalesce(root, id) AS root", "coalesce(links, 0) + copies - 1 AS link_count")
     )
+    instruments = lookup(index.instruments.select(*INSTRUMENT, "digest"), per_vector, ["digest"])
     lowest = F.min(F.struct(*(F.col(name).alias(f"group_{name}") for name in INSTRUMENT)))
     groups = instruments.groupBy("root").agg(F.count("*").alias("group_size"), lowest.alias("lowest"))
     return lookup(instruments, groups, ["root"]).select(*INSTRUMENT, "link_count", "group_size", "lowest.*")
+
+
+def _learn_centres(sample: np.ndarray, count: int, steps: int) -> np.ndarray:
+    centres = sample[:count]
+    for _ in range(steps):
+        # Each old centre counts as a slight member of its cell, which keeps an empty cell where it is.
+        sums = centres * 1e-6
+        for slab in np.array_split(sample, math.ceil(len(sample) / 4096)):
+            np.add.at(sums, (slab @ centres.T).argmax(axis=1), slab)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def _enough_probes(found_at_depth: np.ndarray, recall: float) -> int:
+    return int(np.searchsorted(found_at_depth.cumsum(), recall * found_at_depth.sum())) + 1
+
+
+def _with_stand_ins(index: CellIndex) -> DataFrame:
+    """Each instrument with the id under which its vector is a member of the index."""
+    stand_ins = index.members.selectExpr("digest", "id AS stand_in")
+    return lookup(index.instruments.select("id", *INSTRUMENT, "digest"), stand_ins, ["digest"])
+
+
+def _ranked(matches: DataFrame, peers: int) -> DataFrame:
+    most_similar_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer_id")
+    return matches.withColumn("place", F.row_number().over(most_similar_first)).where(F.col("place") <= peers)

@@ -16,7 +16,6 @@ from tapeyard.records import INSTRUMENT
 from tapeyard.session import cached, shuffle_partitions
 
 FEATURES = ["log_ticks", "log_spread", "log_depth"]
-_MAX_STEPS = 100
 _MAX_ATTEMPTS = 10
 
 
@@ -34,9 +33,10 @@ class LiquidityTiers(SavedModel):
     means: list[float]
     scales: list[float]
     centres: list[list[float]]
+    converged: bool = True
 
     @classmethod
-    def fit(cls, features: DataFrame, tiers: int = 4) -> LiquidityTiers:
+    def fit(cls, features: DataFrame, tiers: int = 4, max_steps: int = 300) -> LiquidityTiers:
         """Learn `tiers` clusters, none of them empty; fewer only if there are fewer different instruments."""
         scales = (F.expr(f"IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0D)") for name in FEATURES)
         means = (F.expr(f"coalesce(avg({name}), 0D)") for name in FEATURES)
@@ -46,8 +46,8 @@ class LiquidityTiers(SavedModel):
         points = features.groupBy(scaling._point().alias("point")).count()
         arranged = points.repartition(shuffle_partitions(features.sparkSession), "point").sortWithinPartitions("point")
         with cached(arranged):
-            centres = _cluster(arranged, tiers)
-        return cls(scaling.means, scaling.scales, sorted(centres, key=lambda centre: (centre[1], centre)))
+            centres, converged = _cluster(arranged, tiers, max_steps)
+        return cls(scaling.means, scaling.scales, sorted(centres, key=lambda centre: (centre[1], centre)), converged)
 
     def tier(self) -> Column:
         """The number, from 1, of the centre nearest to a row's `FEATURES`."""
@@ -63,13 +63,14 @@ class LiquidityTiers(SavedModel):
         return F.array(*(F.round((F.col(name) - mean) * scale, 9) for name, mean, scale in scaling))
 
 
-def _cluster(points: DataFrame, count: int) -> list[list[float]]:
+def _cluster(points: DataFrame, count: int, max_steps: int) -> tuple[list[list[float]], bool]:
+    """The centres, and whether they settled before the steps ran out."""
     if points.count() <= count:
-        return [row.point for row in points.collect()]
+        return [row.point for row in points.collect()], True
     for seed in range(_MAX_ATTEMPTS):
         # The other solver fails, rather than leave a cluster empty, when a start finds too few centres.
-        clustering = KMeans(weightCol="count", k=count, initSteps=4, solver="row", maxIter=_MAX_STEPS, seed=seed)
+        clustering = KMeans(weightCol="count", k=count, initSteps=4, solver="row", maxIter=max_steps, seed=seed)
         model = clustering.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         if np.count_nonzero(model.summary.clusterSizes) == count:
-            return [centre.tolist() for centre in model.clusterCenters()]
+            return [centre.tolist() for centre in model.clusterCenters()], model.summary.numIter < max_steps
     raise RuntimeError(f"{_MAX_ATTEMPTS} starts of k-means all left a cluster empty")

@@ -1,4 +1,4 @@
-"""Models of daily bars. Those that are fitted are saved under `root`."""
+"""Models of daily bars. Those that are fitted are saved under `root`, as a new version at each run."""
 
 from __future__ import annotations
 
@@ -14,25 +14,39 @@ from tapeyard.models.returns import MarketFactor, ReturnVectors
 from tapeyard.models.similarity import CellIndex, linked_groups, nearest_peers
 from tapeyard.plans.workspace import output_folder
 from tapeyard.records import BARS, INSTRUMENT
-from tapeyard.sources.files import materialize
+from tapeyard.sources.files import Versions, materialize, staged
 from tapeyard.sources.snapshot import Snapshot
 
 
-def approx_similar_instruments(spark: SparkSession, folder: str) -> DataFrame:
-    """Find for every instrument the five whose daily returns are most alike, as hedge and pair candidates."""
-    return nearest_peers(CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS))))
+def approx_similar_instruments(spark: SparkSession, folder: str, probes: int | None = None) -> DataFrame:
+    """Find for every instrument the five whose daily returns are most alike, as hedge and pair candidates.
+
+    Each searches `probes` cells; by default, as many as are measured to find 97 percent of the true peers.
+    """
+    index = CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS)))
+    return nearest_peers(index, probes or index.probes_for_peers())
 
 
 def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group instruments that move together, directly or through others, to reveal concentrated risk and copies."""
-    return linked_groups(CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS))))
+    # An exact search visits most cells, so larger ones mean fewer copies of each vector.
+    return linked_groups(CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS)), granularity=1 / 3))
+
+
+def approx_comovement_groups(spark: SparkSession, folder: str, probes: int | None = None) -> DataFrame:
+    """Group instruments that move together from nearly all links, where there are too many to compare every pair.
+
+    Each searches `probes` cells; by default, as many as are measured to find 99 percent of the true links.
+    """
+    index = CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS)))
+    return linked_groups(index, probes=probes or index.probes_for_links())
 
 
 def market_factor_loadings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the strongest common factor of all daily returns, and give each instrument's exposure to it."""
     vectors = ReturnVectors.of(Snapshot(spark, folder).data(BARS))
     factor = MarketFactor.fit(vectors)
-    (output_folder(spark, root) / "market_factor").hold(factor.by_date(spark))
+    Versions(output_folder(spark, root) / "market_factor").next().hold(factor.by_date(spark))
     figures = {"loading": factor.loading(), "explained_share": F.lit(factor.explained_share)}
     return vectors.rows.withColumns(figures).select(*INSTRUMENT, "return_count", *figures)
 
@@ -49,9 +63,16 @@ def daily_range_forecast(
     return examples.where(~is_past).select(*INSTRUMENT, "datetime", "actual_range", "previous_range", forecast)
 
 
-def volatility_regimes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Label each instrument's days calm or turbulent, so that a sweep's results can be judged per regime."""
-    histories = materialize(return_histories(Snapshot(spark, folder).data(BARS)))
-    model = RegimeModel.fit(histories)
+def volatility_regimes(
+    spark: SparkSession, folder: str, root: str | None = None, split: str = "2024-10-01"
+) -> DataFrame:
+    """Label each instrument's days calm or turbulent, so that a sweep's results can be judged per regime.
+
+    The model is learned from the bars before `split`, so from then on `running_probability` knows no future.
+    """
+    bars = Snapshot(spark, folder).data(BARS)
+    past = bars.where(F.col("datetime") < wall_literal(datetime.fromisoformat(split)))
+    with staged(return_histories(past)) as histories:
+        model = RegimeModel.fit(histories)
     model.save(output_folder(spark, root) / "volatility_regimes")
-    return model.label(histories)
+    return model.label(return_histories(bars))

@@ -1,4 +1,4 @@
-"""Models of ticks. What is fitted is saved under `root`."""
+"""Models of ticks. What is fitted is saved under `root`, as a new version at each run."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tapeyard.models.tiers import LiquidityTiers, liquidity_features
 from tapeyard.operators.validation import in_store_time
 from tapeyard.plans.workspace import output_folder
 from tapeyard.records import TICKS
-from tapeyard.sources.files import materialize
+from tapeyard.sources.files import Versions, materialize
 from tapeyard.sources.snapshot import Snapshot
 
 
@@ -40,6 +40,7 @@ def next_mid_move_model(
 def tick_anomaly_scores(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Learn each instrument's usual ticks from the store, and score every keyed row of the tick feed once."""
     snapshot = Snapshot(spark, folder)
-    baselines = (output_folder(spark, root) / "tick_baselines").hold(learn_baselines(snapshot.data(TICKS)))
+    version = Versions(output_folder(spark, root) / "tick_baselines").next()
+    baselines = version.hold(learn_baselines(snapshot.data(TICKS)))
     incoming = in_store_time(snapshot.feed(TICKS).dropna(subset=TICKS.key), snapshot.zone)
     return score_ticks(incoming, baselines, keep=["seq", *TICKS.key]).distinct()

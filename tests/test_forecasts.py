@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tapeyard import BARS, TICKS
 from tapeyard.models.forecasts import MidMoveModel, RangeModel, mid_move_examples, range_examples
-from tapeyard.models.tiers import FEATURES, LiquidityTiers
+from tapeyard.models.regimes import RegimeModel, return_histories
+from tapeyard.models.tiers import FEATURES, LiquidityTiers, liquidity_features
 from tapeyard.plans.learning import bar_models, tick_models
+from tapeyard.sources.files import materialize
 from tapeyard.sources.snapshot import Snapshot
 from tests.snapshots import write_snapshot
 from tests.support import assert_same_rows, at, data_folder, record, run_sql, sent, values
@@ -98,6 +100,27 @@ def test_features_do_not_change_when_the_future_is_cut_off(spark, kind, examples
     assert_same_rows(early, examples(rows).join(early, TICKS.key, "left_semi"))
 
 
+@pytest.mark.parametrize(
+    "kind, examples, model", [(TICKS, mid_move_examples, MidMoveModel), (BARS, range_examples, RangeModel)], ids=["mid", "range"]
+)
+def test_fifty_examples_are_fitted_and_only_an_impossible_fit_falls_back(spark, kind, examples, model):
+    few = materialize(examples(Snapshot(spark, data_folder("sf0.001")).data(kind)).orderBy(TICKS.key).limit(50))
+    fitted = model.fit(few)
+    assert list(fitted.weights) == model.FEATURES and fitted.converged and not fitted.fallback
+    assert model.fit(few.limit(1)).fallback and model.fit(few.limit(0)).fallback == "no examples"
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    snapshot = Snapshot(spark, data_folder("sf0.01"))
+    inputs = {
+        MidMoveModel: mid_move_examples(snapshot.data(TICKS)),
+        LiquidityTiers: liquidity_features(snapshot.data(TICKS)),
+        RegimeModel: return_histories(snapshot.data(BARS)),
+    }
+    for model, rows in zip(inputs, map(materialize, inputs.values())):
+        assert model.fit(rows).converged and not model.fit(rows, max_steps=1).converged
+
+
 class TestLiquidityTiers:
     def test_tiers_are_settled_ordered_by_spread_and_repeatable(self, spark, folder):
         tiers = tick_models.liquidity_tiers(spark, data_folder("sf0.01"), folder.path)
@@ -156,7 +179,14 @@ class TestAnomalyScores:
         scores = tick_models.tick_anomaly_scores(spark, snapshot).orderBy("seq").collect()
         assert [row.seq for row in scores] == list(range(len(feed) - 1))
         assert [row.trait for row in scores if row.is_anomaly] == list(faults)
-        assert [row.baseline for row in scores[-3:]] == ["instrument", "exchange", None]
+        assert [row.own_weight for row in scores[-3:]] == [200 / 205, 0, None]
+
+    def test_even_ten_ticks_of_its_own_move_an_instruments_score(self, spark, tmp_path):
+        sizes = {"a": 1.0, "b": 1.0, "c": 1.0, "d": 1.0, "large": 100.0}
+        history = [record(TICKS, f"09:3{n}", symbol=name, last_volume=sizes[name]) for name in sizes for n in range(10)]
+        feed = [sent(TICKS, n, "10:00", symbol=name, last_volume=100.0) for n, name in enumerate(["large", "a", "new"])]
+        scores = tick_models.tick_anomaly_scores(spark, write_snapshot(tmp_path, tick_data=history, tick_feed=feed))
+        assert values(scores, "seq", "is_anomaly") == [(0, False), (1, True), (2, True)]
 
     def test_few_ticks_of_the_sample_feed_are_flagged(self, spark):
         scores = tick_models.tick_anomaly_scores(spark, data_folder("sf0.01"))

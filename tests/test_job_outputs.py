@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +16,10 @@ from tapeyard.plans import all_jobs
 from tapeyard.records import KINDS
 from tapeyard.sources.snapshot import Snapshot
 from tapeyard.store.quarantine import Quarantine
-from tests.support import assert_same_rows, data_folder, values
+from tests.support import assert_same_rows, data_files, data_folder, values
 
 JOBS = all_jobs()
+WRITING = sorted(name for name, job in JOBS.items() if "root" in inspect.signature(job).parameters)
 
 
 def test_resampled_bars_of_all_lengths_share_a_store_with_a_true_overview(spark, tmp_path):
@@ -44,7 +50,56 @@ def test_a_saved_feed_recounts_the_series_it_changes_and_can_be_saved_again(spar
     assert_same_rows(JOBS["save_bars"](spark, awkward_snapshot, tmp_path), first)
 
 
-@pytest.mark.parametrize("name", ["stream_tick_overview", "replay_saves_and_deletes", "compact_tick_store"])
-def test_a_second_run_changes_nothing(spark, tmp_path, name):
-    first = JOBS[name](spark, data_folder("sf0.001"), tmp_path).toArrow()
-    assert_same_rows(JOBS[name](spark, data_folder("sf0.001"), tmp_path), first)
+def tables_at(root: Path) -> dict:
+    """Every table of records, overviews, live results and refused rows, read without Spark."""
+    names = ("*_data", "*_overview", "*_archive", "quarantine/*", "quotes", "tallies", "bars", "checks")
+    tables = {}
+    for path in (path for name in names for path in root.rglob(name)):
+        files = ds.dataset(path, partitioning="hive")
+        standing = ds.field("reason").is_valid() if "reason" in files.schema.names else None
+        tables[path] = files.to_table([name for name in files.schema.names if name != "micro_batch"], standing)
+    return tables
+
+
+@pytest.fixture(scope="class")
+def runs(request, spark, tmp_path_factory):
+    """For each selected job, the result and the tables after each of two runs. Jobs run side by side."""
+
+    def twice(name: str, root: Path) -> list[tuple]:
+        return [(JOBS[name](spark, data_folder("sf0.001"), root).toArrow(), tables_at(root)) for _ in range(2)]
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(twice, name, tmp_path_factory.mktemp("root")) for name in selected}
+
+
+class TestSecondRun:
+    # These report what they found or did, which is different once it is done.
+    REPORTS = {"create_store", "delete_bars", "delete_ticks", "enforce_exchange_list", "purge_idle_series"}
+    REPORTS |= {"resume_interrupted_tick_save", "save_beside_recorder", "sync_read_replica"}
+
+    @pytest.mark.parametrize("name", WRITING)
+    def test_changes_nothing(self, runs, name):
+        (first, before), (second, after) = runs[name].result()
+        if name not in self.REPORTS:
+            assert_same_rows(second, first)
+        assert before.keys() == after.keys()
+        for path in before:
+            # A save lists an unlisted series by the saved rows alone. The next one recounts it with its stored rows.
+            if not (name in ("save_bars", "save_ticks") and path.name.endswith("_overview")):
+                assert_same_rows(after[path], before[path])
+
+
+def test_reading_jobs_leave_a_store_in_service_as_it_is(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    snapshot = Snapshot(spark, folder)
+    store = MarketStore(spark, tmp_path, snapshot.zone, buckets=1)
+    for kind in KINDS:
+        store[kind].save(snapshot.data(kind).withColumn("volume", F.lit(-7.0)))
+    before = set(tmp_path.rglob("*"))
+    for name in ("load_bars", "load_ticks", "load_many_bars", "load_many_ticks"):
+        assert set(values(JOBS[name](spark, folder, tmp_path), "volume")) == {(-7.0,)}
+    assert_same_rows(JOBS["list_tick_overview"](spark, folder, tmp_path), store.ticks.overview())
+    assert set(tmp_path.rglob("*")) == before
+    JOBS["rebuild_bar_overview"](spark, folder, tmp_path)
+    assert data_files(store.bars.table.folder) < before

@@ -14,9 +14,10 @@ from tapeyard.models.regimes import RegimeModel
 from tapeyard.models.returns import MarketFactor, ReturnVectors
 from tapeyard.models.similarity import CellIndex, linked_groups, nearest_peers
 from tapeyard.plans.learning import bar_models
+from tapeyard.session import small_frame
 from tapeyard.sources.snapshot import Snapshot
 from tests.snapshots import write_snapshot
-from tests.support import at, data_folder, record, run_sql, values
+from tests.support import assert_same_rows, at, data_folder, record, run_sql, values
 
 RETURNS = """
     SELECT symbol, exchange, datetime,
@@ -53,8 +54,13 @@ def made_up_market(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def small_cells(spark, made_up_market):
-    return CellIndex(ReturnVectors.of(Snapshot(spark, made_up_market).data(BARS)), tile_vectors=8)
+def made_up_vectors(spark, made_up_market):
+    return ReturnVectors.of(Snapshot(spark, made_up_market).data(BARS))
+
+
+@pytest.fixture(scope="module")
+def small_cells(made_up_vectors):
+    return CellIndex(made_up_vectors, granularity=0.65, tile_vectors=8)
 
 
 def assert_good_peers(peers, folder: str) -> None:
@@ -86,12 +92,12 @@ def test_peers_in_the_sample_market(spark):
 
 
 def test_peers_across_many_cells(small_cells, made_up_market):
-    assert_good_peers(nearest_peers(small_cells), made_up_market)
+    assert_good_peers(nearest_peers(small_cells, small_cells.probes_for_peers()), made_up_market)
 
 
 def test_a_vector_visits_only_a_part_of_the_cells(small_cells):
-    for cells in (small_cells.cells_likely_to_hold(5, 0.97), small_cells.cells_within_reach(0.7)):
-        assert small_cells.members.agg(F.avg(F.size(cells))).first()[0] < 0.75 * small_cells.cell_count
+    for cells in (small_cells.closest_cells(small_cells.probes_for_peers()), small_cells.cells_within_reach(0.7)):
+        assert small_cells.members.agg(F.avg(F.size(cells))).first()[0] < 0.75 * len(small_cells.centres)
 
 
 def test_with_few_instruments_all_others_are_peers(spark, tmp_path):
@@ -106,7 +112,7 @@ def test_instruments_that_are_all_copies_form_one_group_and_fill_their_lists(spa
     folder = write_snapshot(tmp_path, bar_data=[bar for n in range(20) for bar in daily_bars(f"{n:02d}", returns)])
     index = CellIndex(ReturnVectors.of(Snapshot(spark, folder).data(BARS)), tile_vectors=4)
     assert_exact_groups(linked_groups(index), folder)
-    assert_good_peers(nearest_peers(index), folder)
+    assert_good_peers(nearest_peers(index, probes=1), folder)
 
 
 def test_groups_in_the_sample_market(spark):
@@ -117,7 +123,43 @@ def test_groups_across_many_cells(small_cells, made_up_market):
     assert_exact_groups(linked_groups(small_cells), made_up_market)
 
 
-def test_the_factor_is_the_first_singular_vector_at_any_width(spark, small_cells, made_up_market, tmp_path):
+def test_approximate_groups_have_nearly_all_links_and_no_false_one(spark):
+    names, vectors = brute_force(data_folder("sf0.1"))
+    true_links = (vectors @ vectors.T >= 0.7).sum(axis=1) - 1
+    found = values(bar_models.approx_comovement_groups(spark, data_folder("sf0.1")), "symbol", "exchange", "link_count")
+    links = np.array([row[2] for row in found])
+    assert [row[:2] for row in found] == names and (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
+
+
+def test_the_same_peers_come_back_under_4_and_200_shuffle_partitions(spark, configure):
+    few = bar_models.approx_similar_instruments(spark, data_folder("sf0.1")).toArrow()
+    configure({"spark.sql.shuffle.partitions": 200})
+    assert_same_rows(bar_models.approx_similar_instruments(spark, data_folder("sf0.1")), few)
+
+
+def test_four_times_the_instruments_take_far_less_than_sixteen_times_the_comparisons(spark):
+    def comparisons(count: int) -> int:
+        chance = np.random.default_rng(0)
+        returns = chance.normal(size=(count // 25, 60)).repeat(25, axis=0) + chance.normal(0, 0.4, (count, 60))
+        rows = zip(chance.permutation(count).tolist(), returns / np.linalg.norm(returns, axis=1, keepdims=True))
+        index = CellIndex(ReturnVectors(small_frame(spark, rows, "id bigint, vector array<double>"), [], count))
+        visits = index.visits(index.closest_cells(index.probes_for_peers()))
+        return index.sizes[visits.toArrow()["cell"].to_numpy()].sum()
+
+    assert comparisons(4000) < min(12 * comparisons(1000), 0.1 * 4000**2)
+
+
+def test_cutting_off_the_future_leaves_the_running_probability_unchanged(spark, tmp_path):
+    early = run_sql("FROM bar_data WHERE datetime < '2024-10-10'", data_folder("sf0.001")).to_pylist()
+    whole, cut = (
+        bar_models.volatility_regimes(spark, folder).select("symbol", "exchange", "trading_day", "running_probability")
+        for folder in (data_folder("sf0.001"), write_snapshot(tmp_path, bar_data=early))
+    )
+    assert not cut.isEmpty()
+    assert_same_rows(cut, whole.where("trading_day < '2024-10-10'"))
+
+
+def test_the_factor_is_the_first_singular_vector_at_any_width(spark, made_up_vectors, made_up_market, tmp_path):
     _, vectors = brute_force(made_up_market)
     loadings = vectors @ np.linalg.svd(vectors).Vh[0]
     loadings *= np.sign(loadings.sum())
@@ -126,7 +168,7 @@ def test_the_factor_is_the_first_singular_vector_at_any_width(spark, small_cells
     assert result["explained_share"].unique() == pytest.approx([np.mean(loadings**2)])
 
     written = [factor for _, factor in values(spark.read.parquet(f"{tmp_path}/market_factor"), "trading_day", "factor")]
-    assert MarketFactor.fit(small_cells.vectors, width=40).values == pytest.approx(written, abs=1e-8)
+    assert MarketFactor.fit(made_up_vectors, width=40).values == pytest.approx(written, abs=1e-8)
 
 
 def test_regimes_are_recovered_whatever_an_instruments_own_volatility(spark, folder, tmp_path):
