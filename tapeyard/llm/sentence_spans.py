@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import add, itemgetter
 
 import numpy as np
@@ -21,6 +22,10 @@ from tapeyard.llm.tasks import Columns, annotate, scan_texts
 from tapeyard.sources.files import materialize, staged
 
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])|["')\]»’”]{0,3}(?=\s))\s*)""")
+_WORD = re.compile(r"(\S+)\s*")
+# A sentence of more words is a run-on, and is broken after about every `_WORDS_PER_CLAUSE`th word.
+_RUN_ON_WORDS = 40
+_WORDS_PER_CLAUSE = 6
 _REMOVED = "n_removed_sentences long, n_removed_chars long, removed array<struct<start: long, end: long>>"
 
 
@@ -85,14 +90,22 @@ def split_sentences(text: str) -> list[str]:
     """Pieces that make up `text` again, each with the white space after it.
 
     A sentence ends at a line break, at a full-width stop, or at `.`, `!`, `?` or `…` before white space, with
-    any closing quotes. A text of white space alone has none.
+    any closing quotes. A run-on, as in text without punctuation, is further broken after words picked by their
+    hash, so that a passage within it breaks at the same places wherever it stands. White space alone is no sentence.
     """
     body = text.lstrip()
     *parts, last = _SENTENCE_END.split(body)
     sentences = [*map(add, parts[::2], parts[1::2]), *([last] if last else [])]
     if sentences:
         sentences[0] = text[: len(text) - len(body)] + sentences[0]
-    return sentences
+    return [clause for sentence in sentences for clause in _clauses(sentence)]
+
+
+def _clauses(sentence: str) -> list[str]:
+    if len(sentence) <= 2 * _RUN_ON_WORDS or len(sentence.split()) <= _RUN_ON_WORDS:
+        return [sentence]
+    ends = {word.end() for word in _WORD.finditer(sentence) if zlib.crc32(word[1].encode()) % _WORDS_PER_CLAUSE == 0}
+    return [sentence[begin:end] for begin, end in pairwise(sorted({0, *ends, len(sentence)}))]
 
 
 def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
@@ -110,7 +123,8 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     def cut(portions: Iterator[tuple[pa.Array, Columns]]) -> Iterator[Columns]:
         for texts, carried in portions:
             work = zip(texts.to_pylist(), carried["places"].to_pylist())
-            kept, counts, removed = zip(*(spans.cut(text, places) if places else (text, 0, []) for text, places in work))
+            outcomes = (spans.cut(text, places) if places else (text, 0, []) for text, places in work)
+            kept, counts, removed = zip(*outcomes)
             yield carried | {
                 "text": pa.array(kept, mask=carried["is_null"].to_numpy(zero_copy_only=False)),
                 "n_removed_sentences": counts,
