@@ -44,12 +44,13 @@ class Lexicon:
     word_cost: float
 
     def word_scores(self, words: Words) -> np.ndarray:
-        """A word that is not listed scores as its stem, and as 0 if that is not listed either. In `_UNIT`s."""
+        """In `_UNIT`s. An unlisted word scores as its stem or as 0. One that only echoes the word before is 0."""
         scores = np.zeros(len(words.vocabulary))
         for wanted in reversed(_word_and_stem(words.vocabulary)) if len(self.hashes) else ():
             place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
             scores = np.where(self.hashes[place] == wanted, self.log_odds[place], scores)
-        return np.rint((scores - self.word_cost) / _UNIT).astype(np.int64)[words.ids]
+        is_news = is_first(words.ids) | is_first(words.rows)
+        return np.rint(scores / _UNIT).astype(np.int64)[words.ids] * is_news - round(self.word_cost / _UNIT)
 
     def scan(self, texts: pa.Array) -> Columns:
         words = Words.of(texts)

@@ -42,7 +42,9 @@ def model(spark):
 
 def segments_by_definition(scores: list[int], begin: int, end: int) -> list[tuple]:
     """The best segment, the shortest of several, and then the same on either side of it."""
-    spans = [(first, stop, sum(scores[first:stop])) for first in range(begin, end) for stop in range(first + 1, end + 1)]
+    spans = [
+        (first, stop, sum(scores[first:stop])) for first in range(begin, end) for stop in range(first + 1, end + 1)
+    ]
     best = max(spans, key=lambda span: (span[2], span[0] - span[1]), default=(0, 0, 0))
     if best[2] <= 0:
         return []
@@ -77,13 +79,15 @@ def test_passages_are_located_even_at_the_end_of_a_very_long_text(spark, model):
 
 def test_an_unseen_word_counts_by_its_stem_and_copies_teach_nothing(spark, model):
     texts = [f"{prose('a')} grubface grubby grubs {prose('b')}", prose(0)]
-    assert [score > 0.5 for _, score in values(score_toxicity(documents(spark, texts), model), "doc_id", "score")] == [True, False]
+    (_, by_stem), (_, by_copies) = values(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert by_stem > 0.5 > by_copies
 
 
 def test_odd_and_repeated_rows_get_the_lowest_score(spark, model):
     scored = score_toxicity(with_clashing_columns(documents(spark, [*ODD_TEXTS, (None, ""), (None, "")])), model)
     found = values(scored, "score", "passages")
-    assert found == [(pytest.approx(1 / (1 + np.exp(-model.intercept))), [])] * (len(ODD_TEXTS) + 2) and found[0][0] < 0.1
+    assert found == [(pytest.approx(1 / (1 + np.exp(-model.intercept))), [])] * (len(ODD_TEXTS) + 2)
+    assert found[0][0] < 0.1
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
@@ -98,7 +102,9 @@ def test_held_out_documents_are_scored_without_their_labels(spark, tmp_path):
     folder = data_folder("sf0.01")
     scored, labels = jobs.predict_toxicity(spark, folder).drop("passages").toArrow(), table_rows(folder, "labels")
     held_out = {row["doc_id"]: row["predicted"] for row in scored.to_pylist() if row["held_out"]}
-    truth, predicted = np.array([(row["toxic"], held_out[row["doc_id"]]) for row in labels if row["doc_id"] in held_out]).T
+    truth, predicted = np.array(
+        [(row["toxic"], held_out[row["doc_id"]]) for row in labels if row["doc_id"] in held_out]
+    ).T
     assert 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum()) > 0.75
     flipped = [row | {"toxic": 1 - row["toxic"]} if row["doc_id"] in held_out else row for row in labels]
     altered = write_corpus(tmp_path, documents=table_rows(folder, "documents")[::-1], labels=flipped)
