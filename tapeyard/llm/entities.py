@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapeyard.llm.names import TITLES, NameStyle
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?:\p{XDigit}{1,4}+:)"
 # How the access keys of widely used services begin.
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[oprsu]_|[ps]k_(?:live|test)_|sk-|xox[abprs]-"
 _ASSIGNED = r"""(?<=[=:"'] ?)(?<=(?i:api_?key|password|secret|token)["']? ?[=:] ?["']?)"""
@@ -18,8 +19,7 @@ _ASSIGNED = r"""(?<=[=:"'] ?)(?<=(?i:api_?key|password|secret|token)["']? ?[=:]
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": r"(?:\p{XDigit}{1,4}+:){2}(?:(?:\p{XDigit}{1,4}+:){5}|(?:\p{XDigit}{1,4}+:){0,4}:(?:\p{XDigit}{1,4}+:){0,4})"
-    r"\p{XDigit}{1,4}",
+    "ipv6": rf"{_HEXTET}{{2}}(?:{_HEXTET}{{5}}|{_HEXTET}{{0,4}}:{_HEXTET}{{0,4}})\p{{XDigit}}{{1,4}}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
@@ -70,7 +70,8 @@ def find_mentions(docs: DataFrame, styles: Sequence[NameStyle]) -> DataFrame:
         "mentions": F.transform(F.regexp_extract_all("text", "pattern", 0), described),
         "gaps": F.split("text", F.col("pattern")),
     }
-    return docs.withColumn("names", names).withColumn("pattern", pattern).withColumns(parts).drop("text", "names", "pattern")
+    prepared = docs.withColumn("names", names).withColumn("pattern", pattern)
+    return prepared.withColumns(parts).drop("text", "names", "pattern")
 
 
 def identify(mentions: DataFrame) -> DataFrame:

@@ -144,4 +144,5 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encoder(spark: SparkSession, tokenizers: str | None, end_id: int) -> TextEncoder:
     """`tokenizers` is the folder with `TOKENIZER_FILE`, by default the one that `TOKENIZER_DIR` names."""
-    return TextEncoder.load(spark, Path(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id, by_word=True)
+    path = Path(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return TextEncoder.load(spark, path, end_id, by_word=True)

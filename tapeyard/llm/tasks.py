@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeyard.llm.corpus import whole_text
-from tapeyard.sources.files import scratch_folder
+from tapeyard.sources.files import WorkFolder, shared_folder
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -133,7 +133,9 @@ def _supply_package(spark: SparkSession) -> None:
                 waiting += [(f"{name}/{inner.name}", inner) for inner in entry.iterdir()]
             elif name.endswith(".py"):
                 package.writestr(name, entry.read_bytes())
-    folder, name = scratch_folder(spark, "code"), f"tapeyard-{uuid.uuid4().hex}.zip"
+    # Executors that start later fetch the archive too, so it belongs to no scratch scope.
+    folder = WorkFolder(shared_folder(spark), "tapeyard-code").discard_on_exit()
+    name = f"tapeyard-{uuid.uuid4().hex}.zip"
     folder.write_file(name, archive.getvalue())
     spark.sparkContext.addPyFile((folder / name).location)
     _supplied_contexts.add(spark.sparkContext)

@@ -24,7 +24,9 @@ SYLLABLES = {
     "bb": "sch ung ber ein ach keit ver ich ö tz".split(),
     "cc": "да но ми ру ле ва ти ко зу ша".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "1234 ?!", "x", "a\x00b\x1cc\xa0d e", "İstanbul é 😀 豆粕 ΟΔΟΣ", "<|endoftext|>"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "1234 ?!", "x", "a\x00b\x1cc\xa0d e", "İstanbul é 😀 豆粕 ΟΔΟΣ", "<|endoftext|>"
+]
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING = ["row", "rest", "key", "id", "Score", "kept", "order", "places", "names", "c0", "odd.`name"]
 

@@ -10,7 +10,14 @@ import pytest
 from tapeyard.llm import decontamination, jobs
 from tapeyard.llm.corpus import BROADCAST_ROWS
 from tapeyard.llm.decontamination import Matching, ProbeIndex, drop_leaks, find_leaks, leak_report, normalized
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, data_folder, values
 
 ITEMS = [prose(f"item {n}", 36) for n in range(6)]
@@ -68,7 +75,9 @@ def test_disguised_and_partial_items_are_found_and_clean_documents_are_not(spark
     ]
     report = leak_report(documents(spark, texts).coalesce(1), benchmark(spark, [*ITEMS, *ODD_TEXTS, (0, ITEMS[0])]))
     expected = [[0], [1], [2], [3, 4]] + [[]] * (2 + len(ODD_TEXTS))
-    assert values(report, "doc_id", "contaminated", "item_ids") == [(n, bool(ids), ids) for n, ids in enumerate(expected)]
+    assert values(report, "doc_id", "contaminated", "item_ids") == [
+        (n, bool(ids), ids) for n, ids in enumerate(expected)
+    ]
 
 
 def test_a_match_gives_its_place_in_the_original_text(spark):

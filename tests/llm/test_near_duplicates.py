@@ -12,7 +12,14 @@ from tapeyard.llm import jobs, near_duplicates
 from tapeyard.llm.corpus import BROADCAST_ROWS
 from tapeyard.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tapeyard.plans import plain_sql
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, corpus_sql, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    corpus_sql,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, data_folder, values
 
 
@@ -49,7 +56,9 @@ def test_minima_and_maxima_estimate_similarity_without_bias_and_better_than_as_m
 
 
 def test_the_threshold_is_included_and_odd_texts_have_the_right_sets(spark):
-    texts = [numbered(0, 10), numbered(1, 11), numbered(20, 29), numbered(21, 30), "One", " ONE\n", "É", "é", *ODD_TEXTS * 2]
+    texts = [
+        numbered(0, 10), numbered(1, 11), numbered(20, 29), numbered(21, 30), "One", " ONE\n", "É", "é", *ODD_TEXTS * 2
+    ]
     found = values(group_near_duplicates(with_clashing_columns(documents(spark, texts)), Similarity(2)), "*")
     assert [group for _, _, group, _ in found[:8]] == [0, 0, 2, 3, 4, 4, 6, 7]
     assert found == all_pairs(texts, 2)
@@ -86,7 +95,9 @@ def test_comparisons_grow_in_step_with_a_crowd_of_near_copies_and_a_common_passa
 def test_one_row_of_each_group_stays(spark):
     copy = altered(prose(1, 200), 1, random.Random(0))
     stay = [(None, prose(1, 200)), (1, prose(1, 200)), (3, None), (4, None), (5, "")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, [(2, copy), (2, copy), *stay, stay[1], stay[2]])))
+    kept = drop_near_duplicates(
+        with_clashing_columns(documents(spark, [(2, copy), (2, copy), *stay, stay[1], stay[2]]))
+    )
     assert values(kept, "doc_id", "text") == stay
     assert_clashing_columns_kept(kept)
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -45,7 +45,8 @@ def test_word_by_word_gives_the_ids_of_whole_texts_even_while_words_are_forgotte
 
 def test_a_tokenizer_that_encodes_white_space_takes_whole_texts_only(spark):
     name, text = "byte_bpe_50k.json", "Two  words\n"
-    assert TextEncoder.load(spark, tokenizer_path(name), 7).encode(pa.array([text]))[0].tolist() == plain_ids(text, 7, name)
+    ids, _ = TextEncoder.load(spark, tokenizer_path(name), 7).encode(pa.array([text]))
+    assert ids.tolist() == plain_ids(text, 7, name)
     with pytest.raises(ValueError, match="word by word"):
         TextEncoder.load(spark, tokenizer_path(name), 7, by_word=True)
 
@@ -65,7 +66,9 @@ def test_planning_on_the_histogram_equals_placing_the_pieces_one_by_one(lengths)
 
 
 def test_the_sequences_give_back_every_document(spark, encoder):
-    rows = [*enumerate([*ODD_TEXTS, "a " * 15, "a " * 16, prose(0, 5000)]), (20, "twice"), (20, "twice"), (None, "no id")]
+    rows = [
+        *enumerate([*ODD_TEXTS, "a " * 15, "a " * 16, prose(0, 5000)]), (20, "twice"), (20, "twice"), (None, "no id")
+    ]
     placed = place_pieces(cut_pieces(with_clashing_columns(documents(spark, rows)), encoder, 16), 16)
     assert_gapless(placed, 16)
     found = []

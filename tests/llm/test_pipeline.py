@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 import pytest
 
 import corpus_pipeline
 from tapeyard.llm import jobs
 from tapeyard.sources.files import materialize
-from tests.llm.support import assert_clashing_columns_kept, plain_ids, prose, with_clashing_columns, write_corpus
-from tests.support import assert_same_rows, values
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    plain_ids,
+    prose,
+    tokenizer_path,
+    with_clashing_columns,
+    write_corpus,
+)
+from tests.support import assert_same_rows, data_folder, values
 
 ITEM = prose("item", 30)
 # An address made up for the test.
@@ -67,3 +77,12 @@ def test_each_stage_does_its_own_part_and_the_run_does_them_all(spark, tmp_path)
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_example_in_the_guide_runs(spark, tmp_path):
+    guide = (resources.files("tapeyard.llm") / "README.md").read_text()
+    example = re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1]
+    places = {"corpus": data_folder("sf0.001"), "tokenizers": tokenizer_path().parent, "tokens": tmp_path}
+    relocated = re.sub(r"/data/(\w+)", lambda place: str(places[place[1]]), example)
+    exec(relocated.replace("build_session()", "spark"), names := {"spark": spark})
+    assert names["read_token_files"](spark, tmp_path).count() == names["docs"].count() > 0

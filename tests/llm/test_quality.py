@@ -37,7 +37,9 @@ def test_the_rules_at_their_limits_and_rows_that_repeat(spark):
 
     rows = [numbered(0, 19), numbered(0, 20), repeating_18_of(59), repeating_18_of(60), *[(None, numbered(0, 20))] * 2]
     verdicts = values(judge_quality(documents(spark, rows), NEUTRAL, min_log_ratio=0), "doc_id", "base_failed", "kept")
-    assert verdicts == [(None, False, True)] * 2 + [(0, True, False), (1, False, True), (2, True, False), (3, False, True)]
+    assert verdicts == [(None, False, True)] * 2 + [
+        (0, True, False), (1, False, True), (2, True, False), (3, False, True)
+    ]
 
 
 def test_junk_that_passes_the_rules_is_told_from_unseen_clean_text(spark):

@@ -11,7 +11,14 @@ from tapeyard.llm import jobs
 from tapeyard.llm.names import STYLES
 from tapeyard.llm.surrogates import assign_surrogates, replace_entities
 from tapeyard.session import small_frame
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 from tests.support import data_folder, values
 
 KEY = "a key made up for the test"
@@ -47,7 +54,9 @@ def style_of(given_name: str) -> set[tuple]:
 @pytest.fixture(scope="module")
 def surrogates(spark):
     """For each of `FORMATS`, its surrogate and the kinds found in it."""
-    rows = values(replace_entities(documents(spark, [f"See ({old})." for old in FORMATS]), KEY), "doc_id", "text", "kinds")
+    rows = values(
+        replace_entities(documents(spark, [f"See ({old})." for old in FORMATS]), KEY), "doc_id", "text", "kinds"
+    )
     return {old: (text.removeprefix("See (").removesuffix(")."), kinds) for old, (_, text, kinds) in zip(FORMATS, rows)}
 
 
@@ -76,7 +85,9 @@ def test_names_keep_gender_script_and_who_is_meant(spark):
         "Ελένη Παππά",
     ]
     story, doctor, russian, greek = replaced(spark, texts)
-    woman, hers, man, his = re.fullmatch(r"(\S+) (\w+) met (\S+) (\w+) in Paris. Later Ms. \2 thanked \3. \2 left.", story).groups()
+    woman, hers, man, his = re.fullmatch(
+        r"(\S+) (\w+) met (\S+) (\w+) in Paris. Later Ms. \2 thanked \3. \2 left.", story
+    ).groups()
     assert len({woman, hers, man, his, "Maria", "Quill", "John", "O'Tarn"}) == 8 and doctor == f"Dr. {hers}"
     she, he = re.fullmatch(r"(\S+) [А-Я][а-я]+(?:ва|на|ая) и (\S+) [А-Я][а-я]+(?:в|н|ий)", russian).groups()
     assert [style_of(name) for name in (woman, man, she, he, re.fullmatch(r"(\S+) [Α-Ω]\w+[ηυ]", greek)[1])] == [
@@ -90,26 +101,31 @@ def test_names_keep_gender_script_and_who_is_meant(spark):
 
 def test_a_surrogate_depends_on_the_key_but_not_on_case_or_on_other_documents(spark, surrogates):
     expected = surrogates["Jo.Doe7@Mail.example.com"][0].lower()
-    assert replaced(spark, ["jo.doe7@mail.example.com"]) == [expected] != replaced(spark, ["jo.doe7@mail.example.com"], "other")
+    assert replaced(spark, ["jo.doe7@mail.example.com"]) == [expected] != replaced(
+        spark, ["jo.doe7@mail.example.com"], "other"
+    )
 
 
 def test_in_a_crowded_format_surrogates_are_still_distinct_and_never_real(spark):
     """There are 6,561 addresses of single digits for these 2,000, and only ten secrets of one digit for these eight."""
     addresses = [("ipv4", ".".join(str(n))) for n in range(1111, 9999) if "0" not in str(n)][:2000]
     entities = addresses + [("secret", str(n)) for n in range(8)]
-    assigned = dict(values(assign_surrogates(small_frame(spark, entities * 2, "kind string, value string"), KEY), "value", "surrogate"))
+    mentioned = small_frame(spark, entities * 2, "kind string, value string")
+    assigned = dict(values(assign_surrogates(mentioned, KEY), "value", "surrogate"))
     assert len({*assigned, *assigned.values()}) == 2 * len(entities)
     assert all(re.fullmatch(r"\d\.\d\.\d\.\d", assigned[address]) for _, address in addresses)
 
 
 def test_clean_and_odd_texts_stay_and_long_or_repeated_ones_are_rewritten(spark, capsys):
-    clean = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-01-02 10:30:15 costs 1,234.50. Maria sang. General Public License", "a" * 200_000]
+    harmless = "Version 1.2.3.4.5 of 2024-01-02 10:30:15 costs 1,234.50. Maria sang. General Public License"
+    clean = [*ODD_TEXTS, harmless, "a" * 200_000]
     long = f"{prose(0, 100_000)} " + "a@example.org, " * 3000
     rows = [*clean, (90, long), (91, "a@example.org"), (91, "a@example.org"), (None, "a@example.org")]
     result = replace_entities(with_clashing_columns(documents(spark, rows)), KEY)
     (_, new, _), *others = values(result, "doc_id", "text", "n_entities")
     assert new != "a@example.org"
-    assert others == [*((n, text, 0) for n, text in enumerate(clean)), (90, long.replace("a@example.org", new), 3000), *[(91, new, 1)] * 2]
+    assert others[:-3] == [(n, text, 0) for n, text in enumerate(clean)]
+    assert others[-3:] == [(90, long.replace("a@example.org", new), 3000), (91, new, 1), (91, new, 1)]
     assert_clashing_columns_kept(result)
     result.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

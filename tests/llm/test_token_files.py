@@ -56,7 +56,9 @@ def test_odd_documents_come_back_in_order_from_many_shards_and_blocks(spark, enc
     starts = accumulate(map(len, expected), initial=0)
     assert [row[:3] for row in found] == [(start, row[0], len(ids)) for start, row, ids in zip(starts, rows, expected)]
     assert [np.frombuffer(row[3], "<u4").tolist() for row in found] == expected
-    assert values(read_token_files(spark, folder, doc_ids=(-5, 1)), "start", "doc_id") == [row[:2] for row in found[2:4]]
+    assert values(read_token_files(spark, folder, doc_ids=(-5, 1)), "start", "doc_id") == [
+        row[:2] for row in found[2:4]
+    ]
 
 
 @pytest.mark.parametrize("position", [0, 30, -3, None], ids=["magic", "table", "block", "cut"])

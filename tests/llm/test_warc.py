@@ -44,7 +44,9 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, rang
 
 def test_folded_fields_and_a_file_compressed_as_a_whole_are_read(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(b"a", b"Note: one\r\n\ttwo\r\n") + record(b"b")))
-    assert values(read_archives(spark, tmp_path), F.col("payload").cast("string"), "fields.note") == [("a", "one two"), ("b", None)]
+    assert values(read_archives(spark, tmp_path), F.col("payload").cast("string"), "fields.note") == [
+        ("a", "one two"), ("b", None)
+    ]
 
 
 @pytest.mark.parametrize("range_bytes", [50, 1 << 20])
@@ -76,8 +78,12 @@ def test_a_revisit_stores_no_payload_in_a_file_that_plain_gzip_reads(spark, tmp_
 
 
 def test_copies_ties_and_null_ids_match_sql(spark, tmp_path):
-    rows = [(n, "é" * 50) for n in [7, 7, None, *range(8, 2000), 9]] + [(1, "x" * 99), (2, "x" * 99), (3, None), (4, "")]
-    folder = write_corpus(tmp_path, pages=[{"page_id": n, "url": f"http://example.com/{n}", "html": html} for n, html in rows])
+    rows = [(n, "é" * 50) for n in [7, 7, None, *range(8, 2000), 9]] + [
+        (1, "x" * 99), (2, "x" * 99), (3, None), (4, "")
+    ]
+    folder = write_corpus(
+        tmp_path, pages=[{"page_id": n, "url": f"http://example.com/{n}", "html": html} for n, html in rows]
+    )
     listed = jobs.archive_pages(spark, folder)
     assert listed.where("refers_to = 7").count() == 1993
     assert_same_rows(listed, corpus_sql(plain_sql(jobs.archive_pages), folder))
