@@ -39,7 +39,8 @@ def return_histories(bars: DataFrame, largest_move: float = 6.0) -> DataFrame:
     size, history = F.when(F.col("log_return") != 0, F.abs("log_return")), Window.partitionBy(INSTRUMENT)
     spans = {"scaled": history, "running": history.orderBy("trading_day").rowsBetween(1 - _RUNNING_DAYS, 0)}
     moves = {name: F.col("log_return") * _MEDIAN_SIZE / F.percentile(size, 0.5).over(on) for name, on in spans.items()}
-    clipped = (F.expr(f"least(greatest(ifnull({name}, 0), -{largest_move}), {largest_move}) AS {name}") for name in spans)
+    clip = f"least(greatest(ifnull({{0}}, 0), -{largest_move}), {largest_move}) AS {{0}}"
+    clipped = (F.expr(clip.format(name)) for name in spans)
     days = F.sort_array(F.collect_list(F.struct("trading_day", "log_return", *clipped)))
     return log_returns(bars).withColumns(moves).where("scaled IS NOT NULL").groupBy(INSTRUMENT).agg(days.alias("days"))
 

@@ -62,7 +62,8 @@ def enforce_exchange_list(spark: SparkSession, folder: str, root: str | None = N
     store.exchanges.allow([code for code in snapshot.exchange_codes if code != late])
     store = store.reopened()
     recorder = Recorder(store.ticks, name=snapshot.name_of("tick_feed"))
-    record = partial(play_back, recorder.follow, store.root / "inboxes" / recorder.name, snapshot.feed(TICKS), runs=(2,))
+    inbox = store.root / "inboxes" / recorder.name
+    record = partial(play_back, recorder.follow, inbox, snapshot.feed(TICKS), runs=(2,))
     run_together(
         spark,
         partial(save_feed, store.bars, snapshot.feed(BARS), delivery=snapshot.name_of("bar_feed")),
@@ -78,7 +79,8 @@ def enforce_exchange_list(spark: SparkSession, folder: str, root: str | None = N
 
 def _standing(store: MarketStore, moment: str) -> DataFrame:
     def counted(kind: RecordKind, state: str, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("exchange").count().withColumns({"kind": F.lit(kind.name), "figure": F.lit(f"{state}_{moment}")})
+        labels = {"kind": F.lit(kind.name), "figure": F.lit(f"{state}_{moment}")}
+        return rows.groupBy("exchange").count().withColumns(labels)
 
     topics = {BARS: "refused_batches", TICKS: "invalid_rows"}
     refused = {kind: Quarantine(store[kind], topic).read("exchange string, seq long") for kind, topic in topics.items()}

@@ -188,21 +188,19 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now into a scratch table and return its reader.
 
     The result survives the loss of executors and later changes to the tables it came from. Being Parquet, it
-    lets later passes read single columns and tells Spark its true size.
+    lets later passes read single columns and tells Spark its true size. Pass `spark` to read it back in that
+    session; a micro-batch's own may lack adaptive execution.
     """
-    return (scratch_folder(rows.sparkSession, "step") / "rows").hold(rows)
+    return (scratch_folder(spark or rows.sparkSession, "step") / "rows").hold(rows)
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are needed only inside the block.
-
-    Pass `spark` to read them back in that session; a micro-batch's own may lack adaptive execution.
-    """
+    """Like `materialize`, for rows that are needed only inside the block."""
     folder = scratch_folder(spark or rows.sparkSession, "stage")
     try:
         yield (folder / "rows").hold(rows)

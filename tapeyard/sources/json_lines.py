@@ -92,7 +92,8 @@ def _parsed(ordinary: DataFrame, kind: RecordKind) -> DataFrame:
             value = F.btrim(value, F.lit('"')).cast("double")
         members.append(F.coalesce(value, F.lit(default_of(field, kind))).alias(field.name))
     decoded = F.struct(*members, F.lit(None).cast("string").alias("problem"))
-    return ordinary.withColumn("texts", F.from_json("payload", as_texts)).select(*ordinary.columns, decoded.alias("decoded"))
+    parsed = ordinary.withColumn("texts", F.from_json("payload", as_texts))
+    return parsed.select(*ordinary.columns, decoded.alias("decoded"))
 
 
 def _line_decoder(kind: RecordKind) -> Callable[[str | None], dict]:

@@ -154,7 +154,9 @@ class Table:
         else:
             self.append(rows)
 
-    def upsert(self, rows: DataFrame, touched: set[Partition] | None = None, replacing: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, touched: set[Partition] | None = None, replacing: DataFrame | None = None
+    ) -> None:
         """Insert `rows`, which hold no key twice, replacing stored rows whole. `rows` is read several times.
 
         If they are known, pass their partitions as `touched` and the rows whose keys are stored as `replacing`.

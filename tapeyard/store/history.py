@@ -213,7 +213,7 @@ class History:
             winners = latest_per_key(records, key, order) if order else records
             sent = winners.select(*self.kind.columns, *([F.col(order).alias("seq")] if feed else []))
             stored = table.read_extent(extent).select(*key, F.struct(_SEQS.name).alias("stored"))
-            batch = materialize(sent.join(stored, key, "left"))
+            batch = materialize(sent.join(stored, key, "left"), self.spark)
             due = _due_from(feed, batch) if feed else batch.withColumn(_SEQS.name, F.col("stored")[_SEQS.name])
             with self.counts.changing():
                 run_together(
@@ -230,7 +230,7 @@ class History:
             run_together(self.spark, partial(self.table.append, from_no_feed(records)), count)
 
     def restore(self, records: DataFrame | None = None, overview: DataFrame | None = None) -> None:
-        """Copy in the tables of another database as they are, with no checks and no change to the overview's figures."""
+        """Copy in the tables of another database as they are, without checking them or bringing them in line."""
         with self.writing(), scratch_scope():
             copy_records = self.write_rows if self.table.has_files() else self.append_new
             copies = [] if records is None else [partial(copy_records, records)]

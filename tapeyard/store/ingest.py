@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tapeyard.functions.clock import change_zone
 from tapeyard.operators.keyed import lookup
-from tapeyard.operators.validation import in_store_time, refused_batches, rejection_reason, split_batches, split_by_reason
+from tapeyard.operators.validation import (
+    in_store_time,
+    refused_batches,
+    rejection_reason,
+    split_batches,
+    split_by_reason,
+)
 from tapeyard.session import run_together
 from tapeyard.sources.files import materialize, scratch_scope, staged
 from tapeyard.sources.json_lines import parse_lines

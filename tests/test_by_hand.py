@@ -90,7 +90,7 @@ def test_futures_roll_to_the_leader_and_earlier_closes_are_adjusted(result):
         "qb2409": [(3, 50, 0)],
         "qb24120": [(1, 99, 99)],
     }
-    bars = [daily(day, close, symbol=name, open_interest=held) for name in contracts for day, close, held in contracts[name]]
+    bars = [daily(*bar, symbol=name, open_interest=held) for name in contracts for *bar, held in contracts[name]]
     assert result("continuous_futures", "trading_day symbol is_roll adjusted_close", bar_data=bars) == [
         ("2024-03-01", "qb2403", False, 20),
         ("2024-03-02", "qb2406", True, 30),
@@ -145,7 +145,8 @@ def test_a_quote_weighs_until_any_next_tick_but_at_most_a_minute(result):
 def test_the_panel_fills_forward_from_holidays_and_ends_with_the_last_bar(result):
     bars = [daily(2, 1), daily(3, 2), daily(5, 3), daily(5, 4, datetime=at("2024-03-05 12:00")), daily(6, 0)]
     sessions = [session(f"2024-03-0{day} 09:30", f"2024-03-0{day} 15:00") for day in (1, 2, 4, 5, 6)]
-    assert result("aligned_close_panel", "trading_day close_price is_filled", bar_data=bars, trading_sessions=sessions) == [
+    columns = "trading_day close_price is_filled"
+    assert result("aligned_close_panel", columns, bar_data=bars, trading_sessions=sessions) == [
         ("2024-03-02", 1, False),
         ("2024-03-04", 2, True),
         ("2024-03-05", 4, False),
@@ -170,7 +171,8 @@ def test_indicators_begin_with_the_twentieth_bar_and_forget_the_twenty_first_las
 
 
 def test_a_spike_is_beyond_one_and_a_half_times_the_lower_median_of_four_or_more(result):
-    prices = {"up": [2, 2, 3.1, 2.5, 2.5], "down": [3, 3, 1.9, 3, 3], "edges": [3, 3, 2, 4.5, 3, 3], "few": [2, 2, 9, 2]}
+    prices = {"up": [2, 2, 3.1, 2.5, 2.5], "down": [3, 3, 1.9, 3, 3]}
+    prices |= {"edges": [3, 3, 2, 4.5, 3, 3], "few": [2, 2, 9, 2]}
     ticks = [tick(f"09:3{n}", price, symbol=name) for name in prices for n, price in enumerate(prices[name])]
     spikes = result("tick_price_spikes", "symbol last_price median_price neighbour_count", tick_data=ticks)
     assert spikes == [("down", 1.9, 3, 4), ("up", 3.1, 2, 4)]
@@ -240,7 +242,8 @@ def test_a_batch_is_well_formed_only_with_one_series_and_strictly_rising_times(r
     rows = [(1, "a", "09:30"), (1, "a", "09:31"), (2, "a", "09:30"), (2, "a", "09:30"), (3, "a", "09:31")]
     rows += [(3, "a", "09:30"), (4, "a", "09:30"), (4, "b", "09:31"), (1, None, "09:00")]
     feed = [sent(BARS, seq, clock, batch_id=batch, symbol=symbol) for seq, (batch, symbol, clock) in enumerate(rows)]
-    assert result("summarize_batches", "batch_id row_count key_count first_dt min_dt well_formed", bar_feed=feed * 2) == [
+    columns = "batch_id row_count key_count first_dt min_dt well_formed"
+    assert result("summarize_batches", columns, bar_feed=feed * 2) == [
         (1, 2, 2, "09:30", "09:30", True),
         (2, 2, 1, "09:30", "09:30", False),
         (3, 2, 2, "09:31", "09:30", False),
@@ -250,7 +253,8 @@ def test_a_batch_is_well_formed_only_with_one_series_and_strictly_rising_times(r
 
 
 def test_codes_are_compared_exactly_and_nulls_are_not_codes(result):
-    feed = [sent(BARS, 1, "09:30", exchange="xa")] * 2 + [sent(BARS, 2, "09:30", exchange=None, interval="", symbol=None)]
+    feed = [sent(BARS, 1, "09:30", exchange="xa")] * 2
+    feed += [sent(BARS, 2, "09:30", exchange=None, interval="", symbol=None)]
     columns = "table_name column_name code row_count symbol_count"
     assert result("check_codes", columns, bar_feed=feed, tick_data=[tick("09:30", exchange="XA ")]) == [
         ("bar_feed", "exchange", "xa", 2, 1),
@@ -271,7 +275,8 @@ def test_a_series_is_idle_only_beyond_thirty_days_and_if_nobody_names_it(result)
     ages = {"new": timedelta(), "edge": timedelta(30), "idle": timedelta(30, microseconds=1), "asked": timedelta(60)}
     bars = [record(BARS, str(newest - age), symbol=name) for name, age in ages.items()]
     requests = [bars[3] | {"kind": "bar", "request_id": 1}, bars[2] | {"kind": "tick", "request_id": 2}]
-    assert result("purge_idle_series", "symbol request_count purged rows_after", bar_data=bars, load_requests=requests) == [
+    columns = "symbol request_count purged rows_after"
+    assert result("purge_idle_series", columns, bar_data=bars, load_requests=requests) == [
         ("asked", 1, False, 1),
         ("edge", 0, False, 1),
         ("idle", 0, True, 0),

@@ -38,7 +38,8 @@ def test_saves_and_a_restarted_recorder_repair_a_wrong_count_without_reading_his
     listed = history[0] | {"count": 99, "start_dt": at("2023-01-01"), "end_dt": at("2023-03-01")}
     store.ticks.restore(frame(spark, history, TICKS.schema), frame(spark, [listed], TICKS.overview_schema))
     spoil(store.ticks.table)
-    store.reopened().ticks.save(frame(spark, [record(TICKS, "09:30"), record(TICKS, "09:30", symbol="new")], TICKS.schema))
+    batch = [record(TICKS, "09:30"), record(TICKS, "09:30", symbol="new")]
+    store.reopened().ticks.save(frame(spark, batch, TICKS.schema))
     assert values(store.ticks.overview(), "symbol", "count") == [("000001", 4), ("new", 1)]
     live = frame(spark, [sent(TICKS, 1, "09:30"), sent(TICKS, 2, "09:31")], TICKS.feed_schema)
     Recorder(store.reopened().ticks).record(live, 0)
@@ -58,7 +59,8 @@ def test_counts_that_a_failure_left_behind_are_taken_afresh_once(spark, store, m
 
 def test_requests_a_year_apart_open_only_their_own_periods_and_intervals(spark, store):
     days = ["2022-05-02", "2022-11-02", "2023-05-02", "2024-05-02"]
-    store.bars.save(frame(spark, [record(BARS, day, interval=code) for day in days for code in ("1m", "d")], BARS.schema))
+    bars = [record(BARS, day, interval=code) for day in days for code in ("1m", "d")]
+    store.bars.save(frame(spark, bars, BARS.schema))
     spoil(store.bars.table, 20220502, 20230502, 2024)
     asked = [("1m", days[0], days[0]), ("1m", days[2], days[2]), ("d", "2024-01-01", "2099-01-01")]
     requests = [

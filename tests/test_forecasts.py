@@ -101,7 +101,9 @@ def test_features_do_not_change_when_the_future_is_cut_off(spark, kind, examples
 
 
 @pytest.mark.parametrize(
-    "kind, examples, model", [(TICKS, mid_move_examples, MidMoveModel), (BARS, range_examples, RangeModel)], ids=["mid", "range"]
+    "kind, examples, model",
+    [(TICKS, mid_move_examples, MidMoveModel), (BARS, range_examples, RangeModel)],
+    ids=["mid", "range"],
 )
 def test_fifty_examples_are_fitted_and_only_an_impossible_fit_falls_back(spark, kind, examples, model):
     few = materialize(examples(Snapshot(spark, data_folder("sf0.001")).data(kind)).orderBy(TICKS.key).limit(50))

@@ -84,9 +84,11 @@ def test_ordinary_lines_stay_out_of_python_and_are_read_as_python_would(spark, m
     written += [r'"\u00e9\n\""', r'"\ud83d\ude00"', r'"\x"', '"豆😀"', '"\t"']
     members = [f'"{name}":{chance.choice(["", " "])}{value}' for name in names for value in written]
     payloads = [f"{line()[:-1]}, {member}}}" for member in members]
-    payloads += [line()[:-1] + ",".join(["", *chance.sample(members, 2)]) + end for end in ["}", ",}", "} ", "}x"] * 300]
+    endings = ["}", ",}", "} ", "}x"] * 300
+    payloads += [line()[:-1] + ",".join(["", *chance.sample(members, 2)]) + ending for ending in endings]
     plain = [line(), line(volume="1.5e3", name='say "é"', bid_price_2=None, localtime=None, extra=True)]
-    lines = frame(spark, [{"n": n, "payload": text} for n, text in enumerate(plain + payloads)], "n int, payload string")
+    rows = [{"n": n, "payload": text} for n, text in enumerate(plain + payloads)]
+    lines = frame(spark, rows, "n int, payload string")
     assert values(lines.where("n < 2"), lines.payload.rlike(ordinary_line(TICKS))) == [(True,)] * 2
 
     def parsed():

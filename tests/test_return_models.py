@@ -128,7 +128,8 @@ def test_approximate_groups_have_nearly_all_links_and_no_false_one(spark):
     true_links = (vectors @ vectors.T >= 0.7).sum(axis=1) - 1
     found = values(bar_models.approx_comovement_groups(spark, data_folder("sf0.1")), "symbol", "exchange", "link_count")
     links = np.array([row[2] for row in found])
-    assert [row[:2] for row in found] == names and (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
+    assert [row[:2] for row in found] == names
+    assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
 
 
 def test_the_same_peers_come_back_under_4_and_200_shuffle_partitions(spark, configure):

@@ -100,7 +100,8 @@ class TestExchangeList:
         Recorder(bars).record(rows, 0)
         JournalReplay(bars, rows, frame(spark, [], DELETE_REQUESTS)).advance()
         topics = ["refused_batches", "invalid_lines", "invalid_rows"]
-        assert [row for topic in topics for row in values(Quarantine(bars, topic).read(), "reason")] == [("unknown exchange",)] * 4
+        reasons = [row for topic in topics for row in values(Quarantine(bars, topic).read(), "reason")]
+        assert reasons == [("unknown exchange",)] * 4
         assert bars.count() == 0
 
     def test_refused_rows_come_in_once_their_exchange_is_admitted_but_undo_nothing_later(self, spark, bars):
@@ -132,7 +133,8 @@ def test_a_replica_copies_only_what_changed_on_either_side(spark, store, tmp_pat
     store.bars.delete(("doomed", "XA", "1m"))
     copy.bars.save(feed(spark, {"clock": "2024-01-05"}))
     untouched, original = {path for path in data_files(copy.root) if "20240102" in str(path)}, data_files(store.root)
-    assert [row[1] for row in values(replica.differences(), "datetime", "change")] == ["update", "insert", "delete", "delete"]
+    changes = [change for _, change in values(replica.differences(), "datetime", "change")]
+    assert changes == ["update", "insert", "delete", "delete"]
     assert replica.update() > 0
     for ours, theirs in zip(copy.bars.tables, store.bars.tables):
         assert_same_rows(ours.read(), theirs.read())
