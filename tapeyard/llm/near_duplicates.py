@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,7 @@ from tapeyard.llm.corpus import broadcast_if_small, keeping_columns
 from tapeyard.llm.tasks import Columns, annotate
 from tapeyard.operators.components import connected_components
 from tapeyard.operators.keyed import latest_per_key, lookup
-from tapeyard.sources.files import materialize, staged
+from tapeyard.sources.files import materialize, scratch_folder, scratch_scope
 
 _SKETCH = "n_shingles long, sum long, mixed_sum long, buckets array<long>"
 _SAME_SET = ["sum", "mixed_sum"]
@@ -86,32 +85,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     without an id, which is kept with a null component. Rows that share an id share their links and verdict.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    with ExitStack() as scratch:
-
-        def hold(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(rows))
-
-        sketches = hold(annotate(docs, similarity.sketch, _SKETCH, ["id"]))
-        linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-        firsts = linkable.groupBy(_SAME_SET).agg(F.min("id").alias("other"), F.first("buckets").alias("buckets"))
-        copies = lookup(linkable.select("id", *_SAME_SET), firsts.drop("buckets"), _SAME_SET).select("id", "other")
-
-        entries = firsts.selectExpr("other AS id", "explode(buckets) AS bucket")
-        shared = hold(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-        members = hold(entries.join(broadcast_if_small(shared), "bucket"))
-        centrality = hold(members.groupBy("id").agg(F.sum("size").alias("centrality")))
-        involved = docs.join(broadcast_if_small(centrality.select("id")), "id", "left_semi")
-        sets = hold(annotate(involved, similarity.sets, "shingles array<long>", ["id"]))
-
-        links = _confirmed(_pairs_with_centres(members, centrality), sets, similarity.percent)
-        roots = _components(copies.union(links))
-        unsettled = hold(_in_divided_buckets(members, roots))
-        if not unsettled.isEmpty():
-            prefixes = hold(_prefixes(sets.join(broadcast_if_small(unsettled), "id"), similarity.percent))
-            roots = _merged(roots, hold(_confirmed(_pairs_across_groups(prefixes), sets, similarity.percent)))
-
-        placed = _with_roots(sketches.select("id", "n_shingles"), roots)
-        return materialize(placed.selectExpr("id AS doc_id", "n_shingles", "root AS component_id", "id <=> root AS kept"))
+    result = scratch_folder(docs.sparkSession, "groups") / "rows"
+    with scratch_scope():
+        sketches = materialize(annotate(docs, similarity.sketch, _SKETCH, ["id"]))
+        roots = _roots(docs, sketches.where("n_shingles > 0 AND id IS NOT NULL"), similarity)
+        columns = ["id AS doc_id", "n_shingles", "root AS component_id", "id <=> root AS kept"]
+        return result.hold(_with_roots(sketches.select("id", "n_shingles"), roots).selectExpr(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -134,6 +113,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keeping_columns(docs, survivors)
 
 
+def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every `id` but the least of its group, with that least one as its `root`."""
+    firsts = sketches.groupBy(_SAME_SET).agg(F.min("id").alias("other"), F.first("buckets").alias("buckets"))
+    firsts = materialize(firsts)
+    copies = lookup(sketches.select("id", *_SAME_SET), firsts.drop("buckets"), _SAME_SET).select("id", "other")
+
+    entries = firsts.selectExpr("other AS id", "explode(buckets) AS bucket")
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize(entries.join(shared, "bucket"))
+    centrality = materialize(members.groupBy("id").agg(F.sum("size").alias("centrality")))
+    involved = docs.join(broadcast_if_small(centrality.select("id")), "id", "left_semi").distinct()
+    sets = materialize(annotate(involved, similarity.sets, "shingles array<long>", ["id"]))
+
+    links = _confirmed(_pairs_with_centres(members, centrality), sets, similarity.percent)
+    roots = _components(copies.union(links))
+    unsettled = materialize(_in_divided_buckets(members, roots))
+    if unsettled.isEmpty():
+        return roots
+    prefixes = materialize(_prefixes(sets.join(broadcast_if_small(unsettled), "id"), similarity.percent))
+    return _merged(roots, materialize(_confirmed(_pairs_across_groups(prefixes), sets, similarity.percent)))
+
+
 def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
     """The document that most others were copied from is in the largest buckets, and so tends to be their centre."""
     ranked = members.join(centrality, "id").groupBy("bucket")
