@@ -36,10 +36,10 @@ _MATCHES = "item_id long, item_start long, item_end long, start long, end long,
 class Matching:
     """What counts as a leak.
 
-    Texts are compared in lower case, with each run of other characters than letters and digits as one space. An
-    item is cut into equal probes of `probe_chars` to twice as many characters, and further probes straddle the
-    cuts. A probe is found if a passage differs from it in at most `edit_percent` of its characters. Hence an
-    item within that share of edits is always found, and so is a long enough part of one.
+    Texts are compared in lower case, with each run of other characters than letters and digits as one space. Items
+    are looked for by probes, and a probe is found if a passage differs from it in at most `edit_percent` of its
+    characters. One set of probes tiles the item, so an item within that share of edits is always found. Another
+    slides along it, so any `probe_chars` consecutive characters of it, about 13 words, are found too.
 
     A shorter item is one probe, with fewer edits allowed than it has disjoint `q`-grams. Items of fewer than
     `min_chars` characters would be found by chance and are not looked for. The work per document character
@@ -58,10 +58,13 @@ class Matching:
     def probes(self, length: int) -> list[tuple[int, int]]:
         if length < self.min_chars:
             return []
-        halves = 2 * max(length // self.probe_chars, 1)
-        return [(length * half // halves, length * (half + 2) // halves) for half in range(halves - 1)]
+        tiles, size = max(length // self.probe_chars, 1), min(length, self.probe_chars)
+        # A passage that is off from a probe by no more than the probe's budget is still within that budget.
+        starts = [*range(0, length - size, 2 * self.budgets(size) + 1), length - size]
+        tiling = pairwise(length * tile // tiles for tile in range(tiles + 1))
+        return sorted({*tiling, *((start, start + size) for start in starts)})
 
-    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+    def budgets(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
 
@@ -201,10 +204,13 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row, `doc_id`, whether it is `contaminated`, the `item_ids` that it holds and their `matches`."""
-    leaks = find_leaks(docs, benchmark, matching)
-    match = F.struct("item_id", "start", "end", "edits")
-    per_doc = leaks.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.collect_set(match).alias("found"))
+    """For each row, `doc_id`, whether it is `contaminated`, the `item_ids` that it holds, and their `matches`.
+
+    An item's match runs from the first of its probes to the last, and has the fewest `edits` of any.
+    """
+    per_item = find_leaks(docs, benchmark, matching).groupBy(F.struct("doc_id", "text_hash").alias("key"), "item_id")
+    hulls = per_item.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+    per_doc = hulls.groupBy("key").agg(F.collect_list(F.struct("item_id", "start", "end", "edits")).alias("found"))
     joined = docs.select("doc_id", row_key().alias("key")).join(per_doc, "key", "left")
     matches = F.sort_array(F.coalesce("found", F.array()))
     return joined.select(

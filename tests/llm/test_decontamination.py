@@ -80,6 +80,14 @@ def test_disguised_and_partial_items_are_found_and_clean_documents_are_not(spark
     ]
 
 
+def test_any_eighty_characters_of_an_item_are_found_but_not_fifty():
+    item = normalized(ITEMS[0])
+    index = ProbeIndex(pa.array([0]), [item], Matching())
+    for size, is_found in (80, True), (50, False):
+        excerpts = [f"qq{item[start : start + size]}qq" for start in range(len(item) - size + 1)]
+        assert len(set(index.search(pa.array(excerpts))["row"])) == is_found * len(excerpts)
+
+
 def test_a_match_gives_its_place_in_the_original_text(spark):
     text = "😀 İ  --  WHAT is the  capital, of Burkina Faso? Nobody knew."
     (leak,) = find_leaks(documents(spark, [text]), benchmark(spark, ["What is the capitol of Burkina Faso?"])).collect()
