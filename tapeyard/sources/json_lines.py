@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -19,7 +19,7 @@ from tapeyard.records import RecordKind
 # A number as JSON writes it.
 _NUMERAL = re.compile(r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+")
 # Spark's parser drops the sign of a bare -0 and gives up on very long numbers.
-_NOT_MISREAD = r"(?!-0[,}]|[^,}]{100})"
+_PLAIN_NUMBER = r"(?!-0[,}])-?+(?:0|[1-9]\d{0,40}+)(?:\.\d{1,40}+)?+(?:[eE][+-]?\d{1,3}+)?+"
 # A JSON text that spells no surrogate.
 _PLAIN_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4})*+"'
 # JSON can spell half of a surrogate pair, which no Unicode text can hold.
@@ -48,24 +48,32 @@ def parse_lines(lines: DataFrame, kind: RecordKind, zone: str, exchanges: Sequen
 
     @F.arrow_udf(decoded_type)
     def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array([decode_line(payload) for payload in payloads.to_pylist()], arrow_type)
+        given = payloads.is_valid().to_numpy(zero_copy_only=False)
+        decoded = pa.array([decode_line(payload) for payload in payloads.drop_null().to_pylist()], arrow_type)
+        return decoded.take(pa.array(given.cumsum() - 1, mask=~given))
 
     times = {
         field.name: parse_wall_clock(F.col(field.name), zone if field.name == "datetime" else None)
         for field in kind.schema
         if field.dataType == TimestampNTZType()
     }
-    is_ordinary = F.coalesce(F.col("payload").rlike(ordinary_line(kind)), F.lit(False))
-    unusual = lines.where(~is_ordinary).withColumn("decoded", decode("payload"))
-    typed = _parsed(lines.where(is_ordinary), kind).union(unusual).select("*", "decoded.*").withColumns(times)
+    unusual = F.when(F.isnull("ordinary"), F.coalesce("payload", F.lit("")))
+    filled = (F.coalesce(F.col("given")[f.name], F.lit(default_of(f, kind))).alias(f.name) for f in kind.schema)
+    typed = (
+        lines.withColumn("ordinary", ordinary_line(F.col("payload"), kind))
+        .withColumn("given", F.from_json("ordinary", StructType(members)))
+        .withColumn("decoded", F.coalesce(decode(unusual), F.struct(*filled, F.lit(None).alias("problem"))))
+        .select("*", "decoded.*")
+        .withColumns(times)
+    )
     bad_times = (F.when(F.isnotnull(f"decoded.{name}") & F.isnull(name), f"unreadable {name}") for name in times)
     reason = F.coalesce("problem", *bad_times, rejection_reason(kind, exchanges))
     judged = typed.select(*lines.columns, *kind.columns, reason.alias("reason"))
     return judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def ordinary_line(kind: RecordKind) -> str:
-    """A pattern for one flat JSON object whose known fields have the right types and are null only if they may be."""
+def ordinary_line(payload: Column, kind: RecordKind) -> Column:
+    """The line with its numbers unquoted if it is one flat object whose known fields have fitting values, or null."""
 
     def any_of(names: Iterable[str]) -> str:
         return f'(?:{"|".join(names) or "(?!)"})"'
@@ -73,30 +81,18 @@ def ordinary_line(kind: RecordKind) -> str:
     texts = any_of(field.name for field in kind.schema if field.dataType != DoubleType())
     optional = any_of(field.name for field in kind.schema if field.nullable)
     members = [
+        rf'(?!{texts})\w++": ?+{_PLAIN_NUMBER}',
         rf"{texts}: ?+{_PLAIN_TEXT}",
-        rf'(?!{texts})\w++": ?+(?:{_NOT_MISREAD}{_NUMERAL.pattern}|"{_NUMERAL.pattern}")',
         rf"{optional}: ?+null",
         rf'(?!{any_of(kind.columns)})\w*+": ?+(?:{_PLAIN_TEXT}|true|false|null)',
     ]
-    return rf'\A\{{(?:"(?:{"|".join(members)})(?:, ?+(?=")|(?=\}})))*+\}}\z'
+    pattern = rf'\A\{{(?:"(?:{"|".join(members)})(?:, ?+(?=")|(?=\}})))*+\}}\z'
+    numbers = any_of(field.name for field in kind.schema if field.dataType == DoubleType())
+    unquoted = F.regexp_replace(payload, rf'("{numbers}: ?+)"({_NUMERAL.pattern})"(?=[,}}])', "$1$2")
+    return F.when(payload.rlike(pattern), payload).when(unquoted.rlike(pattern), unquoted)
 
 
-def _parsed(ordinary: DataFrame, kind: RecordKind) -> DataFrame:
-    """Add what `_line_decoder` would make of each line."""
-    as_texts = StructType([StructField(name, StringType()) for name in kind.columns])
-    members = []
-    for field in kind.schema:
-        value = F.col("texts")[field.name]
-        if field.dataType == DoubleType():
-            # Spark's parser hands over a number that overflows as "Infinity", with the quotes.
-            value = F.btrim(value, F.lit('"')).cast("double")
-        members.append(F.coalesce(value, F.lit(default_of(field, kind))).alias(field.name))
-    decoded = F.struct(*members, F.lit(None).cast("string").alias("problem"))
-    parsed = ordinary.withColumn("texts", F.from_json("payload", as_texts))
-    return parsed.select(*ordinary.columns, decoded.alias("decoded"))
-
-
-def _line_decoder(kind: RecordKind) -> Callable[[str | None], dict]:
+def _line_decoder(kind: RecordKind) -> Callable[[str], dict]:
     """A function from one line to its numbers and texts, or to the `problem` with it.
 
     `from_json` cannot do this for any line: it confuses an absent member with a null and a number with a text, and
@@ -107,9 +103,9 @@ def _line_decoder(kind: RecordKind) -> Callable[[str | None], dict]:
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
 
-    def decode(payload: str | None) -> dict:
+    def decode(payload: str) -> dict:
         try:
-            members = json.loads(payload or "", parse_int=float, parse_constant=refuse)
+            members = json.loads(payload, parse_int=float, parse_constant=refuse)
         except (ValueError, RecursionError):
             members = None
         if not isinstance(members, dict):

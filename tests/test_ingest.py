@@ -8,6 +8,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tapeyard import BARS, TICKS, MarketStore
 from tapeyard.operators.overview import describe_series
@@ -89,13 +90,13 @@ def test_ordinary_lines_stay_out_of_python_and_are_read_as_python_would(spark, m
     plain = [line(), line(volume="1.5e3", name='say "é"', bid_price_2=None, localtime=None, extra=True)]
     rows = [{"n": n, "payload": text} for n, text in enumerate(plain + payloads)]
     lines = frame(spark, rows, "n int, payload string")
-    assert values(lines.where("n < 2"), lines.payload.rlike(ordinary_line(TICKS))) == [(True,)] * 2
+    assert values(lines.where("n < 2"), ordinary_line(lines.payload, TICKS).isNotNull()) == [(True,)] * 2
 
     def parsed():
         return parse_lines(lines, TICKS, ZONE, None).selectExpr("n", "to_json(struct(*)) AS everything")
 
     by_both_routes = parsed()
-    monkeypatch.setattr(json_lines, "ordinary_line", lambda _: "(?!)")
+    monkeypatch.setattr(json_lines, "ordinary_line", lambda *_: F.lit(None).cast("string"))
     assert_same_rows(by_both_routes, parsed())
 
 
