@@ -93,11 +93,13 @@ def split_rows(feed: DataFrame, kind: RecordKind, exchanges: Sequence[str] | Non
     return split_by_reason(feed.withColumn("reason", rejection_reason(kind, exchanges)))
 
 
-def refused_batches(feed: DataFrame, kind: RecordKind, exchanges: Sequence[str] | None) -> DataFrame:
-    """Each `batch_id` with an invalid row; `invalid_seq` and `reason` describe the first such row."""
+def refused_batches(
+    feed: DataFrame, kind: RecordKind, exchanges: Sequence[str] | None, batch: Sequence[str] = ("batch_id",)
+) -> DataFrame:
+    """Each `batch` with an invalid row; `invalid_seq` and `reason` describe the first such row."""
     _, invalid = split_rows(feed, kind, exchanges)
     first = F.min(F.struct(F.col("seq").alias("invalid_seq"), "reason"))
-    return invalid.groupBy("batch_id").agg(first.alias("first")).select("batch_id", "first.*")
+    return invalid.groupBy(*batch).agg(first.alias("first")).select(*batch, "first.*")
 
 
 def split_batches(feed: DataFrame, refused: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -120,7 +120,7 @@ def resume_interrupted_tick_save(spark: SparkSession, folder: str, root: str | N
     snapshot = Snapshot(spark, folder)
     store, feed = store_in_order(snapshot, TICKS, root), snapshot.feed(TICKS)
     records, _ = screen_feed(store.ticks, feed, snapshot.exchange_codes)
-    store.ticks.write_rows(records, "seq", snapshot.name_of("tick_feed"))
+    store.ticks.write_rows(records, "seq")
     lagging = store.ticks.overview_table.read()
     at_stop = materialize(lagging.select(*TICKS.series, F.col("count").alias("count_at_stop")))
 

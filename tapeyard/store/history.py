@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,17 @@ GATEWAY_NAME = "DB"
 # Longer bars get at least these periods, so that a series has several hundred rows in each.
 _LEAST_GRAINS = {"1h": MONTHLY, "d": YEARLY, "w": YEARLY}
 
-# Beside each record lies the highest `seq` that each named feed has sent for its key.
+# Beside each record lies the `seq` under which each feed last wrote its key.
 _SEQS = StructField("feed_seqs", MapType(StringType(), LongType()))
 
 
+class Feed(NamedTuple):
+    """A source of numbered rows. With `only_newer`, a row is skipped unless it is newer than the feed's last."""
+
+    name: str
+    only_newer: bool = True
+
+
 class History:
     """The bars or the ticks of a store.
 
@@ -57,7 +65,7 @@ class History:
         self.counts = SeriesCounts(root / f"{kind.name}_counts", self.table, kind)
         self.tables = [self.table, self.overview_table, self.counts.table]
         self.exchanges = ExchangeList(root / "exchanges")
-        self.lease = lease_of(root, kind)
+        self.lease = Lease(root, kind.name)
 
     # Reading
 
@@ -183,7 +191,7 @@ class History:
         self,
         records: DataFrame,
         order: str | None = None,
-        feed: str | None = None,
+        feed: Feed | None = None,
         *,
         stream: bool = False,
         saved: DataFrame | None = None,
@@ -191,8 +199,8 @@ class History:
         """Save records that are valid, in store time and the same at every reading: data first, then the overview.
 
         Of the rows of one key, that with the greatest `order` wins; without it, keys must be unique. If they come
-        from a named `feed`, a row is skipped when that feed has sent its key with as great an `order` before, so
-        that a late or repeated row undoes nothing. Between feeds and plain saves, the later write wins.
+        from a `feed`, that number is stored with them, so that a late or repeated row of the same feed need undo
+        nothing. Between different feeds and plain saves, the later write wins.
         `saved` is what the overview is told about the records, by default their true figures.
         """
         with self.writing(), scratch_scope():
@@ -202,7 +210,7 @@ class History:
                 (self.extend_overview if stream else self.refresh_overview)(saved, buckets)
 
     def write_rows(
-        self, records: DataFrame, order: str | None = None, feed: str | None = None
+        self, records: DataFrame, order: str | None = None, feed: Feed | None = None
     ) -> tuple[DataFrame, set[int]]:
         """The first half of `commit`. Returns the winner of each key, and their buckets."""
         key, table = self.kind.key, self.table
@@ -313,17 +321,15 @@ def _has_values(values: dict[str, str]) -> Column:
     return reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
 
 
-def _due_from(feed: str, batch: DataFrame) -> DataFrame:
-    """The rows that are newer than what `feed` has sent for their keys, with their `seq` entered for it."""
-    known, own = F.col("stored")[_SEQS.name], F.create_map(F.lit(feed), F.col("seq").cast("long"))
-    entered = F.coalesce(F.map_concat(F.map_filter(known, lambda name, _: name != feed), own), own)
-    return batch.where(known[feed].isNull() | (known[feed] < F.col("seq"))).withColumn(_SEQS.name, entered)
+def _due_from(feed: Feed, batch: DataFrame) -> DataFrame:
+    """The rows to be written, each with its `seq` entered for the feed beside those of other feeds."""
+    known, own = F.col("stored")[_SEQS.name], F.create_map(F.lit(feed.name), F.col("seq").cast("long"))
+    if feed.only_newer:
+        batch = batch.where(known[feed.name].isNull() | (known[feed.name] < F.col("seq")))
+    others = F.map_filter(known, lambda name, _: name != feed.name)
+    return batch.withColumn(_SEQS.name, F.coalesce(F.map_concat(others, own), own))
 
 
 def from_no_feed(records: DataFrame) -> DataFrame:
     """`records` as rows of a history's table."""
     return records.withColumn(_SEQS.name, F.lit(None).cast(_SEQS.dataType))
-
-
-def lease_of(root: Folder, kind: RecordKind) -> Lease:
-    return Lease(root / "leases" / kind.name)

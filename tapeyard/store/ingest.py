@@ -19,8 +19,11 @@ from tapeyard.operators.validation import (
 from tapeyard.session import run_together
 from tapeyard.sources.files import materialize, scratch_scope, staged
 from tapeyard.sources.json_lines import parse_lines
-from tapeyard.store.history import History
-from tapeyard.store.quarantine import Quarantine, unnamed_delivery
+from tapeyard.store.history import Feed, History
+from tapeyard.store.quarantine import Quarantine
+
+# All journals of save calls count as one feed. Only a resubmitted row is held against the `seq` stored for it.
+_SAVE_CALLS = "save calls"
 
 
 def screen_feed(history: History, feed: DataFrame, exchanges: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
@@ -37,40 +40,35 @@ def save_feed(
 
     `feed` has the kind's `feed_schema`. A call (`batch_id`) with any invalid row is refused whole, as
     `History.save` would refuse it, and goes to the quarantine "refused_batches". The highest `seq` of a key wins.
-    Saving a named `delivery` again changes no record, not even one that was corrected in between.
     """
-    delivery = delivery or unnamed_delivery()
     with history.writing(), scratch_scope():
         accepted, refused = screen_feed(history, feed, exchanges)
         run_together(
             history.spark,
-            lambda: history.commit(accepted, "seq", delivery),
+            lambda: history.commit(accepted, "seq", Feed(_SAVE_CALLS, only_newer=False)),
             lambda: Quarantine(history, "refused_batches").put(refused, delivery),
         )
 
 
 def resubmit(history: History) -> None:
-    """Judge the refused batches and the refused live rows again, as after admitting an exchange, and save what passes.
+    """Check the refused batches and live rows again, as after admitting an exchange, and save those that pass.
 
-    A row does not replace one that its own delivery or feed sent later. What still fails stays, with its new reason.
+    A row does not replace one that came the same way with a higher `seq`. What still fails stays, with its reason.
     """
     kind = history.kind
 
-    def settle(quarantine: Quarantine, judged: DataFrame, feed: str) -> None:
-        with staged(judged) as rows:
-            history.commit(in_store_time(rows.where("reason IS NULL"), history.zone), "seq", feed)
+    def settle(quarantine: Quarantine, checked: DataFrame, feed: str) -> None:
+        with staged(checked) as rows:
+            history.commit(in_store_time(rows.where("reason IS NULL"), history.zone), "seq", Feed(feed))
             quarantine.revise(rows)
 
-    def named_in(quarantine: Quarantine, column: str) -> list[str]:
-        return sorted(row[0] for row in quarantine.read("feed string").select(column).dropna().distinct().collect())
-
     batches, singles = Quarantine(history, "refused_batches"), Quarantine(history, "invalid_rows")
     with history.writing():
-        exchanges = history.exchanges.read()
-        for delivery in named_in(batches, "delivery"):
-            sent = batches.read().where(F.col("delivery") == delivery).drop("invalid_seq", "reason")
-            settle(batches, lookup(sent, refused_batches(sent, kind, exchanges), ["batch_id"], "left"), delivery)
-        for feed in named_in(singles, "feed"):
+        exchanges, call = history.exchanges.read(), ["delivery", "batch_id"]
+        if not batches.read().isEmpty():
+            sent = batches.read().drop("invalid_seq", "reason")
+            settle(batches, lookup(sent, refused_batches(sent, kind, exchanges, call), call, "left"), _SAVE_CALLS)
+        for (feed,) in sorted(singles.read("feed string").select("feed").dropna().distinct().collect()):
             sent = singles.read().where(F.col("feed") == feed)
             settle(singles, sent.withColumn("reason", rejection_reason(kind, exchanges)), feed)
 

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from tapeyard.sources.files import Folder, WorkFolder
 
+_FOLDER = "leases"
 _REVOKED = "revoked.json"
 # Two writers that ask at the same moment both step back, so each asks a few times before it gives up.
 _LEAST_ATTEMPTS = 3
@@ -28,8 +29,12 @@ class Lease:
     cannot be told from a dead one; that of a killed application stays until somebody revokes it.
     """
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    def __init__(self, root: Folder, name: str):
+        self.folder = root / _FOLDER / name
+
+    @classmethod
+    def all_under(cls, root: Folder) -> list[Lease]:
+        return [cls(root, name) for name in (root / _FOLDER).names("*")]
 
     @contextmanager
     def held(self, patience: float = 0.0) -> Iterator[bool]:

@@ -7,11 +7,11 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeyard.records import BARS, KINDS, TICKS, RecordKind
+from tapeyard.records import BARS, TICKS, RecordKind
 from tapeyard.sources.files import Folder
 from tapeyard.sources.table import GRAINS
-from tapeyard.store.history import History, lease_of
-from tapeyard.store.lease import StoreBusy
+from tapeyard.store.history import History
+from tapeyard.store.lease import Lease, StoreBusy
 
 _SETTINGS_FILE = "store.json"
 _DEFAULTS = {"zone": "UTC", "buckets": 16, "period": "day"}
@@ -81,8 +81,8 @@ class MarketStore:
 
     @staticmethod
     def unlock(spark: SparkSession, root: str) -> list[str]:
-        """Make a store writable again whose writer was killed, and return the claims that stood in the way."""
-        return [claim for kind in KINDS for claim in lease_of(Folder(spark, str(root)), kind).revoke()]
+        """Make a store or live table writable again whose writer was killed. Returns the claims revoked."""
+        return [claim for lease in Lease.all_under(Folder(spark, str(root))) for claim in lease.revoke()]
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:

@@ -11,10 +11,6 @@ from tapeyard.session import small_frame
 from tapeyard.store.history import History
 
 
-def unnamed_delivery() -> str:
-    return f"unnamed-{uuid.uuid4().hex[:16]}"
-
-
 class Quarantine:
     """The table `quarantine/<kind>_<topic>`, partitioned by the delivery that the rows came with."""
 
@@ -23,7 +19,7 @@ class Quarantine:
 
     def put(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Keep `rows`. A named delivery replaces its earlier self, so a rerun doubles nothing."""
-        self.revise(rows.withColumn("delivery", F.lit(delivery or unnamed_delivery())))
+        self.revise(rows.withColumn("delivery", F.lit(delivery or f"unnamed-{uuid.uuid4().hex}")))
 
     def revise(self, rows: DataFrame) -> None:
         """Make `rows` the content of their deliveries. Those without a `reason` no longer stand refused."""

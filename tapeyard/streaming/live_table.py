@@ -22,7 +22,7 @@ from tapeyard.streaming.feed_log import FeedLog
 
 _SETTINGS_FILE = "settings.json"
 # How many seconds a micro-batch and a compaction wait for each other.
-_PATIENCE = 3600
+_PATIENCE = 600
 
 
 class LiveTable(ABC):
@@ -42,7 +42,7 @@ class LiveTable(ABC):
         settings = folder.read_note(_SETTINGS_FILE)
         self.spark = folder.spark
         self.folder = folder
-        self.lease = Lease(folder / "lease")
+        self.lease = Lease(folder, "table")
         self.zone, self.buckets, self.grain = settings["zone"], settings["buckets"], settings["grain"]
 
     @property

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapeyard.operators.validation import in_store_time, split_rows
 from tapeyard.session import run_together
-from tapeyard.store.history import History
+from tapeyard.store.history import Feed, History
 from tapeyard.store.quarantine import Quarantine
 from tapeyard.streaming.batches import on_each_batch
 
@@ -27,14 +27,15 @@ class Recorder:
 
     Every saved series gets its true count and wider bounds. With `recount=False` the overview is only extended,
     which counts corrections and replays again. Each micro-batch holds the lease, for which it waits up to
-    `patience` seconds, and other writers can take their turn in between.
+    `patience` seconds, and other writers can take their turn in between. A recorder that was killed within a
+    micro-batch can be restarted once the store has been unlocked.
     """
 
     history: History
     exchanges: Sequence[str] | None = None
     name: str = "live"
     recount: bool = True
-    patience: float = 3600.0
+    patience: float = 600.0
 
     def follow(self, feed: DataFrame) -> DataStreamWriter:
         """The job's writer. Its checkpoint lies in the store, under the recorder's `name`."""
@@ -46,8 +47,9 @@ class Recorder:
         history, quarantine = self.history, Quarantine(self.history, "invalid_rows")
         with history.writing(self.patience):
             valid, invalid = split_rows(batch, history.kind, history.exchanges.narrowed_to(self.exchanges))
+            records = in_store_time(valid, history.zone)
             run_together(
                 history.spark,
-                lambda: history.commit(in_store_time(valid, history.zone), "seq", self.name, stream=not self.recount),
+                lambda: history.commit(records, "seq", Feed(self.name), stream=not self.recount),
                 lambda: quarantine.put(invalid.withColumn("feed", F.lit(self.name)), f"{self.name}-{number}"),
             )
