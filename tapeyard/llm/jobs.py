@@ -92,15 +92,15 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies among the training sequences."""
-    return packing_layout(read_table(spark, folder, "documents"), tokenizers)
+    """Where each piece of each document lies among the training sequences, with a checksum instead of its ids."""
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizers)
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Pack `docs`, each ended by the id 1, and give each piece's place with a checksum instead of its ids."""
+def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """`docs`, each ended by the id 1, in pieces that fit a sequence, with their ids and a checksum of those."""
     pieces = cut_pieces(docs, _encoder(docs.sparkSession, tokenizers, end_id=1), SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digests, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:

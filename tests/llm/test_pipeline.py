@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -79,6 +80,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 0, "text": prose(0), "lang": "aa"}])
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    (sequence,) = spark.read.parquet(f"{folder}/sequences").collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == plain_ids(prose(0), 1) + [0] * (2048 - sequence.n_tokens)
+
+
 def test_the_example_in_the_guide_runs(spark, tmp_path):
     guide = (resources.files("tapeyard.llm") / "README.md").read_text()
     example = re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1]
