@@ -6,14 +6,18 @@ but the last return the columns that they were given, whatever their names. An e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeyard import build_session
 from tapeyard.llm.corpus import keeping_columns
 from tapeyard.llm.decontamination import drop_leaks
-from tapeyard.llm.jobs import packing_layout, read_table, surrogate_key
+from tapeyard.llm.jobs import SEQUENCE_TOKENS, read_table, surrogate_key, training_pieces
 from tapeyard.llm.language import LanguageModel, keep_known_languages
 from tapeyard.llm.near_duplicates import drop_near_duplicates
+from tapeyard.llm.packing import assemble_sequences, place_pieces
 from tapeyard.llm.surrogates import replace_entities
 from tapeyard.sources.files import scratch_folder
 
@@ -48,8 +52,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 2,048 tokens. A null text is packed as an empty one."""
-    return packing_layout(docs)
+    """Cut each row into pieces of token ids and place those in sequences. A null text is packed as an empty one."""
+    return place_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -71,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = output
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn a corpus into padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    placed = run(SparkSession.getActiveSession() or build_session(), options.corpus)
+    assemble_sequences(placed, SEQUENCE_TOKENS).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
