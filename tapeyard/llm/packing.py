@@ -23,8 +23,8 @@ from tapeyard.llm.tokens import TOKEN_BATCH_BYTES, TextEncoder
 from tapeyard.session import small_frame
 from tapeyard.sources.files import materialize
 
-_PIECES_PER_GROUP = 100_000
-_MIN_GROUPS_PER_LENGTH = 64
+_PIECES_PER_GROUP = 10_000
+_MIN_GROUPS_PER_LENGTH = 1024
 _SLOTS = "slot_length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
 
 
