@@ -25,8 +25,9 @@ from tapeyard.sources.files import materialize, staged
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_HITS_AT_ONCE = 2_000_000
-_BANDS_AT_ONCE = 20_000
+_BATCH_BYTES = 1 << 19
+_HITS_AT_ONCE = 250_000
+_BANDS_AT_ONCE = 5_000
 # A hit is one integer, with its probe above this many bits and its diagonal in them.
 _DIAGONAL_BITS = 36
 _MATCHES = "item_id long, item_start long, item_end long, start long, end long, edits long"
@@ -196,7 +197,7 @@ def find_leaks(
     def search(items: pa.Table) -> DataFrame:
         index = ProbeIndex(items["item_id"].combine_chunks(), items["text"].to_pylist(), matching)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        found = materialize(annotate(docs, lambda texts: shared.value.search(texts), _MATCHES, carry, 1 << 20))
+        found = materialize(annotate(docs, lambda texts: shared.value.search(texts), _MATCHES, carry, _BATCH_BYTES))
         shared.destroy()
         return found.select("key.*", *found.columns[1:])
 

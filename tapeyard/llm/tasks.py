@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import re
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,7 +26,7 @@ from tapeyard.sources.files import WorkFolder, shared_folder
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 _TEXT = "_whole_text"
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -40,6 +42,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([_as_type(columns[field.name], field.type) for field in layout], schema=layout)
+        _return_free_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -117,6 +120,13 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its two allocators would each keep the pages of their greatest need."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _as_type(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

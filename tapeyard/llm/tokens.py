@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from tapeyard.llm.arrays import Words
 
 # Larger batches than other kernels take, because each one is held against all remembered words.
-TOKEN_BATCH_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_500_000
+TOKEN_BATCH_BYTES = 3 << 20
+_REMEMBERED_WORDS = 1_000_000
 _STRINGS_PER_CALL = 2_000
 _SPACING_PROBE = " It's  two,\tthree\n\n4 5 . é\r\nend "
 
@@ -44,11 +44,11 @@ class TextEncoder:
             whole, *words = _Worker(definition).encode(probes).to_pylist()
             if whole != [token for word in words for token in word]:
                 raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-        return cls(spark.sparkContext.broadcast(definition), end_id, by_word)
+        return cls(spark.sparkContext.broadcast(_Definition(definition)), end_id, by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit integers, each text's followed by the end id, and bounds."""
-        worker = _worker(self.definition.value)
+        worker = self.definition.value.worker
         if self.by_word:
             words = Words.of(texts)
             encoded = worker.recall(words.vocabulary).take(words.ids)
@@ -61,6 +61,17 @@ class TextEncoder:
         return ids, bounds + np.arange(len(bounds))
 
 
+@dataclass
+class _Definition:
+    """What is broadcast. A process keeps the `worker` from task to task, and frees it along with the broadcast."""
+
+    json: str
+
+    @cached_property
+    def worker(self) -> _Worker:
+        return _Worker(self.json)
+
+
 class _Worker:
     """A tokenizer, and the ids of the words that this process has met most often."""
 
@@ -100,6 +111,3 @@ class _Worker:
         self.uses = np.append(self.uses, np.zeros(len(new), np.int32))
         self.uses[places] += 1
         return self.ids.take(places)
-
-
-_worker = lru_cache(maxsize=1)(_Worker)
