@@ -18,8 +18,8 @@ from tapeyard.llm.arrays import Words
 
 # Larger batches than other kernels take, because each one is held against all remembered words.
 TOKEN_BATCH_BYTES = 3 << 20
-_REMEMBERED_WORDS = 1_000_000
-_STRINGS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 1_500_000
+_STRINGS_PER_CALL = 200
 _SPACING_PROBE = " It's  two,\tthree\n\n4 5 . é\r\nend "
 
 
