@@ -14,12 +14,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tapeyard.llm.arrays import Words
+from tapeyard.llm.arrays import Words, as_lists
 
 # Larger batches than other kernels take, because each one is held against all remembered words.
 TOKEN_BATCH_BYTES = 3 << 20
 _REMEMBERED_WORDS = 1_500_000
 _STRINGS_PER_CALL = 200
+_MARKER = "~"
 _SPACING_PROBE = " It's  two,\tthree\n\n4 5 . é\r\nend "
 
 
@@ -82,18 +83,30 @@ class _Worker:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(self.tokenizer.get_vocab().values()))))
+        self.marker_ids = self.tokenizer.encode(_MARKER, add_special_tokens=False).ids
         self.words = pa.array([], pa.string())
         self.ids = self.encode(self.words)
         self.uses = np.zeros(0, np.int32)
 
-    def encode(self, strings: pa.Array) -> pa.ListArray:
+    def encode(self, strings: pa.Array, as_words: bool = False) -> pa.ListArray:
         parts = [pa.array([], self.id_lists)]
         for begin in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings[begin : begin + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self.id_lists))
+            parts.append(self._encode_joined(some) if as_words else self._encode_each(some))
         return pa.concat_arrays(parts)
 
+    def _encode_each(self, strings: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self.id_lists)
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """One string with a marker after each word is faster than many, unless a word has the marker's id too."""
+        ids = self._encode_each([f" {_MARKER} ".join([*words, ""])]).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self.marker_ids[0]) if len(self.marker_ids) == 1 else []
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def recall(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words."""
         if len(self.words) > _REMEMBERED_WORDS:
@@ -106,7 +119,7 @@ class _Worker:
         places[wanted_as[known]] = known
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        self.ids = pa.concat_arrays([self.ids, self.encode(new)])
+        self.ids = pa.concat_arrays([self.ids, self.encode(new, as_words=True)])
         self.words = pa.concat_arrays([self.words, new])
         self.uses = np.append(self.uses, np.zeros(len(new), np.int32))
         self.uses[places] += 1

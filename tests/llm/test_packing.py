@@ -17,7 +17,7 @@ from tapeyard.llm.tokens import TextEncoder
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, table_rows, tokenizer_path, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, values
 
-FRAGMENTS = [*"aBΣ'st1.é \t\n\x0b\x1c\x85\xa0́ 😀", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aBΣ'st1.é \t\n\x0b\x1c\x85\xa0́ 😀", "'ll", "~", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
