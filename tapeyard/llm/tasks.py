@@ -27,6 +27,7 @@ from tapeyard.sources.files import WorkFolder, shared_folder
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 BATCH_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT = "_whole_text"
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -34,8 +35,14 @@ _supplied_contexts: WeakSet = WeakSet()
 def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Run `kernel` over the batches of each partition. It yields columns by name, which are cast to `schema`."""
-    _supply_package(rows.sparkSession)
+    """Run `kernel` over the batches of each partition. It yields columns by name, which are cast to `schema`.
+
+    Spark's default batches hold up to 64 MB, several times over on both sides. Unless the session has its own
+    `ARROW_BATCH_SETTING`, that is lowered; it has to stay so, as the result is computed later.
+    """
+    _supply_package(spark := rows.sparkSession)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 3 * BATCH_BYTES)
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     layout = to_arrow_schema(fields)
 

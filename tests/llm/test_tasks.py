@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from tapeyard.llm.tasks import annotate
+import pytest
+
+from tapeyard.llm.tasks import ARROW_BATCH_SETTING, annotate, map_batches
 from tests.llm.support import documents
 from tests.support import values
 
 
+@pytest.mark.parametrize("own_setting, megabytes", [(None, 3), ("1m", 1)])
+def test_batches_are_small_and_a_sessions_own_size_stands(spark, own_setting, megabytes):
+    session = spark.newSession()
+    if own_setting:
+        session.conf.set(ARROW_BATCH_SETTING, own_setting)
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    sizes = map_batches(texts, lambda batches: ({"size": [batch.nbytes]} for batch in batches), "size long")
+    assert max(row.size for row in sizes.collect()) == pytest.approx(megabytes << 20, rel=0.05)
+
+
 def test_a_portion_ends_with_the_text_that_fills_it_and_no_text_is_cut(spark):
     docs = documents(spark, ["x" * size for size in (40, 40, 40, 500, 10)] + [None]).coalesce(1)
 
