@@ -11,6 +11,7 @@ from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +24,8 @@ from tapeyard.sources.files import materialize, staged
 
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])|["')\]»’”]{0,3}(?=\s))\s*)""")
 _WORD = re.compile(r"(\S+)\s*")
-# A sentence of more words is a run-on, and is broken after about every `_WORDS_PER_CLAUSE`th word.
-_RUN_ON_WORDS = 40
-_WORDS_PER_CLAUSE = 6
+# The longest clause of a run-on. On average they are half as long.
+_CLAUSE_WORDS = 12
 _REMOVED = "n_removed_sentences long, n_removed_chars long, removed array<struct<start: long, end: long>>"
 
 
@@ -35,14 +35,21 @@ class Spans:
 
     Repeated spans are removed only where they cover `min_words` consecutive words, since a few short sentences
     recur by chance. Spans are compared as 64-bit hashes of their words, whatever the white space between them.
+
+    A sentence of more than `run_on_words` words counts as several short clauses. So a verbatim repeat is certain
+    to be found, wherever it begins and ends, if it has `2 * run_on_words + min_words` words. With the defaults,
+    43 words are enough if no sentence ends among them, and 20 if they are whole sentences.
     """
 
     sentences: int = 3
     min_words: int = 20
+    run_on_words: int = 40
 
     def __post_init__(self):
         if self.sentences < 1 or self.min_words < 1:
             raise ValueError("a span needs at least one sentence and one word")
+        if self.run_on_words < _CLAUSE_WORDS:
+            raise ValueError(f"run_on_words must be at least {_CLAUSE_WORDS}")
 
     def find(self, texts: pa.Array) -> Columns:
         """Each text's spans: their hashes, their places, and whether the same text had them `again` before.
@@ -51,7 +58,7 @@ class Spans:
         """
         counts, hashes, words = [], [], []
         for text in texts.to_pylist():
-            own = [sentence.split() for sentence in split_sentences(text)]
+            own = [sentence.split() for sentence in split_sentences(text, self.run_on_words)]
             counts.append(len(own))
             words += map(len, own)
             hashes += [xxh3_64_intdigest(" ".join(sentence).encode()) for sentence in own]
@@ -69,7 +76,7 @@ class Spans:
 
     def cut(self, text: str, places: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
         """`text` without the spans at `places`, the number of sentences removed, and their character ranges."""
-        sentences = split_sentences(text)
+        sentences = split_sentences(text, self.run_on_words)
         covered = [False] * len(sentences)
         for first, further in (divmod(place, self.sentences) for place in places):
             covered[first : first + further + 1] = [True] * (further + 1)
@@ -86,25 +93,32 @@ class Spans:
         return "".join(kept), count, removed
 
 
-def split_sentences(text: str) -> list[str]:
+def split_sentences(text: str, run_on_words: int = Spans.run_on_words) -> list[str]:
     """Pieces that make up `text` again, each with the white space after it.
 
     A sentence ends at a line break, at a full-width stop, or at `.`, `!`, `?` or `…` before white space, with
-    any closing quotes. A run-on, as in text without punctuation, is further broken after words picked by their
-    hash, so that a passage within it breaks at the same places wherever it stands. White space alone is no sentence.
+    any closing quotes. A run-on, as in text without punctuation, is further broken into clauses. White space
+    alone is no sentence.
     """
     body = text.lstrip()
     *parts, last = _SENTENCE_END.split(body)
     sentences = [*map(add, parts[::2], parts[1::2]), *([last] if last else [])]
     if sentences:
         sentences[0] = text[: len(text) - len(body)] + sentences[0]
-    return [clause for sentence in sentences for clause in _clauses(sentence)]
+    return [clause for sentence in sentences for clause in _clauses(sentence, run_on_words)]
+
 
+def _clauses(sentence: str, run_on_words: int) -> list[str]:
+    """Break a run-on after the word with the least hash in each window (winnowing, Schleimer et al. 2003).
 
-def _clauses(sentence: str) -> list[str]:
-    if len(sentence) <= 2 * _RUN_ON_WORDS or len(sentence.split()) <= _RUN_ON_WORDS:
+    Between its first and its last window, a passage then breaks at the same places wherever it stands.
+    """
+    if len(sentence) <= 2 * run_on_words or len(sentence.split()) <= run_on_words:
         return [sentence]
-    ends = {word.end() for word in _WORD.finditer(sentence) if zlib.crc32(word[1].encode()) % _WORDS_PER_CLAUSE == 0}
+    words = list(_WORD.finditer(sentence))
+    hashes = np.array([zlib.crc32(word[1].encode()) for word in words], np.uint32)
+    least = sliding_window_view(hashes, _CLAUSE_WORDS).argmin(axis=1)
+    ends = {words[first + place].end() for first, place in enumerate(least.tolist())}
     return [sentence[begin:end] for begin, end in pairwise(sorted({0, *ends, len(sentence)}))]
 
 
