@@ -178,13 +178,14 @@ class Table:
         if rewritten:
             self.overwrite(upserted(self.read(rewritten), rows, self.key))
 
-    def remove(self, unwanted: DataFrame) -> DataFrame:
+    def remove(self, unwanted: DataFrame, buckets: Collection[int] | None = None) -> DataFrame:
         """Remove the rows that agree with one of the distinct rows of `unwanted`, which name an instrument.
 
         Only partitions that hold such rows are rewritten. Returns what was found, with its `count` of rows.
+        If they are known, pass the `buckets` of `unwanted`.
         """
         on, places = unwanted.columns, self.partition_columns
-        stored = self.read_buckets(self.buckets_of(unwanted))
+        stored = self.read_buckets(self.buckets_of(unwanted) if buckets is None else buckets)
         marked = lookup(stored, unwanted.withColumn("found", F.struct(on)), on, "left")
         census = materialize(self.placed(marked).groupBy(F.struct(places).alias("place"), "found").count())
         touched = census.groupBy("place").agg(F.count("found").alias("hits"), F.bool_or(F.isnull("found")))

@@ -50,9 +50,9 @@ class SeriesCounts:
         both = self.table.read_buckets(buckets).unionByName(inserted.select(*self.series, F.lit(1).alias("count")))
         self.table.overwrite(both.groupBy(self.series).agg(F.sum("count").alias("count")).where("count > 0"))
 
-    def forget(self, deleted: DataFrame) -> None:
+    def forget(self, deleted: DataFrame, buckets: Collection[int]) -> None:
         emptied = deleted.select(*self.series, F.lit(0).alias("left"))
-        both = self.table.read_buckets(self.table.buckets_of(deleted)).join(emptied, self.series, "left")
+        both = self.table.read_buckets(buckets).join(emptied, self.series, "left")
         self.table.overwrite(both.withColumn("count", F.coalesce("left", "count")))
 
     def reset(self, counted: DataFrame) -> None:

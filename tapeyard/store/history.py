@@ -18,7 +18,7 @@ from tapeyard.operators import overview as overviews
 from tapeyard.operators.keyed import latest_per_key, lookup
 from tapeyard.operators.ranges import fetch_ranges, is_valid_range
 from tapeyard.operators.timeline import Timeline
-from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, split_rows
+from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, rejection_reason
 from tapeyard.records import RecordKind
 from tapeyard.session import run_together, small_frame
 from tapeyard.sources.files import Folder, materialize, scratch_scope, staged
@@ -176,15 +176,9 @@ class History:
             raise InvalidRecords(f"positional bookkeeping needs the column {order}")
         rows = conform(batch, kind, self.zone, keep=[order] if is_ordered else [])
         with self.writing(), scratch_scope():
-            rows = materialize(rows)
-            _, invalid = split_rows(rows, kind, self.exchanges.narrowed_to(exchanges))
-            if reason := invalid.agg(F.min("reason")).first()[0]:
-                raise InvalidRecords(f"batch refused: {reason}")
-            if is_ordered:
-                saved = overviews.describe_by_position(rows, kind.series, order) if positional else None
-                self.commit(rows, order, stream=stream, saved=saved)
-            else:
-                self.commit(self._unambiguous(rows), stream=stream)
+            rows = self._accepted(materialize(rows), self.exchanges.narrowed_to(exchanges), is_ordered)
+            saved = overviews.describe_by_position(rows, kind.series, order) if positional else None
+            self.commit(rows, order if is_ordered else None, stream=stream, saved=saved)
         return True
 
     def commit(
@@ -247,18 +241,18 @@ class History:
 
     def delete(self, series: Sequence[str]) -> int:
         """Remove a whole series and its overview row. Returns the number of records that it had."""
-        doomed = small_frame(self.spark, [self._named(series).values()], self.kind.series_schema)
-        with scratch_scope():
-            outcome = self.delete_many(doomed).first()
-        return outcome.deleted_rows if outcome else 0
+        named = self._named(series)
+        doomed = small_frame(self.spark, [named.values()], self.kind.series_schema)
+        with self.writing(), scratch_scope():
+            stored, _ = self._remove(doomed, {self.table.bucket_of(named["symbol"], named["exchange"])})
+            return sum(found["count"] for found in stored.collect())
 
     def delete_many(self, doomed: DataFrame) -> DataFrame:
         """Remove every series that `doomed` names. Returns each with its `deleted_rows` and `overview_removed`."""
         series = self.kind.series
-        with self.writing(), self.counts.changing():
+        with self.writing():
             doomed = materialize(doomed.select(series).dropna().distinct())
-            removals = (self.table.remove, self.overview_table.remove, self.counts.forget)
-            stored, listed, _ = run_together(self.spark, *(partial(remove, doomed) for remove in removals))
+            stored, listed = self._remove(doomed, self.table.buckets_of(doomed))
         return (
             doomed.join(stored.withColumnRenamed("count", "deleted_rows"), series, "left")
             .join(listed.select(*series, F.lit(True).alias("overview_removed")), series, "left")
@@ -293,18 +287,29 @@ class History:
         columns = {"utc_time": to_utc_clock("datetime", self.zone), "gateway_name": F.lit(GATEWAY_NAME)}
         return rows.withColumns(columns | ({"datetime": to_instant("datetime", self.zone)} if as_instants else {}))
 
-    def _unambiguous(self, rows: DataFrame) -> DataFrame:
-        """`rows` without copies. Most batches repeat no key, which a look at the keys alone can tell."""
-
-        def repeats_a_key(records: DataFrame) -> bool:
-            return not records.groupBy(self.kind.key).count().where("count > 1").isEmpty()
-
-        if not repeats_a_key(rows):
+    def _accepted(self, rows: DataFrame, exchanges: Sequence[str] | None, is_ordered: bool) -> DataFrame:
+        """`rows` if all are valid, and without copies unless they are ordered. One pass clears most batches."""
+        key, is_suspect = self.kind.key, F.isnotnull("reason")
+        checked = rows.select(*key, rejection_reason(self.kind, exchanges).alias("reason"))
+        if not is_ordered:
+            checked = checked.groupBy(key).agg(F.min("reason").alias("reason"), F.count("*").alias("count"))
+            is_suspect |= F.col("count") > 1
+        worst = checked.where(is_suspect).select("reason").orderBy(F.asc_nulls_last("reason")).first()
+        if worst is None:
             return rows
-        if repeats_a_key(rows.distinct()):
+        if worst.reason:
+            raise InvalidRecords(f"batch refused: {worst.reason}")
+        if not rows.distinct().groupBy(key).count().where("count > 1").isEmpty():
             raise InvalidRecords("batch refused: rows of one key differ, and no column gives their order")
         return rows.distinct()
 
+    def _remove(self, doomed: DataFrame, buckets: set[int]) -> tuple[DataFrame, DataFrame]:
+        """Take distinct series out of all tables. Returns what the records and the overview held of them."""
+        removals = (self.table.remove, self.overview_table.remove, self.counts.forget)
+        with self.counts.changing():
+            stored, listed, _ = run_together(self.spark, *(partial(remove, doomed, buckets) for remove in removals))
+        return stored, listed
+
     def _one_or_all(self, table: Table, series: Sequence[str] | None) -> DataFrame:
         if series is None:
             return table.read()

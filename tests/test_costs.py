@@ -5,6 +5,7 @@ Files that an operation has no business with are overwritten with rubbish, so th
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,25 @@ def rows_scanned(rows) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def jobs_run(spark, action) -> int:
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
+def test_a_small_save_and_a_delete_keep_to_their_number_of_jobs(spark, store):
+    store.ticks.save(frame(spark, [record(TICKS, "09:30", symbol=f"S{n}") for n in range(20)], TICKS.schema))
+    batch = frame(spark, [record(TICKS, "09:31", symbol="S1")], TICKS.schema)
+    assert 0 < jobs_run(spark, lambda: store.ticks.save(batch)) < 20
+    assert 0 < jobs_run(spark, lambda: store.ticks.delete(("S1", "XA"))) < 25
+    assert store.ticks.count() == 19
+
+
 def test_saves_and_a_restarted_recorder_repair_a_wrong_count_without_reading_history(spark, store):
     history = [record(TICKS, f"2023-0{month}-01") for month in (1, 2, 3)]
     listed = history[0] | {"count": 99, "start_dt": at("2023-01-01"), "end_dt": at("2023-03-01")}
