@@ -11,7 +11,6 @@ from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +22,7 @@ from tapeyard.llm.tasks import Columns, annotate, scan_texts
 from tapeyard.sources.files import materialize, staged
 
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])|["')\]»’”]{0,3}(?=\s))\s*)""")
-_WORD = re.compile(r"(\S+)\s*")
+_WORD = re.compile(r"\s*\S+\s*")
 # The longest clause of a run-on. On average they are half as long.
 _CLAUSE_WORDS = 12
 _REMOVED = "n_removed_sentences long, n_removed_chars long, removed array<struct<start: long, end: long>>"
@@ -37,13 +36,14 @@ class Spans:
     recur by chance. Spans are compared as 64-bit hashes of their words, whatever the white space between them.
 
     A sentence of more than `run_on_words` words counts as several short clauses. So a verbatim repeat is certain
-    to be found, wherever it begins and ends, if it has `2 * run_on_words + min_words` words. With the defaults,
-    43 words are enough if no sentence ends among them, and 20 if they are whole sentences.
+    to be found, wherever it begins and ends, if it has `2 * run_on_words + min_words` words. With the defaults
+    that is 50; 43 are enough if no sentence ends among them, and 20 if they are whole sentences. Only whole sentences
+    and clauses are cut, so up to `run_on_words` words can stay at an end that lies inside one.
     """
 
     sentences: int = 3
     min_words: int = 20
-    run_on_words: int = 40
+    run_on_words: int = 15
 
     def __post_init__(self):
         if self.sentences < 1 or self.min_words < 1:
@@ -113,13 +113,16 @@ def _clauses(sentence: str, run_on_words: int) -> list[str]:
 
     Between its first and its last window, a passage then breaks at the same places wherever it stands.
     """
-    if len(sentence) <= 2 * run_on_words or len(sentence.split()) <= run_on_words:
+    if len(sentence) <= 2 * run_on_words or len(words := sentence.split()) <= run_on_words:
         return [sentence]
-    words = list(_WORD.finditer(sentence))
-    hashes = np.array([zlib.crc32(word[1].encode()) for word in words], np.uint32)
-    least = sliding_window_view(hashes, _CLAUSE_WORDS).argmin(axis=1)
-    ends = {words[first + place].end() for first, place in enumerate(least.tolist())}
-    return [sentence[begin:end] for begin, end in pairwise(sorted({0, *ends, len(sentence)}))]
+    hashes = list(map(zlib.crc32, map(str.encode, words)))
+    ends, least = {0, len(words)}, -1
+    for first, newest in enumerate(hashes[_CLAUSE_WORDS - 1 :]):
+        if least < first or newest < hashes[least]:
+            least = hashes.index(min(hashes[first : first + _CLAUSE_WORDS]), first)
+            ends.add(least + 1)
+    spaced = _WORD.findall(sentence)
+    return ["".join(spaced[begin:end]) for begin, end in pairwise(sorted(ends))]
 
 
 def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
