@@ -3,10 +3,14 @@
 A string of `m` characters shares at least `m + 1 - q * (k + 1)` of its q-grams with any text within `k` edits of
 it, and those lie on `k + 1` neighbouring diagonals. So shared q-grams are counted in overlapping bands of
 diagonals, and only the bands that reach that number are aligned. The filter loses no match.
+
+Probes that mostly overlap are filtered as one group: q-grams are counted over their hull, and then the core that all
+of them hold is aligned. Whatever matches one of the probes passes both tests.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeyard.llm.arrays import bounds_of, is_first, ranges
+from tapeyard.llm.arrays import bounds_of, is_first, ranges, rows_of
 from tapeyard.llm.corpus import broadcast_if_small, keeping_columns, row_key, whole_text
 from tapeyard.llm.tasks import Columns, annotate, runs_of_size
 from tapeyard.operators.keyed import union_all
@@ -40,10 +44,11 @@ class Matching:
     Texts are compared in lower case, with each run of other characters than letters and digits as one space. Items
     are looked for by probes, and a probe is found if a passage differs from it in at most `edit_percent` of its
     characters. One set of probes tiles the item, so an item within that share of edits is always found. Another
-    slides along it, so any `probe_chars` consecutive characters of it, about 13 words, are found too.
+    begins at every character, so any `probe_chars` consecutive characters of it are found too, with all their edits.
+    A third has each run of `probe_words` words that is shorter than that, so no such excerpt is missed either.
 
-    A shorter item is one probe, with fewer edits allowed than it has disjoint `q`-grams. Items of fewer than
-    `min_chars` characters would be found by chance and are not looked for. The work per document character
+    A short item is one probe. Each probe is allowed fewer edits than it has disjoint `q`-grams. Fewer than `min_chars`
+    characters would be found by chance and are not looked for; see `unsearched_items`. The work per document character
     grows with the benchmark; a larger `q` lowers it, but must stay below `100 / edit_percent`.
     """
 
@@ -51,45 +56,73 @@ class Matching:
     edit_percent: int = 10
     probe_chars: int = 80
     min_chars: int = 24
+    probe_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.probe_chars or not 0 <= self.q * self.edit_percent < 100:
             raise ValueError("need 1 <= q <= min_chars <= probe_chars and 0 <= q * edit_percent < 100")
+        if self.probe_words < 1:
+            raise ValueError("a probe needs at least one word")
 
     def probes(self, length: int) -> list[tuple[int, int]]:
         if length < self.min_chars:
             return []
         tiles, size = max(length // self.probe_chars, 1), min(length, self.probe_chars)
-        # A passage that is off from a probe by no more than the probe's budget is still within that budget.
-        starts = [*range(0, length - size, 2 * self.budgets(size) + 1), length - size]
         tiling = pairwise(length * tile // tiles for tile in range(tiles + 1))
-        return sorted({*tiling, *((start, start + size) for start in starts)})
+        return sorted({*tiling, *((start, start + size) for start in range(length - size + 1))})
+
+    def word_probes(self, item: np.ndarray) -> list[tuple[int, int]]:
+        spaces = [-1, *np.flatnonzero(item == _SPACE).tolist(), len(item)]
+        runs = ((before + 1, end) for before, end in zip(spaces, spaces[self.probe_words :]))
+        return [(start, end) for start, end in runs if self.min_chars <= end - start < self.probe_chars]
+
+    def grouped_probes(self, item: np.ndarray) -> np.ndarray:
+        """All probes of a normalized item as rows of (start, end, whether it opens a group).
+
+        The probes of a group have one budget, and their core is at least three fifths of their hull.
+        """
+        probes = np.array(sorted({*self.probes(len(item)), *self.word_probes(item)}), np.int64).reshape(-1, 2)
+        budgets = self.budgets(probes[:, 1] - probes[:, 0])
+        order = np.argsort(budgets, kind="stable")
+        opens, shared_budget, first, core_end, hull_end = [], None, 0, 0, 0
+        for (start, end), budget in zip(probes[order].tolist(), budgets[order].tolist()):
+            core_end, hull_end = min(core_end, end), max(hull_end, end)
+            opens.append(budget != shared_budget or 5 * (core_end - start) < 3 * (hull_end - first))
+            if opens[-1]:
+                shared_budget, first, core_end, hull_end = budget, start, end, end
+        return np.column_stack([probes[order], np.array(opens, np.int64)])
 
     def budgets(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
 
 class ProbeIndex:
-    """The probes of some benchmark items, and where each hashed q-gram stands in them."""
+    """The probes of some benchmark items, and where each hashed q-gram stands in their groups."""
 
     def __init__(self, item_ids: pa.Array, texts: list[str], matching: Matching):
         self.q, self.item_ids = matching.q, item_ids
         items = [np.frombuffer(normalized(text).encode("utf-32-le"), "<u4") for text in texts]
-        probes = [(item, *probe) for item, chars in enumerate(items) for probe in matching.probes(len(chars))]
-        self.items, self.item_starts, item_ends = np.array(probes, np.int64).reshape(-1, 3).T
+        probes = [matching.grouped_probes(chars) for chars in items]
+        self.items = rows_of(bounds_of(list(map(len, probes))))
+        self.item_starts, item_ends, opens = np.concatenate([np.zeros((0, 3), np.int64), *probes]).T
         self.chars = np.concatenate([*items, np.zeros(self.q, np.uint32)])
         self.starts = bounds_of(list(map(len, items)))[self.items] + self.item_starts
         self.lengths = item_ends - self.item_starts
         self.budgets = matching.budgets(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+
+        self.groups = np.append(firsts := np.flatnonzero(opens), len(opens))
+        self.hull_starts, self.core_starts = self.starts[firsts], self.starts[self.groups[1:] - 1]
+        hull_lengths = np.maximum.reduceat(self.starts + self.lengths, firsts) - self.hull_starts
+        self.core_lengths = np.minimum.reduceat(self.starts + self.lengths, firsts) - self.core_starts
+        self.needed = np.minimum.reduceat(self.lengths + 1 - self.q * (self.budgets + 1), firsts)
         # A band is two neighbouring bins, each at least as wide as any alignment.
         self.bin_bits = int(self.budgets.max(initial=0)).bit_length()
         self.band = 2 << self.bin_bits
-        self.reach = int(self.lengths.max(initial=self.q)) + self.band
+        self.reach = int(hull_lengths.max(initial=self.q)) + self.band
 
-        grams = self.lengths - self.q + 1
+        grams = hull_lengths - self.q + 1
         self.slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
-        slots = self._slots(self.chars)[ranges(self.starts, grams)]
+        slots = self._slots(self.chars)[ranges(self.hull_starts, grams)]
         hits_at_origin = np.repeat(np.arange(len(grams)) << _DIAGONAL_BITS, grams) - ranges(0, grams)
         self.entries = hits_at_origin[np.argsort(slots, kind="stable")]
         self.slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
@@ -101,7 +134,7 @@ class ProbeIndex:
         bands = self._crowded_bands(chars)
         found = [np.zeros((4, 0), np.int64)]
         for begin in range(0, len(bands), _BANDS_AT_ONCE):
-            found += self._align(chars, bands[begin : begin + _BANDS_AT_ONCE] << self.bin_bits)
+            found += self._matches(chars, bands[begin : begin + _BANDS_AT_ONCE] << self.bin_bits)
         probe, edits, start, end = np.concatenate(found, axis=1)
         row = np.searchsorted(text_starts, origins[(start + end) // 2], "right") - 1
         order = np.lexsort((end, start, edits, probe, row))
@@ -154,29 +187,45 @@ class ProbeIndex:
             crowded += [bins[in_bin + in_next >= needed], bins[in_bin >= needed] - 1]
         return np.unique(np.concatenate(crowded))
 
-    def _align(self, chars: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
-        """Edit distances within all bands at once, a probe character at a time, as (probe, edits, start, end).
-
-        A cell holds its edits times the band's width plus the diagonal that its alignment began on. A band is
-        given up as soon as all its cells are over budget.
+    def _matches(self, chars: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """The probes that lie in these bands of their groups, as (probe, edits, start, end)."""
+        group = bands >> _DIAGONAL_BITS
+        shift = (bands & ((1 << _DIAGONAL_BITS) - 1)) - self.hull_starts[group]
+        first, sizes = self.groups[group], self.groups[group + 1] - self.groups[group]
+        held = self._align(chars, shift, self.core_starts[group], self.core_lengths[group], self.budgets[first])[0]
+        probes, shifts = ranges(first[held], sizes[held]), np.repeat(shift[held], sizes[held])
+        for begin in range(0, len(probes), _BANDS_AT_ONCE):
+            probe, shift = probes[begin : begin + _BANDS_AT_ONCE], shifts[begin : begin + _BANDS_AT_ONCE]
+            held, *match = self._align(chars, shift, self.starts[probe], self.lengths[probe], self.budgets[probe])
+            yield np.array([probe[held], *match])
+
+    def _align(
+        self, chars: np.ndarray, shifts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, budgets: np.ndarray
+    ) -> np.ndarray:
+        """Edit distances of parts of the items, all at once and a character at a time, as (part, edits, start, end).
+
+        A part's band begins at its start plus its shift. A cell holds its edits times the band's width plus the
+        diagonal that its alignment began on. A band is given up as soon as all its cells are over budget.
         """
-        probe, origin = bands >> _DIAGONAL_BITS, bands & ((1 << _DIAGONAL_BITS) - 1)
-        diagonals, edit = np.arange(self.band)[:, None], self.band
-        cells = np.repeat(diagonals, len(bands), axis=1)
-        done = 0
-        while len(probe):
-            differs = chars.take(origin + done + diagonals, mode="clip") != self.chars[self.starts[probe] + done]
-            stepped = cells + edit * differs
+        part, origin = np.arange(len(starts)), starts + shifts
+        diagonals, edit = np.arange(self.band, dtype=np.int32)[:, None], np.int32(self.band)
+        cells, seen = np.repeat(diagonals, len(part), axis=1), chars.take(origin + diagonals, mode="clip")
+        found, done = [np.zeros((4, 0), np.int64)], 0
+        while len(part):
+            stepped = cells + edit * (seen != self.chars[starts[part] + done])
             np.minimum(stepped[:-1], cells[1:] + edit, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - edit * diagonals) + edit * diagonals
+            for jump in (1 << bit for bit in range(self.bin_bits + 1)):
+                np.minimum(stepped[jump:], stepped[:-jump] + edit * jump, out=stepped[jump:])
+            cells, seen = stepped, np.vstack([seen[1:], chars.take(origin + done + self.band, mode="clip")])
             done += 1
             edits, began = np.divmod(cells.min(axis=0), edit)
-            within, complete = edits <= self.budgets[probe], self.lengths[probe] == done
+            within, complete = edits <= budgets[part], lengths[part] == done
             if (within & complete).any():
                 ends = origin + done + cells.argmin(axis=0)
-                yield np.array([probe, edits, origin + began, ends])[:, within & complete]
-            going = within & ~complete
-            probe, origin, cells = probe[going], origin[going], cells[:, going]
+                found.append(np.array([part, edits, origin + began, ends])[:, within & complete])
+            if not (going := within & ~complete).all():
+                part, origin, cells, seen = (kept.compress(going, axis=-1) for kept in (part, origin, cells, seen))
+        return np.concatenate(found, axis=1)
 
 
 def find_leaks(
@@ -190,12 +239,14 @@ def find_leaks(
     with one scan of the documents for each; they are not shuffled.
 
     Items without text find nothing, and repeated items count once. Repeated documents each get their rows.
-    Null ids are reported as they are.
+    Null ids are reported as they are. A warning counts the items of a block that are too short to look for.
     """
     carry = [row_key().alias("key")]
 
     def search(items: pa.Table) -> DataFrame:
         index = ProbeIndex(items["item_id"].combine_chunks(), items["text"].to_pylist(), matching)
+        if short := len(items) - len(np.unique(index.items)):
+            warnings.warn(f"{short} benchmark item(s) too short to search; unsearched_items lists them")
         shared = docs.sparkSession.sparkContext.broadcast(index)
         found = materialize(annotate(docs, lambda texts: shared.value.search(texts), _MATCHES, carry, _BATCH_BYTES))
         shared.destroy()
@@ -229,6 +280,15 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return keeping_columns(docs, lambda rows: rows.join(leaking, row_key() == F.col("key"), "left_anti"))
 
 
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and the normalized length `n_chars` of each row of `benchmark` that is too short to look for."""
+
+    def measure(texts: pa.Array) -> Columns:
+        return {"n_chars": [len(normalized(text)) for text in texts.to_pylist()]}
+
+    return annotate(benchmark, measure, "n_chars long", ["item_id"]).where(F.col("n_chars") < matching.min_chars)
+
+
 def normalized(text: str) -> str:
     return " ".join(_fold(text).astype("<u4").tobytes().decode("utf-32-le").split())
 

@@ -88,6 +88,30 @@ def test_any_eighty_characters_of_an_item_are_found_but_not_fifty():
         assert len(set(index.search(pa.array(excerpts))["row"])) == is_found * len(excerpts)
 
 
+@pytest.mark.parametrize("longest_word", [1, 4, 9])
+def test_any_thirteen_words_of_an_item_are_found(longest_word):
+    chance = random.Random(longest_word)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(1, longest_word))) for _ in range(70)]
+    excerpts = [f"{prose(n, 9)} {' '.join(words[n : n + 13])} {prose(-n, 9)}" for n in range(len(words) - 12)]
+    found = ProbeIndex(pa.array([0]), [" ".join(words)], Matching()).search(pa.array([*excerpts, prose("clean")]))
+    assert set(found["row"]) == set(range(len(excerpts)))
+
+
+def test_eighty_characters_have_their_whole_budget_of_edits_at_every_offset():
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=240))
+    # Corrupted excerpts made up for the test: every tenth character is wrong.
+    excerpts = ["".join("x" if n % 10 == 5 else item[start + n] for n in range(80)) for start in range(161)]
+    found = ProbeIndex(pa.array([0]), [item], Matching()).search(pa.array(excerpts))
+    assert set(zip(found["row"], found["item_start"], found["edits"])) >= {(n, n, 8) for n in range(161)}
+
+
+def test_items_too_short_to_search_are_reported(spark):
+    items = benchmark(spark, [ITEMS[0], "Yes -- or no?", None, "a" * 23, "a" * 24])
+    with pytest.warns(UserWarning, match="^3 benchmark item"):
+        find_leaks(documents(spark, ITEMS), items)
+    assert values(decontamination.unsearched_items(items), "item_id", "n_chars") == [(1, 9), (2, 0), (3, 23)]
+
+
 def test_a_match_gives_its_place_in_the_original_text(spark):
     text = "😀 İ  --  WHAT is the  capital, of Burkina Faso? Nobody knew."
     (leak,) = find_leaks(documents(spark, [text]), benchmark(spark, ["What is the capitol of Burkina Faso?"])).collect()
