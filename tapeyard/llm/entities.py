@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tapeyard.llm.names import TITLES, NameStyle
 
+_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"(?:\p{XDigit}{1,4}+:)"
 # How the access keys of widely used services begin.
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[oprsu]_|[ps]k_(?:live|test)_|sk-|xox[abprs]-"
 _ASSIGNED = r"""(?<=[=:"'] ?)(?<=(?i:api_?key|password|secret|token)["']? ?[=:] ?["']?)"""
 
-# Where several kinds match at one place, the first wins. Every repetition is bounded, so a scan is linear.
+# Where several kinds match at one place, the first wins. Only secrets have no bound on their length. A scan is still
+# linear: such a run either cannot fail once it is long enough, or follows a quote or assignment that it cannot hold.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
@@ -25,8 +27,8 @@ PATTERNS = {
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
     r"|\+[2-9]\d{0,2}[ -]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ -]?\d){6,10}(?!\.\d)",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
-    "secret": rf"(?:AKIA|ASIA)[A-Z\d]{{16}}|(?:{_KEY_PREFIX})[\w-]{{20,200}}+"
-    rf"""|(?<=["'])\p{{XDigit}}{{32,128}}+(?=["'])|{_ASSIGNED}(?=[\w+/-]{{0,199}}\d)[\w+/-]{{8,200}}+""",
+    "secret": rf"(?:AKIA|ASIA)[A-Z\d]{{16}}{_WORD_END}|(?:{_KEY_PREFIX})[\w-]{{20,}}+"
+    rf"""|(?<=["'])\p{{XDigit}}{{32,}}+(?=["'])|{_ASSIGNED}(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,}}+""",
 }
 # Numbers of these kinds are the same number however they are spaced and punctuated.
 GROUPED_KINDS = ("card", "national_id", "phone", "iban")
@@ -90,7 +92,9 @@ def identify(mentions: DataFrame) -> DataFrame:
 
 
 def _whole_words(*patterns: str) -> str:
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(patterns)})(?![\p{{L}}\p{{N}}])"
+    """Any of `patterns` as whole words. A secret ends where its characters do, even before a letter outside ASCII."""
+    ended = (own if own == PATTERNS["secret"] else f"(?:{own}){_WORD_END}" for own in patterns)
+    return f"{_WORD_START}(?:{'|'.join(ended)})"
 
 
 def _given_names(styles: Sequence[NameStyle]) -> list[str]:

@@ -43,6 +43,7 @@ _ALPHABETS = {
     r"\p{IsHangul}": "가힣",
     r"\p{L}": "az",
 }
+_HEX_ALPHABETS = {r"[0-9]": "09", r"[a-f]": "af", r"[A-F]": "AF"}
 
 
 def replace_entities(docs: DataFrame, key: str, styles: Sequence[NameStyle] = STYLES) -> DataFrame:
@@ -138,20 +139,20 @@ def _each_character(text: Column | str, change: Callable[[Column, Column], Colum
 
 
 def _scrambled() -> Column:
-    is_hex = F.col("value").rlike("^[0-9a-f:]+$|^[0-9A-F]+$")
+    def within(alphabets: dict[str, str]) -> Column:
+        def replaced(character: Column, place: Column) -> Column:
+            def between(first: str, last: str) -> Column:
+                code = ord(first) + _number(place, ord(last) - ord(first) + 1)
+                return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
-    def replaced(character: Column, place: Column) -> Column:
-        def between(first: str, last: str) -> Column:
-            code = ord(first) + _number(place, ord(last) - ord(first) + 1)
-            return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+            choices = (F.when(character.rlike(pattern), between(*ends)) for pattern, ends in alphabets.items())
+            return F.coalesce(*choices, character)
 
-        choice = F.when(character.between("a", "f") & is_hex, between("a", "f"))
-        choice = choice.when(character.between("A", "F") & is_hex, between("A", "F"))
-        for pattern, ends in _ALPHABETS.items():
-            choice = choice.when(character.rlike(pattern), between(*ends))
-        return choice.otherwise(character)
+        return F.array_join(_each_character("value", replaced), "")
 
-    return F.array_join(_each_character("value", replaced), "")
+    # Asked once for the value and not for each character, as a secret can be of any length.
+    is_hex = F.col("value").rlike("^[0-9a-f:]+$|^[0-9A-F]+$")
+    return F.when(is_hex, within(_HEX_ALPHABETS)).otherwise(within(_ALPHABETS))
 
 
 def _address() -> Column:

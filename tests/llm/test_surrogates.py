@@ -66,6 +66,22 @@ def test_a_surrogate_has_the_form_of_its_original(surrogates, old):
     assert new != old and kinds == [kind] and re.fullmatch(form, new)
 
 
+def test_a_secret_of_any_length_is_replaced_to_its_end(spark):
+    # Secrets made up for the test, each between what stands before and after it.
+    cases = [
+        ('token = "', "madeUp1234" * 25, '"'),
+        *(("secret: ", f"{'madeUp1234' * 20}{sign}{'madeUp5678' * 30}", " ends") for sign in "+/-_"),
+        ("password=", "madeUpWord" * 40 + "7", ""),
+        ("See ghp_", "madeUp1234" * 60, "."),
+        ("See sk-", "madeUp1234" * 60, "豆粕"),
+        ("See '", "0a1b2c3d4e" * 10_000, "'"),
+    ]
+    for (before, old, after), text in zip(cases, replaced(spark, ["".join(case) for case in cases]), strict=True):
+        new = text[len(before) :][: len(old)]
+        assert text == before + new + after and len(new) == len(old)
+        assert all(new[n : n + 10] != old[n : n + 10] for n in range(len(old) - 9))
+
+
 def test_checksums_hold_and_spellings_of_one_number_stay_one_number(surrogates):
     digits = {old: re.sub(r"\W", "", new) for old, (new, _) in surrogates.items()}
     assert digits["4111 1111 1111 1111"] == digits["4111111111111111"]
