@@ -42,6 +42,8 @@ class Setting:
 TASK_ROWS = Setting("spark.tapeyard.taskRows", 2_000_000)
 # Up to this size, an upsert rewrites the partitions it touches without looking for ones it could append to.
 REWRITE_BYTES = Setting("spark.tapeyard.rewriteBytes", 64 << 20)
+# A rewrite merges the files up to this size. The rows of larger ones are written again without a shuffle.
+MERGE_BYTES = Setting("spark.tapeyard.mergeBytes", 1 << 20)
 # A store that is created from a snapshot gets one bucket for each this many bytes of it.
 BUCKET_BYTES = Setting("spark.tapeyard.bucketBytes", 4 << 30)
 # Set to 1 to write tables where a killed write can lose a partition, because folders are renamed file by file.
@@ -54,6 +56,14 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session that is configured like `spark` but for `settings`, which other users of `spark` never see."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

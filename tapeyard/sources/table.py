@@ -14,14 +14,15 @@ from datetime import datetime
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tapeyard.functions.clock import HOUR, to_micros, wall_literal
 from tapeyard.operators.keyed import lookup, upserted
-from tapeyard.session import ALLOW_UNSAFE_RENAMES, REWRITE_BYTES, small_frame
-from tapeyard.sources.files import Folder, materialize
+from tapeyard.session import ALLOW_UNSAFE_RENAMES, MERGE_BYTES, REWRITE_BYTES, session_with, small_frame
+from tapeyard.sources.addresses import ADDRESS, addressed, without
+from tapeyard.sources.files import Folder, materialize, scratch_scope
 
 # A period is the digits of a date and hour, divided by its grain: 2024111209, 20241112, 202411 or 2024.
 HOURLY, DAILY, MONTHLY, YEARLY = 1, 100, 10_000, 1_000_000
@@ -31,6 +32,10 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 _RECOVERED = "_recovered.json"
 # A scan is filtered by at most this many stretches of time. Beyond that, the nearest ones are joined.
 _MAX_STRETCHES = 8
+# One job rewrites partitions of at most this size together, which bounds the marks that it broadcasts.
+_PORTION_BYTES = 8 << 30
+# A task that writes what it has read sorts it too, and rows take some ten times their size on disk for that.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 # These overrule the session, whose settings could otherwise make a rewrite lose rows: by replacing the whole
 # table, by leaving out an unreadable file, or by committing in a way that `Table.recover` cannot follow.
@@ -159,14 +164,14 @@ class Table:
     ) -> None:
         """Insert `rows`, which hold no key twice, replacing stored rows whole. `rows` is read several times.
 
-        If they are known, pass their partitions as `touched` and the rows whose keys are stored as `replacing`.
-        Running an upsert again, even a half-finished one, gives the same table.
+        If they are known, pass their partitions as `touched`, and as `replacing` the key and present address of
+        each stored row that they replace. Running an upsert again, even a half-finished one, gives the same table.
         """
         rewritten = touched = self.partitions_of(rows) if touched is None else touched
         limit = REWRITE_BYTES.read(self.spark)
         if replacing is None and self._exceeds(touched, limit):
             # Reading the keys is far cheaper than a rewrite, and most live rows replace nothing.
-            replacing = self.read(touched).join(rows, self.key, "left_semi")
+            replacing = addressed(self.read(touched)).join(rows, self.key, "left_semi")
         if replacing is not None:
             replaced = self.partitions_of(replacing)
             if not replaced:
@@ -175,7 +180,9 @@ class Table:
             if self._exceeds(touched - replaced, limit):
                 rows, additions = self.split(rows, rewritten := replaced)
                 self.append(additions)
-        if rewritten:
+        if replacing is not None and self._exceeds(rewritten, MERGE_BYTES.read(self.spark)):
+            self._rewrite(rewritten, replacing, rows)
+        elif rewritten:
             self.overwrite(upserted(self.read(rewritten), rows, self.key))
 
     def remove(self, unwanted: DataFrame, buckets: Collection[int] | None = None) -> DataFrame:
@@ -247,6 +254,36 @@ class Table:
         typed = rows.select(self.schema.names).to(self.schema.toNullable())
         return self.placed(typed).hint("rebalance", *self.partition_columns)
 
+    def _rewrite(self, partitions: Collection[Partition], dropped: DataFrame, added: DataFrame) -> None:
+        """Write `partitions` again, with the rows of `added` and without those at the addresses in `dropped`."""
+        portions, changes = self._portions(list(partitions)), [dropped.select(*self.key, *ADDRESS), added]
+        with scratch_scope():
+            if is_divided := len(portions) > 1:
+                # Either may come from files that the first portion replaces.
+                changes = [materialize(rows) for rows in changes]
+            for portion in portions:
+                old, new = (self.split(rows, portion)[0] if is_divided else rows for rows in changes)
+                self._write_by_file(without(addressed(self._scan_by_file(portion)), old), new)
+
+    def _portions(self, partitions: list[Partition]) -> list[list[Partition]]:
+        if len(partitions) == 1 or not self._exceeds(partitions, _PORTION_BYTES):
+            return [partitions]
+        return self._portions(partitions[::2]) + self._portions(partitions[1::2])
+
+    def _scan_by_file(self, partitions: Collection[Partition]) -> DataFrame:
+        rows = self._scan(_patterns(partitions), session_with(self.spark, _SMALL_SPLITS))
+        return rows.withColumn("file_size", F.col("_metadata.file_size") if rows.inputFiles() else F.lit(0))
+
+    def _write_by_file(self, stored: DataFrame, added: DataFrame) -> None:
+        """An `overwrite` in which only `added` and the rows of small files are shuffled.
+
+        `stored` rows lie by partition already, so the task that reads a large file can write it as well.
+        """
+        is_small = F.col("file_size") <= MERGE_BYTES.read(self.spark)
+        names = self.schema.names
+        merged = self._balanced(added.select(names).unionByName(stored.where(is_small).select(names)))
+        self.write_arranged(merged.unionByName(stored.where(~is_small).select(merged.columns)), "overwrite")
+
     def _places(self, partitions: Collection[Partition]) -> DataFrame:
         values = [[getattr(partition, name) for name in self.partition_columns] for partition in partitions]
         return small_frame(self.spark, values, StructType(self.partition_fields))
@@ -255,17 +292,17 @@ class Table:
         sizes = (size for pattern in _patterns(partitions) for size in self.folder.sizes(f"{pattern}/*"))
         return any(total > limit for total in accumulate(sizes))
 
-    def _reader(self, base: Folder) -> DataFrameReader:
-        return self.spark.read.schema(self._stored_schema).options(basePath=base.path, **_READ_OPTIONS)
+    def _reader(self, base: Folder, spark: SparkSession | None = None) -> DataFrameReader:
+        return (spark or self.spark).read.schema(self._stored_schema).options(basePath=base.path, **_READ_OPTIONS)
 
-    def _scan(self, patterns: list[str] | None) -> DataFrame:
+    def _scan(self, patterns: list[str] | None, spark: SparkSession | None = None) -> DataFrame:
         if patterns is None:
             paths = [self.folder.path] if self.has_files() else []
         else:
             paths = [(self.folder / pattern).path for pattern in patterns if self.folder.has(pattern)]
         if not paths:
             return small_frame(self.spark, [], self._stored_schema)
-        return self._reader(self.folder).parquet(*paths).where("symbol IS NOT NULL")
+        return self._reader(self.folder, spark).parquet(*paths).where("symbol IS NOT NULL")
 
 
 class TimeTable(Table):

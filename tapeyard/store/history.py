@@ -21,6 +21,7 @@ from tapeyard.operators.timeline import Timeline
 from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, rejection_reason
 from tapeyard.records import RecordKind
 from tapeyard.session import run_together, small_frame
+from tapeyard.sources.addresses import ADDRESS, addressed
 from tapeyard.sources.files import Folder, materialize, scratch_scope, staged
 from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable, buckets_in
 from tapeyard.store.codes import ExchangeList
@@ -214,7 +215,7 @@ class History:
                 return records, buckets
             winners = latest_per_key(records, key, order) if order else records
             sent = winners.select(*self.kind.columns, *([F.col(order).alias("seq")] if feed else []))
-            stored = table.read_extent(extent).select(*key, F.struct(_SEQS.name).alias("stored"))
+            stored = addressed(table.read_extent(extent)).select(*key, *ADDRESS, F.struct(_SEQS.name).alias("stored"))
             batch = materialize(sent.join(stored, key, "left"), self.spark)
             due = _due_from(feed, batch) if feed else batch.withColumn(_SEQS.name, F.col("stored")[_SEQS.name])
             with self.counts.changing():

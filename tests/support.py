@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeyard.records import RecordKind
-from tapeyard.session import BUCKET_BYTES, REWRITE_BYTES, TASK_ROWS
+from tapeyard.session import BUCKET_BYTES, MERGE_BYTES, REWRITE_BYTES, TASK_ROWS
 from tapeyard.sources.files import Folder
 
 ZONE = "Asia/Shanghai"
 # Size limits so low that small inputs take the routes meant for huge ones.
-HUGE_INPUT_SETTINGS = {TASK_ROWS.name: 25, REWRITE_BYTES.name: 0, BUCKET_BYTES.name: 18_000}
+HUGE_INPUT_SETTINGS = {TASK_ROWS.name: 25, REWRITE_BYTES.name: 0, MERGE_BYTES.name: 0, BUCKET_BYTES.name: 18_000}
 TABLES = [
     *(f"{kind}_{table}" for kind in ("bar", "tick") for table in ("data", "feed", "overview")),
     *("import_lines", "load_requests", "delete_requests", "exchanges", "trading_sessions"),
