@@ -143,8 +143,17 @@ class Table:
         filled = self.partitions_of(rows)
         if filled:
             self.overwrite(rows)
-        unfilled = (path for pattern in _patterns(set(partitions) - filled) for path in self.folder.paths(pattern))
-        self.clear([self._partition_at(path) for path in unfilled])
+        self.clear(self._existing(set(partitions) - filled))
+
+    def copy_from(self, source: Table, partitions: Collection[Partition]) -> None:
+        """Make `partitions` equal to those of `source`, a table with the same columns, buckets and periods."""
+        if not source._has_large_files(partitions):
+            self.replace(partitions, source.read(partitions))
+            return
+        rows = source._scan_by_file(partitions)
+        if filled := self.partitions_of(rows):
+            self._write_by_file(rows, self.read([]))
+        self.clear(self._existing(set(partitions) - filled))
 
     def clear(self, partitions: Collection[Partition]) -> None:
         """Empty `partitions`. An overwrite skips those without rows, so each gets a blank one, which scans ignore."""
@@ -180,7 +189,7 @@ class Table:
             if self._exceeds(touched - replaced, limit):
                 rows, additions = self.split(rows, rewritten := replaced)
                 self.append(additions)
-        if replacing is not None and self._exceeds(rewritten, MERGE_BYTES.read(self.spark)):
+        if replacing is not None and self._has_large_files(rewritten):
             self._rewrite(rewritten, replacing, rows)
         elif rewritten:
             self.overwrite(upserted(self.read(rewritten), rows, self.key))
@@ -197,7 +206,10 @@ class Table:
         census = materialize(self.placed(marked).groupBy(F.struct(places).alias("place"), "found").count())
         touched = census.groupBy("place").agg(F.count("found").alias("hits"), F.bool_or(F.isnull("found")))
         has_rest = {Partition(**place.asDict()): rest for place, _, rest in touched.where("hits > 0").collect()}
-        if thinned := {partition for partition, rest in has_rest.items() if rest}:
+        thinned = {partition for partition, rest in has_rest.items() if rest}
+        if self._has_large_files(thinned):
+            self._rewrite(thinned, lookup(addressed(self.read(thinned)), unwanted, on, "left_semi"), self.read([]))
+        elif thinned:
             self.overwrite(lookup(self.read(thinned), unwanted, on, "left_anti"))
         self.clear(has_rest.keys() - thinned)
         return census.dropna(subset="found").select("found.*", "count").groupBy(on).agg(F.sum("count").alias("count"))
@@ -288,9 +300,18 @@ class Table:
         values = [[getattr(partition, name) for name in self.partition_columns] for partition in partitions]
         return small_frame(self.spark, values, StructType(self.partition_fields))
 
+    def _existing(self, partitions: Collection[Partition]) -> list[Partition]:
+        return [self._partition_at(path) for pattern in _patterns(partitions) for path in self.folder.paths(pattern)]
+
+    def _file_sizes(self, partitions: Collection[Partition]) -> Iterable[int]:
+        return (size for pattern in _patterns(partitions) for size in self.folder.sizes(f"{pattern}/*"))
+
     def _exceeds(self, partitions: Collection[Partition], limit: int) -> bool:
-        sizes = (size for pattern in _patterns(partitions) for size in self.folder.sizes(f"{pattern}/*"))
-        return any(total > limit for total in accumulate(sizes))
+        return any(total > limit for total in accumulate(self._file_sizes(partitions)))
+
+    def _has_large_files(self, partitions: Collection[Partition]) -> bool:
+        limit = MERGE_BYTES.read(self.spark)
+        return any(size > limit for size in self._file_sizes(partitions))
 
     def _reader(self, base: Folder, spark: SparkSession | None = None) -> DataFrameReader:
         return (spark or self.spark).read.schema(self._stored_schema).options(basePath=base.path, **_READ_OPTIONS)

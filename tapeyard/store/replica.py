@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeyard.session import run_together
@@ -29,11 +29,14 @@ class Replica:
         self.copy = copy
 
     def differences(self) -> DataFrame:
-        """The key of each record that an update would `change`: "insert", "update" or "delete"."""
+        """The key of each record that an update would `change`: "insert", "update" or "delete".
+
+        The values are compared by a digest of 128 bits, so that they need not be shuffled along with the keys.
+        """
         kind = self.primary.kind
         stale, _ = self._stale(self.primary.table, self.copy.table, "records")
         new, old = (
-            side.table.read(stale).select(*kind.key, F.struct(kind.values).alias(name))
+            side.table.read(stale).select(*kind.key, _digest(kind.values).alias(name))
             for name, side in {"new": self.primary, "old": self.copy}.items()
         )
         change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
@@ -52,7 +55,7 @@ class Replica:
     def _update(self, source: Table, target: Table, name: str) -> int:
         stale, sources = self._stale(source, target, name)
         if stale:
-            target.replace(stale, source.read(stale))
+            target.copy_from(source, stale)
             self._states(name).next().write_note(_STATE, {"partitions": _paired(sources, target.fingerprints())})
         return len(stale)
 
@@ -67,5 +70,11 @@ class Replica:
         return Versions(self.copy.root / "replicated" / self.copy.kind.name / name)
 
 
+def _digest(names: list[str]) -> Column:
+    """Two hashes of the columns. Spark's hash skips nulls, so it is also told where they stand."""
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return F.expr(f"struct(xxhash64(0, {parts}), xxhash64(1, {parts}))")
+
+
 def _paired(sources: dict[Partition, int], targets: dict[Partition, int]) -> list[tuple]:
     return [(*partition, sources.get(partition), targets.get(partition)) for partition in sources | targets]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tapeyard import TICKS
 from tapeyard.operators.validation import conform
 from tapeyard.sources import table as tables
 from tapeyard.sources.table import TimeTable
+from tapeyard.store.replica import Replica
 from tapeyard.streaming.recorder import Recorder
-from tests.support import ZONE, data_files, frame, sent, values
+from tests.support import ZONE, assert_same_rows, data_files, frame, record, sent, values
 
 ROWS = 30_000
 
@@ -23,13 +26,13 @@ def noisy_ticks(spark, rows: int, seconds_apart: int = 1):
     return conform(ticks, TICKS, ZONE)
 
 
-def rows_shuffled(plan) -> int:
+def total_of(metric: str, plan) -> int:
     if plan.nodeName() == "AdaptiveSparkPlan":
-        return rows_shuffled(plan.executedPlan())
+        return total_of(metric, plan.executedPlan())
     if plan.nodeName().endswith("QueryStage"):
-        return rows_shuffled(plan.plan())
-    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
-    below = sum(rows_shuffled(children.apply(number)) for number in range(children.size()))
+        return total_of(metric, plan.plan())
+    own, children = plan.metrics().get(metric), plan.children()
+    below = sum(total_of(metric, children.apply(number)) for number in range(children.size()))
     return below + (own.get().value() if own.isDefined() else 0)
 
 
@@ -48,7 +51,7 @@ def shuffled(ticks, monkeypatch, configure):
     def measuring(table, placed, mode):
         execution = placed._jdf.queryExecution()
         execution.toRdd().count()
-        counts.append(rows_shuffled(execution.executedPlan()))
+        counts.append(total_of("shuffleRecordsWritten", execution.executedPlan()))
         write_arranged(table, placed, mode)
 
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -75,3 +78,28 @@ def test_a_rewrite_in_several_portions_may_take_its_rows_from_the_table(spark, s
     table = store.ticks.table
     table.upsert(table.read().where("volume % 5 = 0").withColumn("last_price", F.lit(1.0)))
     assert values(table.read(), "volume", "last_price") == [(n, n % 5 == 0) for n in range(72)]
+
+
+def test_a_delete_and_its_replication_shuffle_no_large_file(spark, store, ticks, shuffled, tmp_path):
+    ticks.append_new(noisy_ticks(spark, 5).withColumn("symbol", F.lit("gone")))
+    assert ticks.table.bucket_of("gone", "XA") == ticks.table.bucket_of("000001", "XA")
+    copy = store.twin_at(tmp_path / "copy").ticks
+    replica = Replica(ticks, copy)
+    replica.update()
+    assert ticks.delete(("gone", "XA")) == 5
+    found = replica.differences()
+    assert [(row.symbol, row.change) for row in found.collect()] == [("gone", "delete")] * 5
+    assert total_of("shuffleBytesWritten", found._jdf.queryExecution().executedPlan()) < 2 * ROWS * 50
+    replica.update()
+    assert_same_rows(copy.read(), noisy_ticks(spark, ROWS))
+    assert len(shuffled) == 4 and max(shuffled) < 20
+
+
+def test_a_replica_tells_a_moved_null_but_not_equal_numbers_from_each_other(spark, store, tmp_path):
+    old = {"moved": {"bid_price_2": 5.0}, "nan": {"volume": math.nan}, "zero": {"volume": 0.0}, "text": {"name": "a"}}
+    new = {"moved": {"bid_price_3": 5.0}, "nan": {"volume": -math.nan}, "zero": {"volume": -0.0}, "text": {"name": "A"}}
+    copy = store.twin_at(tmp_path / "copy").ticks
+    for side, rows in ((store.ticks, new), (copy, old)):
+        side.restore(frame(spark, [record(TICKS, "09:30", symbol=name, **rows[name]) for name in rows], TICKS.schema))
+    found = Replica(store.ticks, copy).differences()
+    assert values(found, "symbol", "change") == [("moved", "update"), ("text", "update")]
