@@ -11,6 +11,7 @@ from tapeyard import TICKS
 from tapeyard.operators.validation import conform
 from tapeyard.sources import table as tables
 from tapeyard.sources.table import TimeTable
+from tapeyard.store.ingest import save_feed, screen_feed
 from tapeyard.store.replica import Replica
 from tapeyard.streaming.recorder import Recorder
 from tests.support import ZONE, assert_same_rows, data_files, frame, record, sent, values
@@ -103,3 +104,14 @@ def test_a_replica_tells_a_moved_null_but_not_equal_numbers_from_each_other(spar
         side.restore(frame(spark, [record(TICKS, "09:30", symbol=name, **rows[name]) for name in rows], TICKS.schema))
     found = Replica(store.ticks, copy).differences()
     assert values(found, "symbol", "change") == [("moved", "update"), ("text", "update")]
+
+
+def test_a_resumed_save_shuffles_only_its_own_rows_and_doubles_none(spark, store, ticks, shuffled):
+    rows = [sent(TICKS, 1, "00:00:07", volume=7.0), sent(TICKS, 2, "23:00", volume=ROWS)]
+    feed = frame(spark, rows, TICKS.feed_schema)
+    ticks.write_rows(screen_feed(ticks, feed, None)[0], "seq")
+    assert values(ticks.overview(), "count") == [(ROWS,)]
+    save_feed(store.reopened().ticks, feed)
+    assert values(ticks.overview(), "count") == [(ROWS + 1,)]
+    assert values(ticks.read(), "volume", "last_price") == [(n, n in (7, ROWS)) for n in range(ROWS + 1)]
+    assert len(shuffled) == 2 and max(shuffled) < 20
