@@ -44,6 +44,8 @@ TASK_ROWS = Setting("spark.tapeyard.taskRows", 2_000_000)
 REWRITE_BYTES = Setting("spark.tapeyard.rewriteBytes", 64 << 20)
 # A rewrite merges the files up to this size. The rows of larger ones are written again without a shuffle.
 MERGE_BYTES = Setting("spark.tapeyard.mergeBytes", 1 << 20)
+# Compaction gives one task at most about this much to sort, counting rows as they lie in memory.
+SORT_BYTES = Setting("spark.tapeyard.sortBytes", 384 << 20)
 # A store that is created from a snapshot gets one bucket for each this many bytes of it.
 BUCKET_BYTES = Setting("spark.tapeyard.bucketBytes", 4 << 30)
 # Set to 1 to write tables where a killed write can lose a partition, because folders are renamed file by file.

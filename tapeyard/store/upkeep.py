@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted, wall_literal
 from tapeyard.operators.keyed import union_all
 from tapeyard.records import TICKS
-from tapeyard.session import shuffle_partitions
+from tapeyard.session import SORT_BYTES, shuffle_partitions, small_frame
 from tapeyard.sources.files import materialize, staged
 from tapeyard.sources.table import Partition, Table, TimeTable
 from tapeyard.store.history import History
 
 FULL_FILE_BYTES = 128 << 20
+# Beside its own columns, a row that is being sorted has its partition, its null flags and a pointer.
+_ROW_OVERHEAD = 48
+# Each partition that is cut into key ranges is a branch of the plan.
+_LARGE_PER_JOB = 32
 
 
 def compact(history: History, file_bytes: int = FULL_FILE_BYTES) -> int:
     """Rewrite the partitions that have more files than their size calls for. Returns how many there were.
 
-    The new files are sorted by key and cover separate key ranges. A partition is replaced whole, so a stop leaves
-    it either as it was or compacted, once the store has been opened again.
+    The new files are sorted by key and cover separate key ranges. A file is full at `file_bytes`, or earlier if its
+    rows would take over `spark.tapeyard.sortBytes` to sort. A partition is replaced whole, so a stop leaves it
+    either as it was or compacted, once the store has been opened again.
     """
     with history.writing():
         return compact_table(history.table, file_bytes)
@@ -31,27 +38,51 @@ def compact(history: History, file_bytes: int = FULL_FILE_BYTES) -> int:
 
 def compact_table(table: Table, file_bytes: int = FULL_FILE_BYTES) -> int:
     """`compact` for any table that nothing else is writing to."""
-    sizes = {
-        partition: size
+    scattered = {
+        partition: (files, size)
         for partition, (files, size) in table.footprint().items()
         if files > (1 if size <= file_bytes else 2 * math.ceil(size / file_bytes))
     }
-    if sizes:
-        table.write_arranged(_in_full_files(table, table.read(sizes), sizes, file_bytes), "overwrite")
-    return len(sizes)
-
-
-def _in_full_files(table: Table, rows: DataFrame, sizes: dict[Partition, int], file_bytes: int) -> DataFrame:
-    """Send each small partition to one task, and cut the large ones into key ranges of one file each."""
-    large = {partition: size for partition, size in sizes.items() if size > file_bytes}
-    large_bytes = sum(large.values())
-    tasks = max(shuffle_partitions(table.spark), (sum(sizes.values()) - large_bytes) // file_bytes)
-    of_large, of_small = table.split(rows, large)
-    arranged = [of_small.repartition(tasks, *table.partition_columns)]
-    if large:
-        files = math.ceil(large_bytes / file_bytes)
-        arranged.append(of_large.repartitionByRange(files, *table.partition_columns, *table.key))
-    return union_all(arranged)
+    # How many full files each partition makes.
+    fills, sort_bytes = {}, SORT_BYTES.read(table.spark)
+    for partition, in_memory in _bytes_in_memory(table, scattered).items():
+        files, size = scattered[partition]
+        if files > math.ceil(fill := max(size / file_bytes, in_memory / sort_bytes)):
+            fills[partition] = fill
+    if small := {partition: fill for partition, fill in fills.items() if fill <= 1}:
+        table.write_arranged(_packed(table, small), "overwrite")
+    large = sorted(fills.keys() - small.keys())
+    for first in range(0, len(large), _LARGE_PER_JOB):
+        cut = (_in_key_ranges(table, one, math.ceil(fills[one])) for one in large[first : first + _LARGE_PER_JOB])
+        table.write_arranged(union_all(cut), "overwrite")
+    return len(fills)
+
+
+def _bytes_in_memory(table: Table, partitions: Collection[Partition]) -> dict[Partition, int]:
+    """About how large the rows of each partition are while they are sorted, however well their files compress."""
+    texts = (F.ifnull(F.octet_length(one.name), F.lit(0)) + 8 for one in table.schema if one.dataType == StringType())
+    row_bytes = sum(texts, F.lit(8 * len(table.schema) + _ROW_OVERHEAD))
+    sizes = table.placed(table.read(partitions)).groupBy(F.struct(table.partition_columns)).agg(F.sum(row_bytes))
+    return {Partition(**place.asDict()): size for place, size in sizes.collect()}
+
+
+def _packed(table: Table, fills: dict[Partition, float]) -> DataFrame:
+    """Deal whole partitions to tasks so that none gets more than one full file's worth, which hashing could do."""
+    room = min(1, sum(fills.values()) / shuffle_partitions(table.spark))
+    dealt, task, load = [], 0, 0.0
+    for partition in sorted(fills, key=fills.get):
+        if load and load + fills[partition] > room:
+            task, load = task + 1, 0.0
+        load += fills[partition]
+        dealt.append([*partition, task])
+    on = table.partition_columns
+    tasks = small_frame(table.spark, dealt, "bucket int, period bigint, task int").select(*on, "task")
+    rows = table.placed(table.read(fills)).join(F.broadcast(tasks), on)
+    return rows.repartitionById(task + 1, "task").drop("task")
+
+
+def _in_key_ranges(table: Table, partition: Partition, files: int) -> DataFrame:
+    return table.placed(table.read([partition])).repartitionByRange(files, *table.key)
 
 
 def archive_of(history: History) -> TimeTable:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import shutil
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -58,6 +59,20 @@ class TestCompaction:
         earlier, later = sorted(map(keys_in, data_files(store.ticks.table.folder)))
         assert [key[-1] for key in earlier + later] == [row["datetime"] for row in rows]
 
+    def test_gives_no_task_more_than_it_may_sort_however_small_the_files_are(self, spark, store, configure):
+        configure({"spark.tapeyard.sortBytes": 40_000, "spark.sql.shuffle.partitions": 1})
+        times = [at("09:00") + timedelta(day, n) for day, size in enumerate([300, 80, 80, 80]) for n in range(size)]
+        rows = [record(TICKS, "09:00", datetime=time) for time in times]
+        for portion in range(4):
+            store.ticks.append_new(frame(spark, rows[portion::4], TICKS.schema))
+        assert compact(store.ticks) == 4
+        files, per_task = data_files(store.ticks.table.folder), Counter()
+        for path in files:
+            per_task[path.name] += len(keys_in(path))
+        assert len(files) == 6 and max(per_task.values()) * 8 * len(TICKS.columns) <= 40_000
+        assert [key[-1] for keys in sorted(map(keys_in, files)) for key in keys] == times
+        assert compact(store.ticks) == 0
+
     @pytest.mark.parametrize("is_swapping", [False, True], ids=["while writing", "while swapping"])
     def test_a_kill_loses_nothing(self, spark, store, recorded, tmp_path, is_swapping):
         shutil.copytree(store.root.path, tmp_path / "twin")
