@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeyard.records import ANY_SERIES, KINDS, RecordKind
@@ -39,6 +39,12 @@ def lookup(rows: DataFrame, facts: DataFrame, key: list[str], how: str = "inner"
     return rows.join(packed, F.struct(key) == F.col("_key"), how).drop("_key")
 
 
+def digest(names: list[str]) -> Column:
+    """Two hashes of the columns. Spark's hash skips nulls, so it is also told where they stand."""
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return F.expr(f"struct(xxhash64(0, {parts}), xxhash64(1, {parts}))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

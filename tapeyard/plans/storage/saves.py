@@ -15,7 +15,7 @@ from tapeyard.records import BARS, KINDS, TICKS, RecordKind
 from tapeyard.session import run_together
 from tapeyard.sources.files import materialize
 from tapeyard.sources.snapshot import DEFAULT_ZONE, Snapshot
-from tapeyard.store.ingest import import_lines, save_feed, screen_feed
+from tapeyard.store.ingest import SAVE_CALLS, import_lines, save_feed, screen_feed
 
 
 def create_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -114,13 +114,13 @@ def save_correct_load_bars(
 def resume_interrupted_tick_save(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Recover from a save that stopped after its ticks and before their overview, by saving the feed again.
 
-    The upsert changes nothing the second time and the overview is recounted, so no tick is counted twice.
+    The second upsert writes only the ticks that it does not find, and the overview is recounted, so none counts twice.
     Returns the final overview beside each series' count at the stop.
     """
     snapshot = Snapshot(spark, folder)
     store, feed = store_in_order(snapshot, TICKS, root), snapshot.feed(TICKS)
     records, _ = screen_feed(store.ticks, feed, snapshot.exchange_codes)
-    store.ticks.write_rows(records, "seq")
+    store.ticks.write_rows(records, "seq", SAVE_CALLS)
     lagging = store.ticks.overview_table.read()
     at_stop = materialize(lagging.select(*TICKS.series, F.col("count").alias("count_at_stop")))
 

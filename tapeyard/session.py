@@ -46,6 +46,8 @@ REWRITE_BYTES = Setting("spark.tapeyard.rewriteBytes", 64 << 20)
 MERGE_BYTES = Setting("spark.tapeyard.mergeBytes", 1 << 20)
 # Compaction gives one task at most about this much to sort, counting rows as they lie in memory.
 SORT_BYTES = Setting("spark.tapeyard.sortBytes", 384 << 20)
+# A large save gives one task about this much to sort, counted the same way. A very large one may use `SORT_BYTES`.
+SAVE_BYTES = Setting("spark.tapeyard.saveBytes", 64 << 20)
 # A store that is created from a snapshot gets one bucket for each this many bytes of it.
 BUCKET_BYTES = Setting("spark.tapeyard.bucketBytes", 4 << 30)
 # Set to 1 to write tables where a killed write can lose a partition, because folders are renamed file by file.
@@ -66,6 +68,18 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """`rows` in a session of their own, whose shuffles are read by `tasks` tasks, or at least one for each core.
+
+    Unlike a `repartition`, this leaves Spark free to drop rows before a shuffle and to split a crowded join.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, rows.sparkSession.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return small_frame(session_with(rows.sparkSession, settings), [], rows.schema).unionByName(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

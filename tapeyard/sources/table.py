@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tapeyard.functions.clock import HOUR, to_micros, wall_literal
 from tapeyard.operators.keyed import lookup, upserted
+from tapeyard.operators.sizing import key_ranges_for, row_bytes
 from tapeyard.session import ALLOW_UNSAFE_RENAMES, MERGE_BYTES, REWRITE_BYTES, session_with, small_frame
 from tapeyard.sources.addresses import ADDRESS, addressed, without
 from tapeyard.sources.files import Folder, materialize, scratch_scope
@@ -36,6 +37,8 @@ _MAX_STRETCHES = 8
 _PORTION_BYTES = 8 << 30
 # A task that writes what it has read sorts it too, and rows take some ten times their size on disk for that.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# A split cannot end within a row group, so those must be small too.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
 # These overrule the session, whose settings could otherwise make a rewrite lose rows: by replacing the whole
 # table, by leaving out an unreadable file, or by committing in a way that `Table.recover` cannot follow.
@@ -53,10 +56,14 @@ class Partition(NamedTuple):
 
 
 class Extent(NamedTuple):
-    """Where to look for some rows: their partitions, and closed stretches of `micros` that hold their times."""
+    """Where to look for some rows: their partitions, and closed stretches of `micros` that hold their times.
+
+    `size` is what the rows take in memory, in bytes, if they were at hand to be measured.
+    """
 
     partitions: set[Partition]
     stretches: list[tuple[int, int]]
+    size: int = 0
 
 
 def buckets_in(partitions: Iterable[Partition]) -> set[int]:
@@ -130,9 +137,12 @@ class Table:
         names = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
         return {partition: number for partition, (number,) in self._per_partition(names).items()}
 
-    def append(self, rows: DataFrame) -> None:
-        """Add files with `rows`, without looking at the keys that the table holds."""
-        self.write_arranged(self._balanced(rows), "append")
+    def append(self, rows: DataFrame, *, bulk: bool = False) -> None:
+        """Add files with `rows`, without looking at the keys that the table holds.
+
+        With `bulk`, `rows` is read several times, so that what one task sorts is bounded however many they are.
+        """
+        self.write_arranged(self._balanced(rows, bulk), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions that they fall into."""
@@ -169,12 +179,18 @@ class Table:
             self.append(rows)
 
     def upsert(
-        self, rows: DataFrame, touched: set[Partition] | None = None, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        touched: set[Partition] | None = None,
+        replacing: DataFrame | None = None,
+        *,
+        bulk: bool = False,
     ) -> None:
         """Insert `rows`, which hold no key twice, replacing stored rows whole. `rows` is read several times.
 
         If they are known, pass their partitions as `touched`, and as `replacing` the key and present address of
         each stored row that they replace. Running an upsert again, even a half-finished one, gives the same table.
+        `bulk` is as for `append`.
         """
         rewritten = touched = self.partitions_of(rows) if touched is None else touched
         limit = REWRITE_BYTES.read(self.spark)
@@ -184,13 +200,13 @@ class Table:
         if replacing is not None:
             replaced = self.partitions_of(replacing)
             if not replaced:
-                self.append(rows)
+                self.append(rows, bulk=bulk)
                 return
             if self._exceeds(touched - replaced, limit):
                 rows, additions = self.split(rows, rewritten := replaced)
-                self.append(additions)
+                self.append(additions, bulk=bulk)
         if replacing is not None and self._has_large_files(rewritten):
-            self._rewrite(rewritten, replacing, rows)
+            self._rewrite(rewritten, replacing, rows, bulk)
         elif rewritten:
             self.overwrite(upserted(self.read(rewritten), rows, self.key))
 
@@ -235,7 +251,8 @@ class Table:
         ordered = self._indexed(placed.sortWithinPartitions(*self.partition_columns, *self.key))
         # Writes with the same attempt id share a pending folder, so an append would adopt a killed one's files.
         writer = ordered.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        writer.options(**_WRITE_OPTIONS).parquet(self.folder.writable_path, mode, self.partition_columns, "zstd")
+        writer = writer.options(**_WRITE_OPTIONS, **_SMALL_ROW_GROUPS)
+        writer.parquet(self.folder.writable_path, mode, self.partition_columns, "zstd")
 
     @property
     def _bucket(self) -> Column:
@@ -261,12 +278,20 @@ class Table:
     def _indexed(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; Spark splits a crowded partition over several tasks."""
-        typed = rows.select(self.schema.names).to(self.schema.toNullable())
-        return self.placed(typed).hint("rebalance", *self.partition_columns)
+    def _balanced(self, rows: DataFrame, bulk: bool = False) -> DataFrame:
+        """Gather each partition's rows; Spark splits a crowded partition over several tasks.
+
+        It goes by their compressed size, and never splits what one task has read. `bulk` rows are therefore
+        measured first, and cut into key ranges if they are too many for one task.
+        """
+        placed = self.placed(rows.select(self.schema.names).to(self.schema.toNullable()))
+        if bulk and (ranges := key_ranges_for(placed)) > 1:
+            return placed.repartitionByRange(ranges, *self.partition_columns, *self.key)
+        return placed.hint("rebalance", *self.partition_columns)
 
-    def _rewrite(self, partitions: Collection[Partition], dropped: DataFrame, added: DataFrame) -> None:
+    def _rewrite(
+        self, partitions: Collection[Partition], dropped: DataFrame, added: DataFrame, bulk: bool = False
+    ) -> None:
         """Write `partitions` again, with the rows of `added` and without those at the addresses in `dropped`."""
         portions, changes = self._portions(list(partitions)), [dropped.select(*self.key, *ADDRESS), added]
         with scratch_scope():
@@ -275,7 +300,7 @@ class Table:
                 changes = [materialize(rows) for rows in changes]
             for portion in portions:
                 old, new = (self.split(rows, portion)[0] if is_divided else rows for rows in changes)
-                self._write_by_file(without(addressed(self._scan_by_file(portion)), old), new)
+                self._write_by_file(without(addressed(self._scan_by_file(portion)), old), new, bulk)
 
     def _portions(self, partitions: list[Partition]) -> list[list[Partition]]:
         if len(partitions) == 1 or not self._exceeds(partitions, _PORTION_BYTES):
@@ -286,14 +311,14 @@ class Table:
         rows = self._scan(_patterns(partitions), session_with(self.spark, _SMALL_SPLITS))
         return rows.withColumn("file_size", F.col("_metadata.file_size") if rows.inputFiles() else F.lit(0))
 
-    def _write_by_file(self, stored: DataFrame, added: DataFrame) -> None:
+    def _write_by_file(self, stored: DataFrame, added: DataFrame, bulk: bool = False) -> None:
         """An `overwrite` in which only `added` and the rows of small files are shuffled.
 
         `stored` rows lie by partition already, so the task that reads a large file can write it as well.
         """
         is_small = F.col("file_size") <= MERGE_BYTES.read(self.spark)
         names = self.schema.names
-        merged = self._balanced(added.select(names).unionByName(stored.where(is_small).select(names)))
+        merged = self._balanced(added.select(names).unionByName(stored.where(is_small).select(names)), bulk)
         self.write_arranged(merged.unionByName(stored.where(~is_small).select(merged.columns)), "overwrite")
 
     def _places(self, partitions: Collection[Partition]) -> DataFrame:
@@ -355,12 +380,13 @@ class TimeTable(Table):
 
     def extent_of(self, rows: DataFrame, length: int = 1) -> Extent:
         """Where `rows` belong, each taken to last `length` microseconds within its period."""
-        times = self.placed(rows).select("bucket", "period", to_micros("datetime").alias("micros"))
+        size = row_bytes(StructType([field for field in rows.schema if field.name in self.schema.names]))
+        times = self.placed(rows).select("bucket", "period", to_micros("datetime").alias("micros"), size.alias("size"))
         times = times.withColumn("hour", F.expr(f"micros DIV {HOUR}"))
         groups = times.groupingSets([["bucket", "period"], ["hour"]], "bucket", "period", "hour")
-        found = groups.agg(F.min("micros"), F.max("micros") + (length - 1)).collect()
-        partitions = {Partition(*row[:2]) for row in found if row.hour is None}
-        return Extent(partitions, _joined([row[3:] for row in found if row.hour is not None]))
+        found = groups.agg(F.min("micros"), F.max("micros") + (length - 1), F.sum("size").alias("size")).collect()
+        sizes = {Partition(*row[:2]): row.size for row in found if row.hour is None}
+        return Extent(set(sizes), _joined([row[3:5] for row in found if row.hour is not None]), sum(sizes.values()))
 
     def extent_of_ranges(self, ranges: DataFrame) -> Extent:
         """Where the stored rows lie that `ranges` ask for, each by its own series, `start_dt` and `end_dt`."""

@@ -11,16 +11,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from tapeyard.functions.clock import to_instant, to_utc_clock, wall_literal, wall_time
 from tapeyard.operators import overview as overviews
-from tapeyard.operators.keyed import latest_per_key, lookup
+from tapeyard.operators.keyed import digest, latest_per_key, lookup
 from tapeyard.operators.ranges import fetch_ranges, is_valid_range
+from tapeyard.operators.sizing import tasks_to_sort
 from tapeyard.operators.timeline import Timeline
 from tapeyard.operators.validation import InvalidRecords, conform, in_store_time, rejection_reason
 from tapeyard.records import RecordKind
-from tapeyard.session import run_together, small_frame
+from tapeyard.session import SAVE_BYTES, in_tasks, run_together, small_frame
 from tapeyard.sources.addresses import ADDRESS, addressed
 from tapeyard.sources.files import Folder, materialize, scratch_scope, staged
 from tapeyard.sources.table import MONTHLY, YEARLY, Partition, Table, TimeTable, buckets_in
@@ -39,7 +40,10 @@ _SEQS = StructField("feed_seqs", MapType(StringType(), LongType()))
 
 
 class Feed(NamedTuple):
-    """A source of numbered rows. With `only_newer`, a row is skipped unless it is newer than the feed's last."""
+    """A source of numbered rows. With `only_newer`, a row is skipped unless it is newer than the feed's last.
+
+    Without it, only a row that is stored already, with the same number and values, is not written again.
+    """
 
     name: str
     only_newer: bool = True
@@ -215,13 +219,17 @@ class History:
                 return records, buckets
             winners = latest_per_key(records, key, order) if order else records
             sent = winners.select(*self.kind.columns, *([F.col(order).alias("seq")] if feed else []))
-            stored = addressed(table.read_extent(extent)).select(*key, *ADDRESS, F.struct(_SEQS.name).alias("stored"))
-            batch = materialize(sent.join(stored, key, "left"), self.spark)
+            is_bulk = extent.size > SAVE_BYTES.read(self.spark)
+            stored = addressed(table.read_extent(extent))
+            matched = self._matched(sent, stored, feed)
+            if is_bulk:
+                matched = in_tasks(matched, tasks_to_sort(stored.select(*key, *ADDRESS), extent.size))
+            batch = materialize(matched, self.spark)
             due = _due_from(feed, batch) if feed else batch.withColumn(_SEQS.name, F.col("stored")[_SEQS.name])
             with self.counts.changing():
                 run_together(
                     self.spark,
-                    partial(table.upsert, due, extent.partitions, replacing=due.where("stored IS NOT NULL")),
+                    partial(table.upsert, due, extent.partitions, due.where("stored IS NOT NULL"), bulk=is_bulk),
                     partial(self.counts.add, batch.where("stored IS NULL"), buckets),
                 )
         return batch, buckets
@@ -230,7 +238,7 @@ class History:
         """Add valid records whose keys are known to be new, as further files. The overview is left as it is."""
         with self.writing(), self.counts.changing():
             count = partial(self.counts.add, records, range(self.buckets))
-            run_together(self.spark, partial(self.table.append, from_no_feed(records)), count)
+            run_together(self.spark, partial(self.table.append, from_no_feed(records), bulk=True), count)
 
     def restore(self, records: DataFrame | None = None, overview: DataFrame | None = None) -> None:
         """Copy in the tables of another database as they are, without checking them or bringing them in line."""
@@ -304,6 +312,21 @@ class History:
             raise InvalidRecords("batch refused: rows of one key differ, and no column gives their order")
         return rows.distinct()
 
+    def _matched(self, sent: DataFrame, stored: DataFrame, feed: Feed | None) -> DataFrame:
+        """Each sent row with the address of its key's record, and in `stored` that record's numbers.
+
+        A feed that may use a number twice also learns whether the row `is_repeat` of just what it wrote there.
+        """
+        key, found = self.kind.key, [*ADDRESS, F.struct(_SEQS.name).alias("stored")]
+        if feed is None or feed.only_newer:
+            return sent.join(stored.select(*key, *found), key, "left")
+        content, is_own = _content(self.kind), F.col(_SEQS.name)[feed.name].isNotNull()
+        own = stored.where(is_own).select(*key, *found, content.alias("content"))
+        known = own.unionByName(stored.where(~is_own).select(*key, *found), allowMissingColumns=True)
+        has_same_seq = F.col("stored")[_SEQS.name][feed.name] == F.col("seq")
+        is_repeat = F.when(has_same_seq, F.col("content") == content).otherwise(False)
+        return sent.join(known, key, "left").withColumn("is_repeat", is_repeat).drop("content")
+
     def _remove(self, doomed: DataFrame, buckets: set[int]) -> tuple[DataFrame, DataFrame]:
         """Take distinct series out of all tables. Returns what the records and the overview held of them."""
         removals = (self.table.remove, self.overview_table.remove, self.counts.forget)
@@ -327,11 +350,20 @@ def _has_values(values: dict[str, str]) -> Column:
     return reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
 
 
+def _content(kind: RecordKind) -> Column:
+    """A record's values in a few bytes: their digest, and where they hold -0.0, which the digest takes for 0.0."""
+    numbers = F.array(*(field.name for field in kind.schema if field.dataType == DoubleType()))
+    negative_zeros = F.transform(numbers, lambda number: (number == 0) & (number.cast("string") == "-0.0"))
+    return F.struct(digest(kind.values), F.xxhash64(negative_zeros))
+
+
 def _due_from(feed: Feed, batch: DataFrame) -> DataFrame:
     """The rows to be written, each with its `seq` entered for the feed beside those of other feeds."""
     known, own = F.col("stored")[_SEQS.name], F.create_map(F.lit(feed.name), F.col("seq").cast("long"))
     if feed.only_newer:
         batch = batch.where(known[feed.name].isNull() | (known[feed.name] < F.col("seq")))
+    else:
+        batch = batch.where("NOT is_repeat")
     others = F.map_filter(known, lambda name, _: name != feed.name)
     return batch.withColumn(_SEQS.name, F.coalesce(F.map_concat(others, own), own))
 

@@ -23,13 +23,16 @@ from tapeyard.store.history import Feed, History
 from tapeyard.store.quarantine import Quarantine
 
 # All journals of save calls count as one feed. Only a resubmitted row is held against the `seq` stored for it.
-_SAVE_CALLS = "save calls"
+SAVE_CALLS = Feed("save calls", only_newer=False)
+# Up to this many refused batches are broadcast. Beyond that, the whole feed is shuffled to meet them.
+_BROADCAST_BATCHES = 500_000
 
 
 def screen_feed(history: History, feed: DataFrame, exchanges: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
     """The rows that saving `feed` would accept, in store time, and those of the batches that it would refuse."""
-    refusals = refused_batches(feed, history.kind, history.exchanges.narrowed_to(exchanges))
-    accepted, refused = split_batches(feed, materialize(refusals))
+    refusals = materialize(refused_batches(feed, history.kind, history.exchanges.narrowed_to(exchanges)))
+    are_few = refusals.count() <= _BROADCAST_BATCHES
+    accepted, refused = split_batches(feed, F.broadcast(refusals) if are_few else refusals)
     return in_store_time(accepted, history.zone), refused
 
 
@@ -45,7 +48,7 @@ def save_feed(
         accepted, refused = screen_feed(history, feed, exchanges)
         run_together(
             history.spark,
-            lambda: history.commit(accepted, "seq", Feed(_SAVE_CALLS, only_newer=False)),
+            lambda: history.commit(accepted, "seq", SAVE_CALLS),
             lambda: Quarantine(history, "refused_batches").put(refused, delivery),
         )
 
@@ -67,7 +70,7 @@ def resubmit(history: History) -> None:
         exchanges, call = history.exchanges.read(), ["delivery", "batch_id"]
         if not batches.read().isEmpty():
             sent = batches.read().drop("invalid_seq", "reason")
-            settle(batches, lookup(sent, refused_batches(sent, kind, exchanges, call), call, "left"), _SAVE_CALLS)
+            settle(batches, lookup(sent, refused_batches(sent, kind, exchanges, call), call, "left"), SAVE_CALLS.name)
         for (feed,) in sorted(singles.read("feed string").select("feed").dropna().distinct().collect()):
             sent = singles.read().where(F.col("feed") == feed)
             settle(singles, sent.withColumn("reason", rejection_reason(kind, exchanges)), feed)

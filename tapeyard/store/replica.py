@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeyard.operators.keyed import digest
 from tapeyard.session import run_together
 from tapeyard.sources.files import Versions
 from tapeyard.sources.table import Partition, Table
@@ -36,7 +37,7 @@ class Replica:
         kind = self.primary.kind
         stale, _ = self._stale(self.primary.table, self.copy.table, "records")
         new, old = (
-            side.table.read(stale).select(*kind.key, _digest(kind.values).alias(name))
+            side.table.read(stale).select(*kind.key, digest(kind.values).alias(name))
             for name, side in {"new": self.primary, "old": self.copy}.items()
         )
         change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
@@ -70,11 +71,5 @@ class Replica:
         return Versions(self.copy.root / "replicated" / self.copy.kind.name / name)
 
 
-def _digest(names: list[str]) -> Column:
-    """Two hashes of the columns. Spark's hash skips nulls, so it is also told where they stand."""
-    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
-    return F.expr(f"struct(xxhash64(0, {parts}), xxhash64(1, {parts}))")
-
-
 def _paired(sources: dict[Partition, int], targets: dict[Partition, int]) -> list[tuple]:
     return [(*partition, sources.get(partition), targets.get(partition)) for partition in sources | targets]

@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tapeyard.functions.clock import DAY, MINUTE, floor_to, shifted, wall_literal
 from tapeyard.operators.keyed import union_all
+from tapeyard.operators.sizing import row_bytes
 from tapeyard.records import TICKS
 from tapeyard.session import SORT_BYTES, shuffle_partitions, small_frame
 from tapeyard.sources.files import materialize, staged
@@ -19,8 +19,6 @@ from tapeyard.sources.table import Partition, Table, TimeTable
 from tapeyard.store.history import History
 
 FULL_FILE_BYTES = 128 << 20
-# Beside its own columns, a row that is being sorted has its partition, its null flags and a pointer.
-_ROW_OVERHEAD = 48
 # Each partition that is cut into key ranges is a branch of the plan.
 _LARGE_PER_JOB = 32
 
@@ -60,9 +58,8 @@ def compact_table(table: Table, file_bytes: int = FULL_FILE_BYTES) -> int:
 
 def _bytes_in_memory(table: Table, partitions: Collection[Partition]) -> dict[Partition, int]:
     """About how large the rows of each partition are while they are sorted, however well their files compress."""
-    texts = (F.ifnull(F.octet_length(one.name), F.lit(0)) + 8 for one in table.schema if one.dataType == StringType())
-    row_bytes = sum(texts, F.lit(8 * len(table.schema) + _ROW_OVERHEAD))
-    sizes = table.placed(table.read(partitions)).groupBy(F.struct(table.partition_columns)).agg(F.sum(row_bytes))
+    total = F.sum(row_bytes(table.schema))
+    sizes = table.placed(table.read(partitions)).groupBy(F.struct(table.partition_columns)).agg(total)
     return {Partition(**place.asDict()): size for place, size in sizes.collect()}
 
 

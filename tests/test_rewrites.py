@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapeyard import TICKS
+from tapeyard.operators.sizing import key_ranges_for
 from tapeyard.operators.validation import conform
+from tapeyard.plans.storage import saves
 from tapeyard.sources import table as tables
 from tapeyard.sources.table import TimeTable
+from tapeyard.store import history as histories
+from tapeyard.store import ingest
 from tapeyard.store.ingest import save_feed, screen_feed
 from tapeyard.store.replica import Replica
 from tapeyard.streaming.recorder import Recorder
+from tests.snapshots import write_snapshot
 from tests.support import ZONE, assert_same_rows, data_files, frame, record, sent, values
 
 ROWS = 30_000
@@ -115,3 +121,89 @@ def test_a_resumed_save_shuffles_only_its_own_rows_and_doubles_none(spark, store
     assert values(ticks.overview(), "count") == [(ROWS + 1,)]
     assert values(ticks.read(), "volume", "last_price") == [(n, n in (7, ROWS)) for n in range(ROWS + 1)]
     assert len(shuffled) == 2 and max(shuffled) < 20
+
+
+def test_a_resumed_save_writes_no_tick_a_second_time(spark, tmp_path, monkeypatch):
+    files = []
+
+    def watching(ticks, *arguments):
+        files.append(set(data_files(ticks.table.folder)))
+        save_feed(ticks, *arguments)
+        files.append(set(data_files(ticks.table.folder)))
+
+    monkeypatch.setattr(saves, "save_feed", watching)
+    snapshot = write_snapshot(
+        tmp_path,
+        tick_data=[record(TICKS, "09:30"), record(TICKS, "09:31")],
+        tick_feed=[sent(TICKS, 1, "09:31", volume=math.nan), sent(TICKS, 2, "09:32"), sent(TICKS, 3, "09:32")],
+        exchanges=[{"exchange": "XA", "time_zone": ZONE}],
+    )
+    assert values(saves.resume_interrupted_tick_save(spark, snapshot), "count_at_stop", "count") == [(2, 3)]
+    assert len(files) == 2 and files[0] == files[1]
+
+
+@pytest.mark.parametrize("save_bytes", [64 << 20, 1000], ids=["small", "bulk"])
+def test_a_journal_that_uses_numbers_again_still_replaces_every_row_that_differs(spark, store, configure, save_bytes):
+    configure({"spark.tapeyard.saveBytes": save_bytes, "spark.tapeyard.mergeBytes": 0})
+    old = [{}, {"bid_price_2": 5.0}, {"volume": 0.0}, {"name": "a"}, {"ask_price_5": 1.0}]
+    new = [{}, {"bid_price_3": 5.0}, {"volume": -0.0}, {"name": "A"}, {}, {}]
+    for journal in (old, new):
+        rows = [sent(TICKS, seq, f"09:3{seq}", **changes) for seq, changes in enumerate(journal)]
+        save_feed(store.ticks, feed := frame(spark, rows, TICKS.feed_schema))
+    expected = screen_feed(store.ticks, feed, None)[0].select(TICKS.columns)
+    assert sorted(map(repr, store.ticks.read().collect())) == sorted(map(repr, expected.collect()))
+    assert values(store.ticks.overview(), "count") == [(6,)]
+
+
+@pytest.mark.parametrize("rows", [8_000, 32_000])
+def test_a_larger_save_takes_more_tasks_and_not_larger_ones(spark, store, configure, monkeypatch, rows):
+    task_rows, matched, materialize = 1_000, [], histories.materialize
+
+    def rows_in(files) -> list[int]:
+        return [pq.read_metadata(str(path).removeprefix("file://")).num_rows for path in files]
+
+    def measuring(*arguments):
+        held = materialize(*arguments)
+        matched.extend(rows_in(held.inputFiles()))
+        return held
+
+    configure({"spark.tapeyard.saveBytes": 400 * task_rows, "spark.tapeyard.mergeBytes": 0})
+    monkeypatch.setattr(histories, "materialize", measuring)
+    ticks = store.ticks
+    ticks.restore(noisy_ticks(spark, rows).coalesce(1))
+    assert max(rows_in(data_files(ticks.table.folder))) < 1.5 * task_rows
+    later = noisy_ticks(spark, rows * 3 // 2).where(F.col("volume") >= rows // 2)
+    ticks.commit(later.withColumns({"last_price": F.lit(1.0), "seq": F.col("volume")}), "seq")
+    saved = ticks.read().where("last_price = 1").select(F.input_file_name()).distinct().collect()
+    written = rows_in(file for (file,) in saved)
+    assert sum(matched) == sum(written) == rows and max(matched + written) < 1.5 * task_rows
+    assert values(ticks.read(), "volume", "last_price") == [(n, n >= rows // 2) for n in range(rows * 3 // 2)]
+
+
+def test_a_large_file_can_be_split_between_the_tasks_that_rewrite_it(spark, store):
+    time = F.expr("timestampadd(MILLISECOND, bigint(volume), TIMESTAMP_NTZ '2024-01-02')")
+    store.ticks.restore(noisy_ticks(spark, 120_000).withColumn("datetime", time))
+    (file,) = data_files(store.ticks.table.folder)
+    assert pq.read_metadata(file).num_row_groups == 2
+
+
+def test_a_feed_is_shuffled_to_meet_its_refused_batches_only_if_they_are_many(spark, store, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [sent(TICKS, 1, "09:30") | {"batch_id": 1}, sent(TICKS, 2, "09:31") | {"batch_id": 2, "volume": None}]
+
+    def screened() -> list[tuple[list[int], bool]]:
+        found = []
+        for part in screen_feed(store.ticks, frame(spark, rows, TICKS.feed_schema), None):
+            seqs = [row.seq for row in part.collect()]
+            found.append((seqs, total_of("shuffleRecordsWritten", part._jdf.queryExecution().executedPlan()) > 0))
+        return found
+
+    assert screened() == [([1], False), ([2], False)]
+    monkeypatch.setattr(ingest, "_BROADCAST_BATCHES", 0)
+    assert screened() == [([1], True), ([2], True)]
+
+
+def test_key_ranges_grow_to_their_bound_before_they_outnumber_a_shuffle_without_sorting(spark, configure):
+    row_bytes = 56
+    configure({"spark.tapeyard.saveBytes": row_bytes, "spark.tapeyard.sortBytes": 6 * row_bytes})
+    assert [key_ranges_for(spark.range(rows)) for rows in (0, 150, 500, 1200, 6000)] == [0, 150, 200, 200, 1000]
